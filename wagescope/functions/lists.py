@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wagescope.functions.text import strip
+# An item starts and ends with a character that is neither a comma nor white space.
+_ITEM = r"[^,\p{IsWhite_Space}](?:[^,]*(?<!\p{IsWhite_Space}))?"
 
 
 def split_list(text: Column) -> Column:
     """The stripped, non-empty pieces between commas, repeats included. Null gives no items."""
-    pieces = F.split(F.coalesce(text, F.lit("")), ",")
-    return F.array_remove(F.transform(pieces, strip), "")
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_ITEM), 0)
 
 
 def list_count(text: Column) -> Column:

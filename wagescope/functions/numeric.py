@@ -14,7 +14,8 @@ def is_finite(value: Column) -> Column:
 
 def finite(value: Column) -> Column:
     """The value as a double, with null in place of NaN and the infinities."""
-    return F.when(is_finite(value), value.cast("double"))
+    number = value.cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def clip(value: Column, low: Column, high: Column) -> Column:

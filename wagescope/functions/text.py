@@ -15,6 +15,11 @@ WHITE_SPACE = (
 )
 
 
+def as_text(cell: Column) -> Column:
+    """A cell of any type as text."""
+    return cell.cast("string")
+
+
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends; ``trim`` alone would remove only spaces."""
     return F.btrim(text, F.lit(WHITE_SPACE))
@@ -27,7 +32,7 @@ def normalize_code(text: Column) -> Column:
 
 def or_unknown(category: Column) -> Column:
     """The category as text, with ``Unknown`` in place of null."""
-    return F.coalesce(category.cast("string"), F.lit(UNKNOWN))
+    return F.coalesce(as_text(category), F.lit(UNKNOWN))
 
 
 def match_flag(left: Column, right: Column) -> Column:

@@ -126,7 +126,8 @@ class Boosting:
         stride = 1 if self.overlap else self.depth
         trees = [Tree.unsplit(training.fits, self.depth) for _ in range(self.trees)]
         # Plain boosting of classes splits by row counts but sets leaves by curvature, so it needs both.
-        measure = partial(_histograms, size=bins.sizes.sum(), classify=classify, count=classify and not self.second_order)
+        needs_both = classify and not self.second_order
+        measure = partial(_histograms, size=bins.sizes.sum(), classify=classify, count=needs_both)
 
         def bin_block(block: Block) -> Block:
             trains = block["trains"].T.copy()
@@ -152,11 +153,7 @@ class Boosting:
         """Cut each number at its exact quantiles. No label takes part."""
         names = [str(feature) for feature in range(training.layout.numbers)]
         numbers = training.rows.select(*(F.get("features", int(name)).alias(name) for name in names))
-        shares = F.sequence(F.lit(0), F.lit(self.max_bins - 2))
-
-        def ranks(count):
-            return F.transform(shares, lambda share: F.floor((count - 1) * share / (self.max_bins - 1)))
-
+        ranks = [f"(value_count - 1) * {edge} div {self.max_bins - 1}" for edge in range(self.max_bins - 1)]
         cuts = {row.column_name: row.picks for row in order_statistics(numbers, names, ranks).take(len(names))}
         return Bins(training.layout, [np.unique(cuts[name]) for name in names])
 

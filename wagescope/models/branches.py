@@ -1,22 +1,28 @@
 """The part of a forest that one task handles: growing and descending branches over a bounded set of rows.
 
-Several trees grow at once, level by level, so that every step is one array operation over all their rows. Splits
-reduce the weighted variance of the label, which for 0/1 labels is the same as reducing Gini impurity.
+Several trees grow at once, level by level, so that every step is one array operation. Splits reduce the weighted
+variance of the label, which for 0/1 labels is the same as reducing Gini impurity.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from wagescope.models.design import Layout
 
-# A row goes to the left child if its number is at most the threshold, or its category code equals it.
-NODE = np.dtype([("value", "<f8"), ("feature", "<i2"), ("threshold", "<f4"), ("children", "<i4", 2)])
-LEAF = -1
+# A row goes to the first child if its value of the feature lies from low to high. A leaf is its own child.
+NODE = np.dtype([("value", "<f8"), ("feature", "<i2"), ("low", "<f4"), ("high", "<f4"), ("children", "<i4", 2)])
 
-# Labels that vary by less than this share of their mean differ only by the error of summing them.
-PURITY_TOLERANCE = 1e-12
+# Mean labels that differ by less than this share differ only by the error of summing them.
+PURITY_TOLERANCE = 1e-9
+
+# Trees go through NumPy in batches of about this many rows times trees, which stay in the processor's cache.
+BATCH_WORK = 80_000
+
+# A tally counts distinct rows in its upper half and their draws in its lower half, so that one sum serves for both.
+_ONE_ROW = 2**32
+_DRAWS = _ONE_ROW - 1
 
 
 class Growth(NamedTuple):
@@ -28,164 +34,219 @@ class Growth(NamedTuple):
     tried_slots: int
 
 
-class _Cells(NamedTuple):
-    """One feature's distinct values in the open nodes, sorted by node and then by value, and each row's cell."""
-
-    value: np.ndarray
-    rows: np.ndarray
-    of_row: np.ndarray
-
-    def divide(self, kept: np.ndarray, part: np.ndarray) -> "_Cells":
-        """Keep some rows and deal them into numbered parts. The order survives, so nothing is ever sorted again."""
-        key = part * len(self.value) + self.of_row[kept]
-        rows = np.bincount(key)
-        occupied = np.flatnonzero(rows > 0)
-        renumbered = np.empty(len(rows), dtype=np.intp)
-        renumbered[occupied] = np.arange(len(occupied))
-        return _Cells(self.value.take(occupied, mode="wrap"), rows[occupied], renumbered[key])
-
-
-class _Level(NamedTuple):
-    """The open nodes of one depth: their ``rows`` and total ``weight``, and per row its weight and weighted error."""
+class Branches(NamedTuple):
+    """The ``nodes`` of some trees, roots first, and by how much the splits on each slot lowered their impurity."""
 
-    rows: np.ndarray
-    weight: np.ndarray
-    row_weight: np.ndarray
-    row_error: np.ndarray
+    trees: int
+    nodes: np.ndarray
+    slot_gains: np.ndarray
 
-
-def sort_features(features: np.ndarray) -> list[_Cells]:
-    """Sort each feature once, for all the trees that grow on these rows."""
-    distinct = (np.unique(values, return_inverse=True, return_counts=True) for values in features.T)
-    return [_Cells(value, rows, of_row) for value, of_row, rows in distinct]
+    def descend(self, features: np.ndarray, depths: Sequence[int]) -> np.ndarray:
+        """The value that each tree gives each row when cut at each of the rising ``depths``: [depth, tree, row]."""
+        value, low, high = (np.ascontiguousarray(self.nodes[name]) for name in ("value", "low", "high"))
+        feature, children = (self.nodes[name].astype(np.intp).ravel() for name in ("feature", "children"))
+        reached, row = np.divmod(np.arange(self.trees * len(features)), len(features))
+        moving, node, start, values = np.arange(len(reached)), reached, row * features.shape[1], []
+        for steps in np.diff(depths, prepend=0):
+            for remaining in reversed(range(steps)):
+                x = features.ravel()[start + feature[node]]
+                node = children[2 * node + ((x < low[node]) | (x > high[node]))]
+                if remaining % 4 == 0:
+                    reached[moving] = node
+                    inner = np.flatnonzero(high[node] < np.inf)
+                    moving, node, start = moving[inner], node[inner], start[inner]
+            values.append(value[reached].reshape(self.trees, -1))
+        return np.array(values)
 
 
 def grow(
+    features: np.ndarray, labels: np.ndarray, trees: int, growth: Growth, random: np.random.Generator
+) -> Iterator[Branches]:
+    """Grow a branch for each tree, on its own bootstrap draw of the rows."""
+    numbers, size = growth.layout.numbers, len(labels)
+    kinds = [kind for kind in (range(numbers), range(numbers, features.shape[1])) if kind]
+    values = [_Values.of(features, kind, growth.layout) for kind in kinds]
+    batch = max(1, BATCH_WORK // size)
+    for start in range(0, trees, batch):
+        draws = random.integers(size, size=(min(batch, trees - start), size))
+        weights = np.array([np.bincount(draw, minlength=size) for draw in draws])
+        yield _grow_batch(features, labels, weights, values, growth, random)
+
+
+class _Values(NamedTuple):
+    """The distinct values of some features in one sorted run, and the positions of each row's values in it."""
+
+    ordered: bool
+    value: np.ndarray
+    feature: np.ndarray
+    slot: np.ndarray
+    of_row: np.ndarray
+
+    @classmethod
+    def of(cls, features: np.ndarray, chosen: range, layout: Layout) -> "_Values":
+        distinct, positions = zip(*(np.unique(features[:, number], return_inverse=True) for number in chosen))
+        sizes, ordered = np.array([*map(len, distinct)]), chosen.start < layout.numbers
+        value, feature = np.concatenate(distinct), np.repeat(chosen, sizes).astype(np.int16)
+        slot = np.take(layout.first_slots, feature) + (0 if ordered else value.astype(np.intp))
+        return cls(ordered, value, feature, slot, np.column_stack(positions) + (np.cumsum(sizes) - sizes))
+
+
+class _Histogram:
+    """One cell per open node and value that its rows hold, in this order, with their ``tally`` and label ``total``.
+
+    When a node splits, its larger child inherits the cells. Only the rows of the smaller child are visited, to move
+    them to cells of their own. A row names its cells by ids, which outlast their positions; -1 is a dropped cell.
+    """
+
+    def __init__(self, values: _Values, tree: np.ndarray, row: np.ndarray, tally: np.ndarray, total: np.ndarray):
+        cells, size = values.of_row[row] + (tree * len(values.value))[:, None], (tree[-1] + 1) * len(values.value)
+        self.values, self.ids_of_row, self.id, self.next_id = values, cells.astype(np.int32), np.arange(size), size
+        self.node, self.entry = np.divmod(self.id, len(values.value))
+        self.tally, self.total = _sum_by(cells, tally, size), _sum_by(cells, total, size)
+        self.position = np.append(self.id, -1).astype(np.int32)
+
+    def best_splits(
+        self, whole: np.ndarray, mean: np.ndarray, min_leaf: int, tried: np.ndarray | None
+    ) -> tuple[np.ndarray, ...]:
+        """For the nodes that can split: node, gain, slot, feature, and the range of values that go left."""
+        values, node_tally = self.values, whole[self.node]
+        left, error = self.tally, self.total - (self.tally & _DRAWS) * mean[self.node]
+        if values.ordered:
+            feature, last = values.feature[self.entry], np.ones(len(left), dtype=bool)
+            last[:-1] = (feature[1:] != feature[:-1]) | (self.node[1:] != self.node[:-1])
+            # The errors of a node sum to 0, so their running sum starts afresh by itself.
+            left, error = np.cumsum(left - node_tally * last), np.cumsum(error)
+        allowed = np.minimum(left, node_tally - left) >= min_leaf * _ONE_ROW
+        if tried is not None:
+            allowed &= tried.ravel()[self.node * tried.shape[1] + values.slot[self.entry]]
+
+        cell = np.flatnonzero(allowed)
+        node, left_draws, draws = self.node[cell], left[cell] & _DRAWS, node_tally[cell] & _DRAWS
+        gain, highest = error[cell] ** 2 / (left_draws * (draws - left_draws)), (PURITY_TOLERANCE * mean) ** 2
+        np.maximum.at(highest, node, gain)
+        best = np.flatnonzero((gain == highest[node]) & (gain > 0))
+        entry = self.entry[cell[best]]
+        low = high = values.value[entry]
+        if values.ordered:
+            above = values.value[self.entry[cell[best] + 1]]
+            middle = high / 2 + above / 2
+            low, high = np.full_like(high, -np.inf), np.where(middle < above, middle, high)
+        return node[best], gain[best] * draws[best], values.slot[entry], values.feature[entry], low, high
+
+    def divide(
+        self, moved: np.ndarray, tally: np.ndarray, total: np.ndarray, children: np.ndarray, wholes: np.ndarray
+    ) -> None:
+        """Pass the cells on to each node's larger and smaller child. ``wholes`` are the tallies of the open ones."""
+        cells, size = self.position.take(self.ids_of_row.take(moved, axis=0)).astype(np.intp), len(self.id)
+        tally, total = _sum_by(cells, tally, size), _sum_by(cells, total, size)
+        self.tally -= tally
+        self.total -= total
+        # A cell with all the rows of its node can never give a split.
+        old, new = (
+            np.flatnonzero((part > 0) & (part < whole[self.node])) for part, whole in zip((self.tally, tally), wholes)
+        )
+
+        first_id, self.next_id = self.next_id, self.next_id + len(new)
+        if self.next_id >= len(self.position):
+            self.position = np.pad(self.position, (0, self.next_id), constant_values=-1)
+        self.ids_of_row[moved] = _numbered(new, size + 1, first_id)[cells]
+        self.position[self.id] = _numbered(old, size)
+        self.position[first_id : self.next_id] = len(old) + np.arange(len(new))
+
+        self.id = np.concatenate([self.id[old], np.arange(first_id, self.next_id)])
+        self.node = np.concatenate([children[0][self.node[old]], children[1][self.node[new]]])
+        self.entry = np.concatenate([self.entry[old], self.entry[new]])
+        self.tally = np.concatenate([self.tally[old], tally[new]])
+        self.total = np.concatenate([self.total[old], total[new]])
+
+
+def _grow_batch(
     features: np.ndarray,
-    cells: list[_Cells],
     labels: np.ndarray,
     weights: np.ndarray,
+    values: list[_Values],
     growth: Growth,
     random: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Grow one branch per row of ``weights``. Returns their nodes, roots first, and the gain that each slot made."""
+) -> Branches:
     node, row = np.nonzero(weights)
-    weight, part, position = weights[node, row].astype(float), node, row
-    levels, first_child, count = [], 0, len(weights)
-    slot_gains = np.zeros(growth.layout.width)
-
-    while count:
-        label = labels[row]
-        rows, total = np.bincount(node, minlength=count), np.bincount(node, weight, count)
-        # A draw from very few rows can be empty; its tree answers with their plain mean.
-        mean = np.divide(np.bincount(node, weight * label, count), total, np.full(count, labels.mean()), where=rows > 0)
+    tally, total, member = weights[node, row] + _ONE_ROW, weights[node, row] * labels[row], np.arange(len(row))
+    histograms = [_Histogram(kind, node, row, tally, total) for kind in values]
+    whole, whole_total = _sum_by(node, tally, len(weights)), _sum_by(node, total, len(weights))
+    levels, first, start, slot_gains = [], 0, row * features.shape[1], np.zeros(growth.layout.width)
+    lowest, highest, mean = labels.min(), labels.max(), whole_total / (whole & _DRAWS)
+
+    while count := len(whole):
         nodes = np.zeros(count, NODE)
-        nodes["value"], nodes["feature"] = mean, LEAF
+        nodes["value"], nodes["low"], nodes["high"] = mean, -np.inf, np.inf
+        nodes["children"] = first + np.arange(count)[:, None]
         levels.append(nodes)
-        first_child += count
-
-        error = weight * (label - mean[node])
-        mixed = np.bincount(node, np.abs(error), count) > PURITY_TOLERANCE * total * np.abs(mean)
-        is_open = mixed & (rows >= 2 * growth.min_leaf)
-        if len(levels) > growth.max_depth or not is_open.any():
+        first += count
+        if len(levels) > growth.max_depth:
             break
-        kept = np.flatnonzero(is_open[node])
-        node, row, weight = (np.cumsum(is_open) - 1)[node[kept]], row[kept], weight[kept]
-        position, part = position[kept], part[kept]
-        cells = [feature_cells.divide(position, part) for feature_cells in cells]
 
-        level = _Level(rows[is_open], total[is_open], weight, error[kept])
-        gain, feature, threshold, slot = _best_splits(cells, level, growth, random)
+        tried = _draw_slots(count, growth.layout.width, growth.tried_slots, random)
+        found = (histogram.best_splits(whole, mean, growth.min_leaf, tried) for histogram in histograms)
+        parent, gain, slot, feature, low, high = _one_per_node(count, random, *map(np.concatenate, zip(*found)))
+        nodes["feature"][parent], nodes["low"][parent], nodes["high"][parent] = feature, low, high
         slot_gains += np.bincount(slot, gain, len(slot_gains))
-        splits = gain > 0
-        parents = np.flatnonzero(is_open)[splits]
-        count = 2 * len(parents)
-        nodes["feature"][parents], nodes["threshold"][parents] = feature[splits], threshold[splits]
-        nodes["children"][parents] = first_child + np.arange(count).reshape(2, -1).T
-
-        position = np.flatnonzero(splits[node])
-        node, row, weight = node[position], row[position], weight[position]
-        part = _goes_right(features, row, feature[node], threshold[node], growth.layout.numbers).astype(np.intp)
-        node = (np.cumsum(splits) - 1)[node] + part * len(parents)
-    return np.concatenate(levels), slot_gains
-
-
-def descend(nodes: np.ndarray, trees: int, features: np.ndarray, numbers: int, depths: Sequence[int]) -> np.ndarray:
-    """The value that each tree gives each row when cut at each of the rising ``depths``: [depth, tree, row]."""
-    value, feature, threshold, children = (np.ascontiguousarray(nodes[name]).ravel() for name in NODE.names)
-    reached, row = np.divmod(np.arange(trees * len(features)), len(features))
-    moving, node, values = np.arange(len(reached)), reached, []
-    for steps in np.diff(depths, prepend=0):
-        for _ in range(steps):
-            inner = np.flatnonzero(feature[node] != LEAF)
-            moving, node, row = moving[inner], node[inner], row[inner]
-            node = children[2 * node + _goes_right(features, row, feature[node], threshold[node], numbers)]
-            reached[moving] = node = node.astype(np.intp)
-        values.append(value[reached].reshape(trees, -1))
-    return np.array(values)
-
-
-def _goes_right(
-    features: np.ndarray, row: np.ndarray, feature: np.ndarray, threshold: np.ndarray, numbers: int
-) -> np.ndarray:
-    value = features.take(row * features.shape[1] + feature)
-    return (value > threshold) | ((value < threshold) & (feature >= numbers))
-
-
-def _best_splits(cells: list[_Cells], level: _Level, growth: Growth, random: np.random.Generator) -> list[np.ndarray]:
-    """Each open node's best split: its gain (0 if there is none), feature, threshold and slot."""
-    layout, node = growth.layout, np.arange(len(level.rows))
-    tried = _draw_slots(len(node), layout.width, growth.tried_slots, random)
-    candidates = [
-        _best_split(feature_cells, level, growth.min_leaf, feature < layout.numbers, first_slot, tried)
-        for feature, (feature_cells, first_slot) in enumerate(zip(cells, layout.first_slots))
-    ]
-    gain, threshold, slot = (np.array(part) for part in zip(*candidates))
-    feature = gain.argmax(axis=0)
-    return [gain[feature, node], feature, threshold[feature, node], slot[feature, node]]
-
-
-def _best_split(
-    cells: _Cells, level: _Level, min_leaf: int, ordered: bool, first_slot: int, tried: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each open node's best split on one feature: gain, threshold and slot."""
-    rows_so_far = np.cumsum(cells.rows)
-    ends = np.searchsorted(rows_so_far, np.cumsum(level.rows)) + 1
-    lengths = np.diff(ends, prepend=0)
-    starts = ends - lengths
-    node = np.repeat(np.arange(len(ends)), lengths)
-
-    rows = cells.rows
-    weight, error = np.bincount(cells.of_row, level.row_weight), np.bincount(cells.of_row, level.row_error)
-    if ordered:
-        rows = rows_so_far - (rows_so_far[starts] - rows[starts])[node]
-        weight = np.cumsum(weight) - (np.cumsum(level.weight) - level.weight)[node]
-        # The errors of a node sum to 0, so their running sum starts afresh in each node by itself.
-        error = np.cumsum(error)
-
-    allowed = (rows >= min_leaf) & (rows <= (level.rows - min_leaf)[node])
-    if tried is not None:
-        allowed &= tried[node, first_slot if ordered else first_slot + cells.value.astype(np.intp)]
-    gain = error * error * allowed / (weight * np.maximum(level.weight[node] - weight, 1.0))
-
-    highest = np.zeros(len(ends))
-    np.maximum.at(highest, node, gain)
-    winners, best = np.flatnonzero(gain == highest[node]), starts.copy()
+
+        splits, split = len(parent), _numbered(parent, count).astype(np.intp)
+        going_on = np.flatnonzero((split >= 0)[node])
+        node, member = split[node[going_on]], member[going_on]
+        x = features.ravel()[start[member] + feature[node]]
+        right = (x < low[node]) | (x > high[node])
+
+        # The larger children are numbered first, then the smaller ones.
+        right_is_larger = np.bincount(node, right, splits) * 2 > whole[parent] // _ONE_ROW
+        nodes["children"][parent] = first + np.arange(splits)[:, None] + splits * (right_is_larger[:, None] != (0, 1))
+        moving = np.flatnonzero(right != right_is_larger[node])
+        moved, origin = member[moving], node[moving]
+        node[moving] += splits
+        smaller, smaller_total = _sum_by(origin, tally[moved], splits), _sum_by(origin, total[moved], splits)
+        whole = np.concatenate([whole[parent] - smaller, smaller])
+        whole_total = np.concatenate([whole_total[parent] - smaller_total, smaller_total])
+        mean = (whole_total / (whole & _DRAWS)).clip(lowest, highest)
+
+        is_open = (whole >= 2 * growth.min_leaf * _ONE_ROW) & (lowest < mean) & (mean < highest)
+        open_wholes = np.zeros((2, count), np.int64)
+        open_wholes[:, parent] = (whole * is_open).reshape(2, splits)
+        for histogram in histograms:
+            histogram.divide(moved, tally[moved], total[moved], np.array([split, split + splits]), open_wholes)
+    return Branches(len(weights), np.concatenate(levels), slot_gains)
+
+
+def _sum_by(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    """Add each amount to its place, or to each place in its row of a matrix. The place -1 is ignored."""
+    sums = np.zeros(size + 1, amounts.dtype)
+    np.add.at(sums, places.ravel(), amounts.repeat(places.shape[1]) if places.ndim > 1 else amounts)
+    return sums[:-1]
+
+
+def _numbered(chosen: np.ndarray, size: int, first: int = 0) -> np.ndarray:
+    """Consecutive numbers at the chosen places, and -1 elsewhere."""
+    numbers = np.full(size, -1, np.int32)
+    numbers[chosen] = np.arange(first, first + len(chosen), dtype=np.int32)
+    return numbers
+
+
+def _one_per_node(
+    count: int, random: np.random.Generator, node: np.ndarray, gain: np.ndarray, *details: np.ndarray
+) -> list[np.ndarray]:
+    """Keep the best of each node's splits. Chance decides among equally good ones, so that no feature is favoured."""
+    merit, highest, best = gain * random.uniform(1, 1 + 1e-9, len(gain)), np.zeros(count), np.full(count, -1)
+    np.maximum.at(highest, node, merit)
+    winners = np.flatnonzero(merit == highest[node])
     best[node[winners]] = winners
-    value = cells.value[best]
-    if not ordered:
-        return highest * level.weight, value, first_slot + value.astype(np.intp)
-    above = cells.value.take(best + 1, mode="clip")
-    midpoint = value / 2 + above / 2
-    return highest * level.weight, np.where(midpoint < above, midpoint, value), np.full(len(ends), first_slot)
+    best = best[best >= 0]
+    return [part[best] for part in (node, gain, *details)]
 
 
 def _draw_slots(nodes: int, width: int, size: int, random: np.random.Generator) -> np.ndarray | None:
     """A random set of ``size`` slots for each node, by Floyd's algorithm; None if all slots are tried."""
     if size >= width:
         return None
-    drawn, node = np.zeros((nodes, width), dtype=bool), np.arange(nodes)
+    drawn, start = np.zeros(nodes * width, dtype=bool), np.arange(nodes) * width
     for top in range(width - size, width):
-        slot = random.integers(top + 1, size=nodes)
-        drawn[node, np.where(drawn[node, slot], top, slot)] = True
-    return drawn
+        place = start + random.integers(top + 1, size=nodes)
+        drawn[np.where(drawn[place], start + top, place)] = True
+    return drawn.reshape(nodes, width)

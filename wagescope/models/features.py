@@ -1,9 +1,8 @@
 """What a model learns about its features before training: fill values and categories."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +25,15 @@ class FeatureEncoding:
     categories: dict[str, list[str]]
 
     @classmethod
-    def learn(cls, df: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> "FeatureEncoding":
-        """Learn from all rows of a table."""
+    def learn(cls, numeric: DataFrame, categorical: DataFrame) -> "FeatureEncoding":
+        """Learn from a table of numeric features and one of categorical features."""
+        names = categorical.columns
         medians, found = concurrently(
-            df.sparkSession,
-            lambda: table_medians(df, numeric),
-            lambda: collect_bounded(distinct_categories(df, categorical), MAX_INDICATORS, "categories").to_pylist(),
+            numeric.sparkSession,
+            lambda: table_medians(numeric, numeric.columns),
+            lambda: collect_bounded(distinct_categories(categorical, names), MAX_INDICATORS, "categories").to_pylist(),
         )
-        values = {name: sorted(row["value"] for row in found if row["column_name"] == name) for name in categorical}
+        values = {name: sorted(row["value"] for row in found if row["column_name"] == name) for name in names}
         return cls(medians, values)
 
     @property
@@ -54,20 +54,28 @@ class FeatureEncoding:
         ]
         return F.array(*filled_numbers(self.medians).values(), *codes).cast("array<double>")
 
-    def named_vector(self, name: str) -> Column:
-        """The ``slot_vector`` as a column whose metadata tells MLlib the name of every slot."""
-        slots = [{"idx": slot, "name": slot_name} for slot, slot_name in enumerate(self.slot_names)]
+    @property
+    def slot_metadata(self) -> dict:
+        """The column metadata that tells MLlib the name of every slot of a vector."""
+        slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.slot_names)]
         kinds = {"numeric": slots[: self.layout.numbers], "binary": slots[self.layout.numbers :]}
-        return slot_vector(self.layout).alias(name, metadata={"ml_attr": {"attrs": kinds, "num_attrs": len(slots)}})
-
+        return {"ml_attr": {"attrs": kinds, "num_attrs": len(slots)}}
 
-def slot_vector(layout: Layout) -> Column:
-    """The ``features`` array as an MLlib vector: the numbers, then a 0/1 indicator for every category."""
 
-    def indicators(code: Column, size: int) -> Column:
-        # A window on zeros with a single 1 in their middle. For the code -1 it just misses the 1.
-        zeros = F.array_repeat(F.lit(0.0), size)
-        return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), size + 1 - code.cast("int"), size)
-
-    blocks = [indicators(F.get("features", at), size) for at, size in enumerate(layout.category_sizes, layout.numbers)]
-    return array_to_vector(F.concat(F.slice("features", 1, layout.numbers), *blocks))
+def with_slot_vector(rows: DataFrame, layout: Layout, output: str) -> DataFrame:
+    """Replace the ``features`` array by a sparse MLlib vector: the numbers, then an indicator for every category."""
+    parts = {f"_number_{at}": F.get("features", at) for at in range(layout.numbers)}
+    # With the sizes in the metadata the encoder needs no scan. It drops the last code, which unknown categories get.
+    codes = {
+        f"_code_{at}": F.expr(f"pmod(features[{at}], {size + 1})").alias(
+            f"_code_{at}", metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+        )
+        for at, size in enumerate(layout.category_sizes, layout.numbers)
+        if size
+    }
+    spread = rows.withColumns(parts).select("*", *codes.values())
+    indicators = [f"{code}_indicators" for code in codes]
+    if codes:
+        spread = OneHotEncoder(inputCols=list(codes), outputCols=indicators).fit(spread).transform(spread)
+    assembled = VectorAssembler(inputCols=[*parts, *indicators], outputCol=output).transform(spread)
+    return assembled.drop("features", *parts, *codes, *indicators)

@@ -2,113 +2,138 @@
 
 A fully grown tree is about as large as its training data, so a forest is never gathered in one place, as MLlib's is.
 Training follows PLANET (Panda et al., 2009). Nodes with more rows than a task should hold are split by aggregates
-(``trunks``). Then the rows are shuffled by tree and node, and each group grows its branch to the end (``branches``).
-Scoring shuffles rows the same way and meets each branch with the rows that reach it.
+(``trunks``). Then the rows are shuffled by node, and each group grows its branches to the end (``branches``). Scoring
+shuffles rows the same way and meets each branch with the rows that reach it.
+
+Bootstrap draws of so many rows would hardly change a trunk. So the trees of a bundle share one and draw their rows
+below it (Gieseke and Igel, 2018), and a row is shuffled once per bundle rather than once per tree.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wagescope.models.branches import NODE, Growth, descend, grow, sort_features
+from wagescope.models.branches import NODE, Branches, Growth, grow
 from wagescope.models.training import TrainingSet
-from wagescope.models.trunks import FINISHED, NODE_KEYS, at_root, find_splits, follow_splits
+from wagescope.models.trunks import NODE_KEYS, at_roots, follow_splits, grow_trunks
 from wagescope.operators.columns import union_aligned
 from wagescope.operators.joins import split_large_groups
-from wagescope.operators.sampling import SEED, uniform_draw
+from wagescope.operators.sampling import SEED
 from wagescope.runtime.arrays import to_lists, to_numpy
-from wagescope.runtime.bounded import pin
 from wagescope.sources.results import ResultFolder
 
 MAX_DEPTH = 30
 
-# The most rows that one task grows or scores a branch on: about 100 MB.
-TASK_ROWS = 2**20
+# The most rows that one task grows branches on, which takes about 150 MB. It may score several times as many.
+TASK_ROWS = 2**18
+SCORED_PER_GROWN_ROW = 4
+
+# The trees of all fits together are divided into about this many bundles, within these limits for each fit.
+TOTAL_BUNDLES = 24
+MIN_BUNDLES, MAX_BUNDLES = 2, 8
+
+_BRANCH_SCHEMA = "fit int, bundle int, node bigint, batch int, trees int, nodes binary, slot_gains array<double>"
 
-# Trees without a trunk see the same rows, so a task takes a bundle of them, worth about this many rows times trees.
-BUNDLE_WORK = 2_500_000
-MIN_BUNDLE, MAX_BUNDLE = 8, 50
 
-# Within a task, trees go through NumPy in batches of about this many rows times trees.
-BATCH_WORK = 100_000
+class Shape(NamedTuple):
+    """How a forest is cut up: the trees of each of its ``bundles``, and the ``tasks`` that share its branches."""
 
-_BRANCH_SCHEMA = "fit int, first_tree int, node bigint, tree int, trees int, nodes binary, slot_gains array<double>"
+    bundles: list[int]
+    numbers: int
+    tasks: int
+    task_rows: int
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """The ``trunk`` (one table of splits per level) and the ``branches`` of every fit's trees.
+    """Every fit's trees: the ``trunk``, one table of splits per level, and the branches on the nodes below it.
 
-    Like any DataFrame, the branches are computed when they are used. Save a forest to use it more than once.
+    ``branches_of`` gets a node's branches from its rows in ``source``. A new forest grows them from training rows in
+    the task that uses them, so a forest that only serves to be validated is never stored. Save one to use it again.
     """
 
+    shape: Shape
     trunk: list[DataFrame]
-    branches: DataFrame
-    trees: int
-    bundle: int
-    numbers: int
-    tasks: int
-    task_rows: int
+    source: DataFrame
+    branches_of: Callable[[pa.Table], Iterator[Branches]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score with the mean over all trees."""
-        return self.predict_pruned(rows, [self.trees], [MAX_DEPTH]).drop("trees", "depth")
+        return self.predict_pruned(rows, [sum(self.shape.bundles)], [MAX_DEPTH]).drop("trees", "depth")
 
     def predict_pruned(self, rows: DataFrame, sizes: Sequence[int], depths: Sequence[int]) -> DataFrame:
         """Score once per combination of ``trees`` and ``depth``, with the first so many trees cut at that depth.
 
         That is the forest which those settings would have grown, so one forest stands for a whole grid of them.
         """
-        sizes, depths = sorted(sizes), sorted(depths)
+        shape, branches_of, sizes, depths = self.shape, self.branches_of, sorted(sizes), sorted(depths)
         carried = rows.drop("features").schema
-        placed = _in_bundles(rows, self.trees, self.bundle)
+
+        def score(reached: pa.Table, source: pa.Table) -> pa.Table:
+            sums = _sum_trees(reached, branches_of(source) if source.num_rows else None, shape.bundles, sizes, depths)
+            return reached.select(carried.names).append_column("sums", to_lists(np.concatenate(sums).T))
+
+        placed = at_roots(rows, len(shape.bundles))
         for splits in self.trunk:
-            placed = follow_splits(placed, splits, self.numbers)
-        placed, grown = split_large_groups(
-            placed, self.branches, NODE_KEYS, spread_by="row_id", limit=self.task_rows, output="chunk"
-        )
-        partial_sums = (
-            self._group(placed)
-            .cogroup(self._group(grown.drop("slot_gains")))
-            .applyInArrow(
-                _branch_scorer(carried.names, self.numbers, sizes, depths), f"{carried.toDDL()}, sums array<double>"
-            )
+            placed = follow_splits(placed, splits, shape.numbers)
+        limit = SCORED_PER_GROWN_ROW * shape.task_rows
+        sides = split_large_groups(placed, self.source, NODE_KEYS, spread_by="row_id", limit=limit, output="chunk")
+        reached, sources = map(self._by_node, sides)
+        partial_sums = reached.cogroup(sources).applyInArrow(score, f"{carried.toDDL()}, sums array<double>")
+        scores = ", ".join(
+            f"struct({size} AS trees, {depth} AS depth, sum(sums[{at}]) / {size} AS score)"
+            for at, (depth, size) in enumerate(product(depths, sizes))
         )
-        scores = [
-            F.struct(F.lit(size).alias("trees"), F.lit(depth).alias("depth"), (F.sum(F.get("sums", at)) / size).alias("score"))
-            for at, (depth, size) in enumerate((depth, size) for depth in depths for size in sizes)
-        ]
-        totals = partial_sums.groupBy(*carried.names).agg(F.array(*scores).alias("scores"))
+        totals = partial_sums.groupBy(*carried.names).agg(F.expr(f"array({scores}) AS scores"))
         return totals.select(*carried.names, F.inline("scores"))
 
     def slot_gains(self) -> DataFrame:
         """Per ``fit`` and ``slot``, the ``gain``: how far all splits on that slot lowered the trees' impurity."""
-        parts = [self.branches.select("fit", F.posexplode("slot_gains").alias("slot", "gain"))]
-        parts += [splits.where("split IS NOT NULL").select("fit", "split.slot", "split.gain") for splits in self.trunk]
+        shared_gain = (F.col("split.gain") * F.get(F.lit(self.shape.bundles), "bundle")).alias("gain")
+        parts = [self._branch_table().select("fit", F.posexplode("slot_gains").alias("slot", "gain"))]
+        parts += [splits.where("split IS NOT NULL").select("fit", "split.slot", shared_gain) for splits in self.trunk]
         return union_aligned(parts).groupBy("fit", "slot").agg(F.sum("gain").alias("gain"))
 
     def save(self, folder: ResultFolder) -> None:
         """Write the forest. Its shape comes last, so a forest that was not written to the end does not load."""
-        folder.write_table("branches", self.branches)
+        folder.write_table("branches", self._branch_table())
         for depth, splits in enumerate(self.trunk):
             folder.write_table(f"trunk_{depth}", splits)
-        shape = {name: getattr(self, name) for name in ("trees", "bundle", "numbers", "tasks", "task_rows")}
-        folder.write_json("shape", {"trunk_depth": len(self.trunk), **shape})
+        folder.write_json("shape", {"trunk_depth": len(self.trunk), **self.shape._asdict()})
 
     @classmethod
     def load(cls, folder: ResultFolder) -> "ForestModel":
         """Read what ``save`` wrote."""
         shape = folder.read_json("shape")
         trunk = [folder.read_table(f"trunk_{depth}") for depth in range(shape.pop("trunk_depth"))]
-        return cls(trunk, folder.read_table("branches"), **shape)
+        return cls(Shape(**shape), trunk, folder.read_table("branches"), _read_branches)
+
+    def _branch_table(self) -> DataFrame:
+        branches_of = self.branches_of
+
+        def tabulate(source: pa.Table) -> pa.Table:
+            key = {name: source[name][0] for name in NODE_KEYS}
+            batches = (
+                {"batch": np.int32(at), "trees": np.int32(trees), "nodes": nodes.tobytes(), "slot_gains": gains}
+                for at, (trees, nodes, gains) in enumerate(branches_of(source))
+            )
+            return pa.Table.from_pylist([key | batch for batch in batches])
+
+        return self._by_node(self.source.withColumn("chunk", F.lit(0))).applyInArrow(tabulate, _BRANCH_SCHEMA)
 
-    def _group(self, df: DataFrame) -> GroupedData:
-        return _group_by_branch(df, self.trees, self.bundle, self.tasks)
+    def _by_node(self, df: DataFrame) -> GroupedData:
+        """Deal the groups out to the tasks in turn. Hashing so few, heavy groups would leave some cores with two."""
+        shape = self.shape
+        task = F.expr(f"int(pmod(fit * {len(shape.bundles)}L + bundle + hash(node, chunk), {shape.tasks}))")
+        return df.withColumn("task", task).repartitionById(shape.tasks, "task").groupBy("task", *NODE_KEYS, "chunk")
 
 
 @dataclass(frozen=True)
@@ -126,97 +151,50 @@ class RandomForest:
         layout = training.layout
         tried_slots = math.isqrt(layout.width) if self.sqrt_slots else layout.width
         growth = Growth(layout, MAX_DEPTH, self.min_leaf, tried_slots)
-        needs_trunk = training.count > self.task_rows
-        bundle = 1 if needs_trunk else min(max(BUNDLE_WORK // training.count, MIN_BUNDLE), MAX_BUNDLE)
-
-        examples = training.rows_per_fit(F.col("trains")).select("fit", "row_id", "label", "features")
-        drawn = _in_bundles(examples, self.trees, bundle).withColumn("weights", self._bootstrap_weights(bundle))
-        trunk = []
-        if needs_trunk:
-            drawn = drawn.where(F.get("weights", 0) > 0)
-        while needs_trunk:
-            trunk.append(pin(find_splits(drawn, growth, len(trunk), self.task_rows, self.seed)))
-            drawn = follow_splits(drawn, trunk[-1], layout.numbers)
-            needs_trunk = not trunk[-1].where("split.left_oversized OR split.right_oversized").isEmpty()
-
-        tasks = training.fits * math.ceil(self.trees / bundle) * math.ceil(training.count / TASK_ROWS)
-        unfinished = drawn.where(F.col("node") != FINISHED).drop("path", "oversized").withColumn("chunk", F.lit(0))
-        grown = _group_by_branch(unfinished, self.trees, bundle, tasks).applyInArrow(
-            _branch_grower(growth, self.seed), _BRANCH_SCHEMA
+        count = min(max(TOTAL_BUNDLES // training.fits, MIN_BUNDLES), MAX_BUNDLES, self.trees)
+        bundles = [len(trees) for trees in np.array_split(range(self.trees), count)]
+        tasks = training.fits * count * math.ceil(training.count / TASK_ROWS)
+
+        trunk, rows = [], at_roots(training.rows_per_fit(F.col("trains")), count)
+        if training.count > self.task_rows:
+            trunk, rows = grow_trunks(rows, growth, self.task_rows, self.seed)
+        return ForestModel(
+            Shape(bundles, layout.numbers, tasks, self.task_rows),
+            trunk,
+            rows.select(*NODE_KEYS, "row_id", "label", "features"),
+            partial(_grow_branches, bundles=bundles, growth=growth, seed=self.seed),
         )
-        return ForestModel(trunk, grown, self.trees, bundle, layout.numbers, tasks, self.task_rows)
-
-    def _bootstrap_weights(self, bundle: int) -> Column:
-        """How often each tree of the bundle draws the row: a Poisson count, which needs no look at the other rows."""
-        chances = np.cumsum([1 / (math.e * math.factorial(count)) for count in range(8)])
-
-        def weight(tree: Column) -> Column:
-            uniform = uniform_draw(tree, "row_id", seed=self.seed)
-            return sum((uniform >= chance).cast("int") for chance in chances.tolist()).cast("tinyint")
-
-        if bundle == 1:
-            return F.array(weight(F.col("first_tree")))
-        return F.transform(F.sequence("first_tree", F.least(F.col("first_tree") + bundle, F.lit(self.trees)) - 1), weight)
-
-
-def _in_bundles(rows: DataFrame, trees: int, bundle: int) -> DataFrame:
-    """Every row once per bundle of trees, with features in single precision, as the trees compare them."""
-    first_trees = F.sequence(F.lit(0), F.lit(trees - 1), F.lit(bundle))
-    compact = rows.withColumn("features", F.col("features").cast("array<float>"))
-    return at_root(compact.withColumn("first_tree", F.explode(first_trees)))
-
-
-def _group_by_branch(df: DataFrame, trees: int, bundle: int, tasks: int) -> GroupedData:
-    """Deal the groups out to the tasks in turn. Hashing so few, heavy groups would leave some cores with two."""
-    bundle_number = F.col("fit") * math.ceil(trees / bundle) + F.floor(F.col("first_tree") / bundle)
-    task = F.pmod(bundle_number + F.hash("node", "chunk"), F.lit(tasks)).cast("int")
-    return df.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", *NODE_KEYS, "chunk")
-
-
-def _branch_grower(growth: Growth, seed: int) -> Callable[[pa.Table], pa.Table]:
-    def grow_branches(rows: pa.Table) -> pa.Table:
-        fit, first_tree, node = (rows[name][0].as_py() for name in NODE_KEYS)
-        rows = rows.sort_by("row_id")
-        features, labels, weights = (to_numpy(rows[name]) for name in ("features", "label", "weights"))
-        below_trunk = growth._replace(max_depth=growth.max_depth - (node.bit_length() - 1))
-        cells, random = sort_features(features), np.random.default_rng([seed, first_tree, node])
-        batch, grown = max(1, BATCH_WORK // len(labels)), []
-        for start in range(0, weights.shape[1], batch):
-            draws = weights.T[start : start + batch]
-            nodes, slot_gains = grow(features, cells, labels, draws, below_trunk, random)
-            grown.append(
-                {
-                    "fit": np.int32(fit),
-                    "first_tree": np.int32(first_tree),
-                    "node": node,
-                    "tree": np.int32(first_tree + start),
-                    "trees": np.int32(len(draws)),
-                    "nodes": nodes.tobytes(),
-                    "slot_gains": slot_gains,
-                }
-            )
-        return pa.Table.from_pylist(grown)
-
-    return grow_branches
-
-
-def _branch_scorer(
-    carried: list[str], numbers: int, sizes: list[int], depths: list[int]
-) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def score_branches(rows: pa.Table, grown: pa.Table) -> pa.Table:
-        sums = np.zeros((len(depths), len(sizes), rows.num_rows))
-        if rows.num_rows:
-            features, path = to_numpy(rows["features"]), rows["path"][0].as_py()
-            # A cut within the trunk, or below one of its leaves, ends at a node that the rows have already passed.
-            in_trunk = sum(depth < len(path) or grown.num_rows == 0 for depth in depths)
-            for cut in range(in_trunk):
-                value = path[min(depths[cut], len(path) - 1)] if path else np.nan
-                sums[cut, np.array(sizes) > rows["first_tree"][0].as_py()] = value
-            for branch in grown.to_pylist() if in_trunk < len(depths) else []:
-                below = [depth - len(path) for depth in depths[in_trunk:]]
-                values = descend(np.frombuffer(branch["nodes"], NODE), branch["trees"], features, numbers, below)
-                for at, size in enumerate(sizes):
-                    sums[in_trunk:, at] += values[:, : max(size - branch["tree"], 0)].sum(axis=1)
-        return rows.select(carried).append_column("sums", to_lists(sums.reshape(len(depths) * len(sizes), -1).T))
-
-    return score_branches
+
+
+def _grow_branches(rows: pa.Table, bundles: list[int], growth: Growth, seed: int) -> Iterator[Branches]:
+    """Sorted rows and a seed of their own make a retried task grow the same branches."""
+    _, bundle, node = (rows[name][0].as_py() for name in NODE_KEYS)
+    rows, random = rows.sort_by("row_id"), np.random.default_rng([seed, bundle, node])
+    below_trunk = growth._replace(max_depth=growth.max_depth - (node.bit_length() - 1))
+    return grow(to_numpy(rows["features"]), to_numpy(rows["label"]), bundles[bundle], below_trunk, random)
+
+
+def _read_branches(rows: pa.Table) -> Iterator[Branches]:
+    for row in rows.sort_by("batch").to_pylist():
+        yield Branches(row["trees"], np.frombuffer(row["nodes"], NODE), np.array(row["slot_gains"]))
+
+
+def _sum_trees(
+    rows: pa.Table, branches: Iterator[Branches] | None, bundles: list[int], sizes: list[int], depths: list[int]
+) -> np.ndarray:
+    """What the trees of one bundle add to the scores of the rows at one node: [depth, forest size, row]."""
+    sums = np.zeros((len(depths), len(sizes), rows.num_rows))
+    if rows.num_rows == 0:
+        return sums
+    features, path, bundle = to_numpy(rows["features"]), rows["path"][0].as_py(), rows["bundle"][0].as_py()
+    counted = np.clip(np.array(sizes) - sum(bundles[:bundle]), 0, bundles[bundle])
+
+    # A cut within the trunk, or below one of its leaves, ends at a node that the rows have already passed.
+    in_trunk = sum(depth < len(path) or branches is None for depth in depths)
+    for cut in range(in_trunk):
+        sums[cut] = counted[:, None] * (path[min(depths[cut], len(path) - 1)] if path else np.nan)
+    for batch in branches if in_trunk < len(depths) else ():
+        values = batch.descend(features, [depth - len(path) for depth in depths[in_trunk:]])
+        sums[in_trunk:] += (np.arange(batch.trees) < counted[:, None]).astype(float) @ values
+        counted -= batch.trees
+    return sums

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagescope.models.design import Layout
-from wagescope.models.features import slot_vector
+from wagescope.models.features import with_slot_vector
 from wagescope.models.training import TrainingSet
 from wagescope.operators.columns import union_aligned
 from wagescope.operators.sampling import SEED
@@ -25,9 +25,9 @@ class DecisionTreeModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score with the mean training label of the row's leaf."""
-        vectors = rows.withColumn("features", slot_vector(self.layout))
+        vectors = with_slot_vector(rows, self.layout, "vector")
         scored = (tree.transform(vectors.where(F.col("fit") == fit)) for fit, tree in enumerate(self.trees))
-        return union_aligned(scored).drop("features")
+        return union_aligned(scored).drop("vector")
 
 
 @dataclass(frozen=True)
@@ -44,8 +44,9 @@ class DecisionTree:
 
     def fit(self, training: TrainingSet) -> DecisionTreeModel:
         """Train the fits side by side."""
-        vectors = training.rows.withColumn("features", slot_vector(training.layout))
-        settings = {"maxDepth": self.max_depth, "maxBins": self.max_bins, "seed": self.seed, "predictionCol": "score"}
+        vectors = with_slot_vector(training.rows, training.layout, "vector")
+        settings = {"maxDepth": self.max_depth, "maxBins": self.max_bins, "seed": self.seed}
+        settings |= {"featuresCol": "vector", "predictionCol": "score"}
         fits = (
             partial(DecisionTreeRegressor(**settings).fit, vectors.where(F.get("trains", fit)))
             for fit in range(training.fits)

@@ -1,8 +1,8 @@
 """The upper levels of a forest's trees, where a node holds more rows than one task should.
 
 Each level is one aggregate, which finds the splits of all such nodes, and one join, which sends the rows on to the
-children. Rows carry ``fit``, ``first_tree``, their ``node`` (1 is the root; the children of n are 2n and 2n + 1),
-whether that node is ``oversized``, and the ``path`` of mean labels of the nodes that they have passed.
+children. Rows carry ``fit``, ``bundle``, their ``node`` (1 is the root; the children of n are 2n and 2n + 1), whether
+that node is ``oversized``, and the ``path`` of mean labels of the nodes that they have passed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from wagescope.functions.numeric import magnitude_bucket
 from wagescope.models.branches import PURITY_TOLERANCE, Growth
 from wagescope.operators.joins import attach
+from wagescope.runtime.bounded import pin
+from wagescope.runtime.storage import checkpoint
 
-NODE_KEYS = ("fit", "first_tree", "node")
+NODE_KEYS = ("fit", "bundle", "node")
 
 # The node of rows that ended in a leaf of the trunk.
 FINISHED = 0
@@ -21,26 +23,59 @@ FINISHED = 0
 BUCKETS_PER_DOUBLING = 64
 
 
-def at_root(rows: DataFrame) -> DataFrame:
-    """Place rows in the root of their tree."""
-    return rows.withColumns(
-        {"node": F.lit(1).cast("bigint"), "oversized": F.lit(True), "path": F.array().cast("array<double>")}
+def at_roots(rows: DataFrame, bundles: int) -> DataFrame:
+    """Every row at the root of each bundle's trunk, with its features in single precision, as trees compare them."""
+    return rows.withColumn("features", F.col("features").cast("array<float>")).selectExpr(
+        "*",
+        f"explode(sequence(0, {bundles - 1})) AS bundle",
+        "1L AS node",
+        "true AS oversized",
+        "CAST(array() AS array<double>) AS path",
     )
 
 
-def find_splits(rows: DataFrame, growth: Growth, depth: int, task_rows: int, seed: int) -> DataFrame:
-    """One row per oversized node, with its mean label and its best split, which is null for a leaf."""
-    node = Window.partitionBy(*NODE_KEYS)
+def grow_trunks(rows: DataFrame, growth: Growth, task_rows: int, seed: int) -> tuple[list[DataFrame], DataFrame]:
+    """Split until no node holds more than ``task_rows`` rows.
+
+    Returns the splits of each level, and the rows of the nodes that may grow on.
+    """
+    levels = []
+    while not levels or not levels[-1].where("split.left_oversized OR split.right_oversized").isEmpty():
+        levels.append(pin(_find_splits(rows.where("oversized"), growth, len(levels), task_rows, seed)))
+        rows = follow_splits(rows, levels[-1], growth.layout.numbers)
+        # Repeating a broadcast join at every later level costs less than storing the rows; a shuffle does not.
+        if not levels[-1].isLocal():
+            rows = checkpoint(rows)
+    return levels, rows.where(F.col("node") != FINISHED)
+
+
+def follow_splits(rows: DataFrame, splits: DataFrame, numbers: int) -> DataFrame:
+    """Move the rows of the nodes in ``splits`` one level down. The other rows stay where they are."""
+    split, passed = F.col("split"), F.col("value").isNotNull()
+    value = F.get("features", split["feature"])
+    right = F.when(split["feature"] < numbers, value > split["threshold"]).otherwise(value != split["threshold"])
+    child = F.coalesce(F.col("node") * 2 + right.cast("int"), F.lit(FINISHED))
+    oversized = F.when(right, split["right_oversized"]).otherwise(split["left_oversized"])
+    moved = {
+        "node": F.when(passed, child).otherwise(F.col("node")),
+        "oversized": F.coalesce(oversized, F.lit(False)),
+        "path": F.when(passed, F.concat("path", F.array("value"))).otherwise(F.col("path")),
+    }
+    return attach(rows, splits, NODE_KEYS).withColumns(moved).drop("value", "split")
+
+
+def _find_splits(rows: DataFrame, growth: Growth, depth: int, task_rows: int, seed: int) -> DataFrame:
+    """One row per node, with its mean label as ``value`` and its best ``split``, which is null for a leaf."""
     # Dense ranks of a hash draw a node's slots at random.
-    drawn = F.dense_rank().over(node.orderBy(F.xxhash64(F.lit(seed), *NODE_KEYS, "slot"))) <= growth.tried_slots
+    at_random = Window.partitionBy(*NODE_KEYS).orderBy(F.xxhash64(F.lit(seed), *NODE_KEYS, "slot"))
     allowed = (
-        F.col("drawn")
+        (F.col("draw") <= growth.tried_slots)
         & F.lit(depth < growth.max_depth)
         & (F.least("left_rows", "right_rows") >= growth.min_leaf)
-        & (F.abs("left_error") > F.abs("value") * F.col("weight") * PURITY_TOLERANCE)
+        & (F.abs("left_error") > F.abs("value") * F.col("left_rows") * PURITY_TOLERANCE)
     )
     split = F.struct(
-        "gain",
+        F.expr("left_error * left_error * (1 / left_rows + try_divide(1, right_rows))").alias("gain"),
         "slot",
         "feature",
         "threshold",
@@ -48,42 +83,21 @@ def find_splits(rows: DataFrame, growth: Growth, depth: int, task_rows: int, see
         (F.col("right_rows") > task_rows).alias("right_oversized"),
     )
     return (
-        _candidates(rows.where("oversized"), growth)
-        .withColumn("drawn", drawn)
+        _candidates(rows, growth)
+        .withColumn("draw", F.dense_rank().over(at_random))
         .groupBy(*NODE_KEYS)
         .agg(F.max("value").alias("value"), F.max(F.when(allowed, split)).alias("split"))
     )
 
 
-def follow_splits(rows: DataFrame, splits: DataFrame, numbers: int) -> DataFrame:
-    """Move the rows of the nodes in ``splits`` one level down. The other rows stay where they are."""
-    split, passed = F.col("split"), F.col("value").isNotNull()
-    value = F.get("features", split["feature"])
-    right = F.when(split["feature"] < numbers, value > split["threshold"]).otherwise(value != split["threshold"])
-    child = F.coalesce(F.col("node") * 2 + right.cast("int"), F.lit(FINISHED))
-    oversized = F.when(right, split["right_oversized"]).otherwise(split["left_oversized"])
-    moved = {
-        "node": F.when(passed, child).otherwise(F.col("node")),
-        "oversized": F.coalesce(oversized, F.lit(False)),
-        "path": F.when(passed, F.concat("path", F.array("value"))).otherwise(F.col("path")),
-    }
-    return attach(rows, splits, NODE_KEYS).withColumns(moved).drop("value", "split")
-
-
 def _candidates(rows: DataFrame, growth: Growth) -> DataFrame:
     """Every way to split each node, from a histogram per node and feature."""
     is_number = F.col("feature") < growth.layout.numbers
     bucket = F.when(is_number, magnitude_bucket(F.col("x"), BUCKETS_PER_DOUBLING)).otherwise(F.col("x").cast("bigint"))
     histograms = (
-        rows.select(*NODE_KEYS, "label", F.get("weights", 0).alias("w"), F.posexplode("features").alias("feature", "x"))
+        rows.select(*NODE_KEYS, "label", F.posexplode("features").alias("feature", "x"))
         .groupBy(*NODE_KEYS, "feature", bucket)
-        .agg(
-            F.min("x").alias("low"),
-            F.max("x").alias("high"),
-            F.count("*").alias("n"),
-            F.sum("w").cast("double").alias("w"),
-            F.sum(F.col("w") * F.col("label")).alias("wy"),
-        )
+        .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n"), F.sum("label").alias("total"))
         .repartition(*NODE_KEYS)
     )
 
@@ -95,20 +109,15 @@ def _candidates(rows: DataFrame, growth: Growth) -> DataFrame:
     def left(name: str) -> Column:
         return F.when(is_number, F.sum(name).over(in_order)).otherwise(F.col(name))
 
-    high = F.col("high").cast("double")
+    high, mean = F.col("high").cast("double"), whole("total") / whole("n")
     first_slot = F.get(F.lit(growth.layout.first_slots), "feature")
-    sides = histograms.select(
+    return histograms.select(
         *NODE_KEYS,
         "feature",
         F.when(is_number, first_slot).otherwise(first_slot + high.cast("int")).alias("slot"),
         F.when(is_number, (high + F.lead("low").over(in_order)) / 2).otherwise(high).alias("threshold"),
-        (whole("wy") / whole("w")).alias("value"),
-        whole("w").alias("weight"),
-        left("w").alias("left_weight"),
+        mean.alias("value"),
         left("n").alias("left_rows"),
         (whole("n") - left("n")).alias("right_rows"),
-        (left("wy") - left("w") * whole("wy") / whole("w")).alias("left_error"),
-    )
-    return sides.withColumn(
-        "gain", F.expr("try_divide(left_error * left_error * weight, left_weight * (weight - left_weight))")
+        (left("total") - left("n") * mean).alias("left_error"),
     )

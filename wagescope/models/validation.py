@@ -78,18 +78,16 @@ def learning_curve(examples: Examples, learner: Learner) -> DataFrame:
     sizes = [available * (gaps + 9 * step) // (10 * gaps) for step in range(CURVE_STEPS)]
 
     outside = {str(fold): F.when(F.col("fold") != fold, F.col("row_id")) for fold in range(FOLDS)}
-    statistics = order_statistics(
-        folded.rows.withColumns(outside), list(outside), lambda _: F.lit([size - 1 for size in sizes])
-    )
+    statistics = order_statistics(folded.rows.withColumns(outside), list(outside), [f"{size - 1}L" for size in sizes])
     last_rows = {int(row.column_name): row.picks for row in statistics.take(FOLDS)}
     conditions = [
-        F.lit(False) if last is None else F.expr(f"fold != {fold} AND row_id <= {last}")
+        F.expr(f"fold != {fold} AND row_id <= {last_rows[fold][step]}L") if size else F.lit(False)
         for fold in range(FOLDS)
-        for last in last_rows.get(fold, [None] * CURVE_STEPS)
+        for step, size in enumerate(sizes)
     ]
     training = TrainingSet.of(folded, conditions)
 
-    fitted_or_held_out = F.transform("trains", lambda trains, fit: trains | (F.floor(fit / CURVE_STEPS) == F.col("fold")))
+    fitted_or_held_out = F.expr(f"transform(trains, (fitted, fit) -> fitted OR fit div {CURVE_STEPS} = fold)")
     scored = learner.fit(training).predict(training.rows_per_fit(fitted_or_held_out))
     fitted = F.floor(F.col("fit") / CURVE_STEPS) != F.col("fold")
     scores = fit_metrics(_as_predictions(scored, examples).withColumn("fitted", fitted), examples, ["fit", "fitted"])

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagescope.operators.columns import column
+from wagescope.operators.columns import column, union_aligned
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str | Column, *, count_as: str | None = None) -> DataFrame:
@@ -29,13 +29,23 @@ def distinct_rows(df: DataFrame, order: str) -> DataFrame:
     return sets.select(order, "copies", *content)
 
 
-def duplicate_counts(
-    df: DataFrame, key_sets: Mapping[str, Sequence[str]], by: Sequence[str] = (), *, also: Sequence[Column] = ()
-) -> DataFrame:
-    """Per group: ``row_count`` and, under each name in ``key_sets``, the rows beyond one per combination of keys.
+def duplicate_counts(df: DataFrame, key_sets: Mapping[str, Sequence[str]], subsets: Mapping[str, Column]) -> DataFrame:
+    """Per ``subset``: its ``row_count`` and, under each name in ``key_sets``, the rows beyond one per key.
 
-    ``also`` are further aggregates to compute in the same scan.
+    ``subsets`` are named conditions. They may overlap, and a key is still shuffled only once.
     """
-    rows = F.count("*")
-    surplus = [(rows - F.count_distinct(F.struct(*map(column, keys)))).alias(name) for name, keys in key_sets.items()]
-    return df.groupBy(*by).agg(rows.alias("row_count"), *surplus, *also)
+    members = [f"in_{position}" for position in range(len(subsets))]
+    totals = ", ".join(f"struct(coalesce(sum({name}), 0) AS rows, count_if({name} > 0) AS keys)" for name in members)
+
+    def count_keys(key_set: str) -> DataFrame:
+        keys = [f"key_{position}" for position in range(len(key_sets[key_set]))]
+        marked = df.select(*map(column, key_sets[key_set]), *subsets.values()).toDF(*keys, *members)
+        per_key = marked.groupBy(*keys).agg(*(F.count_if(name).alias(name) for name in members))
+        return per_key.select(F.lit(key_set).alias("key_set"), F.expr(f"array({totals}) AS totals"))
+
+    counts = union_aligned(map(count_keys, key_sets)).select("key_set", F.posexplode("totals").alias("at", "total"))
+    surplus = F.expr("total.rows - total.keys")
+    return counts.groupBy(F.get(F.lit(list(subsets)), "at").alias("subset")).agg(
+        F.max("total.rows").alias("row_count"),
+        *(F.max(F.when(F.col("key_set") == name, surplus)).alias(name) for name in key_sets),
+    )

@@ -2,11 +2,11 @@
 
 Spark's ``percentile`` holds all distinct values of a group in one task, and ``percentile_approx`` is not exact. Here
 values are counted in narrow buckets instead, which is a plain pre-aggregated ``groupBy``. Running totals of the bucket
-counts show which bucket holds a wanted rank, and the bucket's smallest or largest value is usually the answer already.
+counts show which bucket holds a wanted rank, and the bucket's smallest or largest value is often the answer already.
 If it is not, another scan divides only that bucket. No group is ever sorted or gathered, so skew does not matter.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,34 +17,36 @@ from wagescope.operators.joins import attach
 from wagescope.runtime.bounded import pin
 from wagescope.runtime.storage import checkpoint
 
-# The first scan tells apart values that differ in their first five digits. Each further scan adds nearly five more.
-BUCKETS_PER_DOUBLING = 2**17
+# The first scan tells apart values that differ in their first three digits. Each further scan adds nearly five more.
+BUCKETS_PER_DOUBLING = 2**11
 PARTS_PER_BUCKET = 2**16
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-Ranks = Callable[[Column], Column]
+# A spot is the bucket that holds a wanted rank, with the number of its values that lie below that rank.
+_UNSETTLED = "exists(spots, spot -> spot.low < spot.high AND spot.below BETWEEN 1 AND spot.size - 2)"
+_PICKS = "transform(spots, spot -> if(spot.below = 0, spot.low, spot.high)) AS picks"
 
 
 def order_statistics(
-    df: DataFrame, columns: Sequence[str], ranks: Ranks, by: Sequence[str] = (), *, many_groups: bool = False
+    df: DataFrame, columns: Sequence[str], ranks: Sequence[str], by: Sequence[str] = (), *, many_groups: bool = False
 ) -> DataFrame:
     """The values at given ranks among the non-null values of each group and column, which must be finite.
 
-    ``ranks`` maps the number of values to an array of ranks, counted from 0. The result has one row per group and
-    ``column_name`` with values: ``value_count`` and ``picks``, which is null at a rank that does not exist.
-    ``many_groups`` saves the attempt to keep the result in memory.
+    ``ranks`` count from 0 and are SQL expressions, in which ``value_count`` is the number of values. A rank beyond
+    either end stands for that end. The result has one row per group and ``column_name`` with values: ``value_count``
+    and the array ``picks``. ``many_groups`` saves the attempt to keep the result in memory.
     """
-    keys = [*by, "column_name"]
-    values = stack_columns(df, columns, by).where("value IS NOT NULL")
-    keep = checkpoint if many_groups else pin
-    unsettled = F.exists("buckets", lambda bucket: _hides_a_rank(bucket, ranks))
+    keys, keep = [*by, "column_name"], checkpoint if many_groups else pin
 
-    located = keep(_wanted_buckets(_first_buckets(values, keys), keys, ranks))
-    while not located.where(unsettled).isEmpty():
-        finer = _wanted_buckets(_divide_buckets(values, located.where(unsettled), keys), keys, ranks)
-        located = keep(located.where(~unsettled).unionByName(finer))
-    return located.select(*keys, "value_count", F.transform(ranks(F.col("value_count")), _pick).alias("picks"))
+    def values_of(names: Sequence[str]) -> DataFrame:
+        return stack_columns(df, names, by).where("value IS NOT NULL")
+
+    located = keep(_locate(values_of(columns), keys, ranks))
+    while unsettled := _column_names(located.where(_UNSETTLED), located.isLocal()):
+        narrowed = _narrow(values_of(unsettled), located.where(_UNSETTLED), keys)
+        located = keep(located.where(f"NOT {_UNSETTLED}").unionByName(narrowed))
+    return located.select(*keys, "value_count", F.expr(_PICKS))
 
 
 def quantiles(
@@ -54,20 +56,14 @@ def quantiles(
 
     One row per group and ``column_name`` with such values: ``value_count`` and ``quantiles``, one for each share.
     """
-
-    def positions(count: Column) -> list[Column]:
-        return [(count - 1) * float(share) for share in shares]
-
-    def ranks(count: Column) -> Column:
-        return F.array(*(side(position) for position in positions(count) for side in (F.floor, F.ceil)))
-
-    def interpolate(index: int, position: Column) -> Column:
-        below, above = F.get("picks", 2 * index), F.get("picks", 2 * index + 1)
-        return below + (above - below) * (position - F.floor(position))
-
+    positions = [f"((value_count - 1) * {float(share)!r}D)" for share in shares]
+    ranks = [f"{side}{position}" for position in positions for side in ("floor", "ceil")]
+    between = ", ".join(
+        f"picks[{2 * at}] + (picks[{2 * at + 1}] - picks[{2 * at}]) * ({position} % 1)"
+        for at, position in enumerate(positions)
+    )
     picked = order_statistics(map_columns(df, columns, finite), columns, ranks, by, many_groups=many_groups)
-    results = [interpolate(index, position) for index, position in enumerate(positions(F.col("value_count")))]
-    return picked.select(*by, "column_name", "value_count", F.array(*results).alias("quantiles"))
+    return picked.select(*by, "column_name", "value_count", F.expr(f"array({between}) AS quantiles"))
 
 
 def table_quantile(df: DataFrame, columns: Sequence[str], share: float) -> dict[str, float]:
@@ -82,58 +78,46 @@ def attach_per_column(
 
     Returns the widened table, and for each of ``columns`` the name of the added column that holds its statistic.
     """
-    names = {name: f"_statistic_{index}" for index, name in enumerate(columns)}
-    wide = statistics.groupBy(*by).agg(
-        *(F.max(F.when(F.col("column_name") == name, value)).alias(alias) for name, alias in names.items())
-    )
+    names = {name: f"_statistic_{position}" for position, name in enumerate(columns, 1)}
+    position = F.array_position(F.lit(list(columns)), F.col("column_name"))
+    picks = [F.expr(f"max(if(_position = {at}, _value, NULL)) AS {name}") for at, name in enumerate(names.values(), 1)]
+    wide = statistics.withColumns({"_position": position, "_value": value}).groupBy(*by).agg(*picks)
     return attach(df, wide, by), names
 
 
-def _count_buckets(values: DataFrame, *grouping: str | Column) -> DataFrame:
-    return values.groupBy(*grouping).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+def _locate(values: DataFrame, keys: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    """The spots of each group after the first scan."""
+    buckets = _count_buckets(values, *keys, magnitude_bucket(F.col("value"), BUCKETS_PER_DOUBLING)).withColumns(
+        {"earlier": _values_before(keys), "value_count": F.sum("size").over(Window.partitionBy(*keys))}
     )
+    wanted = ", ".join(f"greatest(0L, least({rank}, value_count - 1))" for rank in ranks)
+    return _spots(buckets.selectExpr("*", f"posexplode(array({wanted})) AS (wish, below)"), keys)
 
 
-def _values_before(keys: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy("low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.sum("size").over(so_far) - F.col("size")
+def _narrow(values: DataFrame, located: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The spots of each group after dividing the present ones."""
+    spots = located.select(*keys, "value_count", F.inline("spots"))
+    inside = attach(values, spots, keys).where("value BETWEEN low AND high")
+    part = F.expr(f"floor(try_divide(value - low, high - low) * {PARTS_PER_BUCKET})")
+    parts = _count_buckets(inside, *keys, "value_count", "wish", "below", part).repartition(*keys)
+    return _spots(parts.withColumn("earlier", _values_before([*keys, "wish"])), keys)
 
 
-def _first_buckets(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    buckets = _count_buckets(values, *keys, magnitude_bucket(F.col("value"), BUCKETS_PER_DOUBLING))
-    return buckets.withColumns(
-        {"first_rank": _values_before(keys), "value_count": F.sum("size").over(Window.partitionBy(*keys))}
-    )
-
-
-def _divide_buckets(values: DataFrame, located: DataFrame, keys: Sequence[str]) -> DataFrame:
-    parents = located.select(*keys, "value_count", F.inline("buckets"))
-    inside = attach(values, parents, keys).where("value BETWEEN low AND high")
-    part = F.floor(F.expr("try_divide(value - low, high - low)") * PARTS_PER_BUCKET)
-    parts = _count_buckets(inside, *keys, "value_count", "first_rank", part)
-    return parts.withColumn("first_rank", F.col("first_rank") + _values_before([*keys, "first_rank"]))
-
-
-def _wanted_buckets(buckets: DataFrame, keys: Sequence[str], ranks: Ranks) -> DataFrame:
-    """One row per group, listing the buckets that hold a wanted rank: at most one bucket per rank."""
-    bucket = F.struct("first_rank", "size", "low", "high")
-    wanted = F.exists(ranks(F.col("value_count")), lambda rank: _holds(bucket, rank))
-    return buckets.where(wanted).groupBy(*keys, "value_count").agg(F.collect_list(bucket).alias("buckets"))
+def _count_buckets(values: DataFrame, *grouping: str | Column) -> DataFrame:
+    return values.groupBy(*grouping).agg(*map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high")))
 
 
-def _holds(bucket: Column, rank: Column) -> Column:
-    return (rank - bucket["first_rank"]).between(0, bucket["size"] - 1)
+def _values_before(keys: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*keys).orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("size").over(earlier), F.lit(0))
 
 
-def _hides_a_rank(bucket: Column, ranks: Ranks) -> Column:
-    """Whether a wanted rank falls between the two ends of a bucket of unequal values."""
-    inner = F.exists(
-        ranks(F.col("value_count")), lambda rank: (rank - bucket["first_rank"]).between(1, bucket["size"] - 2)
-    )
-    return inner & (bucket["low"] < bucket["high"])
+def _spots(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per group, which lists exactly one bucket for each wanted rank."""
+    spots = F.expr("sort_array(collect_list(struct(wish, below - earlier AS below, size, low, high))) AS spots")
+    return buckets.where("below - earlier BETWEEN 0 AND size - 1").groupBy(*keys, "value_count").agg(spots)
 
 
-def _pick(rank: Column) -> Column:
-    bucket = F.get(F.filter("buckets", lambda candidate: _holds(candidate, rank)), 0)
-    return F.when(rank == bucket["first_rank"], bucket["low"]).otherwise(bucket["high"])
+def _column_names(groups: DataFrame, in_memory: bool) -> list[str]:
+    names = groups.select("column_name")
+    return sorted({name for (name,) in (names if in_memory else names.distinct()).collect()})

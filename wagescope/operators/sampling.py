@@ -5,14 +5,14 @@ are retried. Holdouts and folds are found as a few cut values and returned as ex
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagescope.operators.quantiles import Ranks, order_statistics
+from wagescope.operators.quantiles import order_statistics
 from wagescope.runtime.bounded import collect_bounded
 
 SEED = 42
@@ -42,19 +42,15 @@ def holdout_flag(
 
     With ``stratify``, the classes of that column get their part of these rows by largest remainder.
     """
-
-    def possible_quotas(count: Column) -> Column:
-        # A class's quota exceeds the floor of its own share by two at most, so one scan serves every outcome.
-        least = F.call_function("div", count * share.numerator, F.lit(share.denominator))
-        return F.array(least, least + 1, least + 2)
-
+    # A class's quota exceeds the floor of its own share by two at most, so one search serves every outcome.
+    possible_quotas = [f"value_count * {share.numerator} div {share.denominator} + {extra}" for extra in range(3)]
     draw = random_draw(key, seed)
     classes = _class_cuts(df.withColumn("_draw", draw), "_draw", possible_quotas, stratify)
     counts = [count for count, _ in classes.values()]
     flags = {}
     for (label, (count, cuts)), quota in zip(classes.items(), _apportion(math.ceil(share * sum(counts)), counts)):
         first_kept = cuts[quota - math.floor(share * count)]
-        flags[label] = F.lit(True) if first_kept is None else draw < first_kept
+        flags[label] = F.lit(True) if quota == count else draw < first_kept
     return _by_class(flags, stratify, F.lit(False))
 
 
@@ -63,19 +59,15 @@ def fold_number(df: DataFrame, order: str, folds: int, stratify: str | None = No
 
     Fold sizes differ by at most one, the larger ones first. With ``stratify``, each class is cut alone.
     """
-
-    def first_ranks(count: Column) -> Column:
-        size, remainder = F.call_function("div", count, F.lit(folds)), count % folds
-        return F.array(*(size * fold + F.least(remainder, F.lit(fold)) for fold in range(1, folds)))
-
+    first_ranks = [f"value_count div {folds} * {at} + least(value_count % {folds}, {at})" for at in range(1, folds)]
     numbers = {
-        label: sum(((F.col(order) >= start).cast("int") for start in starts if start is not None), F.lit(0))
-        for label, (_, starts) in _class_cuts(df, order, first_ranks, stratify).items()
+        label: sum(((F.col(order) >= start).cast("int") for start in starts[: count - 1]), F.lit(0))
+        for label, (count, starts) in _class_cuts(df, order, first_ranks, stratify).items()
     }
     return _by_class(numbers, stratify, F.lit(0))
 
 
-def _class_cuts(df: DataFrame, value: str, ranks: Ranks, stratify: str | None) -> dict[Any, tuple[int, list]]:
+def _class_cuts(df: DataFrame, value: str, ranks: Sequence[str], stratify: str | None) -> dict[Any, tuple[int, list]]:
     """The row count and the values at ``ranks`` of each class, in class order."""
     statistics = order_statistics(df, [value], ranks, [stratify] if stratify else [])
     rows = collect_bounded(statistics, MAX_CLASSES, "classes to stratify by").to_pylist()

@@ -19,9 +19,14 @@ KEY = [SOURCE, JOB_ID]
 STORED_DETAILS = ("job_title", "company_name", SALARY)
 
 
+def has_id() -> Column:
+    """Whether a posting can be stored. Those without an id are set aside."""
+    return null_if_marker(F.col(JOB_ID)).isNotNull()
+
+
 def start_archive(postings: DataFrame, folder: ResultFolder) -> None:
     """Write the archive anew, with the first posting of each key."""
-    rows = postings.where(_has_id()).select(
+    rows = postings.where(has_id()).select(
         *KEY, ROW_ORDER, F.lit(None).cast("bigint").alias("arrival_id"), *STORED_DETAILS
     )
     folder.write_table(ARCHIVE, keep_first(rows.withColumn(SALARY, finite(F.col(SALARY))), KEY, ROW_ORDER))
@@ -34,7 +39,7 @@ def merge_batch(arrivals: DataFrame, folder: ResultFolder) -> None:
     through, adds just the rows that are still missing.
     """
     details = [read_cell(name).alias(name) for name in STORED_DETAILS]
-    rows = arrivals.where(_has_id()).select(
+    rows = arrivals.where(has_id()).select(
         *KEY, F.lit(None).cast("bigint").alias(ROW_ORDER), "arrival_id", *details, "received_at"
     )
     firsts = keep_first(rows, KEY, F.struct("received_at", "arrival_id")).drop("received_at")
@@ -53,14 +58,10 @@ def merge_new_postings(
         spark,
         lambda: arrivals.agg(F.min(day), F.max(day)).fillna(0).first(),
         lambda: start_archive(postings, folder),
-        lambda: folder.write_table("quarantine/postings", postings.where(~_has_id())),
-        lambda: folder.write_table("quarantine/arrivals", arrivals.where(~_has_id()).distinct()),
+        lambda: folder.write_table("quarantine/postings", postings.where(~has_id())),
+        lambda: folder.write_table("quarantine/arrivals", arrivals.where(~has_id()).distinct()),
     )
     cuts = [first_day + (last_day + 1 - first_day) * number // batches for number in range(batches + 1)]
     for start, end in pairwise(cuts):
         merge_batch(arrivals.where((day >= start) & (day < end)), folder)
     return folder.read_table(ARCHIVE)
-
-
-def _has_id() -> Column:
-    return null_if_marker(F.col(JOB_ID)).isNotNull()

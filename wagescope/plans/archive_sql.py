@@ -13,5 +13,5 @@ MERGE_NEW_POSTINGS = f"""
                {sql.mapped(("job_title", "company_name", "salary_usd"), typed_cell)}
         FROM posting_arrivals)
     WHERE {sql.null_if_marker("job_id")} IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY source_file, job_id ORDER BY row_ord NULLS LAST, received_at, arrival_id) = 1
-"""
+    WINDOW versions AS (PARTITION BY source_file, job_id ORDER BY row_ord NULLS LAST, received_at, arrival_id)
+    QUALIFY row_number() OVER versions = 1"""

@@ -7,29 +7,35 @@ from pyspark.sql import functions as F
 
 from wagescope.functions.lists import join_sorted
 from wagescope.functions.numeric import percent
-from wagescope.functions.parsing import null_if_marker
-from wagescope.functions.text import level_rank, strip
-from wagescope.operators.columns import map_columns, markers_to_null, present, stack_columns, with_total_group
+from wagescope.functions.parsing import null_if_marker, parse_date, parse_number
+from wagescope.functions.text import as_text, normalize_code, strip
+from wagescope.operators.columns import map_columns, markers_to_null, present, stack_columns
 from wagescope.operators.duplicates import duplicate_counts, keep_first
 from wagescope.operators.joins import attach
 from wagescope.operators.outliers import FENCE_TOLERANCE
+from wagescope.operators.summaries import describe
 from wagescope.plans.cleaning import ABSENT, align_sources, backfill_local_salary, clean_sources
-from wagescope.plans.preparation import read_cell, stack_sources
+from wagescope.plans.preparation import prepare_postings, read_cell, stack_sources
 from wagescope.plans.quality import REPEATED_KEYS
 from wagescope.runtime.bounded import local_table
 from wagescope.schema import (
     CAPPED_COLUMNS,
+    DATE_COLUMNS,
     EDUCATION,
     EDUCATION_LEVELS,
     EXPERIENCE,
     EXPERIENCE_LEVELS,
     JOB_ID,
+    NUMBER_COLUMNS,
     POSTING_COLUMNS,
     ROW_ORDER,
     SOURCE,
 )
 from wagescope.sources.tables import read_raw_sources
 
+MEASURED_COLUMNS = (*NUMBER_COLUMNS, "skills_count", "days_to_deadline")
+
+_SUMMARY_FIGURES = ("mean", "std", "min", "p25", "median", "p75", "max")
 _CELL_CLASSES = ("missing", "blank", "invalid", "valid")
 _SOURCE_AND_COLUMN = f"{SOURCE} string, column_name string"
 
@@ -37,13 +43,13 @@ _SOURCE_AND_COLUMN = f"{SOURCE} string, column_name string"
 def raw_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing, blank, invalid and valid cells in every column of the raw sources."""
     sources = read_raw_sources(spark, data_dir)
-    classes = stack_sources(sources).withColumns({name: _cell_class(name) for name in POSTING_COLUMNS})
+    cells = stack_columns(map_columns(stack_sources(sources), POSTING_COLUMNS, as_text), POSTING_COLUMNS, [SOURCE])
     counts = (
-        stack_columns(classes, POSTING_COLUMNS, [SOURCE])
+        cells.withColumn("class", _cell_class(F.col("column_name"), F.col("value")))
         .groupBy(SOURCE, "column_name")
         .agg(
             F.count("*").alias("row_count"),
-            *(F.count_if(F.col("value") == name).alias(f"{name}_count") for name in _CELL_CLASSES),
+            *(F.count_if(F.col("class") == name).alias(f"{name}_count") for name in _CELL_CLASSES),
         )
     )
     delivered = [(source, name) for source, table in sources.items() for name in present(table, POSTING_COLUMNS)]
@@ -55,10 +61,18 @@ def raw_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count surplus rows by content, by id and by source and id, within each raw source and across both."""
     sources = read_raw_sources(spark, data_dir)
-    rows = with_total_group(markers_to_null(stack_sources(sources), keep=[SOURCE]), SOURCE, "both", "dataset")
-    counts = duplicate_counts(rows, {"duplicate_rows": POSTING_COLUMNS, **REPEATED_KEYS}, ["dataset"])
-    datasets = local_table(spark, [(name,) for name in (*sources, "both")], "dataset string")
-    return attach(datasets, counts, ["dataset"]).fillna(0)
+    rows = markers_to_null(stack_sources(sources), keep=[SOURCE])
+    subsets = {name: F.col(SOURCE) == name for name in sources} | {"both": F.lit(True)}
+    counts = duplicate_counts(rows, {"duplicate_rows": POSTING_COLUMNS, **REPEATED_KEYS}, subsets)
+    return counts.withColumnRenamed("subset", "dataset")
+
+
+def raw_distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the readable numbers of each raw source, to show how the sources differ before cleaning evens them."""
+    figures = describe(prepare_postings(stack_sources(read_raw_sources(spark, data_dir))), MEASURED_COLUMNS, [SOURCE])
+    return figures.selectExpr(
+        SOURCE, "column_name", "count AS value_count", *(f"{name} AS {name}_value" for name in _SUMMARY_FIGURES)
+    )
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +130,16 @@ def shared_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cell_class(name: str) -> Column:
-    cell, value = F.col(name), read_cell(name)
-    levels = {EXPERIENCE: EXPERIENCE_LEVELS, EDUCATION: EDUCATION_LEVELS}.get(name)
+def _cell_class(name: Column, cell: Column) -> Column:
+    invalid = (
+        F.when(name.isin(*NUMBER_COLUMNS), F.isnull(parse_number(cell)))
+        .when(name.isin(*DATE_COLUMNS), F.isnull(parse_date(cell)))
+        .when(name == EXPERIENCE, ~normalize_code(cell).isin(*EXPERIENCE_LEVELS))
+        .when(name == EDUCATION, ~strip(cell).isin(*EDUCATION_LEVELS))
+    )
     return (
         F.when(F.isnull(null_if_marker(cell)), "missing")
         .when(strip(cell) == "", "blank")
-        .when(F.isnull(level_rank(value, levels) if levels else value), "invalid")
+        .when(invalid, "invalid")
         .otherwise("valid")
     )

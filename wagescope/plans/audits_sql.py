@@ -1,7 +1,14 @@
 """The results of the audits, stated in DuckDB SQL."""
 
 from wagescope.functions import cells_sql as sql
-from wagescope.plans.cleaning_sql import POSTING_LIST, RAW_SOURCES, UNION_RAW_SOURCES, cleaning_steps
+from wagescope.plans.cleaning_sql import (
+    DERIVED_LIST,
+    POSTING_LIST,
+    RAW_SOURCES,
+    UNION_RAW_SOURCES,
+    cleaning_steps,
+    typed_cell,
+)
 from wagescope.schema import (
     CAPPED_COLUMNS,
     DATE_COLUMNS,
@@ -41,6 +48,15 @@ RAW_DUPLICATE_COUNTS = f"""
     FROM (SELECT unnest([source_file, 'both']) AS dataset, * FROM ({UNION_RAW_SOURCES}))
     GROUP BY dataset"""
 
+RAW_DISTRIBUTION_SUMMARY = f"""
+    WITH typed AS (SELECT source_file, {sql.mapped(POSTING_COLUMNS, typed_cell)} FROM {RAW_SOURCES})
+    SELECT source_file, column_name, count(x) AS value_count, avg(x) AS mean_value, stddev_samp(x) AS std_value,
+           min(x) AS min_value, quantile_cont(x, 0.25) AS p25_value, median(x) AS median_value,
+           quantile_cont(x, 0.75) AS p75_value, max(x) AS max_value
+    FROM (SELECT *, {DERIVED_LIST} FROM typed)
+    UNPIVOT INCLUDE NULLS (x FOR column_name IN ({", ".join(NUMBER_COLUMNS)}, skills_count, days_to_deadline))
+    GROUP BY source_file, column_name"""
+
 CLEANING_AUDIT = f"""
     WITH {cleaning_steps(RAW_SOURCES)},
     read AS (SELECT source_file, row_ord, column_name, value AS given FROM typed {_CAPPED_CELLS}),

@@ -1,7 +1,7 @@
 """The data of the charts, stated in DuckDB SQL."""
 
 from wagescope.functions import cells_sql as sql
-from wagescope.schema import COMPANY_SIZES, EDUCATION_LEVELS, EXPERIENCE_LEVELS, NUMERIC_FEATURES
+from wagescope.schema import COMPANY_SIZES, EDUCATION_LEVELS, EXPERIENCE_LEVELS, NUMERIC_COLUMNS, NUMERIC_FEATURES
 
 PAID = "(SELECT * FROM postings WHERE isfinite(salary_usd))"
 
@@ -53,6 +53,14 @@ SALARY_CORRELATIONS = f"""
            if(rank <= 5, 'top', 'bottom') AS side, pearson
     FROM figures"""
 
+CORRELATION_HEATMAP = f"""
+    WITH cells AS MATERIALIZED (
+        SELECT row_ord, name, {sql.rank("name", NUMERIC_COLUMNS)} AS place, {sql.finite("x")} AS x
+        FROM postings UNPIVOT INCLUDE NULLS (x FOR name IN ({", ".join(NUMERIC_COLUMNS)}))
+    )
+    SELECT a.name AS row_feature, b.name AS column_feature, {sql.finite("corr(a.x, b.x)")} AS pearson
+    FROM cells AS a JOIN cells AS b USING (row_ord) WHERE a.place > b.place GROUP BY a.name, b.name"""
+
 TOP_PAYING_LOCATIONS = f"""
     SELECT row_number() OVER (ORDER BY avg(salary_usd) DESC, company_location)::INT AS rank, company_location,
            count(*) AS salary_count, avg(salary_usd) AS mean_salary

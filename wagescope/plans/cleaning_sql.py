@@ -50,12 +50,15 @@ def cleaning_steps(raw: str) -> str:
     """The tables ``typed``, ``filled``, ``kept`` and ``cleaned`` for raw rows that list their ``absent`` columns."""
     texts = ("job_id", *TEXT_COLUMNS)
     return f"""
-    backfilled AS (SELECT * REPLACE (if('salary_local' IN absent, salary_usd, salary_local) AS salary_local) FROM {raw}),
-    typed AS MATERIALIZED (
+    backfilled AS (
+        SELECT * REPLACE (if('salary_local' IN absent, salary_usd, salary_local) AS salary_local) FROM {raw}
+    ), parsed AS (
+        SELECT * REPLACE ({sql.mapped(POSTING_COLUMNS, typed_cell)}) FROM backfilled
+    ), typed AS MATERIALIZED (
         SELECT * REPLACE (
             if('required_skills' IN absent, NULL, skills_count) AS skills_count,
             if(absent && ['company_location', 'employee_residence'], NULL, home_country_match) AS home_country_match)
-        FROM (SELECT *, {DERIVED_LIST} FROM (SELECT * REPLACE ({sql.mapped(POSTING_COLUMNS, typed_cell)}) FROM backfilled))
+        FROM (SELECT *, {DERIVED_LIST} FROM parsed)
     ), filled AS MATERIALIZED (
         SELECT * REPLACE (
             {sql.mapped(NUMERIC_COLUMNS, lambda name: f"coalesce({name}, median({name}::DOUBLE) {BY_SOURCE})")},

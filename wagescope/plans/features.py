@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagescope.functions.numeric import is_finite
 from wagescope.functions.text import UNKNOWN, or_unknown
-from wagescope.models.features import FeatureEncoding
+from wagescope.models.features import FeatureEncoding, with_slot_vector
 from wagescope.models.training import Examples
 from wagescope.operators.columns import ensure_columns, map_columns, null_cells
 from wagescope.operators.encoding import filled_numbers, learn_indicators, table_medians, with_indicator_slots, z_scores
@@ -17,7 +17,7 @@ from wagescope.plans.preparation import prepare_postings
 from wagescope.runtime.concurrency import concurrently
 from wagescope.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ROW_ORDER, SALARY
 from wagescope.sources.results import ResultFolder
-from wagescope.sources.tables import RAW_SOURCES, read_postings, read_table, require_columns
+from wagescope.sources.tables import read_postings, read_raw_table, require_columns
 
 HIGH_SALARY = "high_salary"
 
@@ -60,13 +60,13 @@ class SalaryData:
 
     @classmethod
     def of(cls, postings: DataFrame) -> "SalaryData":
-        """Fill values and categories come from all postings, with or without a salary."""
+        """Fill values come from all postings, and categories from those with a salary."""
         postings = ensure_features(require_columns(postings, [ROW_ORDER, SALARY]))
         paid = postings.where(is_finite(F.col(SALARY)))
         count, encoding, threshold = concurrently(
             postings.sparkSession,
             paid.count,
-            lambda: FeatureEncoding.learn(postings, NUMERIC_FEATURES, CATEGORICAL_FEATURES),
+            lambda: FeatureEncoding.learn(postings.select(*NUMERIC_FEATURES), paid.select(*CATEGORICAL_FEATURES)),
             lambda: salary_threshold(postings),
         )
         rows = paid.select(F.col(ROW_ORDER).alias("row_id"), SALARY, encoding.features().alias("features"))
@@ -96,7 +96,7 @@ def one_hot_new_postings(spark: SparkSession, data_dir: str, output_dir: str | N
     """Learn category indicators from the archive and apply them to source b. An unseen category sets none."""
     learned = learn_indicators(read_postings(spark, data_dir), CATEGORICAL_FEATURES)
     indicators = ResultFolder.open(spark, output_dir, "one_hot_new_postings").write_report("indicators", learned)
-    new = prepare_postings(read_table(spark, data_dir, RAW_SOURCES["b"]).select(ROW_ORDER, *CATEGORICAL_FEATURES))
+    new = prepare_postings(read_raw_table(spark, data_dir, "b").select(ROW_ORDER, *CATEGORICAL_FEATURES))
     slots = with_indicator_slots(new, indicators, CATEGORICAL_FEATURES).select(ROW_ORDER, *_SLOT_COLUMNS)
     return slots.withColumns({"unseen_count": null_cells(slots), "width": F.lit(indicators.count())})
 
@@ -105,7 +105,7 @@ def scaled_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
     """Write one MLlib vector per posting, z-scores and then indicators in named slots, and return its contents."""
     folder = ResultFolder.open(spark, output_dir, "scaled_feature_matrix")
     postings = ensure_features(read_postings(spark, data_dir))
-    encoding = FeatureEncoding.learn(postings, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    encoding = FeatureEncoding.learn(postings.select(*NUMERIC_FEATURES), postings.select(*CATEGORICAL_FEATURES))
     scaled = postings.withColumns(z_scores(postings, filled_numbers(encoding.medians)))
     layout = encoding.layout
     slots = [
@@ -113,9 +113,10 @@ def scaled_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str |
         for feature, name in enumerate(_SLOT_COLUMNS, layout.numbers)
     ]
     matrix = scaled.withColumn("features", encoding.features()).select(
-        ROW_ORDER, *NUMERIC_FEATURES, *slots, F.lit(layout.width).alias("width"), encoding.named_vector("vector")
+        ROW_ORDER, *NUMERIC_FEATURES, *slots, F.lit(layout.width).alias("width"), "features"
     )
-    return folder.write_table("feature_matrix", matrix).drop("vector")
+    vectors = with_slot_vector(matrix, layout, "vector").withMetadata("vector", encoding.slot_metadata)
+    return folder.write_table("feature_matrix", vectors).drop("vector")
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

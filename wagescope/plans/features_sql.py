@@ -20,7 +20,8 @@ HIGH_SALARY_LABEL = f"SELECT row_ord, salary_usd, salary_threshold, high_salary
 _INDICATORS = f"""
     features AS MATERIALIZED ({FEATURE_TABLE}),
     indicators AS MATERIALIZED (
-        SELECT name, value, row_number() OVER (ORDER BY {sql.rank("name", CATEGORICAL_FEATURES)}, value)::INT - 1 AS slot
+        SELECT name, value,
+               row_number() OVER (ORDER BY {sql.rank("name", CATEGORICAL_FEATURES)}, value)::INT - 1 AS slot
         FROM (SELECT DISTINCT name, value FROM features UNPIVOT (value FOR name IN ({", ".join(CATEGORICAL_FEATURES)})))
     )"""
 
@@ -54,6 +55,7 @@ SCALED_FEATURE_MATRIX = f"""
 
 ASSIGN_FOLDS = f"""
     SELECT row_ord, high_salary,
-           ntile(5) OVER (ORDER BY row_ord)::INT - 1 AS fold_of_5, ntile(3) OVER (ORDER BY row_ord)::INT - 1 AS fold_of_3,
+           ntile(5) OVER (ORDER BY row_ord)::INT - 1 AS fold_of_5,
+           ntile(3) OVER (ORDER BY row_ord)::INT - 1 AS fold_of_3,
            ntile(5) OVER (PARTITION BY high_salary ORDER BY row_ord)::INT - 1 AS stratified_fold
     FROM {LABELLED}"""

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagescope.operators.joins import attach
-from wagescope.plans.cleaning import ABSENT, CLEANED_COLUMNS, CLEANED_SOURCES, clean_sources
+from wagescope.plans.cleaning import ABSENT, CLEANED_COLUMNS, clean_sources, write_cleaned_sources
 from wagescope.runtime.concurrency import concurrently
 from wagescope.schema import POSTING_COLUMNS, ROW_ORDER, SOURCE
 from wagescope.sources.csv_files import read_written_csv
 from wagescope.sources.csv_lines import CsvLines
 from wagescope.sources.results import ResultFolder
-from wagescope.sources.tables import FILE_LINES, read_postings, read_table
+from wagescope.sources.tables import read_file_lines, read_postings
 
 
 def ingest_files(files: CsvLines, folder: ResultFolder) -> DataFrame:
@@ -27,25 +27,25 @@ def clean_files(files: CsvLines, folder: ResultFolder) -> DataFrame:
     """Ingest the files, clean each by its own statistics and write each as CSV. Returns the cleaned rows."""
     absent = files.absent_columns(POSTING_COLUMNS, ABSENT).withColumnRenamed("file_name", SOURCE)
     cleaned = clean_sources(attach(ingest_files(files, folder), absent, [SOURCE])).rows.select(*CLEANED_COLUMNS)
-    folder.write_csv(CLEANED_SOURCES, cleaned, [SOURCE])
+    write_cleaned_sources(cleaned, folder)
     return cleaned
 
 
 def ingest_posting_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read CSV files with differing headers into one table of raw postings, and set broken lines aside."""
-    files = CsvLines(read_table(spark, data_dir, FILE_LINES))
+    files = CsvLines(read_file_lines(spark, data_dir))
     return ingest_files(files, ResultFolder.open(spark, output_dir, "ingest_posting_files"))
 
 
 def clean_posting_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take every CSV file from raw lines to a cleaned CSV output of its own, whichever columns it has."""
-    files = CsvLines(read_table(spark, data_dir, FILE_LINES))
+    files = CsvLines(read_file_lines(spark, data_dir))
     return clean_files(files, ResultFolder.open(spark, output_dir, "clean_posting_files"))
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the columns and types of every CSV file from all its records, to show how the files differ."""
-    return CsvLines(read_table(spark, data_dir, FILE_LINES)).schemas()
+    return CsvLines(read_file_lines(spark, data_dir)).schemas()
 
 
 def export_postings_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

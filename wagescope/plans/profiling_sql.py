@@ -78,3 +78,13 @@ PROFILE_UNKNOWN_TABLE = f"""
     {_sections(_LINE_ITEM_NUMBERS, ("l_returnflag", "l_linestatus"))}
     {_figures("overview", "shape")} UNION ALL {_figures("missing", "missing")}
     UNION ALL {_figures("describe", "described")} UNION ALL {_figures("frequency", "frequent")}"""
+
+MISSING_VALUE_RANKING = f"""
+    WITH gaps AS (
+        SELECT count(*) - count(COLUMNS(* EXCLUDE (row_ord)))
+        FROM (SELECT * REPLACE ({sql.mapped(NUMERIC_COLUMNS, sql.finite)}) FROM postings)
+    )
+    SELECT row_number() OVER (ORDER BY missing_count DESC, column_name)::INT AS rank, column_name,
+           replace(lower(column_type), 'varchar', 'string') AS data_type, missing_count,
+           100 * missing_count / (SELECT count(*) FROM postings) AS missing_pct
+    FROM gaps UNPIVOT (missing_count FOR column_name IN (COLUMNS(*))) JOIN (DESCRIBE postings) USING (column_name)"""

@@ -23,7 +23,8 @@ def _mined(postings: str, level: str = "0") -> str:
         FROM held WHERE len(members) > 0 GROUP BY level, total, members
     ), rules AS (
         SELECT whole.level, x.members AS given, y.members AS implied, x.skills AS antecedents, y.skills AS consequents,
-               whole.n / whole.total AS support, whole.n / x.n AS confidence, whole.n * whole.total / (x.n * y.n) AS lift
+               whole.n / whole.total AS support, whole.n / x.n AS confidence,
+               whole.n * whole.total / (x.n * y.n) AS lift
         FROM sets AS whole
         JOIN sets AS x ON x.level = whole.level AND whole.members @> x.members
         JOIN sets AS y ON y.level = whole.level AND y.members = [m FOR m IN whole.members IF m NOT IN x.members]

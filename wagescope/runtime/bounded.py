@@ -1,6 +1,7 @@
 """Size checks in front of everything that is collected or broadcast."""
 
 from collections.abc import Sequence
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,20 @@ from wagescope.runtime.storage import checkpoint
 SMALL_ROWS = 20_000
 SMALL_BYTES = 16 * 2**20
 
+# The copies that have passed the check, and need not be fetched again.
+_checked: WeakSet[DataFrame] = WeakSet()
+
 
 def fetch_if_small(df: DataFrame) -> DataFrame | None:
     """An in-memory copy of ``df``, or None if it exceeds the bounds of a small table."""
+    if df in _checked:
+        return df
     head = df.limit(SMALL_ROWS + 1).toArrow()
     if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
         return None
-    return df.sparkSession.createDataFrame(head, df.schema)
+    small = df.sparkSession.createDataFrame(head, df.schema)
+    _checked.add(small)
+    return small
 
 
 def pin(df: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: wide rows take far less room, and readers get only the columns they use."""
+    path = new_run_folder(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that the session can reach."""
     context = spark.sparkContext

@@ -18,7 +18,7 @@ from wagescope.operators.columns import (
 )
 from wagescope.operators.joins import attach
 from wagescope.operators.ranking import running_totals
-from wagescope.runtime.storage import checkpoint
+from wagescope.runtime.storage import store
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
@@ -39,13 +39,14 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return markers_to_null(spark.read.csv(path, schema, multiLine=True, lineSep="\n", mode="FAILFAST", **_DIALECT))
 
 
-def read_raw_csv(spark: SparkSession, path: str, order: str, *, multi_line: bool = True) -> DataFrame:
-    """Read CSV files that share a header as text, with nulls for missing markers and the file order in ``order``.
+def read_raw_csv(spark: SparkSession, path: str, order: str | None = None, *, multi_line: bool = True) -> DataFrame:
+    """Read CSV files that share a header as text, with nulls for missing markers.
 
-    If no field holds a line break, ``multi_line=False`` lets Spark split large files among tasks.
+    ``order`` names an added column with the file order. If no field holds a line break, ``multi_line=False`` lets
+    Spark split large files among tasks.
     """
-    rows = with_file_order(spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT), order)
-    return markers_to_null(strip_column_names(rows))
+    scan = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
+    return markers_to_null(strip_column_names(with_file_order(scan, order) if order else scan))
 
 
 def with_file_order(scan: DataFrame, order: str) -> DataFrame:
@@ -54,7 +55,7 @@ def with_file_order(scan: DataFrame, order: str) -> DataFrame:
     A task numbers the rows of each piece of a file that it reads; the sizes of the pieces give the offsets.
     """
     piece = ["_path", "_start"]
-    rows = checkpoint(
+    rows = store(
         scan.withColumns(
             {
                 "_path": F.col("_metadata.file_path"),

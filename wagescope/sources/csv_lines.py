@@ -90,8 +90,8 @@ class CsvLines:
         )
 
     def _checked(self, headers: DataFrame) -> DataFrame:
-        """The lines after each header, with their raw ``fields`` and, unless they are sound, a ``reason``."""
-        body = attach(self._lines, headers, ["file_name"]).where("row_ord > header_row")
+        """All lines but sound headers, with their raw ``fields`` and, unless they are sound, a ``reason``."""
+        body = attach(self._lines, headers, ["file_name"]).where("row_ord > header_row OR header IS NULL")
         # As a generated column the fields are split once, not again in every filter that uses them.
         split = body.withColumn("fields", F.explode(F.array(_raw_fields(F.col("line")))))
         reason = (

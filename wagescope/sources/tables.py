@@ -1,20 +1,25 @@
-"""The input tables of a data folder. Each is a Parquet file or folder called ``<name>.parquet``."""
+"""The input tables of a data folder. Each is a file or folder called ``<name>.parquet`` or ``<name>.csv``."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagescope.operators.columns import strip_column_names
+from wagescope.functions.parsing import parse_number
+from wagescope.operators.columns import map_columns, strip_column_names
 from wagescope.runtime.storage import path_exists
-from wagescope.schema import ROW_ORDER
-from wagescope.sources.csv_files import read_raw_csv
+from wagescope.schema import NUMERIC_COLUMNS, ROW_ORDER
+from wagescope.sources.csv_files import read_raw_csv, with_inferred_types
+from wagescope.sources.csv_lines import read_lines
 
 POSTINGS = "postings"
-FILE_LINES = "posting_file_lines"
 ARRIVALS = "posting_arrivals"
 SALARY_LOG = "salary_predictions"
 HIGH_SALARY_LOG = "high_salary_scores"
 
+# CSV files with differing headers lie in a folder, or are given as a table of their lines.
+FILES = "posting_files"
+FILE_LINES = "posting_file_lines"
+
 # The raw tables, by the source name that their rows are tagged with.
 RAW_SOURCES = {"a": "raw_postings_a", "b": "raw_postings_b"}
 
@@ -23,9 +28,10 @@ class InputError(ValueError):
     """A table or column that a job needs is not there."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the named table lies."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the named table lies: as Parquet, unless there is only CSV."""
+    parquet, csv = (f"{data_dir.rstrip('/')}/{name}.{suffix}" for suffix in ("parquet", "csv"))
+    return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
 
 
 def require_path(spark: SparkSession, path: str) -> str:
@@ -44,28 +50,46 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the named table."""
-    return spark.read.parquet(require_path(spark, table_path(data_dir, name)))
+    """Read the named table. The types of CSV columns are inferred from all their cells."""
+    path = require_path(spark, table_path(spark, data_dir, name))
+    return spark.read.parquet(path) if _is_parquet(path) else with_inferred_types(read_raw_csv(spark, path))
 
 
 def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archive of typed postings."""
-    return read_table(spark, data_dir, POSTINGS)
+    """Read the archive of typed postings. In CSV, the numeric columns become doubles and file order is row order."""
+    path = require_path(spark, table_path(spark, data_dir, POSTINGS))
+    if _is_parquet(path):
+        return spark.read.parquet(path)
+    return map_columns(read_raw_csv(spark, path, ROW_ORDER), NUMERIC_COLUMNS, parse_number)
 
 
 def read_raw_source(spark: SparkSession, path: str) -> DataFrame:
     """Read raw postings: a ``.parquet`` table, which must hold its row order, or else CSV with a header."""
-    require_path(spark, path)
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_parquet(require_path(spark, path)):
         return require_columns(strip_column_names(spark.read.parquet(path)), [ROW_ORDER])
     return read_raw_csv(spark, path, ROW_ORDER)
 
 
-def raw_source_paths(data_dir: str) -> dict[str, str]:
+def raw_source_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     """Where the raw tables lie, by source name."""
-    return {source: table_path(data_dir, name) for source, name in RAW_SOURCES.items()}
+    return {source: table_path(spark, data_dir, name) for source, name in RAW_SOURCES.items()}
+
+
+def read_raw_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """Read the raw table of one source."""
+    return read_raw_source(spark, table_path(spark, data_dir, RAW_SOURCES[source]))
 
 
 def read_raw_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Read the raw tables, by source name."""
-    return {source: read_raw_source(spark, path) for source, path in raw_source_paths(data_dir).items()}
+    return {source: read_raw_table(spark, data_dir, source) for source in RAW_SOURCES}
+
+
+def read_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the lines of the posting files: from their folder if there is one, else from their table."""
+    files = f"{data_dir.rstrip('/')}/{FILES}"
+    return read_lines(spark, files) if path_exists(spark, files) else read_table(spark, data_dir, FILE_LINES)
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")

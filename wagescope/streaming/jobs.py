@@ -13,42 +13,39 @@ from wagescope.functions.text import or_unknown
 from wagescope.models.linear import LeastSquares
 from wagescope.operators.baskets import item_counts, item_support, to_baskets
 from wagescope.operators.duplicates import keep_first
-from wagescope.plans.archive import KEY, STORED_DETAILS
+from wagescope.plans.archive import KEY, STORED_DETAILS, has_id
 from wagescope.plans.preparation import prepare_postings, read_cell
 from wagescope.plans.scoring import SavedModel
-from wagescope.schema import DATE_COLUMNS, EXPERIENCE, JOB_ID, NUMBER_COLUMNS, POSTING_COLUMNS, SALARY, SKILLS, SOURCE
+from wagescope.schema import DATE_COLUMNS, EXPERIENCE, NUMBER_COLUMNS, POSTING_COLUMNS, SALARY, SKILLS, SOURCE
 from wagescope.sources.results import ResultFolder
 from wagescope.sources.tables import ARRIVALS, read_postings, table_path
 from wagescope.streaming.arrivals import ARRIVAL_ID, first_deliveries, read_arrivals
-from wagescope.streaming.sinks import append_rows, for_each_batch, keep_current, read_upserts, write_batch
+from wagescope.streaming.sinks import AppendedTable, CurrentTable, UpsertedTable, catch_up
 
 LATE_AFTER_HOURS = 24
 
 
 def stream_prepare_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type, tidy and enrich arriving postings, and append them to a table."""
+    folder = ResultFolder.open(spark, output_dir, "stream_prepare_postings")
     prepared = prepare_postings(first_deliveries(_arrivals(spark, data_dir).drop("received_at")))
-    return append_rows(prepared, ResultFolder.open(spark, output_dir, "stream_prepare_postings"), "prepared")
+    return catch_up(AppendedTable(prepared, folder, "prepared"))
 
 
 def stream_first_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the earliest sent version of every posting, even if it comes last. Messages without an id are set aside."""
     folder = ResultFolder.open(spark, output_dir, "stream_first_postings")
-    cells = [read_cell(name).alias(name) for name in (JOB_ID, *STORED_DETAILS)]
-    messages = first_deliveries(_arrivals(spark, data_dir).select(ARRIVAL_ID, "sent_at", SOURCE, *cells))
-    # A message without an id is a group of its own, so that it passes through the aggregate to the quarantine.
-    grouped = messages.withColumn("alone", F.when(F.isnull(JOB_ID), F.col(ARRIVAL_ID)))
+    arrivals = _arrivals(spark, data_dir)
+    details = [read_cell(name).alias(name) for name in STORED_DETAILS]
+    messages = first_deliveries(arrivals.where(has_id()).select(*KEY, ARRIVAL_ID, "sent_at", *details))
     earliest = F.struct(F.isnull("sent_at"), "sent_at", ARRIVAL_ID)
-    firsts = keep_first(grouped, [*KEY, "alone"], earliest, count_as="version_count").select(
+    firsts = keep_first(messages, KEY, earliest, count_as="version_count").select(
         *KEY, ARRIVAL_ID, "sent_at", "version_count", *STORED_DETAILS
     )
-
-    def write(changed: DataFrame, number: int) -> None:
-        write_batch(changed.dropna(subset=JOB_ID), folder, "first_postings", number)
-        write_batch(changed.where(F.isnull(JOB_ID)).drop("version_count"), folder, "quarantine", number)
-
-    for_each_batch(firsts, folder, "update", write)
-    return read_upserts(folder, "first_postings", firsts.schema, KEY)
+    return catch_up(
+        UpsertedTable(firsts, folder, "first_postings", KEY),
+        AppendedTable(first_deliveries(arrivals.where(~has_id())), folder, "quarantine"),
+    )
 
 
 def stream_salary_by_experience(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,7 +65,8 @@ def stream_salary_by_experience(spark: SparkSession, data_dir: str, output_dir:
             F.max(SALARY).alias("max_salary"),
         )
     )
-    return keep_current(statistics, ResultFolder.open(spark, output_dir, "stream_salary_by_experience"), "salaries")
+    folder = ResultFolder.open(spark, output_dir, "stream_salary_by_experience")
+    return catch_up(CurrentTable(statistics, folder, "salaries"))
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,18 +90,15 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | N
         F.sum("missing").alias("missing_cells"),
         F.sum("unreadable").alias("unreadable_cells"),
     )
-    return keep_current(days, ResultFolder.open(spark, output_dir, "stream_daily_quality"), "daily_quality")
+    return catch_up(CurrentTable(days, ResultFolder.open(spark, output_dir, "stream_daily_quality"), "daily_quality"))
 
 
 def stream_skill_support(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the demand for every skill current."""
     messages = first_deliveries(_arrivals(spark, data_dir).select(ARRIVAL_ID, read_cell(SKILLS).alias(SKILLS)))
-    return keep_current(
-        item_counts(to_baskets(messages, SKILLS)),
-        ResultFolder.open(spark, output_dir, "stream_skill_support"),
-        "skill_support",
-        lambda counts: item_support(counts).withColumnRenamed("item", "skill"),
-    )
+    folder = ResultFolder.open(spark, output_dir, "stream_skill_support")
+    counts = catch_up(CurrentTable(item_counts(to_baskets(messages, SKILLS)), folder, "skill_counts"))
+    return item_support(counts).withColumnRenamed("item", "skill")
 
 
 def stream_salary_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,9 +107,9 @@ def stream_salary_estimates(spark: SparkSession, data_dir: str, output_dir: str
     model_folder = folder.subfolder("model")
     if not SavedModel.exists(model_folder):
         SavedModel.train(read_postings(spark, data_dir), LeastSquares(), model_folder, classify=False)
-    estimates = SavedModel.load(model_folder).score(_arrivals(spark, data_dir), ARRIVAL_ID)
-    return append_rows(first_deliveries(estimates.withColumnRenamed("score", "estimate")), folder, "estimates")
+    scored = SavedModel.load(model_folder).score(_arrivals(spark, data_dir), ARRIVAL_ID)
+    return catch_up(AppendedTable(first_deliveries(scored.withColumnRenamed("score", "estimate")), folder, "estimates"))
 
 
 def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_arrivals(spark, table_path(data_dir, ARRIVALS))
+    return read_arrivals(spark, table_path(spark, data_dir, ARRIVALS))

@@ -41,7 +41,7 @@ STREAM_DAILY_QUALITY = f"""
 
 STREAM_SKILL_SUPPORT = f"""
     WITH baskets AS MATERIALIZED (
-        SELECT items FROM (SELECT list_distinct({sql.items("required_skills")}) AS items FROM ({STREAM_PREPARE_POSTINGS}))
+        SELECT list_distinct({sql.items("required_skills")}) AS items FROM ({STREAM_PREPARE_POSTINGS})
         WHERE len(items) > 0
     )
     SELECT skill, count(*) AS basket_count, count(*) / (SELECT count(*) FROM baskets) AS support

@@ -1,84 +1,110 @@
-"""Running a stream into a result folder.
+"""Running streams into tables of a result folder.
 
-Each function works off all input that has landed and then stops. Its progress and state are kept in the same folder,
-so the next call takes up exactly the input that is new, also after a crash.
+A stream's progress and state are kept beside its table, so the next run takes up exactly the input that is new, also
+after a crash.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wagescope.operators.duplicates import keep_first
 from wagescope.runtime.storage import path_exists
 from wagescope.sources.results import ResultFolder
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The state grows with the stream. Unless the session says otherwise, it is kept on disk and saved as changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
-def append_rows(stream: DataFrame, folder: ResultFolder, name: str) -> DataFrame:
-    """Append the stream's rows to a table, each exactly once. Returns the table."""
-    _catch_up(stream.writeStream.format("parquet").option("path", folder.path(name)), folder)
-    return _read(folder, name, stream.schema)
+@dataclass(frozen=True)
+class StreamTable:
+    """A named table that is fed by a stream."""
 
+    stream: DataFrame
+    folder: ResultFolder
+    name: str
 
-def keep_current(
-    totals: DataFrame, folder: ResultFolder, name: str, finish: Callable[[DataFrame], DataFrame] = lambda df: df
-) -> DataFrame:
-    """Rewrite a table with ``finish`` of a streaming aggregate after every batch. Returns the table."""
-    for_each_batch(totals, folder, "complete", lambda batch, _: folder.write_table(name, finish(batch)))
-    return _read(folder, name, finish(folder.spark.createDataFrame([], totals.schema)).schema)
+    def start(self) -> StreamingQuery:
+        """Start to work off the input that has landed."""
+        progress = self.folder.path(f"progress/{self.name}")
+        return self._writer().option("checkpointLocation", progress).trigger(availableNow=True).start()
 
+    def read(self) -> DataFrame:
+        """The rows of the table; none before the first batch."""
+        return self._read_files(self.stream.schema)
 
-def for_each_batch(
-    stream: DataFrame, folder: ResultFolder, mode: str, write: Callable[[DataFrame, int], object]
-) -> None:
-    """Call ``write`` with every batch, computed once, and its number. A batch may come again after a crash."""
+    def _writer(self) -> DataStreamWriter:
+        raise NotImplementedError
 
-    def write_cached(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            write(batch, number)
-        finally:
-            batch.unpersist()
+    def _read_files(self, schema: StructType) -> DataFrame:
+        spark, path = self.folder.spark, self.folder.path(self.name)
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path)
 
-    _catch_up(stream.writeStream.outputMode(mode).foreachBatch(write_cached), folder)
 
+class AppendedTable(StreamTable):
+    """Every row of the stream, exactly once."""
 
-def write_batch(rows: DataFrame, folder: ResultFolder, name: str, number: int) -> None:
-    """Write one batch as a partition of a table. A repeated batch replaces its own earlier attempt."""
-    rows.write.mode("overwrite").parquet(folder.path(f"{name}/batch={number}"))
+    def _writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.format("parquet").option("path", self.folder.path(self.name))
 
 
-def read_upserts(folder: ResultFolder, name: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """A table of ``write_batch`` partitions as upserts: the latest row of each key.
+class CurrentTable(StreamTable):
+    """A streaming aggregate with few groups, written anew after every batch."""
 
-    A batch thus costs only its own rows, however large the table has grown.
+    def _writer(self) -> DataStreamWriter:
+        def replace(totals: DataFrame, _: int) -> None:
+            totals.write.mode("overwrite").parquet(self.folder.path(self.name))
+
+        return self.stream.writeStream.outputMode("complete").foreachBatch(replace)
+
+
+@dataclass(frozen=True)
+class UpsertedTable(StreamTable):
+    """A streaming aggregate with any number of ``keys``, merged on reading.
+
+    A batch writes only the rows that it changed, as a partition of its own, however large the table has grown. A batch
+    that comes again after a crash replaces its earlier attempt.
     """
-    changes = _read(folder, name, StructType(schema.fields.copy()).add("batch", "long"))
-    return keep_first(changes, keys, -F.col("batch")).drop("batch")
-
-
-def _read(folder: ResultFolder, name: str, schema: StructType) -> DataFrame:
-    if not path_exists(folder.spark, folder.path(name)):
-        return folder.spark.createDataFrame([], schema)
-    return folder.spark.read.schema(schema).parquet(folder.path(name))
-
-
-def _catch_up(writer: DataStreamWriter, folder: ResultFolder) -> None:
-    """The state grows with the stream, so it goes to RocksDB on disk unless the session names a store itself."""
-    settings = folder.spark.conf
-    chosen = settings.get(_STATE_STORE_SETTING, None)
-    settings.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
-    try:
-        query = writer.option("checkpointLocation", folder.path("progress")).trigger(availableNow=True).start()
-    finally:
-        if chosen is None:
-            settings.unset(_STATE_STORE_SETTING)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+
+    keys: Sequence[str]
+
+    def read(self) -> DataFrame:
+        """The latest row of each key."""
+        changes = self._read_files(StructType(self.stream.schema.fields.copy()).add("batch", "long"))
+        return keep_first(changes, self.keys, -F.col("batch")).drop("batch")
+
+    def _writer(self) -> DataStreamWriter:
+        def add_partition(changed: DataFrame, number: int) -> None:
+            changed.write.mode("overwrite").parquet(self.folder.path(f"{self.name}/batch={number}"))
+
+        return self.stream.writeStream.outputMode("update").foreachBatch(add_partition)
+
+
+def catch_up(table: StreamTable, *others: StreamTable) -> DataFrame:
+    """Bring the tables up to date with all input that has landed, side by side. Returns the rows of the first."""
+    settings = table.folder.spark.conf
+    with ExitStack() as cleanup:
+        for name, value in STATE_SETTINGS.items():
+            if settings.get(name, None) is None:
+                settings.set(name, value)
+                cleanup.callback(settings.unset, name)
+        queries = []
+        for member in (table, *others):
+            queries.append(member.start())
+            cleanup.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
+    return table.read()
