@@ -1,12 +1,15 @@
-"""Comparing a job's result with what DuckDB makes of the same tables."""
+"""Reading a job's results, and comparing them with what DuckDB makes of the same tables."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wagescope.sources.results import ResultFolder
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement on DuckDB, with the tables of a data folder as views."""
@@ -31,6 +34,12 @@ def rows_of(df: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row) for row in df.orderBy(*(order or df.columns)).collect()]
 
 
+def read_report(folder: ResultFolder, name: str) -> pd.DataFrame:
+    """A summary that a job wrote, which must be a single CSV file."""
+    (file,) = Path(folder.path(name)).glob("*.csv")
+    return pd.read_csv(file, float_precision="round_trip")
+
+
 def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 

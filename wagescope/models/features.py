@@ -78,4 +78,4 @@ def with_slot_vector(rows: DataFrame, layout: Layout, output: str) -> DataFrame:
     if codes:
         spread = OneHotEncoder(inputCols=list(codes), outputCols=indicators).fit(spread).transform(spread)
     assembled = VectorAssembler(inputCols=[*parts, *indicators], outputCol=output).transform(spread)
-    return assembled.drop("features", *parts, *codes, *indicators)
+    return assembled.drop("features", *parts, *codes, *indicators).withMetadata(output, {})

@@ -133,7 +133,9 @@ class ForestModel:
         """Deal the groups out to the tasks in turn. Hashing so few, heavy groups would leave some cores with two."""
         shape = self.shape
         task = F.expr(f"int(pmod(fit * {len(shape.bundles)}L + bundle + hash(node, chunk), {shape.tasks}))")
-        return df.withColumn("task", task).repartitionById(shape.tasks, "task").groupBy("task", *NODE_KEYS, "chunk")
+        # Both sides of a cogroup may stem from one table, so each gets columns of its own.
+        dealt = df.toDF(*df.columns).withColumn("task", task).repartitionById(shape.tasks, "task")
+        return dealt.groupBy("task", *NODE_KEYS, "chunk")
 
 
 @dataclass(frozen=True)

@@ -125,12 +125,12 @@ class _Adam:
     def start(cls, weights: np.ndarray) -> "_Adam":
         return cls(0, np.array([weights, np.zeros_like(weights), np.zeros_like(weights)]))
 
-    def step(self, gradient: np.ndarray, rate: float) -> None:
+    def step(self, slopes: np.ndarray, rate: float) -> None:
         weights, mean, square = self.arrays
         first, second = ADAM_DECAYS
         self.steps += 1
-        mean += (1 - first) * (gradient - mean)
-        square += (1 - second) * (gradient * gradient - square)
+        mean += (1 - first) * (slopes - mean)
+        square += (1 - second) * (slopes * slopes - square)
         weights -= rate * (1 - second**self.steps) ** 0.5 / (1 - first**self.steps) * mean / (np.sqrt(square) + 1e-8)
 
 
@@ -148,7 +148,7 @@ def _forward(layers: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
     return values
 
 
-def _gradient(layers: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray, classify: bool) -> np.ndarray:
+def gradient(layers: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray, classify: bool) -> np.ndarray:
     """The gradient of the mean loss of a batch, with a small penalty on weights other than biases."""
     *values, output = _forward(layers, inputs)
     error, parts = (sigmoid(output) if classify else output) - labels[:, None], []
@@ -177,7 +177,7 @@ def _train(blocks: list[Block], network: Network, states: dict[int, _Adam], rate
             order = random.permutation(np.flatnonzero(block["trains"][:, fit]))
             for start in range(0, len(order), BATCH_ROWS):
                 batch = order[start : start + BATCH_ROWS]
-                adam.step(_gradient(layers, inputs[batch], labels[batch], network.classify), rate)
+                adam.step(gradient(layers, inputs[batch], labels[batch], network.classify), rate)
             rows += len(order)
         results.append((loss, rows, adam.steps * rows, adam.arrays * rows))
     return tuple(np.array(part) for part in zip(*results))

@@ -22,6 +22,8 @@ FINISHED = 0
 # Thresholds are tried between numbers that are about 1% apart.
 BUCKETS_PER_DOUBLING = 64
 
+_SPLIT = "struct<gain double, slot int, feature int, threshold double, left_oversized boolean, right_oversized boolean>"
+
 
 def at_roots(rows: DataFrame, bundles: int) -> DataFrame:
     """Every row at the root of each bundle's trunk, with its features in single precision, as trees compare them."""
@@ -75,13 +77,13 @@ def _find_splits(rows: DataFrame, growth: Growth, depth: int, task_rows: int, se
         & (F.abs("left_error") > F.abs("value") * F.col("left_rows") * PURITY_TOLERANCE)
     )
     split = F.struct(
-        F.expr("left_error * left_error * (1 / left_rows + try_divide(1, right_rows))").alias("gain"),
+        F.expr("left_error * left_error * (1 / left_rows + try_divide(1, right_rows))"),
         "slot",
         "feature",
         "threshold",
-        (F.col("left_rows") > task_rows).alias("left_oversized"),
-        (F.col("right_rows") > task_rows).alias("right_oversized"),
-    )
+        F.col("left_rows") > task_rows,
+        F.col("right_rows") > task_rows,
+    ).cast(_SPLIT)
     return (
         _candidates(rows, growth)
         .withColumn("draw", F.dense_rank().over(at_random))
