@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 
 ODD_TEXTS = [
     *(None, "", " ", "\t\n", "NA", " NA ", "nan", "Unknown", "\u00a0se\u2003", "EN", "phd", "Ünïcode 職", "😀", "\uffff"),
-    *("1e3", " +12. ", "-.5", "1,000", "12d", "inf", "1e999", "٣", "2024-02-29", "2024-02-30", " 2024-05-01\n", "2024-5-1"),
+    *("1e3", " +12. ", "-.5", "1,000", "12d", "inf", "1e999", "٣"),
+    *("2024-02-29", "2024-02-30", " 2024-05-01\n", "2024-5-1"),
     *(", ,", "SQL,,SQL , Python\u00a0", 'say "hi", then\nleave', "back\\slash\\", "line\r\nbreak\r", "#1"),
 ]
 ODD_CELLS = {
@@ -22,7 +23,10 @@ ODD_CELLS = {
 }
 
 ODD_FILES = {
-    "no_ids.csv": ["", "\ufeff salary_usd ,industry,industry,extra", "10,a,b", "10,a,c,d", ",", " 7 ", "1,2,3,4,5", "\u2003"],
+    "no_ids.csv": [
+        *("", "\ufeff salary_usd ,industry,industry,extra"),
+        *("10,a,b", "10,a,c,d", ",", " 7 ", "1,2,3,4,5", "\u2003"),
+    ],
     "quoted.csv": ['"job_id","job_title"', '"1","say ""hi"", then go"', '2,5" disk', '"3"x,y', '4,"open', '"NA",""'],
     "broken_header.csv": ['"job_id,job_title', "1,Engineer"],
     "header_only.csv": ["job_id,,salary_local"],

@@ -40,8 +40,9 @@ def test_trees_grown_one_after_the_other_match_the_textbook(spark, classify, sec
 
 def test_overlapping_trees_are_as_accurate(spark):
     features, labels = planted(2_500)
+    examples = examples_of(spark, features, labels)
     overlapping, strict = (
-        fit_and_score(Boosting(trees=50, depth=3, overlap=overlap), examples_of(spark, features, labels), "row_id < 2000")
+        fit_and_score(Boosting(trees=50, depth=3, overlap=overlap), examples, "row_id < 2000")
         for overlap in (True, False)
     )
     assert r_squared(labels[2_000:], overlapping[0, 2_000:]) > r_squared(labels[2_000:], strict[0, 2_000:]) - 0.005

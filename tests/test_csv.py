@@ -10,7 +10,10 @@ from wagescope.sources.csv_files import read_raw_csv, read_written_csv, write_cs
 from wagescope.sources.csv_lines import CsvLines
 from wagescope.sources.tables import read_postings, read_table
 
-AWKWARD_TEXTS = [" padded ", " ", ",", '"', '""', 'a"b', "\\", '\\"', "\n", "\r", "a\r\nb", "\n\n", "#x", "\0", "\ufeffé😀"]
+AWKWARD_TEXTS = [
+    *(" padded ", " ", ",", '"', '""', 'a"b', "\\", '\\"'),
+    *("\n", "\r", "a\r\nb", "\n\n", "#x", "\0", "\ufeffé😀"),
+]
 
 
 def test_a_round_trip_changes_nothing(spark, tmp_path):
@@ -37,7 +40,8 @@ def test_rows_are_numbered_in_file_order_even_if_files_are_split(spark, tmp_path
 
 
 def test_types_are_inferred_from_all_cells(spark, tmp_path):
-    (tmp_path / "any.csv").write_text('\ufeffwhole,gaps,real,text\r\n1,NA,1e3,1\r\n +2 ,3,2,"a,\r\n""b"""\r\n', newline="")
+    content = '\ufeffwhole,gaps,real,text\r\n1,NA,1e3,1\r\n +2 ,3,2,"a,\r\n""b"""\r\n'
+    (tmp_path / "any.csv").write_bytes(content.encode())
     table = read_table(spark, str(tmp_path), "any")
     assert table.dtypes == [("whole", "bigint"), ("gaps", "double"), ("real", "double"), ("text", "string")]
     assert rows_of(table) == [(1, None, 1000, "1"), (2, 3, 2, 'a,\n"b"')]

@@ -29,7 +29,8 @@ def test_every_node_has_the_mean_and_the_best_split_of_its_drawn_rows(classify,
             node, best = branches.nodes[number], best_split_gain(slots[rows], labels[rows], weights[rows], min_leaf)
             assert node["value"] == pytest.approx(np.average(labels[rows], weights=weights[rows]))
             left = (node["low"] <= features[rows, node["feature"]]) & (features[rows, node["feature"]] <= node["high"])
-            assert best_split_gain(left[:, None], labels[rows], weights[rows], min_leaf) == pytest.approx(best, abs=1e-9)
+            gain = best_split_gain(left[:, None], labels[rows], weights[rows], min_leaf)
+            assert gain == pytest.approx(best, abs=1e-9)
             total_gain += best
             if left.all():
                 assert (leaf_values[tree, rows] == node["value"]).all()

@@ -49,7 +49,8 @@ def test_every_classifier_is_accurate_and_its_scores_follow_from_its_predictions
 
 def test_a_regression_leaf_predicts_the_mean_of_its_training_rows(spark, medium_data, folder):
     result = tree_regression(spark, medium_data, folder.root).toPandas()
-    leaves, test = result[result.split == "train"].groupby("prediction").salary_usd.mean(), result[result.split == "test"]
+    train, test = result[result.split == "train"], result[result.split == "test"]
+    leaves = train.groupby("prediction").salary_usd.mean()
     np.testing.assert_allclose(leaves, leaves.index)
     assert read_report(folder, "metrics").r2[0] == pytest.approx(r_squared(test.salary_usd, test.prediction))
 

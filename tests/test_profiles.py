@@ -14,7 +14,12 @@ from wagescope.operators.correlation import correlation_matrix, linear_trend
 from wagescope.operators.distributions import Distribution
 from wagescope.operators.profile import profile_figures, profile_table
 from wagescope.operators.sketches import frequent_values
-from wagescope.plans.profiling import approx_distinct_counts, approx_frequent_values, approx_numeric_profile, write_profile
+from wagescope.plans.profiling import (
+    approx_distinct_counts,
+    approx_frequent_values,
+    approx_numeric_profile,
+    write_profile,
+)
 
 
 def distribution(spark, values):

@@ -55,7 +55,8 @@ def test_arrivals_are_estimated_by_the_least_squares_fit_of_the_archive(run_with
     estimates = run_with_a_crash(jobs.stream_salary_estimates).toPandas().sort_values("arrival_id")
     arrivals = run_sql(jobs_sql.STREAM_PREPARE_POSTINGS, odd_data).to_pandas().sort_values("arrival_id")
     features, salaries = paid_features(odd_data)
-    fills = {**load_postings(odd_data)[list(NUMERIC_FEATURES)].median(), **dict.fromkeys(CATEGORICAL_FEATURES, "Unknown")}
+    medians = load_postings(odd_data)[list(NUMERIC_FEATURES)].median()
+    fills = {**medians, **dict.fromkeys(CATEGORICAL_FEATURES, "Unknown")}
     both = pd.concat([features, arrivals[features.columns].fillna(fills)])
     trains = np.arange(len(both)) < len(features)
     expected = least_squares(design_matrix(both, trains, standardize=False), np.resize(salaries, len(both)), trains)

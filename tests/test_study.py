@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, read_report, run_sql
 from wagescope.cli import main
+from wagescope.errors import InputError, StageError
 from wagescope.models.bayes import NaiveBayes
 from wagescope.models.forest import RandomForest
 from wagescope.models.linear import LeastSquares
@@ -14,8 +15,8 @@ from wagescope.plans.charts_sql import TOP_JOB_TITLES
 from wagescope.plans.cleaning import CLEANED_COLUMNS
 from wagescope.plans.cleaning_sql import CLEAN_AND_MERGE
 from wagescope.plans.forests import ForestGrid
-from wagescope.plans.study import StageError, StudyModels, run_study, write_model_study
-from wagescope.sources.tables import InputError, read_postings
+from wagescope.plans.study import StudyModels, run_study, write_model_study
+from wagescope.sources.tables import read_postings
 
 SMALL_MODELS = StudyModels(
     regressors={"linear": LeastSquares(), "forest": RandomForest(4)},
@@ -47,7 +48,8 @@ def test_a_stopped_study_goes_on_from_the_failed_stage(odd_data, tmp_path, folde
     assert findings.salary_threshold == merged.to_pandas().salary_usd.quantile(0.75)
 
     models = folder.subfolder("models")
-    regressor, classifier = (read_report(models, f"{task}/leaderboard").iloc[0] for task in ("regression", "classification"))
+    regressor = read_report(models, "regression/leaderboard").iloc[0]
+    classifier = read_report(models, "classification/leaderboard").iloc[0]
     silhouettes = read_report(models, "segments/silhouettes").set_index("k").kmeans
     assert findings[:4] == (regressor.model, regressor.rmse, classifier.model, classifier.f1)
     assert (findings.best_k, findings.silhouette) == (silhouettes.idxmax(), silhouettes.max())

@@ -10,10 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from wagescope import plans
-from wagescope.plans.study import STAGES, StageError, run_study
+from wagescope.errors import InputError, StageError
+from wagescope.plans.study import STAGES, run_study
 from wagescope.runtime.session import build_session
 from wagescope.sources.results import ResultFolder
-from wagescope.sources.tables import InputError
 from wagescope.streaming import jobs as streaming_jobs
 
 SHOWN_ROWS = 20
@@ -21,7 +21,8 @@ SHOWN_ROWS = 20
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the functions that need just a session and a data folder."""
-    batch = [importlib.import_module(f"{plans.__name__}.{found.name}") for found in pkgutil.iter_modules(plans.__path__)]
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    batch = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in (*batch, streaming_jobs)

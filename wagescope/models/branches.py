@@ -11,8 +11,9 @@ import numpy as np
 
 from wagescope.models.design import Layout
 
-# A row goes to the first child if its value of the feature lies from low to high. A leaf is its own child.
-NODE = np.dtype([("value", "<f8"), ("feature", "<i2"), ("low", "<f4"), ("high", "<f4"), ("children", "<i4", 2)])
+# A row goes to the first child if its value of the feature lies from low to high. A leaf is its own child. Values
+# have single precision, so that their sums in double precision do not depend on the order of the trees.
+NODE = np.dtype([("value", "<f4"), ("feature", "<i2"), ("low", "<f4"), ("high", "<f4"), ("children", "<i4", 2)])
 
 # Mean labels that differ by less than this share differ only by the error of summing them.
 PURITY_TOLERANCE = 1e-9

@@ -1,5 +1,6 @@
 """What a model learns about its features before training: fill values and categories."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -54,12 +55,12 @@ class FeatureEncoding:
         ]
         return F.array(*filled_numbers(self.medians).values(), *codes).cast("array<double>")
 
-    @property
-    def slot_metadata(self) -> dict:
-        """The column metadata that tells MLlib the name of every slot of a vector."""
-        slots = [{"idx": slot, "name": name} for slot, name in enumerate(self.slot_names)]
-        kinds = {"numeric": slots[: self.layout.numbers], "binary": slots[self.layout.numbers :]}
-        return {"ml_attr": {"attrs": kinds, "num_attrs": len(slots)}}
+
+def slot_metadata(numbers: Sequence[str], indicators: Sequence[str]) -> dict:
+    """The column metadata that tells MLlib the name of every slot of a vector."""
+    slots = [{"idx": slot, "name": name} for slot, name in enumerate([*numbers, *indicators])]
+    kinds = {"numeric": slots[: len(numbers)], "binary": slots[len(numbers) :]}
+    return {"ml_attr": {"attrs": kinds, "num_attrs": len(slots)}}
 
 
 def with_slot_vector(rows: DataFrame, layout: Layout, output: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagescope.errors import InputError
 from wagescope.models.design import Layout
 from wagescope.runtime.arrays import to_numpy
 from wagescope.runtime.blocks import Block, Blocks, partitions_for
@@ -38,7 +39,7 @@ class TrainingSet(Examples):
     def of(cls, examples: Examples, conditions: Sequence[Column]) -> "TrainingSet":
         """One fit per condition, trained on the rows that meet it."""
         if examples.count == 0:
-            raise ValueError("There are no labelled rows to train on.")
+            raise InputError("There are no labelled rows to train on.")
         shuffled = (
             examples.rows.repartition(partitions_for(examples.rows.sparkSession, examples.count), "row_id")
             .sortWithinPartitions(F.xxhash64("row_id"))

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wagescope.errors import InputError
 from wagescope.models.forest import RandomForest
 from wagescope.models.training import Examples, Learner, TrainingSet
 from wagescope.operators.columns import union_aligned
@@ -30,6 +31,8 @@ CURVE_STEPS = 8
 def holdout_predictions(examples: Examples, learner: Learner) -> DataFrame:
     """Train on all but a random fifth of the rows and predict every row: row_id, is_test, actual, predicted, score."""
     marked = replace(examples, rows=examples.rows.withColumn("is_test", _is_test(examples)))
+    if examples.count == 0:
+        return _as_predictions(marked.rows.withColumn("score", F.col("label")), examples)
     training = TrainingSet.of(marked, [~F.col("is_test")])
     return _as_predictions(learner.fit(training).predict(training.rows_per_fit(F.array(F.lit(True)))), examples)
 
@@ -138,11 +141,17 @@ def _train_and_valid_scores() -> list[Column]:
 
 
 def _is_test(examples: Examples) -> Column:
-    return holdout_flag(examples.rows, "row_id", "label" if examples.classify else None)
+    return holdout_flag(_divisible_rows(examples), "row_id", "label" if examples.classify else None)
 
 
 def _fold(examples: Examples, folds: int) -> Column:
-    return fold_number(examples.rows, "row_id", folds, "label" if examples.classify else None)
+    return fold_number(_divisible_rows(examples), "row_id", folds, "label" if examples.classify else None)
+
+
+def _divisible_rows(examples: Examples) -> DataFrame:
+    if examples.count == 1:
+        raise InputError("A single labelled row cannot be divided into training and test rows.")
+    return examples.rows
 
 
 def _with_folds(examples: Examples, folds: int) -> Examples:

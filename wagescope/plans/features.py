@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wagescope.functions.numeric import is_finite
 from wagescope.functions.text import UNKNOWN, or_unknown
-from wagescope.models.features import FeatureEncoding, with_slot_vector
+from wagescope.models.design import Layout
+from wagescope.models.features import MAX_INDICATORS, FeatureEncoding, slot_metadata, with_slot_vector
 from wagescope.models.training import Examples
 from wagescope.operators.columns import ensure_columns, map_columns, null_cells
 from wagescope.operators.encoding import filled_numbers, learn_indicators, table_medians, with_indicator_slots, z_scores
@@ -102,20 +103,29 @@ def one_hot_new_postings(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def scaled_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one MLlib vector per posting, z-scores and then indicators in named slots, and return its contents."""
+    """Write one MLlib vector per posting, z-scores and then indicators, and return its contents.
+
+    The written table ``indicators`` names the slots. So does the vector's metadata, if they are few enough for that.
+    """
     folder = ResultFolder.open(spark, output_dir, "scaled_feature_matrix")
-    postings = ensure_features(read_postings(spark, data_dir))
-    encoding = FeatureEncoding.learn(postings.select(*NUMERIC_FEATURES), postings.select(*CATEGORICAL_FEATURES))
-    scaled = postings.withColumns(z_scores(postings, filled_numbers(encoding.medians)))
-    layout = encoding.layout
-    slots = [
-        (F.get("features", feature).cast("int") + layout.first_slots[feature]).alias(name)
-        for feature, name in enumerate(_SLOT_COLUMNS, layout.numbers)
-    ]
-    matrix = scaled.withColumn("features", encoding.features()).select(
-        ROW_ORDER, *NUMERIC_FEATURES, *slots, F.lit(layout.width).alias("width"), "features"
+    postings, numbers = ensure_features(read_postings(spark, data_dir)), len(NUMERIC_FEATURES)
+    scores, indicators = concurrently(
+        spark,
+        lambda: z_scores(postings, filled_numbers(table_medians(postings, NUMERIC_FEATURES))),
+        lambda: folder.write_report("indicators", learn_indicators(postings, CATEGORICAL_FEATURES, numbers)),
+    )
+    sizes = dict(indicators.groupBy("column_name").count().take(len(CATEGORICAL_FEATURES)))
+    layout = Layout(numbers, tuple(sizes.get(name, 0) for name in CATEGORICAL_FEATURES))
+    codes = [F.col(name) - first for name, first in zip(_SLOT_COLUMNS, layout.first_slots[numbers:])]
+    matrix = (
+        with_indicator_slots(postings.withColumns(scores), indicators, CATEGORICAL_FEATURES)
+        .select(ROW_ORDER, *NUMERIC_FEATURES, *_SLOT_COLUMNS)
+        .withColumns({"width": F.lit(layout.width), "features": F.array(*NUMERIC_FEATURES, *codes)})
     )
-    vectors = with_slot_vector(matrix, layout, "vector").withMetadata("vector", encoding.slot_metadata)
+    vectors = with_slot_vector(matrix, layout, "vector")
+    if layout.width <= MAX_INDICATORS:
+        names = [row.name for row in indicators.orderBy("slot").take(layout.width)]
+        vectors = vectors.withMetadata("vector", slot_metadata(NUMERIC_FEATURES, names))
     return folder.write_table("feature_matrix", vectors).drop("vector")
 
 

@@ -51,7 +51,7 @@ def salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: running_totals(rows.groupBy(*peers, SALARY).count(), [SALARY], ["count"], peers),
         lambda: quartile_fences(rows, [SALARY], peers).select(*peers, "q1", "median", "q3"),
     )
-    return rows.join(attach(standings, quartiles, peers), [*peers, SALARY]).selectExpr(
+    return rows.join(attach(standings, quartiles, peers).hint("merge"), [*peers, SALARY]).selectExpr(
         *rows.columns,
         "total_count AS peer_count",
         "q1 AS peer_p25",

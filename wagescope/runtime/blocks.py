@@ -23,7 +23,7 @@ Block = dict[str, np.ndarray]
 Sums = tuple[np.ndarray, ...]
 
 BLOCK_ROWS = 10_000
-MIN_PARTITION_ROWS = 2_600
+MIN_PARTITION_ROWS = 8_000
 MAX_PARTITION_ROWS = 500_000
 
 # No task, and not the application either, adds up more partial results than about this many.

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagescope.errors import InputError
 from wagescope.functions.parsing import parse_number
 from wagescope.operators.columns import map_columns, strip_column_names
 from wagescope.runtime.storage import path_exists
@@ -24,10 +25,6 @@ FILE_LINES = "posting_file_lines"
 RAW_SOURCES = {"a": "raw_postings_a", "b": "raw_postings_b"}
 
 
-class InputError(ValueError):
-    """A table or column that a job needs is not there."""
-
-
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where the named table lies: as Parquet, unless there is only CSV."""
     parquet, csv = (f"{data_dir.rstrip('/')}/{name}.{suffix}" for suffix in ("parquet", "csv"))
