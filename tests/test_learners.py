@@ -56,6 +56,15 @@ def test_a_single_class_on_equal_features_is_predicted(spark, name):
     assert 0.5 < scores.min() == scores.max() <= 1
 
 
+@pytest.mark.parametrize("name", ["boosting", "network"])
+def test_a_large_table_is_learned_without_being_dealt_out_first(spark, monkeypatch, name):
+    monkeypatch.setattr("wagescope.models.training.is_large", lambda *_: True)
+    features, labels = planted(3_000)
+    features, labels = features[labels.argsort()], np.sort(labels)
+    (scores,) = fit_and_score(FLEXIBLE[name], examples_of(spark, features, labels), "row_id % 5 > 0")
+    assert r_squared(labels[::5], scores[::5]) > 0.93
+
+
 def test_no_rows_are_an_error(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_and_score(LeastSquares(), examples_of(spark, np.empty((0, 5)), np.empty(0)), "true")

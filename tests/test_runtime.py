@@ -8,8 +8,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
+from wagescope.operators import joins
 from wagescope.operators.joins import attach, split_large_groups
-from wagescope.operators.ranking import running_totals
+from wagescope.operators.ranking import number_rows, running_totals
 from wagescope.plans import charts, cleaning, salaries
 from wagescope.runtime.blocks import Blocks
 from wagescope.runtime.bounded import SMALL_BYTES, SMALL_ROWS, collect_bounded, fetch_if_small
@@ -39,6 +40,24 @@ def test_only_a_small_lookup_is_broadcast_and_null_keys_match(spark, capsys, siz
     assert rows_of(joined) == [(None, 10), (1, 11), (7, None)]
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_hot_key_is_salted_in_a_large_lookup(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    rows = spark.range(0, 3_000, numPartitions=10).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    lookup = spark.range(2_000).selectExpr("nullif(id, 0) AS key", "id AS value")
+    joined = attach(rows, lookup, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    expected = {number: 0 if number % 3 == 0 else number if number < 2_000 else None for number in range(3_000)}
+    assert sorted((row.id, row.value) for row in joined) == sorted(expected.items())
+    assert len({row.task for row in joined if row.key is None}) > 3
+
+
+def test_rows_are_numbered_across_slices(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    numbered = number_rows(spark.range(500), [F.desc("id")], "position")
+    assert rows_of(numbered) == [(number, 500 - number) for number in range(500)]
+
+
 def test_a_hot_group_is_split_and_each_chunk_meets_all_its_partners(spark):
     rows, partners = spark.range(3_000).selectExpr("id", "greatest(id - 999, 0) AS key"), spark.range(2).toDF("key")
     dealt, repeated = split_large_groups(rows, partners, ["key"], spread_by="id", limit=100, output="chunk")

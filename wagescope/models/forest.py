@@ -25,7 +25,7 @@ from wagescope.models.branches import NODE, Branches, Growth, grow
 from wagescope.models.training import TrainingSet
 from wagescope.models.trunks import NODE_KEYS, at_roots, follow_splits, grow_trunks
 from wagescope.operators.columns import union_aligned
-from wagescope.operators.joins import split_large_groups
+from wagescope.operators.joins import group_in_tasks, split_large_groups
 from wagescope.operators.sampling import SEED
 from wagescope.runtime.arrays import to_lists, to_numpy
 from wagescope.sources.results import ResultFolder
@@ -42,6 +42,9 @@ MIN_BUNDLES, MAX_BUNDLES = 2, 8
 
 _BRANCH_SCHEMA = "fit int, bundle int, node bigint, batch int, trees int, nodes binary, slot_gains array<double>"
 
+# A row of branches takes megabytes, and a reader holds a whole row group.
+_BRANCH_FILES = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+
 
 class Shape(NamedTuple):
     """How a forest is cut up: the trees of each of its ``bundles``, and the ``tasks`` that share its branches."""
@@ -104,7 +107,7 @@ class ForestModel:
 
     def save(self, folder: ResultFolder) -> None:
         """Write the forest. Its shape comes last, so a forest that was not written to the end does not load."""
-        folder.write_table("branches", self._branch_table())
+        folder.write_table("branches", self._branch_table(), **_BRANCH_FILES)
         for depth, splits in enumerate(self.trunk):
             folder.write_table(f"trunk_{depth}", splits)
         folder.write_json("shape", {"trunk_depth": len(self.trunk), **self.shape._asdict()})
@@ -130,12 +133,10 @@ class ForestModel:
         return self._by_node(self.source.withColumn("chunk", F.lit(0))).applyInArrow(tabulate, _BRANCH_SCHEMA)
 
     def _by_node(self, df: DataFrame) -> GroupedData:
-        """Deal the groups out to the tasks in turn. Hashing so few, heavy groups would leave some cores with two."""
-        shape = self.shape
-        task = F.expr(f"int(pmod(fit * {len(shape.bundles)}L + bundle + hash(node, chunk), {shape.tasks}))")
-        # Both sides of a cogroup may stem from one table, so each gets columns of its own.
-        dealt = df.toDF(*df.columns).withColumn("task", task).repartitionById(shape.tasks, "task")
-        return dealt.groupBy("task", *NODE_KEYS, "chunk")
+        """Bundles go to the tasks in turn. Hashing so few, heavy groups would leave some cores with two."""
+        number = F.expr(f"fit * {len(self.shape.bundles)}L + bundle + hash(node, chunk)")
+        tasks = max(self.shape.tasks, df.sparkSession.sparkContext.defaultParallelism)
+        return group_in_tasks(df, [*NODE_KEYS, "chunk"], number, tasks)
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ and Ba, 2015) over its own rows from the shared weights, and the results are ave
 2010). Only weights leave the executors.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -81,7 +82,7 @@ class NeuralNetwork:
     def fit(self, training: TrainingSet) -> NetworkModel:
         """Train every fit in the same passes; each stops on its own."""
         layout, fits = training.layout, training.fits
-        with training.blocks(_reserve_rows) as blocks:
+        with training.in_random_order().blocks(_reserve_rows) as blocks:
             slots = measure_moments(blocks, lambda block: layout.expand(block["features"]), lambda b: b["trains"])
             shift, unit = np.zeros(fits), np.ones(fits)
             if not training.classify:
@@ -159,9 +160,9 @@ def gradient(layers: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray, c
     return np.concatenate(parts[::-1]) / len(labels)
 
 
-def _train(blocks: list[Block], network: Network, states: dict[int, _Adam], rate: float, seed: list[int]) -> Sums:
+def _train(partition: Iterator[Block], network: Network, states: dict[int, _Adam], rate: float, seed: list) -> Sums:
     """Per fit: the loss of the given weights on the reserved rows, and the state after a pass, times its rows."""
-    random, results = np.random.default_rng(seed), []
+    blocks, random, results = list(partition), np.random.default_rng(seed), []
     for fit, given in states.items():
         adam, loss, rows = _Adam(given.steps, given.arrays), np.zeros(2), 0
         layers = network.layers(adam.arrays[0])

@@ -1,7 +1,7 @@
 """What learners are given and what they give back."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wagescope.errors import InputError
 from wagescope.models.design import Layout
 from wagescope.runtime.arrays import to_numpy
-from wagescope.runtime.blocks import Block, Blocks, partitions_for
+from wagescope.runtime.blocks import Block, Blocks, deal_out, is_large
 from wagescope.runtime.storage import checkpoint
 
 
@@ -31,7 +31,7 @@ class Examples:
 
 @dataclass(frozen=True)
 class TrainingSet(Examples):
-    """Examples in random order, each marked in the boolean array ``trains`` with the fits that may learn from it."""
+    """Examples, each marked in the boolean array ``trains`` with the fits that may learn from it."""
 
     fits: int
 
@@ -40,12 +40,16 @@ class TrainingSet(Examples):
         """One fit per condition, trained on the rows that meet it."""
         if examples.count == 0:
             raise InputError("There are no labelled rows to train on.")
-        shuffled = (
-            examples.rows.repartition(partitions_for(examples.rows.sparkSession, examples.count), "row_id")
-            .sortWithinPartitions(F.xxhash64("row_id"))
-            .withColumn("trains", F.array(*conditions))
-        )
-        return cls(checkpoint(shuffled), examples.layout, examples.count, examples.classify, len(conditions))
+        rows, count = examples.rows, examples.count
+        if not is_large(rows.sparkSession, count):
+            rows = deal_out(rows, count, "row_id")
+        marked = checkpoint(rows.withColumn("trains", F.array(*conditions)))
+        return cls(marked, examples.layout, count, examples.classify, len(conditions))
+
+    def in_random_order(self) -> "TrainingSet":
+        """For learners that need it: a large table is not shuffled otherwise."""
+        large = is_large(self.rows.sparkSession, self.count)
+        return replace(self, rows=deal_out(self.rows, self.count, "row_id")) if large else self
 
     def rows_per_fit(self, marks: Column) -> DataFrame:
         """Every row once for each ``fit`` at whose position the boolean array ``marks`` is true."""

@@ -1,6 +1,7 @@
 """Judging learners: holdouts, cross-validation, learning curves and a grid search for forests.
 
-Classes are split stratified and scored by F1; numbers are scored by R².
+Classes are split stratified and scored by F1; numbers are scored by R². Every fit learns its own scaling and
+encoding: z-scores come from its training rows alone, and a category that they lack sets no indicator.
 """
 
 from collections.abc import Mapping, Sequence

@@ -1,15 +1,19 @@
-"""Joining statistics back to rows, and splitting groups that are too large for one task."""
+"""Joining statistics back to rows, and spreading groups over tasks. Null keys match each other throughout."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wagescope.runtime.bounded import broadcast_if_small, pin
+from wagescope.runtime.bounded import broadcast_if_small, fetch_if_small, pin
+
+# A key is hot if it has more rows than this, and more than this share of all rows. So hot keys are always few.
+HOT_KEY_ROWS = 500_000
+HOT_KEY_SHARE = 1e-4
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give every row the other columns of its match in ``lookup``, or nulls. Null keys match each other.
+    """Give every row the other columns of its match in ``lookup``, or nulls.
 
     A lookup that proves small is broadcast, so the rows stay where they are. Without keys the lookup is at most one
     row, whose values become constants.
@@ -19,9 +23,28 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
         return rows.withColumns(
             {field.name: F.lit(value).cast(field.dataType) for field, value in zip(lookup.schema, values)}
         )
-    renamed = {key: f"_lookup_{key}" for key in keys}
+    small = fetch_if_small(lookup)
+    return attach_large(rows, lookup, keys) if small is None else left_join(rows, F.broadcast(small), keys)
+
+
+def attach_large(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``attach`` by a shuffle join. The rows of a hot key are salted, and its match is repeated for each salt."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    limit = F.greatest(F.lit(HOT_KEY_ROWS), sizes.agg(F.sum("_rows")).scalar() * HOT_KEY_SHARE)
+    hot = _oversized(sizes, limit, "_salt")
+    if hot.isEmpty():
+        return left_join(rows, lookup.hint("merge"), keys)
+    # Unlike a random number, a row's partition stays the same when its task is retried.
+    sides = (left_join(side, broadcast_if_small(hot), keys) for side in (rows, lookup))
+    dealt, repeated = _deal(*sides, F.spark_partition_id(), "_salt")
+    return left_join(dealt, repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A plain left join on columns of equal names."""
+    renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(key, alias) for key, alias in renamed.items()]
-    return rows.join(broadcast_if_small(lookup.withColumnsRenamed(renamed)), matches, "left").drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
 
 
 def split_large_groups(
@@ -32,11 +55,30 @@ def split_large_groups(
     The rows of a larger group are dealt into chunks by a hash of ``spread_by``, and its partners are repeated for every
     chunk. The chunk number is the new column ``output`` of both tables.
     """
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / limit).cast("int").alias("_chunks"))
-    large = pin(sizes.where("_chunks > 1"))
+    large = _oversized(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), F.lit(limit), output)
     if large.isEmpty():
         return rows.withColumn(output, F.lit(0)), partners.withColumn(output, F.lit(0))
-    chunks = F.coalesce("_chunks", F.lit(1))
-    dealt = attach(rows, large, keys).withColumn(output, F.pmod(F.xxhash64(spread_by), chunks).cast("int"))
-    repeated = attach(partners, large, keys).withColumn(output, F.explode(F.sequence(F.lit(0), chunks - 1)))
-    return dealt.drop("_chunks"), repeated.drop("_chunks")
+    return _deal(attach(rows, large, keys), attach(partners, large, keys), F.xxhash64(spread_by), output)
+
+
+def group_in_tasks(df: DataFrame, keys: Sequence[str], number: Column, tasks: int) -> GroupedData:
+    """Group for compute-heavy work, dealing the groups out to a fixed number of tasks by their ``number``.
+
+    Judging by bytes, Spark would merge such groups into too few tasks. The columns are made anew, so that both sides
+    of a cogroup may stem from one table.
+    """
+    dealt = df.toDF(*df.columns).withColumn("task", F.pmod(number, F.lit(tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", *keys)
+
+
+def _oversized(sizes: DataFrame, limit: Column, output: str) -> DataFrame:
+    """The groups of more than ``limit`` rows, with the number of chunks that they need as ``output``."""
+    chunks = F.ceil(F.col("_rows") / limit).cast("int")
+    return pin(sizes.withColumn(output, chunks).where(F.col(output) > 1).drop("_rows"))
+
+
+def _deal(rows: DataFrame, partners: DataFrame, spread: Column, output: str) -> tuple[DataFrame, DataFrame]:
+    """Turn the number of chunks in ``output`` into one chunk for each row, and every chunk for each partner."""
+    chunks = F.coalesce(output, F.lit(1))
+    dealt = rows.withColumn(output, F.pmod(spread, chunks).cast("int"))
+    return dealt, partners.withColumn(output, F.explode(F.sequence(F.lit(0), chunks - 1)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagescope.operators.joins import attach
 from wagescope.runtime.bounded import fetch_if_small
-from wagescope.runtime.storage import checkpoint
+from wagescope.runtime.storage import checkpoint, store
 
 Order = Sequence[str | Column]
 
@@ -46,8 +46,19 @@ def running_totals(df: DataFrame, order: Order, measures: Sequence[str], by: Seq
 
 def number_rows(df: DataFrame, order: Order, output: str) -> DataFrame:
     """Number the rows of a table of any size from 1, in an ``order`` that tells them apart."""
-    counted = running_totals(df.withColumn("_row", F.lit(1)), order, ["_row"])
-    return counted.withColumn(output, F.col("running__row")).drop("_row", "running__row", "total__row")
+    marks = {"_piece": F.spark_partition_id(), output: F.monotonically_increasing_id()}
+    return chain_numbers(df.orderBy(*order).withColumns(marks), ["_piece"], output)
+
+
+def chain_numbers(df: DataFrame, piece: Sequence[str], number: str) -> DataFrame:
+    """Turn numbers that are consecutive within each ``piece`` of a table into one run from 1, without moving rows.
+
+    The pieces follow each other in the order of their columns, which are dropped. Storing the rows fixes the numbers.
+    """
+    rows = store(df)
+    pieces = rows.groupBy(*piece).agg(F.count("*").alias("rows"), F.max(number).alias("last"))
+    shifts = running_totals(pieces, piece, ["rows"]).selectExpr(*piece, "running_rows - last AS _shift")
+    return attach(rows, shifts, piece).withColumn(number, F.col(number) + F.col("_shift")).drop(*piece, "_shift")
 
 
 def rank_rows(df: DataFrame, order: Order, output: str = "rank") -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagescope.functions.numeric import is_finite, without_noise
-from wagescope.operators.joins import attach
+from wagescope.operators.joins import attach, attach_large
 from wagescope.operators.outliers import outlier_rows, quartile_fences
 from wagescope.operators.ranking import rank_rows, running_totals
 from wagescope.operators.summaries import group_stats
@@ -51,7 +51,7 @@ def salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: running_totals(rows.groupBy(*peers, SALARY).count(), [SALARY], ["count"], peers),
         lambda: quartile_fences(rows, [SALARY], peers).select(*peers, "q1", "median", "q3"),
     )
-    return rows.join(attach(standings, quartiles, peers).hint("merge"), [*peers, SALARY]).selectExpr(
+    return attach_large(rows, attach(standings, quartiles, peers), [*peers, SALARY]).selectExpr(
         *rows.columns,
         "total_count AS peer_count",
         "q1 AS peer_p25",

@@ -7,14 +7,16 @@ block is rebuilt from the table, or from the latest checkpoint.
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import chain
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wagescope.runtime.arrays import to_numpy
 from wagescope.runtime.storage import shared_folder
@@ -37,6 +39,16 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(1, busy_cores, math.ceil(rows / MAX_PARTITION_ROWS))
 
 
+def is_large(spark: SparkSession, rows: int) -> bool:
+    """Whether a table fills so many files that it keeps all cores busy as it lies, and needs no dealing out."""
+    return rows > 4 * MAX_PARTITION_ROWS * spark.sparkContext.defaultParallelism
+
+
+def deal_out(df: DataFrame, rows: int, key: str) -> DataFrame:
+    """Spread rows evenly and at random, in an order that depends only on their unique ``key``."""
+    return df.repartition(partitions_for(df.sparkSession, rows), key).sortWithinPartitions(F.xxhash64(key))
+
+
 class Blocks:
     """The rows of a table in blocks, each a dictionary of its columns. Use it in ``with`` to release the cache."""
 
@@ -65,12 +77,12 @@ class Blocks:
         """One pass: the arrays that ``measure`` gives for a block, added up over all blocks."""
         return self.sum_partitions(lambda blocks: reduce(_add, map(measure, blocks)))
 
-    def sum_partitions(self, measure: Callable[[list[Block]], Sums]) -> Sums:
-        """One pass in which ``measure`` sees the blocks of a partition together."""
+    def sum_partitions(self, measure: Callable[[Iterator[Block]], Sums]) -> Sums:
+        """One pass in which ``measure`` goes through the blocks of each partition that has any."""
 
-        def run(partition: Iterable[Block]) -> list[Sums]:
-            blocks = list(partition)
-            return [measure(blocks)] if blocks else []
+        def run(blocks: Iterator[Block]) -> list[Sums]:
+            first = next(blocks, None)
+            return [] if first is None else [measure(chain([first], blocks))]
 
         partials = self._blocks.mapPartitions(run)
         depth = math.ceil(math.log(partials.getNumPartitions(), MAX_FAN_IN))

@@ -16,9 +16,7 @@ from wagescope.operators.columns import (
     strip_column_names,
     text_columns,
 )
-from wagescope.operators.joins import attach
-from wagescope.operators.ranking import running_totals
-from wagescope.runtime.storage import store
+from wagescope.operators.ranking import chain_numbers
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
@@ -50,23 +48,9 @@ def read_raw_csv(spark: SparkSession, path: str, order: str | None = None, *, mu
 
 
 def with_file_order(scan: DataFrame, order: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file path and then by position in the file, without moving them.
-
-    A task numbers the rows of each piece of a file that it reads; the sizes of the pieces give the offsets.
-    """
-    piece = ["_path", "_start"]
-    rows = store(
-        scan.withColumns(
-            {
-                "_path": F.col("_metadata.file_path"),
-                "_start": F.col("_metadata.file_block_start"),
-                order: F.monotonically_increasing_id(),
-            }
-        )
-    )
-    pieces = rows.groupBy(*piece).agg(F.count("*").alias("rows"), F.max(order).alias("last"))
-    shifts = running_totals(pieces, piece, ["rows"]).selectExpr(*piece, "running_rows - last AS _shift")
-    return attach(rows, shifts, piece).withColumn(order, F.col(order) + F.col("_shift")).drop(*piece, "_shift")
+    """Number the rows of a file scan from 1, by file path and then by position in the file, without moving them."""
+    piece = {"_path": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start")}
+    return chain_numbers(scan.withColumns(piece | {order: F.monotonically_increasing_id()}), list(piece), order)
 
 
 def inferred_type(cell: Column, records: Column) -> Column:

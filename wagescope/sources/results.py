@@ -38,9 +38,9 @@ class ResultFolder:
         """Whether the named result was written to the end."""
         return path_exists(self.spark, self.path(f"{name}/_SUCCESS"))
 
-    def write_table(self, name: str, df: DataFrame) -> DataFrame:
+    def write_table(self, name: str, df: DataFrame, **options: str | int) -> DataFrame:
         """Write a result of any size as Parquet, and return it as read from there."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.mode("overwrite").options(**options).parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def read_table(self, name: str) -> DataFrame:
