@@ -52,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job on the tables of a data folder")
     run.add_argument("job", choices=find_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
+    run.add_argument("--table", help="the table that profile_unknown_table reads")
     run.set_defaults(command=_run)
 
     study = commands.add_parser("study", help="clean, profile and model raw sources")
@@ -80,8 +81,9 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     spark, job = build_session(options.master), find_jobs()[options.job]
-    outputs = {"output_dir": options.output} if "output_dir" in inspect.signature(job).parameters else {}
-    ResultFolder(spark, options.output).write_table("result", job(spark, options.data, **outputs)).show(SHOWN_ROWS)
+    given = {"output_dir": options.output, "table": options.table}
+    taken = {name: value for name, value in given.items() if value and name in inspect.signature(job).parameters}
+    ResultFolder(spark, options.output).write_table("result", job(spark, options.data, **taken)).show(SHOWN_ROWS)
 
 
 def _study(options: argparse.Namespace) -> None:

@@ -7,6 +7,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def doubles(values: Iterable[float]) -> Column:
+    """A constant array of finite doubles, built in one call to Spark rather than one per value."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities, and null for null. Spark orders NaN above infinity."""
     return F.abs(value.cast("double")) < math.inf

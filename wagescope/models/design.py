@@ -1,15 +1,9 @@
 """The numeric form of the features, as tasks use it."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-from wagescope.runtime.blocks import Block, Blocks
-
-# A deviation this small beside the mean is what summation leaves of a constant.
-_CONSTANT_TOLERANCE = 1e-12
-
 
 class Layout(NamedTuple):
     """How a feature array (numbers, then category codes) expands into slots (numbers, then indicators)."""
@@ -37,52 +31,17 @@ class Layout(NamedTuple):
         return slots
 
 
-class Moments(NamedTuple):
-    """Row ``count`` per subset of the rows, and ``mean`` and population ``deviation`` per subset and column."""
-
-    count: np.ndarray
-    mean: np.ndarray
-    deviation: np.ndarray
-
-
 class Scaling(NamedTuple):
     """Per fit and slot, the ``shift`` and ``factor`` of z-scores. Indicators that the fit has seen stay as they are."""
 
     shift: np.ndarray
     factor: np.ndarray
 
-    @classmethod
-    def of(cls, moments: Moments, layout: Layout) -> "Scaling":
-        """Constant numbers, and the indicators of categories that a fit never saw, are scaled to 0."""
-        is_number = np.arange(layout.width) < layout.numbers
-        return cls(moments.mean * is_number, np.where(is_number, reciprocal(moments.deviation), moments.mean > 0))
-
     def apply(self, slots: np.ndarray, fit: int) -> np.ndarray:
         """The slots as one fit sees them."""
         return (slots - self.shift[fit]) * self.factor[fit]
 
 
-def measure_moments(
-    blocks: Blocks, values: Callable[[Block], np.ndarray], subsets: Callable[[Block], np.ndarray]
-) -> Moments:
-    """The moments of a block's ``values`` within each column of its boolean ``subsets``, in two passes."""
-
-    def sums(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        members = subsets(block)
-        return members.sum(axis=0), members.T.astype(float) @ values(block)
-
-    count, total = blocks.sum(sums)
-    share = reciprocal(count)[:, None]
-    mean = total * share
-
-    def squares(block: Block) -> tuple[np.ndarray]:
-        matrix = values(block)
-        return (np.array([((matrix[rows] - centre) ** 2).sum(axis=0) for rows, centre in zip(subsets(block).T, mean)]),)
-
-    deviation = np.sqrt(blocks.sum(squares)[0] * share)
-    return Moments(count, mean, np.where(deviation > _CONSTANT_TOLERANCE * np.abs(mean), deviation, 0.0))
-
-
 def reciprocal(values: np.ndarray) -> np.ndarray:
     """One over each value, and 0 for 0."""
     return np.divide(1.0, values, out=np.zeros(np.shape(values)), where=values != 0)

@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagescope.models.design import Layout, Scaling, log_loss, measure_moments, reciprocal, sigmoid
+from wagescope.functions.numeric import doubles
+from wagescope.models.design import Layout, Scaling, log_loss, reciprocal, sigmoid
+from wagescope.models.moments import Moments
 from wagescope.models.training import TrainingSet
 from wagescope.runtime.blocks import Block, Sums
 from wagescope.sources.results import ResultFolder
@@ -25,8 +27,7 @@ class LinearModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score with a native expression, which also runs on streams."""
-        literals = ", ".join(f"{weight!r}D" for fit in self.weights for weight in fit)
-        weights, start = F.expr(f"array({literals})"), F.col("fit") * (self.layout.width + 1)
+        weights, start = doubles(np.ravel(self.weights)), F.col("fit") * (self.layout.width + 1)
         score = F.get(weights, start + self.layout.width)
         for feature, slot in enumerate(self.layout.first_slots):
             value = F.get("features", feature)
@@ -58,19 +59,14 @@ class LeastSquares:
 
     def fit(self, training: TrainingSet) -> LinearModel:
         """Train every fit from its centred cross products."""
-        layout = training.layout
+        layout, (_, means, deviations) = training.layout, Moments.of(training)
 
-        def slots_and_label(block: Block) -> np.ndarray:
-            return np.column_stack([layout.expand(block["features"]), block["label"]])
+        def cross_products(block: Block) -> Sums:
+            matrix = np.column_stack([layout.expand(block["features"]), block["label"]])
+            centred = (matrix[rows] - mean for rows, mean in zip(block["trains"].T, means))
+            return tuple(part.T @ part for part in centred)
 
         with training.blocks() as blocks:
-            _, means, deviations = measure_moments(blocks, slots_and_label, lambda block: block["trains"])
-
-            def cross_products(block: Block) -> Sums:
-                matrix = slots_and_label(block)
-                centred = (matrix[rows] - mean for rows, mean in zip(block["trains"].T, means))
-                return tuple(part.T @ part for part in centred)
-
             products = blocks.sum(cross_products)
 
         weights = []
@@ -92,15 +88,13 @@ class LogisticRegression:
 
     def fit(self, training: TrainingSet) -> LinearModel:
         """Train every fit; each pass takes one Newton step for all of them."""
-        layout = training.layout
+        layout, scaling = training.layout, Moments.of(training).scaling(training.layout)
         penalty = np.append(np.ones(layout.width), 0.0)
         accepted = np.zeros((training.fits, layout.width + 1))
         step = np.zeros_like(accepted)
         lowest_loss = np.full(training.fits, np.inf)
 
         with training.blocks() as blocks:
-            moments = measure_moments(blocks, lambda block: layout.expand(block["features"]), lambda b: b["trains"])
-            scaling = Scaling.of(moments, layout)
             for _ in range(self.max_passes):
                 trial = accepted - step
                 loss, gradient, hessian = blocks.sum(lambda block: _derivatives(block, trial, layout, scaling))

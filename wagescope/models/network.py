@@ -14,7 +14,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from wagescope.models.design import Layout, Scaling, log_loss, measure_moments, reciprocal, sigmoid
+from wagescope.models.design import Layout, Scaling, log_loss, reciprocal, sigmoid
+from wagescope.models.moments import Moments
 from wagescope.models.training import TrainingSet, with_scores
 from wagescope.operators.sampling import SEED
 from wagescope.runtime.blocks import Block, Sums
@@ -81,19 +82,17 @@ class NeuralNetwork:
 
     def fit(self, training: TrainingSet) -> NetworkModel:
         """Train every fit in the same passes; each stops on its own."""
-        layout, fits = training.layout, training.fits
-        with training.in_random_order().blocks(_reserve_rows) as blocks:
-            slots = measure_moments(blocks, lambda block: layout.expand(block["features"]), lambda b: b["trains"])
+        layout, fits, moments = training.layout, training.fits, Moments.of(training)
+        shift, unit = moments.mean[:, -1], moments.deviation[:, -1]
+        if training.classify:
             shift, unit = np.zeros(fits), np.ones(fits)
-            if not training.classify:
-                labels = measure_moments(blocks, lambda block: block["label"][:, None], lambda block: block["trains"])
-                shift, unit = labels.mean[:, 0], labels.deviation[:, 0]
-            sizes = (layout.width, *self.hidden, 1)
-            network = Network(sizes, layout, Scaling.of(slots, layout), shift, unit, training.classify)
-
-            best = np.tile(self._initial_weights(sizes), (fits, 1))
-            states = {fit: _Adam.start(best[fit]) for fit in range(fits) if slots.count[fit]}
-            lowest_loss, idle_passes = np.full(fits, np.inf), np.zeros(fits, dtype=int)
+        sizes = (layout.width, *self.hidden, 1)
+        network = Network(sizes, layout, moments.scaling(layout), shift, unit, training.classify)
+
+        best = np.tile(self._initial_weights(sizes), (fits, 1))
+        states = {fit: _Adam.start(best[fit]) for fit in range(fits) if moments.count[fit]}
+        lowest_loss, idle_passes = np.full(fits, np.inf), np.zeros(fits, dtype=int)
+        with training.in_random_order().blocks(_reserve_rows) as blocks:
             for number in range(self.max_passes):
                 if not states:
                     break

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wagescope.errors import InputError
 from wagescope.models.design import Layout
 from wagescope.runtime.arrays import to_numpy
-from wagescope.runtime.blocks import Block, Blocks, deal_out, is_large
+from wagescope.runtime.blocks import Block, Blocks
+from wagescope.runtime.partitioning import deal_out, is_large
 from wagescope.runtime.storage import checkpoint
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wagescope.operators.quantiles import order_statistics
 from wagescope.runtime.bounded import collect_bounded
+from wagescope.runtime.partitioning import with_few_summaries
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
@@ -32,7 +33,7 @@ def uniform_draw(*keys: str | Column, seed: int = SEED) -> Column:
 
 def sample_rows(df: DataFrame, key: str, size: int, seed: int = SEED) -> DataFrame:
     """``size`` rows, or all if there are no more, drawn without replacement and with equal chances."""
-    return df.orderBy(random_draw(key, seed), key).limit(size)
+    return with_few_summaries(df).orderBy(random_draw(key, seed), key).limit(size)
 
 
 def holdout_flag(

@@ -11,6 +11,7 @@ from wagescope.functions.numeric import finite
 from wagescope.operators.columns import aggregate_columns, column, map_columns
 from wagescope.operators.outliers import with_fences
 from wagescope.operators.quantiles import QUARTILES
+from wagescope.runtime.partitioning import with_few_summaries
 
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 5_000
@@ -21,18 +22,13 @@ LOG2_REGISTERS = 14
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``column_name``: exact count and range of the finite values, estimated quartiles and fences."""
-    shares = F.lit(list(QUARTILES))
-
-    def measures(name: str) -> dict[str, Column]:
-        value = column(name)
-        return {
-            "value_count": F.count(value),
-            "min_value": F.min(value),
-            "max_value": F.max(value),
-            "quartiles": F.percentile_approx(value, shares, QUANTILE_ACCURACY),
-        }
-
-    figures = aggregate_columns(map_columns(df, columns, finite), columns, measures, by)
+    cells = stack_columns(map_columns(with_few_summaries(df), columns, finite), columns, by)
+    figures = cells.groupBy(*by, "column_name").agg(
+        F.count("value").alias("value_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.percentile_approx("value", QUARTILES, QUANTILE_ACCURACY).alias("quartiles"),
+    )
     named = {name: F.get("quartiles", index) for index, name in enumerate(("p25", "p50", "p75"))}
     return with_fences(figures.withColumns(named).drop("quartiles"), "p25", "p75")
 
@@ -49,7 +45,7 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], group: str) -> DataFr
         digest = F.when(value.isNotNull(), F.xxhash64(value))
         return {"value_count": F.count(value), "sketch": F.hll_sketch_agg(digest, LOG2_REGISTERS)}
 
-    sketches = aggregate_columns(df, columns, measures, [group])
+    sketches = aggregate_columns(with_few_summaries(df), columns, measures, [group])
     # A row without a group keeps the totals in place when the table is empty.
     blanks = aggregate_columns(df.limit(0), columns, measures).withColumn("_blank", F.lit(True))
     values = F.sum("value_count")

@@ -1 +1 @@
-"""Support that all jobs share: the session, shared storage, size checks and concurrent actions."""
+"""Support that all jobs share: the session, shared storage, size checks, partitioning and concurrent actions."""
