@@ -1,11 +1,10 @@
 """Reading raw text cells. What cannot be read becomes null, whatever the session's ANSI mode."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wagescope.functions.numeric import is_finite
-from wagescope.functions.text import strip
-
 # The cell contents by which spreadsheets, databases and data frame libraries write "no value".
 MISSING_MARKERS = (
     "",
@@ -30,29 +29,38 @@ MISSING_MARKERS = (
 )
 
 # Spark's casts also accept text such as "12d", "0x1p3" and "2024-05", so a cell's shape is checked first.
-_WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_WHOLE_NUMBER = r"[+-]?[0-9]{1,18}"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
+
+def is_marker(cell: Column) -> Column:
+    """Whether the whole text cell is a missing marker; null for null."""
+    return cell.isin(*MISSING_MARKERS)
 
 
 def null_if_marker(cell: Column) -> Column:
     """Null if the whole text cell is a missing marker, else the cell."""
-    return F.when(~cell.isin(*MISSING_MARKERS), cell)
+    return F.when(~is_marker(cell), cell)
 
 
 def is_whole_number(cell: Column) -> Column:
     """Whether the stripped cell is an integer short enough to be sure to fit a bigint."""
-    return strip(cell).rlike(_WHOLE_NUMBER)
+    return _content(cell, _WHOLE_NUMBER).isNotNull()
 
 
 def parse_number(cell: Column) -> Column:
     """The finite double that the stripped cell spells in decimal or scientific notation."""
-    text = strip(cell)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+    # The remainder after division by infinity is a finite number itself, and NaN for one that overflowed.
+    return F.nanvl(_content(cell, _NUMBER).cast("double") % math.inf, F.lit(None))
 
 
 def parse_date(cell: Column) -> Column:
     """The calendar day that the stripped cell spells as ``YYYY-MM-DD``."""
-    text = strip(cell)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return _content(cell, _ISO_DATE).try_cast("date")
+
+
+def _content(cell: Column, shape: str) -> Column:
+    """The stripped cell if it has the shape, else null. One match does both, which keeps the generated code short."""
+    padded = rf"\A\p{{IsWhite_Space}}*+({shape})\p{{IsWhite_Space}}*+\z"
+    return F.get(F.regexp_extract_all(cell, F.lit(padded), 1), 0)

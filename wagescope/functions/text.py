@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 UNKNOWN = "Unknown"
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
+_ASCII_WHITE_SPACE = "\t\n\v\f\r "
+WHITE_SPACE = _ASCII_WHITE_SPACE + (
+    "\x85\xa0                　"
 )
 
 
@@ -22,7 +22,9 @@ def as_text(cell: Column) -> Column:
 
 def strip(text: Column) -> Column:
     """Remove white space of any kind from both ends; ``trim`` alone would remove only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming takes time in proportion to the list of characters, and most cells need only the short one.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def normalize_code(text: Column) -> Column:

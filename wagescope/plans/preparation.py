@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from wagescope.functions.dates import days_between
 from wagescope.functions.lists import list_count
-from wagescope.functions.parsing import null_if_marker, parse_date, parse_number
-from wagescope.functions.text import level_rank, match_flag, normalize_code, strip
+from wagescope.functions.parsing import is_marker, null_if_marker, parse_date, parse_number
+from wagescope.functions.text import as_text, level_rank, match_flag, normalize_code, strip
 from wagescope.operators.columns import ensure_columns, present, strip_column_names, union_aligned
 from wagescope.schema import (
     DATE_COLUMNS,
@@ -37,15 +37,14 @@ DERIVATIONS = {
 
 def read_cell(name: str) -> Column:
     """A raw posting column in its proper type. Missing markers and unreadable numbers and dates become null."""
-    cell = F.col(name).cast("string")
+    cell = as_text(F.col(name))
     if name in NUMBER_COLUMNS:
         return parse_number(cell)
     if name in DATE_COLUMNS:
         return parse_date(cell)
-    text = null_if_marker(cell)
     if name == JOB_ID:
-        return text
-    return normalize_code(text) if name == EXPERIENCE else strip(text)
+        return null_if_marker(cell)
+    return F.when(~is_marker(cell), normalize_code(cell) if name == EXPERIENCE else strip(cell))
 
 
 def prepare_postings(raw: DataFrame) -> DataFrame:
