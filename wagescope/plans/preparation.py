@@ -1,7 +1,8 @@
 """The row-by-row part of cleaning, which needs no statistics and so also runs on streams."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +26,20 @@ from wagescope.schema import (
     SOURCE,
 )
 
-# Each derived column, with the columns that it is computed from and the function that does so.
+
+class Derivation(NamedTuple):
+    """The typed columns that a derived column is computed from, and the function that does so."""
+
+    inputs: Sequence[str]
+    compute: Callable[..., Column]
+
+
 DERIVATIONS = {
-    "days_to_deadline": (DATE_COLUMNS, days_between),
-    "skills_count": ((SKILLS,), list_count),
-    "home_country_match": ((LOCATION, "employee_residence"), match_flag),
-    "experience_level_ord": ((EXPERIENCE,), partial(level_rank, levels=EXPERIENCE_LEVELS)),
-    "education_required_ord": ((EDUCATION,), partial(level_rank, levels=EDUCATION_LEVELS)),
+    "days_to_deadline": Derivation(DATE_COLUMNS, days_between),
+    "skills_count": Derivation([SKILLS], list_count),
+    "home_country_match": Derivation([LOCATION, "employee_residence"], match_flag),
+    "experience_level_ord": Derivation([EXPERIENCE], partial(level_rank, levels=EXPERIENCE_LEVELS)),
+    "education_required_ord": Derivation([EDUCATION], partial(level_rank, levels=EDUCATION_LEVELS)),
 }
 
 
