@@ -89,6 +89,13 @@ def test_a_saved_forest_gives_the_same_scores_and_credits_the_planted_slots(larg
     assert gains[2] == 0
 
 
+def test_each_leaf_of_a_trunk_keeps_its_own_value(spark):
+    features, _ = planted(400)
+    labels = features[:, 4]
+    training = TrainingSet.of(examples_of(spark, features, labels, classify=True), [F.lit(True)])
+    np.testing.assert_array_equal(scores_of(RandomForest(trees=2, task_rows=150).fit(training), training)[0], labels)
+
+
 def test_bundles_draw_trunks_of_their_own_when_splits_try_few_slots(spark):
     features, labels = planted(1_500, classify=True)
     training = TrainingSet.of(examples_of(spark, features, labels, classify=True), [F.expr("row_id < 1200")])

@@ -2,7 +2,8 @@
 
 Each level is one aggregate, which finds the splits of all such nodes, and one join, which sends the rows on to the
 children. Rows carry ``fit``, ``bundle``, their ``node`` (1 is the root; the children of n are 2n and 2n + 1), whether
-that node is ``oversized``, and the ``path`` of mean labels of the nodes that they have passed.
+that node is ``oversized``, and the ``path`` of mean labels of the nodes that they have passed. Rows that end in a leaf
+of the trunk keep its number, negated.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +17,6 @@ from wagescope.runtime.storage import checkpoint
 
 NODE_KEYS = ("fit", "bundle", "node")
 
-# The node of rows that ended in a leaf of the trunk.
-FINISHED = 0
-
 # Thresholds are tried between numbers that are about 1% apart.
 BUCKETS_PER_DOUBLING = 64
 
@@ -48,7 +46,7 @@ def grow_trunks(rows: DataFrame, growth: Growth, task_rows: int, seed: int) -> t
         # Repeating a broadcast join at every later level costs less than storing the rows; a shuffle does not.
         if not levels[-1].isLocal():
             rows = checkpoint(rows)
-    return levels, rows.where(F.col("node") != FINISHED)
+    return levels, rows.where("node > 0")
 
 
 def follow_splits(rows: DataFrame, splits: DataFrame, numbers: int) -> DataFrame:
@@ -56,7 +54,7 @@ def follow_splits(rows: DataFrame, splits: DataFrame, numbers: int) -> DataFrame
     split, passed = F.col("split"), F.col("value").isNotNull()
     value = F.get("features", split["feature"])
     right = F.when(split["feature"] < numbers, value > split["threshold"]).otherwise(value != split["threshold"])
-    child = F.coalesce(F.col("node") * 2 + right.cast("int"), F.lit(FINISHED))
+    child = F.coalesce(F.col("node") * 2 + right.cast("int"), -F.col("node"))
     oversized = F.when(right, split["right_oversized"]).otherwise(split["left_oversized"])
     moved = {
         "node": F.when(passed, child).otherwise(F.col("node")),
