@@ -34,7 +34,9 @@ def cheapest_join(points, labels):
     return min(within_squares(points, np.where(labels == b, a, labels)) for a, b in combinations(np.unique(labels), 2))
 
 
-def test_a_point_at_exactly_the_radius_is_a_neighbour(spark):
+@pytest.mark.parametrize("large", [False, True])
+def test_a_point_at_exactly_the_radius_is_a_neighbour(spark, monkeypatch, large):
+    monkeypatch.setattr("wagescope.clustering.space.is_large", lambda *_: large)
     found = rows_of(dbscan(points_of(spark, [0, 1, 2, 10]), radius=1, min_points=3))
     assert [row[1:] for row in found] == [("border", 0), ("core", 0), ("border", 0), ("noise", -1)]
 
@@ -52,6 +54,14 @@ def test_density_clusters_are_exact_when_tiles_are_crowded(spark, dimensions, ra
     assert [row[1:] for row in rows_of(dbscan(points_of(spark, points), radius, 5, task_points=100))] == expected
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_density_clusters_are_exact_when_nothing_may_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("wagescope.operators.joins.HOT_KEY_ROWS", 20)
+    points = np.vstack([np.random.default_rng(2).random((200, 2)), np.full((100, 2), 0.5)])
+    found = rows_of(dbscan(points_of(spark, points), 0.08, 4))
+    assert [row[1:] for row in found] == brute_force.dbscan(points, 0.08, 4)
+
+
 @pytest.mark.parametrize("task_edges", [0, 1_000])
 def test_components_of_long_chains_and_a_star(spark, task_edges):
     first, second, star = np.split(np.random.default_rng(0).permutation(90), 3)

@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
     """Map every ``node`` to its ``component``, the lowest node connected to it. That node itself has no row.
 
     ``edges`` has two bigint columns. Each partition first replaces its edges by stars, which removes most of them.
-    While more are left than one task should hold, large-star and small-star steps (Kiveris et al., 2014) contract the
+    While more are left than one task should hold, large-star and small-star steps (Kiveris et al., 2014) shrink the
     graph by joins.
     """
     ends = edges.columns

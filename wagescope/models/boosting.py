@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wagescope.models.design import Layout, reciprocal, sigmoid
 from wagescope.models.training import TrainingSet, with_scores
 from wagescope.operators.quantiles import order_statistics
-from wagescope.runtime.blocks import Block, Sums
+from wagescope.runtime.blocks import Block, Blocks, Sums
 
 # The blocks' margins are brought up to date whenever this many trees have been finished.
 TREES_PER_UPDATE = 10
@@ -123,11 +123,6 @@ class Boosting:
     def fit(self, training: TrainingSet) -> BoostedModel:
         """Train every fit in the same passes."""
         bins, classify = self._find_bins(training), training.classify
-        stride = 1 if self.overlap else self.depth
-        trees = [Tree.unsplit(training.fits, self.depth) for _ in range(self.trees)]
-        # Plain boosting of classes splits by row counts but sets leaves by curvature, so it needs both.
-        needs_both = classify and not self.second_order
-        measure = partial(_histograms, size=bins.sizes.sum(), classify=classify, count=needs_both)
 
         def bin_block(block: Block) -> Block:
             trains = block["trains"].T.copy()
@@ -137,17 +132,27 @@ class Boosting:
             count, total = blocks.sum(lambda block: (block["trains"].sum(axis=1), block["trains"] @ block["label"]))
             start = _log_odds(total * reciprocal(count)) if classify else total * reciprocal(count)
             blocks.update(lambda block: {**block, "margin": np.repeat(start[:, None], len(block["label"]), axis=1)})
-            recent = []
-            for number in range((self.trees - 1) * stride + self.depth):
-                levels = ((tree, number - index * stride) for index, tree in enumerate(trees))
-                growing = [(tree, level) for tree, level in levels if 0 <= level < self.depth]
-                for (tree, level), sums in zip(growing, blocks.sum(partial(measure, recent=recent, growing=growing))):
-                    self._split(tree, level, sums.astype(float), bins)
-                recent = recent + [tree for tree, level in growing if level == self.depth - 1]
-                if len(recent) == TREES_PER_UPDATE:
-                    blocks.update(partial(_add_trees, trees=recent))
-                    recent = []
-        return BoostedModel(bins, start, trees, classify)
+            return BoostedModel(bins, start, self._grow(blocks, bins, training), classify)
+
+    def _grow(self, blocks: Blocks, bins: Bins, training: TrainingSet) -> list[Tree]:
+        """In each pass, give every tree that has started and not finished one more level."""
+        trees = [Tree.unsplit(training.fits, self.depth) for _ in range(self.trees)]
+        first_passes = np.arange(self.trees) * (1 if self.overlap else self.depth)
+        # Plain boosting of classes splits by row counts but sets leaves by curvature, so it needs both.
+        needs_both = training.classify and not self.second_order
+        measure = partial(_histograms, size=bins.sizes.sum(), classify=training.classify, count=needs_both)
+
+        # The finished trees that the blocks' margins do not include yet.
+        recent = []
+        for number in range(first_passes[-1] + self.depth):
+            growing = [(tree, level) for tree, level in zip(trees, number - first_passes) if 0 <= level < self.depth]
+            for (tree, level), sums in zip(growing, blocks.sum(partial(measure, recent=recent, growing=growing))):
+                self._split(tree, level, sums.astype(float), bins)
+            recent = recent + [tree for tree, level in growing if level == self.depth - 1]
+            if len(recent) == TREES_PER_UPDATE:
+                blocks.update(partial(_add_trees, trees=recent))
+                recent = []
+        return trees
 
     def _find_bins(self, training: TrainingSet) -> Bins:
         """Cut each number at its exact quantiles. No label takes part."""

@@ -71,7 +71,7 @@ def grow(
     for start in range(0, trees, batch):
         draws = random.integers(size, size=(min(batch, trees - start), size))
         weights = np.array([np.bincount(draw, minlength=size) for draw in draws])
-        yield _grow_batch(features, labels, weights, values, growth, random)
+        yield _grow_batch(_Drawn(features, labels, weights), values, (labels.min(), labels.max()), growth, random)
 
 
 class _Values(NamedTuple):
@@ -92,6 +92,17 @@ class _Values(NamedTuple):
         return cls(ordered, value, feature, slot, np.column_stack(positions) + (np.cumsum(sizes) - sizes))
 
 
+class _Splits(NamedTuple):
+    """Splits of nodes. The rows whose value of the feature lies from ``low`` to ``high`` go left."""
+
+    node: np.ndarray
+    gain: np.ndarray
+    slot: np.ndarray
+    feature: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
 class _Histogram:
     """One cell per open node and value that its rows hold, in this order, with their ``tally`` and label ``total``.
 
@@ -106,10 +117,8 @@ class _Histogram:
         self.tally, self.total = _sum_by(cells, tally, size), _sum_by(cells, total, size)
         self.position = np.append(self.id, -1).astype(np.int32)
 
-    def best_splits(
-        self, whole: np.ndarray, mean: np.ndarray, min_leaf: int, tried: np.ndarray | None
-    ) -> tuple[np.ndarray, ...]:
-        """For the nodes that can split: node, gain, slot, feature, and the range of values that go left."""
+    def best_splits(self, whole: np.ndarray, mean: np.ndarray, min_leaf: int, tried: np.ndarray | None) -> _Splits:
+        """The best splits on these features, given each node's tally, its mean label and the slots that it tries."""
         values, node_tally = self.values, whole[self.node]
         left, error = self.tally, self.total - (self.tally & _DRAWS) * mean[self.node]
         if values.ordered:
@@ -132,7 +141,7 @@ class _Histogram:
             above = values.value[self.entry[cell[best] + 1]]
             middle = high / 2 + above / 2
             low, high = np.full_like(high, -np.inf), np.where(middle < above, middle, high)
-        return node[best], gain[best] * draws[best], values.slot[entry], values.feature[entry], low, high
+        return _Splits(node[best], gain[best] * draws[best], values.slot[entry], values.feature[entry], low, high)
 
     def divide(
         self, moved: np.ndarray, tally: np.ndarray, total: np.ndarray, children: np.ndarray, wholes: np.ndarray
@@ -161,59 +170,78 @@ class _Histogram:
         self.total = np.concatenate([self.total[old], total[new]])
 
 
+class _Drawn:
+    """The rows that each tree drew, with their tallies and label totals, and where those that go on have got to."""
+
+    def __init__(self, features: np.ndarray, labels: np.ndarray, weights: np.ndarray):
+        self.tree, self.row = np.nonzero(weights)
+        draws = weights[self.tree, self.row]
+        self.tally, self.total = draws + _ONE_ROW, draws * labels[self.row]
+        self._features, self._start = features.ravel(), self.row * features.shape[1]
+        self._going, self._node = np.arange(len(self.row)), self.tree
+
+    def follow(self, splits: _Splits, split_of: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Send the rows to the children of the splits: the larger ones are numbered first, then the smaller ones.
+
+        Returns whether each right child is the larger, the rows of the smaller children, and the splits of those rows.
+        """
+        going_on = np.flatnonzero((split_of >= 0)[self._node])
+        self._going, split = self._going[going_on], split_of[self._node[going_on]]
+        x = self._features[self._start[self._going] + splits.feature[split]]
+        right = (x < splits.low[split]) | (x > splits.high[split])
+        right_is_larger = np.bincount(split, right, len(sizes)) * 2 > sizes
+        moving = np.flatnonzero(right != right_is_larger[split])
+        origin, self._node = split[moving], split
+        self._node[moving] += len(sizes)
+        return right_is_larger, self._going[moving], origin
+
+
 def _grow_batch(
-    features: np.ndarray,
-    labels: np.ndarray,
-    weights: np.ndarray,
-    values: list[_Values],
-    growth: Growth,
-    random: np.random.Generator,
+    drawn: _Drawn, values: list[_Values], label_range: tuple[float, float], growth: Growth, random: np.random.Generator
 ) -> Branches:
-    node, row = np.nonzero(weights)
-    tally, total, member = weights[node, row] + _ONE_ROW, weights[node, row] * labels[row], np.arange(len(row))
-    histograms = [_Histogram(kind, node, row, tally, total) for kind in values]
-    whole, whole_total = _sum_by(node, tally, len(weights)), _sum_by(node, total, len(weights))
-    levels, first, start, slot_gains = [], 0, row * features.shape[1], np.zeros(growth.layout.width)
-    lowest, highest, mean = labels.min(), labels.max(), whole_total / (whole & _DRAWS)
-
-    while count := len(whole):
-        nodes = np.zeros(count, NODE)
-        nodes["value"], nodes["low"], nodes["high"] = mean, -np.inf, np.inf
-        nodes["children"] = first + np.arange(count)[:, None]
-        levels.append(nodes)
-        first += count
-        if len(levels) > growth.max_depth:
-            break
+    trees, (lowest, highest) = int(drawn.tree[-1]) + 1, label_range
+    histograms = [_Histogram(kind, drawn.tree, drawn.row, drawn.tally, drawn.total) for kind in values]
+    tally, total = _sum_by(drawn.tree, drawn.tally, trees), _sum_by(drawn.tree, drawn.total, trees)
+    mean, slot_gains = total / (tally & _DRAWS), np.zeros(growth.layout.width)
+    levels = [_leaves(mean, 0)]
 
+    while len(levels) <= growth.max_depth and (count := len(tally)):
         tried = _draw_slots(count, growth.layout.width, growth.tried_slots, random)
-        found = (histogram.best_splits(whole, mean, growth.min_leaf, tried) for histogram in histograms)
-        parent, gain, slot, feature, low, high = _one_per_node(count, random, *map(np.concatenate, zip(*found)))
-        nodes["feature"][parent], nodes["low"][parent], nodes["high"][parent] = feature, low, high
-        slot_gains += np.bincount(slot, gain, len(slot_gains))
-
-        splits, split = len(parent), _numbered(parent, count).astype(np.intp)
-        going_on = np.flatnonzero((split >= 0)[node])
-        node, member = split[node[going_on]], member[going_on]
-        x = features.ravel()[start[member] + feature[node]]
-        right = (x < low[node]) | (x > high[node])
-
-        # The larger children are numbered first, then the smaller ones.
-        right_is_larger = np.bincount(node, right, splits) * 2 > whole[parent] // _ONE_ROW
-        nodes["children"][parent] = first + np.arange(splits)[:, None] + splits * (right_is_larger[:, None] != (0, 1))
-        moving = np.flatnonzero(right != right_is_larger[node])
-        moved, origin = member[moving], node[moving]
-        node[moving] += splits
-        smaller, smaller_total = _sum_by(origin, tally[moved], splits), _sum_by(origin, total[moved], splits)
-        whole = np.concatenate([whole[parent] - smaller, smaller])
-        whole_total = np.concatenate([whole_total[parent] - smaller_total, smaller_total])
-        mean = (whole_total / (whole & _DRAWS)).clip(lowest, highest)
-
-        is_open = (whole >= 2 * growth.min_leaf * _ONE_ROW) & (lowest < mean) & (mean < highest)
-        open_wholes = np.zeros((2, count), np.int64)
-        open_wholes[:, parent] = (whole * is_open).reshape(2, splits)
-        for histogram in histograms:
-            histogram.divide(moved, tally[moved], total[moved], np.array([split, split + splits]), open_wholes)
-    return Branches(len(weights), np.concatenate(levels), slot_gains)
+        splits = _one_per_node([part.best_splits(tally, mean, growth.min_leaf, tried) for part in histograms], random)
+        parent, split_of = splits.node, _numbered(splits.node, count).astype(np.intp)
+        slot_gains += np.bincount(splits.slot, splits.gain, len(slot_gains))
+
+        right_is_larger, moved, origin = drawn.follow(splits, split_of, tally[parent] // _ONE_ROW)
+        moved_tally, moved_total = drawn.tally[moved], drawn.total[moved]
+        tally, total = _divided(tally[parent], origin, moved_tally), _divided(total[parent], origin, moved_total)
+        mean, first_child = (total / (tally & _DRAWS)).clip(lowest, highest), sum(map(len, levels))
+
+        for name in ("feature", "low", "high"):
+            levels[-1][name][parent] = getattr(splits, name)
+        is_smaller = right_is_larger[:, None] != (False, True)
+        levels[-1]["children"][parent] = first_child + split_of[parent, None] + len(parent) * is_smaller
+        levels.append(_leaves(mean, first_child))
+
+        is_open = (tally >= 2 * growth.min_leaf * _ONE_ROW) & (lowest < mean) & (mean < highest)
+        children, wholes = np.array([split_of, split_of + len(parent)]), np.zeros((2, count), np.int64)
+        wholes[:, parent] = (tally * is_open).reshape(2, len(parent))
+        for part in histograms:
+            part.divide(moved, moved_tally, moved_total, children, wholes)
+    return Branches(trees, np.concatenate(levels), slot_gains)
+
+
+def _leaves(values: np.ndarray, first: int) -> np.ndarray:
+    """New nodes, numbered from ``first``, that do not split yet."""
+    nodes = np.zeros(len(values), NODE)
+    nodes["value"], nodes["low"], nodes["high"] = values, -np.inf, np.inf
+    nodes["children"] = first + np.arange(len(values))[:, None]
+    return nodes
+
+
+def _divided(sums: np.ndarray, origin: np.ndarray, moved: np.ndarray) -> np.ndarray:
+    """What stays of each sum, followed by what has moved out of it."""
+    gone = _sum_by(origin, moved, len(sums))
+    return np.concatenate([sums - gone, gone])
 
 
 def _sum_by(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
@@ -230,16 +258,16 @@ def _numbered(chosen: np.ndarray, size: int, first: int = 0) -> np.ndarray:
     return numbers
 
 
-def _one_per_node(
-    count: int, random: np.random.Generator, node: np.ndarray, gain: np.ndarray, *details: np.ndarray
-) -> list[np.ndarray]:
+def _one_per_node(found: list[_Splits], random: np.random.Generator) -> _Splits:
     """Keep the best of each node's splits. Chance decides among equally good ones, so that no feature is favoured."""
-    merit, highest, best = gain * random.uniform(1, 1 + 1e-9, len(gain)), np.zeros(count), np.full(count, -1)
-    np.maximum.at(highest, node, merit)
-    winners = np.flatnonzero(merit == highest[node])
-    best[node[winners]] = winners
+    splits = _Splits(*map(np.concatenate, zip(*found)))
+    merit, count = splits.gain * random.uniform(1, 1 + 1e-9, len(splits.gain)), splits.node.max(initial=0) + 1
+    highest, best = np.zeros(count), np.full(count, -1)
+    np.maximum.at(highest, splits.node, merit)
+    winners = np.flatnonzero(merit == highest[splits.node])
+    best[splits.node[winners]] = winners
     best = best[best >= 0]
-    return [part[best] for part in (node, gain, *details)]
+    return _Splits(*(part[best] for part in splits))
 
 
 def _draw_slots(nodes: int, width: int, size: int, random: np.random.Generator) -> np.ndarray | None:
