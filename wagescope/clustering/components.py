@@ -7,13 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagescope.operators.joins import attach_large
 from wagescope.runtime.arrays import to_numpy
 from wagescope.runtime.storage import checkpoint
 
 # The most edges that one task holds: 32 MB.
 TASK_EDGES = 2_000_000
 
-_EDGE_SCHEMA = "node bigint, lower bigint"
+EDGE_SCHEMA = "node bigint, lower bigint"
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
@@ -21,29 +22,30 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
     ``edges`` has two bigint columns. Each partition first replaces its edges by stars, which removes most of them.
     While more are left than one task should hold, large-star and small-star steps (Kiveris et al., 2014) shrink the
-    graph by joins.
+    graph by joins, in which hubs are salted.
     """
     ends = edges.columns
     graph = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower")).where("node != lower")
-    graph = checkpoint(graph.mapInArrow(_to_stars, _EDGE_SCHEMA))
+    graph = checkpoint(graph.mapInArrow(to_stars, EDGE_SCHEMA))
     while graph.count() > task_edges:
         if _is_stars(graph):
             return graph.toDF("node", "component")
-        graph = checkpoint(_small_star(_large_star(graph)))
-    return checkpoint(graph.coalesce(1).mapInArrow(_to_stars, _EDGE_SCHEMA)).toDF("node", "component")
+        graph = checkpoint(_small_star(checkpoint(_large_star(graph))))
+    return checkpoint(graph.coalesce(1).mapInArrow(to_stars, EDGE_SCHEMA)).toDF("node", "component")
 
 
 def _large_star(graph: DataFrame) -> DataFrame:
     """Link the higher neighbours of every node to the lowest node in its neighbourhood."""
     lowest = graph.groupBy("node").agg(F.min("lower")).toDF("lower", "lowest")
-    return graph.join(lowest, "lower", "left").select("node", F.coalesce("lowest", "lower").alias("lower"))
+    return attach_large(graph, lowest, ["lower"]).select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     lowest = graph.groupBy("node").agg(F.min("lower").alias("lowest"))
     moved = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    return graph.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("lower")).distinct()
+    linked = attach_large(graph, lowest, ["node"])
+    return linked.select(moved.alias("node"), F.col("lowest").alias("lower")).distinct()
 
 
 def _is_stars(graph: DataFrame) -> bool:
@@ -53,7 +55,7 @@ def _is_stars(graph: DataFrame) -> bool:
     return roles.where("downward > 0 AND degree > 1").isEmpty()
 
 
-def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace edges, in runs of bounded length, by one edge from each node to the lowest node that it reaches."""
     held = []
     for batch in batches:

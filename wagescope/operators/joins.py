@@ -27,13 +27,16 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     return attach_large(rows, lookup, keys) if small is None else left_join(rows, F.broadcast(small), keys)
 
 
-def attach_large(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``attach`` by a shuffle join. The rows of a hot key are salted, and its match is repeated for each salt."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+def attach_large(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:
+    """``attach`` by a shuffle join. The rows of a hot key are salted, and its match is repeated for each salt.
+
+    ``sizes``, the keys followed by their numbers of rows, saves counting the rows where the caller has done so.
+    """
+    sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).toDF(*keys, "_rows")
+    if sizes.where(F.col("_rows") > HOT_KEY_ROWS).count() == 0:
+        return left_join(rows, lookup.hint("merge"), keys)
     limit = F.greatest(F.lit(HOT_KEY_ROWS), sizes.agg(F.sum("_rows")).scalar() * HOT_KEY_SHARE)
     hot = _oversized(sizes, limit, "_salt")
-    if hot.isEmpty():
-        return left_join(rows, lookup.hint("merge"), keys)
     # Unlike a random number, a row's partition stays the same when its task is retried.
     sides = (left_join(side, broadcast_if_small(hot), keys) for side in (rows, lookup))
     dealt, repeated = _deal(*sides, F.spark_partition_id(), "_salt")

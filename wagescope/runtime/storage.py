@@ -3,11 +3,15 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 _setup_lock = threading.Lock()
 
 
@@ -39,13 +43,34 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def store(df: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: wide rows take far less room, and readers get only the columns they use."""
-    path = new_run_folder(df.sparkSession, "intermediate")
+    return store_at(df, new_run_folder(df.sparkSession, "intermediate"))
+
+
+def store_at(df: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and read it back."""
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``store`` whose tables are deleted when the block ends. They lie in a new folder of their own."""
+    folder = new_run_folder(spark, "temporary")
+    try:
+        yield lambda df: store_at(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        files, location = _locate(spark, folder)
+        files.delete(location, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that the session can reach."""
+    files, location = _locate(spark, path)
+    return files.exists(location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()).exists(location)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
