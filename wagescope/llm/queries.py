@@ -1,14 +1,21 @@
 """Each operator applied to a whole table of a data folder, with its production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagescope.llm.bpe import Codec, decode_ids, encode_texts, id_bytes
+from wagescope.llm.embedding_duplicates import embedding_duplicate_classes
 from wagescope.llm.main_text import extract_main_text, fit_token_weights
 from wagescope.llm.mixture import pack_mixture
+from wagescope.llm.near_duplicates import near_duplicate_classes
+from wagescope.llm.neighbour_search import build_index, nearest_neighbours
 from wagescope.llm.page_examples import example_pages
+from wagescope.llm.pii import find_pii, fit_pii_model
+from wagescope.llm.pii_candidates import CHECKED_KINDS
+from wagescope.llm.pii_examples import example_sentences
 from wagescope.llm.tasks import use_small_batches
 from wagescope.llm.token_shards import read_token_shards, write_token_shards
+from wagescope.llm.toxicity import REJECTION_SCORE, fit_toxicity, score_toxicity
 from wagescope.llm.warc import read_warc, write_warc
 from wagescope.runtime.storage import new_run_folder
 from wagescope.sources.tables import read_table
@@ -17,6 +24,11 @@ TRAINING_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PAD_ID, END_ID = 0, 1
 
+COPY_SIMILARITY = 0.85
+NEIGHBOURS = 20
+QUERY_SPACING = 20
+FOLDS = 5
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose rows are long, and make the session ready for such rows."""
@@ -32,6 +44,38 @@ def packed_token_sequences(spark: SparkSession, data_dir: str, output_dir: str |
     return read_token_shards(manifest, folder)
 
 
+def text_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, and whether it is the one to keep."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), COPY_SIMILARITY)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products among all embeddings, for each embedding whose id is a multiple of 20."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_SPACING == 0)
+    return nearest_neighbours(build_index(embeddings), queries, NEIGHBOURS)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in every document, with counts and a digest of those that passed a hard check."""
+    docs = find_pii(read_corpus_table(spark, data_dir, "documents"), fit_pii_model(example_sentences(spark)))
+    return docs.select(
+        "doc_id",
+        *(F.size(_spans_of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in CHECKED_KINDS),
+        F.sha2(_listed(_spans_of_kinds(*CHECKED_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the labels of the held-out fifth."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= REJECTION_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all pages to web archives, and describe every record as read back through the index."""
     folder = output_dir or new_run_folder(spark, "warc")
@@ -63,3 +107,16 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"), fit_token_weights(example_pages(spark)))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies that each embedding belongs to within its label, and its number of links."""
+    return embedding_duplicate_classes(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def _spans_of_kinds(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")

@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from urllib.parse import urlparse
 
 import numpy as np
@@ -18,6 +18,8 @@ SLICE_BYTES = 4 * 2**20
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_GATHERED_ROWS = 2**15
+
 
 class PerWorker[T]:
     """A model of bounded size that is sent to each Python worker once, where it keeps its caches across tasks."""
@@ -91,6 +93,18 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Iterable[str]) -> Ite
         yield pa.concat_batches(held)
 
 
+def gathered(parts: Iterable[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Join many small results, each a dictionary of columns, into batches that are worth sending."""
+    held, rows = [], 0
+    for part in chain(parts, [None]):
+        if part is not None:
+            held.append(part)
+            rows += 1 + len(next(iter(part.values())))
+        if held and (part is None or rows >= _GATHERED_ROWS):
+            yield pa.record_batch({name: np.concatenate([columns[name] for columns in held]) for name in held[0]})
+            held, rows = [], 0
+
+
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive lists of these lengths start in a flat array, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
