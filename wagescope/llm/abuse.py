@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 
 from wagescope.llm.lexicon import Lexicon
 
-# What a hit counts for, by its edit distance.
-CERTAINTY = (1.0, 0.6, 0.4)
+# Each edit multiplies what a hit counts for by this.
+EDIT_DISCOUNT = 0.8
 
 # A cue fades out over this many words. A quotation is taken for one only if it closes within that many.
 CUE_WINDOW = 8
@@ -50,7 +50,7 @@ class AbuseMeter:
         self._readings: dict[str, tuple[float, int]] = {}
 
     def evidence(self, texts: pa.StringArray) -> np.ndarray:
-        """For each null-free text, the sum over its hits. A well-spelled term without any context counts 1."""
+        """For each null-free text, the sum over its hits. A well-spelled term without any context counts its weight."""
         tokens = split_tokens(texts)
         numbered, offsets = tokens.flatten().dictionary_encode(), tokens.offsets.to_numpy()
         remembered = self._readings.get
@@ -71,7 +71,7 @@ class AbuseMeter:
         for word in words_of(token):
             cues |= _CUES.get(word, 0)
             if (terms := self.lexicon.match(word)) and word not in self.innocent:
-                certainty += CERTAINTY[min(*terms.values(), len(CERTAINTY) - 1)]
+                certainty += max(term.weight * EDIT_DISCOUNT**edits for term, edits in terms.items())
         reading = (certainty, cues) if certainty or cues else _PLAIN
         if len(self._readings) < MAX_REMEMBERED_TOKENS and len(token) <= 64:
             self._readings[token] = reading

@@ -14,11 +14,12 @@ MAX_REMEMBERED_STEPS = 200_000
 
 
 class Term(NamedTuple):
-    """A word, or the stem with which words begin, and the most edits with which it is still recognized."""
+    """A word or the stem with which words begin, the most edits with which it is recognized, and what it counts for."""
 
     text: str
     edits: int = 0
     is_stem: bool = False
+    weight: float = 1.0
 
 
 @dataclass(eq=False, slots=True)

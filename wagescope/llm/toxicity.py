@@ -2,7 +2,7 @@
 
 1. Words and stems are candidates if they are far more frequent in toxic documents than in clean ones.
 2. Each toxic document votes for its few strongest candidates. So the ordinary words of a toxic text that was copied
-   many times do not become terms.
+   many times do not become terms. A term weighs the more, the better it is attested.
 3. Each term gets as many edits as its length suggests, but fewer if innocent words crowd around it.
 4. The evidence that ``AbuseMeter`` finds with these terms is calibrated against the labels.
 """
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wagescope.llm.abuse import AbuseMeter, words_of
@@ -32,10 +32,11 @@ REJECTION_SCORE = 0.5
 # English insults that are terms even where the labelled documents lack them.
 SEED_TERMS = ("asshole", "bastard", "bitch", "cretin", "dimwit", "dumbass", "halfwit", "imbecile", "jackass", "scumbag")
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 # A candidate is this many times as frequent in toxic documents, by a log-likelihood ratio of at least that much.
 MIN_LIFT = 20
-MIN_STRENGTH = 8.0
+MIN_STRENGTH = 6.0
+HALF_WEIGHT_STRENGTH = 8.0
 MAX_CANDIDATES = 50_000
 VOTES_PER_DOCUMENT = 3
 MIN_VOTES = 2
@@ -44,7 +45,7 @@ MAX_TERMS = 2_000
 # From these lengths on, a term may take one more edit. It does not if that brings in more innocent words than can be
 # listed, or if unlisted ones are to be expected in more than the given share of clean documents.
 EDIT_LENGTHS = (5, 8)
-MAX_INNOCENT_WORDS = 32
+MAX_INNOCENT_WORDS = 64
 MAX_UNLISTED_SHARE = 5e-4
 
 # Before any label is seen, one plain hit is just short of toxic.
@@ -79,7 +80,9 @@ def fit_toxicity(
         vocabulary = keep(_vocabulary(sample))
         toxic_words, clean_words = vocabulary.agg(F.sum("toxic"), F.sum("clean")).first()
         toxic_share = ((toxic_words or 0) + 1) / ((toxic_words or 0) + (clean_words or 0) + 2)
-        terms = _elect(sample, _candidates(vocabulary, toxic_share)) | {Term(word) for word in seed_terms}
+        elected = _elect(sample, _candidates(vocabulary, toxic_share))
+        terms = _weighed_terms(elected, vocabulary.where(_leans_toxic(toxic_share)))
+        terms |= {Term(word, _most_edits(word)) for word in seed_terms}
         innocent_words = vocabulary.where((F.col("clean") > 0) & ~_leans_toxic(toxic_share))
         meter = _with_tolerances(terms, innocent_words, sample.where("NOT toxic").count())
 
@@ -143,46 +146,74 @@ def _leans_toxic(toxic_share: float) -> Column:
     return F.col("toxic") / toxic_share >= MIN_LIFT * F.col("clean") / (1 - toxic_share)
 
 
-def _candidates(vocabulary: DataFrame, toxic_share: float) -> list[str]:
-    """Words, and stems with a closing ``*``, from the strongest on. Of equals, words go first, then longer stems."""
+def _by_key(vocabulary: DataFrame) -> DataFrame:
+    """Each word once for every ``key`` that it falls under: itself, and its stems with a closing ``*``."""
     word = F.col("word")
     stems = (F.when(F.length(word) >= size, F.concat(word.substr(1, size), F.lit("*"))) for size in STEM_LENGTHS)
-    keyed = vocabulary.select(F.explode(F.array(word, *stems)).alias("key"), "toxic", "clean").dropna()
-    counts = keyed.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    return vocabulary.withColumn("key", F.explode(F.array(word, *stems))).dropna()
+
+
+def _candidates(vocabulary: DataFrame, toxic_share: float) -> list[Row]:
+    """Keys from the strongest on. Of equals, words go first, then longer stems.
+
+    ``new_share`` is how often a new word under the key is toxic. By Good and Turing, new words behave like those seen once.
+    """
     total = F.col("toxic") + F.col("clean")
+    new_share = (F.count_if((total == 1) & (F.col("toxic") == 1)) + 1) / (F.count_if(total == 1) + 2)
+    sums = (F.sum(name).alias(name) for name in ("toxic", "clean"))
+    counts = _by_key(vocabulary).groupBy("key").agg(new_share.alias("new_share"), *sums)
     strength = sum(
         F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / (total * share))).otherwise(0.0)
         for name, share in (("toxic", toxic_share), ("clean", 1 - toxic_share))
     )
     strong = counts.withColumn("strength", strength).where(_leans_toxic(toxic_share) & (strength >= MIN_STRENGTH))
     ranked = strong.orderBy(F.desc("strength"), F.col("key").endswith("*"), -F.length("key"), "key")
-    return [row.key for row in ranked.limit(MAX_CANDIDATES).collect()]
+    return ranked.limit(MAX_CANDIDATES).collect()
 
 
-def _elect(sample: DataFrame, candidates: list[str]) -> set[Term]:
-    shared = PerWorker(sample.sparkSession, (candidates, {key: rank for rank, key in enumerate(candidates)}))
+def _elect(sample: DataFrame, candidates: list[Row]) -> list[Row]:
+    keys = [candidate.key for candidate in candidates]
+    shared = PerWorker(sample.sparkSession, (keys, {key: rank for rank, key in enumerate(keys)}))
 
     def vote(words: set[str]) -> list[str]:
-        keys, rank_of = shared.get()
+        by_rank, rank_of = shared.get()
         forms = ([word, *(f"{word[:size]}*" for size in STEM_LENGTHS)] for word in words)
         strongest = {min(rank_of.get(key, math.inf) for key in word_forms) for word_forms in forms} - {math.inf}
-        return [keys[rank] for rank in sorted(strongest)[:VOTES_PER_DOCUMENT]]
+        return [by_rank[rank] for rank in sorted(strongest)[:VOTES_PER_DOCUMENT]]
 
     votes = _count_in_documents(sample.where("toxic"), vote).groupBy("key").agg(F.sum("toxic").alias("votes"))
-    elected = votes.where(F.col("votes") >= MIN_VOTES).orderBy(F.desc("votes"), "key").limit(MAX_TERMS)
-    return {Term(row.key.removesuffix("*"), is_stem=row.key.endswith("*")) for row in elected.collect()}
+    elected = dict(votes.where(F.col("votes") >= MIN_VOTES).orderBy(F.desc("votes"), "key").limit(MAX_TERMS).collect())
+    return [candidate for candidate in candidates if candidate.key in elected]
+
+
+def _weighed_terms(elected: list[Row], toxic_words: DataFrame) -> set[Term]:
+    """The toxic words under the elected keys at their full weight, and the stems at what new words deserve of it.
+
+    Edits go to the keys themselves, not to the many words under a stem.
+    """
+    weight_of = {row.key: row.strength / (row.strength + HALF_WEIGHT_STRENGTH) for row in elected}
+    covered = _by_key(toxic_words).where(F.col("key").isin(list(weight_of)))
+    words = covered.orderBy(F.desc("toxic"), "word", "key").limit(MAX_TERMS).collect()
+    stems = (row for row in elected if row.key.endswith("*"))
+    return {
+        *(Term(row.word, _most_edits(row.word) * (row.word == row.key), weight=weight_of[row.key]) for row in words),
+        *(Term(row.key[:-1], _most_edits(row.key[:-1]), True, weight_of[row.key] * row.new_share) for row in stems),
+    }
+
+
+def _most_edits(text: str) -> int:
+    return sum(len(text) >= length for length in EDIT_LENGTHS)
 
 
 def _with_tolerances(terms: set[Term], innocent_words: DataFrame, clean_documents: int) -> AbuseMeter:
-    """Give each term the most edits that keep it clear of innocent words, and list those that it reaches even so."""
-    widest = [term._replace(edits=sum(len(term.text) >= length for length in EDIT_LENGTHS)) for term in sorted(terms)]
+    """Leave each term the most edits that keep it clear of innocent words, and list those that it reaches even so."""
+    widest = sorted(terms)
     neighbours = {number: [] for number in range(len(widest))}
     for row in _nearest_innocent_words(widest, innocent_words).collect():
         neighbours[row.term].append(row)
 
     def is_clear(number: int, edits: int) -> bool:
         near = [row for row in neighbours[number] if row.edits <= edits]
-        # By Good and Turing, unseen words are about as frequent as those seen once.
         seen_once = sum(row.clean == 1 for row in near)
         return len(near) <= MAX_INNOCENT_WORDS and seen_once <= MAX_UNLISTED_SHARE * clean_documents
 
@@ -211,4 +242,5 @@ def _nearest_innocent_words(terms: list[Term], innocent_words: DataFrame) -> Dat
         return pa.array([[(number_of[term], edits) for term, edits in found] for found in hits], hits_type)
 
     near = F.inline(map_texts(match, F.col("word"), "array<struct<term: int, edits: int>>"))
-    return top_k(innocent_words.select("word", "clean", near), ["edits", "word"], MAX_INNOCENT_WORDS + 1, by=["term"])
+    order = ["edits", F.desc("clean"), "word"]
+    return top_k(innocent_words.select("word", "clean", near), order, MAX_INNOCENT_WORDS + 1, by=["term"])
