@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.training import LAYOUT, examples_of, fit_and_score, planted, r_squared
+from tests.training import LAYOUT, examples_of, fit_and_score, planted
 from wagescope.models.boosting import Boosting
 
 
@@ -21,7 +21,7 @@ def tree_values(slots, slope, curvature, depth, second_order):
 
 @pytest.mark.parametrize("classify", [False, True])
 @pytest.mark.parametrize("second_order", [False, True])
-def test_trees_grown_one_after_the_other_match_the_textbook(spark, classify, second_order):
+def test_trees_match_the_textbook(spark, classify, second_order):
     features, labels = planted(3_000, classify=classify, noise=1.0)
     features[:, 0] = np.round(features[:, 0] * 4)
 
@@ -31,18 +31,8 @@ def test_trees_grown_one_after_the_other_match_the_textbook(spark, classify, sec
     margin = np.full(3_000, np.log(labels.mean() / (1 - labels.mean())) if classify else labels.mean())
     for _ in range(12):
         curvature = link(margin) * (1 - link(margin)) if classify else np.ones(3_000)
-        margin += 0.1 * tree_values(LAYOUT.expand(features), link(margin) - labels, curvature, 2, second_order)
+        margin += 0.1 * tree_values(LAYOUT.expand(features), link(margin) - labels, curvature, 3, second_order)
 
-    learner = Boosting(second_order, trees=12, depth=2, overlap=False)
+    learner = Boosting(second_order, trees=12, depth=3)
     (scores,) = fit_and_score(learner, examples_of(spark, features, labels, classify=classify), "true")
     np.testing.assert_allclose(scores, link(margin), atol=1e-5)
-
-
-def test_overlapping_trees_are_as_accurate(spark):
-    features, labels = planted(2_500)
-    examples = examples_of(spark, features, labels)
-    overlapping, strict = (
-        fit_and_score(Boosting(trees=50, depth=3, overlap=overlap), examples, "row_id < 2000")
-        for overlap in (True, False)
-    )
-    assert r_squared(labels[2_000:], overlapping[0, 2_000:]) > r_squared(labels[2_000:], strict[0, 2_000:]) - 0.005

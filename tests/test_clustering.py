@@ -72,12 +72,11 @@ def test_components_of_long_chains_and_a_star(spark, task_edges):
 
 
 def test_every_ward_join_is_the_cheapest():
-    random = np.random.default_rng(0)
-    points = random.normal(size=(14, 3))
-    cuts = cut_hierarchy(points, np.ones(14), range(1, 15), 0.0, random)
+    points = np.random.default_rng(0).normal(size=(14, 3))
+    cuts = cut_hierarchy(points, np.ones(14), range(1, 15))
     for k in range(1, 14):
         assert within_squares(points, cuts[k]) == pytest.approx(cheapest_join(points, cuts[k + 1]))
-    np.testing.assert_array_equal(cut_hierarchy(points, np.ones(14), [3], 0.0, random)[3], cuts[3])
+    np.testing.assert_array_equal(cut_hierarchy(points, np.ones(14), [3])[3], cuts[3])
 
 
 def test_few_points_get_exact_clusters_and_silhouettes(spark):

@@ -1,4 +1,4 @@
-"""Random forests: their splits against brute force, and the trunks that large tables get."""
+"""Random forests: their splits against brute force, and the same trees however the work is divided."""
 
 import numpy as np
 import pytest
@@ -6,46 +6,67 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import best_split_gain
 from tests.comparing import rows_of
-from tests.training import LAYOUT, examples_of, f1, planted, r_squared, scores_of
-from wagescope.models.branches import Growth, grow
+from tests.training import LAYOUT, examples_of, planted, r_squared, scores_of
+from wagescope.models import forest
+from wagescope.models.bins import Bins
+from wagescope.models.branches import descend, grow
 from wagescope.models.forest import ForestModel, RandomForest
+from wagescope.models.splits import Cells, Growth, Nodes
 from wagescope.models.training import TrainingSet
 from wagescope.models.trunks import NODE_KEYS
+from wagescope.runtime import bounded
+
+
+def grown_in_a_task(features, labels, trees, max_depth, min_leaf, tried_slots):
+    """The rules, the bins of the rows and whole trees, with a bin for every value."""
+    edges = [np.unique(values)[:-1] for values in features.T[: LAYOUT.numbers]]
+    growth = Growth(Bins(LAYOUT, [edges]), max_depth, min_leaf, tried_slots, seed=0)
+    rows = np.zeros((trees, len(labels)), [("bins", growth.bins.dtype, 5), ("label", "<i8"), ("draws", "u1")])
+    rows["bins"], rows["label"] = growth.bins.of(features, 0), labels
+    rows["draws"] = [growth.draws(tree, np.arange(len(labels))) for tree in range(trees)]
+    drawn = [of_tree[of_tree["draws"] > 0] for of_tree in rows]
+    return growth, rows["bins"][0], grow(np.arange(trees), np.ones(trees, np.int64), drawn, growth)
 
 
 @pytest.mark.parametrize("classify", [False, True])
 @pytest.mark.parametrize("min_leaf", [1, 3])
 def test_every_node_has_the_mean_and_the_best_split_of_its_drawn_rows(classify, min_leaf):
     features, labels = planted(120, classify=classify)
-    features, slots = features.astype(np.float32), LAYOUT.expand(features)
-    (branches,) = grow(features, labels, 3, Growth(LAYOUT, 30, min_leaf, LAYOUT.width), np.random.default_rng(0))
-    draws, leaf_values = np.random.default_rng(0).integers(120, size=(3, 120)), branches.descend(features, [30])[0]
-
-    total_gain = 0.0
-    for tree, draw in enumerate(draws):
-        weights, pending = np.bincount(draw, minlength=120), [(tree, np.unique(draw))]
+    slots, labels = LAYOUT.expand(features), np.rint((labels - labels.min()) * 1_000)
+    growth, bins, branches = grown_in_a_task(features, labels, 3, 30, min_leaf, LAYOUT.width)
+    for tree, branch in enumerate(branches):
+        weights, (leaf_values,) = growth.draws(tree, np.arange(120)), descend(branch, bins, [30], growth)
+        pending = [(0, np.flatnonzero(weights))]
         while pending:
             number, rows = pending.pop()
-            node, best = branches.nodes[number], best_split_gain(slots[rows], labels[rows], weights[rows], min_leaf)
-            assert node["value"] == pytest.approx(np.average(labels[rows], weights=weights[rows]))
-            left = (node["low"] <= features[rows, node["feature"]]) & (features[rows, node["feature"]] <= node["high"])
-            gain = best_split_gain(left[:, None], labels[rows], weights[rows], min_leaf)
-            assert gain == pytest.approx(best, abs=1e-9)
-            total_gain += best
-            if left.all():
-                assert (leaf_values[tree, rows] == node["value"]).all()
+            node, best = branch[number], best_split_gain(slots[rows], labels[rows], weights[rows], min_leaf)
+            assert node["value"] == pytest.approx(np.average(labels[rows], weights=weights[rows]), abs=0.501)
+            right = growth.goes_right(bins[rows, node["feature"]], node["feature"], node["cut"])
+            gain = best_split_gain(right[:, None], labels[rows], weights[rows], min_leaf)
+            assert (gain, node["gain"]) == pytest.approx((best, best), abs=1e-3, rel=1e-6)
+            if right.any():
+                pending += zip(node["children"], (rows[~right], rows[right]))
             else:
-                pending += zip(node["children"], (rows[left], rows[~left]))
-    assert branches.slot_gains.sum() == pytest.approx(total_gain)
+                assert (leaf_values[rows] == node["value"]).all()
 
 
 def test_a_tree_cut_at_a_depth_is_the_tree_grown_to_that_depth():
-    features, labels = planted(300)
-    features = features.astype(np.float32)
-    (deep,), (shallow,) = (
-        grow(features, labels, 4, Growth(LAYOUT, depth, 2, 3), np.random.default_rng(0)) for depth in (30, 3)
-    )
-    np.testing.assert_array_equal(deep.descend(features, [3, 30])[0], shallow.descend(features, [30])[0])
+    features, labels = planted(300, classify=True)
+    (growth, bins, deep), (_, _, shallow) = (grown_in_a_task(features, labels * 999, 4, depth, 2, 3) for depth in (30, 3))
+    for tall, short in zip(deep, shallow):
+        np.testing.assert_array_equal(descend(tall, bins, [3, 30], growth)[0], descend(short, bins, [30], growth)[0])
+
+
+def test_draws_are_those_of_a_bootstrap_and_every_slot_has_the_same_chance():
+    growth = Growth(Bins(LAYOUT, [[np.zeros(0)] * 3]), 30, 2, tried_slots=3, seed=0)
+    one, other = (growth.draws(tree, np.arange(100_000)) for tree in (0, 1))
+    assert (one.mean(), (one == 0).mean(), np.corrcoef(one, other)[0, 1]) == pytest.approx((1, 0.368, 0), abs=0.01)
+
+    bin_of_slot, numbers = np.array([0, 1, 2, 4, 5, 6, 7, 9, 10]), np.arange(1, 5_001)
+    cells = Cells(np.arange(5_000).repeat(9), np.tile(bin_of_slot, 5_000), None, None, None)
+    tried = growth.tries(Nodes(numbers * 0, numbers, None, None, None), cells).reshape(5_000, 9)
+    assert (tried.sum(axis=1) == 3).all()
+    np.testing.assert_allclose(tried.mean(axis=0), 1 / 3, atol=0.03)
 
 
 @pytest.fixture(scope="module")
@@ -54,59 +75,72 @@ def large(spark):
     features, labels = planted(1_800)
     features[:500], labels[:500] = features[0], labels[0]
     training = TrainingSet.of(examples_of(spark, features, labels), [F.expr("row_id < 1500")])
-    return RandomForest(trees=10, task_rows=300).fit(training), training, features, labels
+    return RandomForest(trees=10, task_rows=200).fit(training), training, features, labels
 
 
-def test_trunks_keep_every_group_small_and_lose_no_accuracy(large):
+def test_no_task_gets_a_large_node_and_the_bound_changes_no_score(large):
     model, training, _, labels = large
-    assert model.source.groupBy(*NODE_KEYS).count().agg(F.max("count")).first()[0] <= 300
+    sizes = model.below.groupBy(*NODE_KEYS).agg(F.sum(F.length("rows")) / model.shape.drawn_row.itemsize)
+    assert max(size for *_, size in sizes.collect()) <= 200
     (scores,) = scores_of(model, training)
+    np.testing.assert_array_equal(scores_of(RandomForest(trees=10).fit(training), training)[0], scores)
     assert scores[0] == pytest.approx(labels[0], abs=0.01)
     assert r_squared(labels[1_500:], scores[1_500:]) > 0.93
 
 
-def test_the_root_of_a_trunk_has_nearly_the_best_split(large):
+def test_trees_grown_by_aggregates_and_joins_alone_are_the_same(spark, monkeypatch):
+    features, labels = planted(40, classify=True)
+    training = TrainingSet.of(examples_of(spark, features, labels, classify=True), [F.lit(True), F.expr("row_id < 30")])
+    settings = {"trees": 5, "min_leaf": 4, "sqrt_slots": True}
+    expected = scores_of(RandomForest(**settings).fit(training), training)
+    monkeypatch.setattr(bounded, "SMALL_ROWS", 2)
+    model = RandomForest(**settings, task_rows=0).fit(training)
+    assert model.below.isEmpty()
+    np.testing.assert_array_equal(scores_of(model, training), expected)
+
+
+def test_each_tree_splits_its_root_by_its_own_draw(large):
     model, _, features, labels = large
-    best = best_split_gain(LAYOUT.expand(features[:1_500]), labels[:1_500], np.ones(1_500), 2)
-    assert 0.99 * best < model.trunk[0].first().split.gain <= best * (1 + 1e-9)
+    roots = rows_of(model.trunk[0].select("tree", "gain", "feature", "cut"))
+    assert len({root[2:] for root in roots}) > 1
+    for tree, gain, *_ in roots[:3]:
+        weights = model.shape.growth.draws(tree, np.arange(1_500))
+        drawn = np.flatnonzero(weights)
+        best = best_split_gain(LAYOUT.expand(features[drawn]), labels[drawn], weights[drawn], 2)
+        assert 0.99 * best < gain * model.shape.step_sizes[0] ** 2 <= best * (1 + 1e-9)
 
 
 def test_cuts_within_the_trunk_end_at_its_nodes(large):
     model, training, _, labels = large
-    pruned = model.predict_pruned(training.rows_per_fit(F.col("trains")), [3, 10], [0, 1])
-    levels = pruned.groupBy("depth", "trees").agg(F.count_distinct(F.round("score", 9)), F.avg("score"))
-    mean = pytest.approx(labels[:1_500].mean())
-    assert rows_of(levels, "depth", "trees") == [(0, 3, 1, mean), (0, 10, 1, mean), (1, 3, 2, mean), (1, 10, 2, mean)]
+    pruned = model.predict_pruned(training.rows_per_fit(F.col("trains")), [1, 10], [0, 1]).toPandas()
+    scores = pruned.groupby(["depth", "trees"]).score.unique()
+    means = [np.average(labels[:1_500], weights=model.shape.growth.draws(tree, np.arange(1_500))) for tree in range(10)]
+    assert [*scores[0, 1], *scores[0, 10]] == pytest.approx([means[0], np.mean(means)])
+    assert len(scores[1, 1]) == 2 < len(scores[1, 10])
 
 
 def test_a_saved_forest_gives_the_same_scores_and_credits_the_planted_slots(large, folder):
     model, training, *_ = large
     model.save(folder)
     loaded = ForestModel.load(folder)
-    np.testing.assert_allclose(scores_of(loaded, training), scores_of(model, training))
-    gains = np.array([gain for *_, gain in rows_of(loaded.slot_gains())])
-    assert gains.argsort()[-2:].tolist() == [5, 0]
-    assert gains[2] == 0
+    np.testing.assert_array_equal(scores_of(loaded, training), scores_of(model, training))
+    slots = [slot for _, slot, _ in rows_of(loaded.slot_gains(), "gain")]
+    assert slots[-2:] == [5, 0]
+    assert 2 not in slots
 
 
 def test_each_leaf_of_a_trunk_keeps_its_own_value(spark):
     features, _ = planted(400)
     labels = features[:, 4]
     training = TrainingSet.of(examples_of(spark, features, labels, classify=True), [F.lit(True)])
-    np.testing.assert_array_equal(scores_of(RandomForest(trees=2, task_rows=150).fit(training), training)[0], labels)
-
-
-def test_bundles_draw_trunks_of_their_own_when_splits_try_few_slots(spark):
-    features, labels = planted(1_500, classify=True)
-    training = TrainingSet.of(examples_of(spark, features, labels, classify=True), [F.expr("row_id < 1200")])
-    model = RandomForest(trees=40, sqrt_slots=True, task_rows=800).fit(training)
-    assert model.trunk[0].select("split.slot").distinct().count() > 1
-    assert f1(labels[1_200:], scores_of(model, training)[0, 1_200:] > 0.5) > 0.88
+    np.testing.assert_array_equal(scores_of(RandomForest(trees=2).fit(training), training)[0], labels)
 
 
-def test_more_rows_than_a_task_may_score_are_dealt_into_chunks(spark):
+def test_more_rows_than_a_lot_may_score_are_dealt_into_chunks(spark, monkeypatch):
     features, labels = planted(50)
     training = TrainingSet.of(examples_of(spark, features, labels), [F.lit(True)])
-    model = RandomForest(trees=5, task_rows=50).fit(training)
+    model = RandomForest(trees=5).fit(training)
+    expected = np.tile(scores_of(model, training), 20)
+    monkeypatch.setattr(forest, "SCORED_LOT_ROWS", 1_000)
     repeated = TrainingSet.of(examples_of(spark, np.tile(features, (20, 1)), np.tile(labels, 20)), [F.lit(True)])
-    np.testing.assert_allclose(scores_of(model, repeated), np.tile(scores_of(model, training), 20))
+    np.testing.assert_array_equal(scores_of(model, repeated), expected)

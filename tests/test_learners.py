@@ -25,13 +25,15 @@ CLASSIFIERS = {**FLEXIBLE, "logistic": LogisticRegression(), "naive_bayes": Naiv
 @pytest.mark.parametrize("name", FLEXIBLE)
 def test_a_curve_is_learned_from_the_training_rows_alone(spark, name):
     features, labels = planted(3_000)
-    spoiled = np.where(np.arange(3_000) < 2_400, labels, -50.0)
+    # The held-out rows get other labels, and half of them other numbers too.
+    shifted = np.arange(3_000) >= 2_700
+    spoiled = features + np.outer(shifted, [0.7, 0.5, 3, 0, 0]), np.where(np.arange(3_000) < 2_400, labels, -50.0)
     clean, other = (
-        fit_and_score(FLEXIBLE[name], examples_of(spark, features, given), "row_id < 2400", "row_id >= 2000")[0]
-        for given in (labels, spoiled)
+        fit_and_score(FLEXIBLE[name], examples_of(spark, *given), "row_id < 2400", "row_id >= 2000")[0]
+        for given in ((features, labels), spoiled)
     )
     assert r_squared(labels[2_400:], clean[2_400:]) > 0.93
-    np.testing.assert_allclose(other, clean, rtol=1e-9)
+    np.testing.assert_allclose(other[~shifted], clean[~shifted], rtol=1e-9)
 
 
 @pytest.mark.parametrize("name", FLEXIBLE)
@@ -65,6 +67,16 @@ def test_a_large_table_is_learned_without_being_dealt_out_first(spark, monkeypat
     assert r_squared(labels[::5], scores[::5]) > 0.93
 
 
+def test_the_network_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr("wagescope.models.network.SHARD_ROWS", 500)
+    examples, scores = examples_of(spark, *planted(3_000)), []
+    for tasks in (1, 4):
+        for module in ("models.training", "runtime.partitioning"):
+            monkeypatch.setattr(f"wagescope.{module}.partitions_for", lambda *_, tasks=tasks: tasks)
+        scores.append(fit_and_score(NeuralNetwork(max_passes=10), examples, "row_id % 5 > 0"))
+    np.testing.assert_allclose(*scores, atol=1e-5)
+
+
 def test_no_rows_are_an_error(spark):
     with pytest.raises(ValueError, match="no labelled rows"):
         fit_and_score(LeastSquares(), examples_of(spark, np.empty((0, 5)), np.empty(0)), "true")

@@ -1,5 +1,6 @@
 """Expressions on numbers."""
 
+import json
 import math
 from collections.abc import Iterable
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def doubles(values: Iterable[float]) -> Column:
-    """A constant array of finite doubles, built in one call to Spark rather than one per value."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    """A constant array of doubles that is a single node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
 def is_finite(value: Column) -> Column:

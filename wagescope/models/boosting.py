@@ -1,12 +1,8 @@
 """Gradient-boosted trees, trained on histograms that the executors sum over all rows.
 
-Features are binned once. In each pass, every block of rows sums its loss derivatives by node and bin; the summed
-histograms, whose size does not depend on the data, then decide one more level of splits.
-
-One pass per level would scan the data 1,200 times for 200 trees of depth 6. Trees therefore overlap: a tree starts one
-pass after its predecessor, so that each pass serves a level of six trees and finishes one of them. A tree's last splits
-and its leaf values always see the derivatives after all earlier trees; its upper splits see those of a few trees
-before. ``overlap=False`` grows the trees strictly one after the other.
+Features are binned once, and the loss derivatives are computed once per tree. In each pass, every block of rows sums
+them by node and bin; the summed histograms, whose size does not depend on the data, then decide one level of splits.
+Only the smaller child of each split is summed, since the other is what remains of its parent.
 """
 
 from dataclasses import dataclass
@@ -15,73 +11,26 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wagescope.models.design import Layout, reciprocal, sigmoid
+from wagescope.models.bins import Bins, learn_bins
+from wagescope.models.design import reciprocal, sigmoid
 from wagescope.models.training import TrainingSet, with_scores
-from wagescope.operators.quantiles import order_statistics
 from wagescope.runtime.blocks import Block, Blocks, Sums
 
-# The blocks' margins are brought up to date whenever this many trees have been finished.
-TREES_PER_UPDATE = 10
-
 # Keeps the step of an unregularized leaf finite when its rows are all predicted with near certainty.
 MIN_CURVATURE = 0.1
 
 
-class Bins(NamedTuple):
-    """Numbers the bins of all features in one run: those between the ``edges`` of each number, then the categories."""
-
-    layout: Layout
-    edges: list[np.ndarray]
-
-    @property
-    def sizes(self) -> np.ndarray:
-        """The bins per feature. Unknown categories have one of their own."""
-        return np.array([*map(len, self.edges), *self.layout.category_sizes]) + 1
-
-    @property
-    def starts(self) -> np.ndarray:
-        """The first bin of each feature."""
-        return np.cumsum(self.sizes) - self.sizes
-
-    def of(self, features: np.ndarray) -> np.ndarray:
-        """The bin of every feature and row."""
-        numbers = [np.searchsorted(edges, values) for edges, values in zip(self.edges, features.T)]
-        return (np.array([*numbers, *features.T[len(numbers) :] + 1]) + self.starts[:, None]).astype(np.int16)
-
-
 class Tree(NamedTuple):
     """A complete tree per fit. Node 1 is the root, and the children of node n are 2n and 2n + 1.
 
-    A row goes left if the bin of ``feature`` lies from ``low`` to ``high``. A node without a split sends all rows left.
+    ``splits`` holds a feature, a low bin and a high bin, each by fit and node. A row goes left if its bin of that
+    feature lies between the two. A node without a split sends all rows left.
     """
 
-    feature: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+    splits: np.ndarray
     leaves: np.ndarray
 
-    @classmethod
-    def unsplit(cls, fits: int, depth: int) -> "Tree":
-        """A tree that has yet to grow."""
-        shape = (fits, 2**depth)
-        everything = np.full(shape, np.iinfo(np.int16).max, np.int16)
-        return cls(np.zeros(shape, np.int16), np.zeros(shape, np.int16), everything, np.zeros(shape))
-
-    def locate(self, binned: np.ndarray, fit: int, level: int) -> np.ndarray:
-        """Each row's node at a level, counted from the left."""
-        rows = binned.shape[1]
-        row, node, offset = np.arange(rows), np.ones(rows, np.intp), self.feature[fit].astype(np.intp) * rows
-        for _ in range(level):
-            value = binned.take(offset[node] + row)
-            node = 2 * node + ((value < self.low[fit][node]) | (value > self.high[fit][node]))
-        return node - 2**level
-
-    def value(self, binned: np.ndarray, fit: int) -> np.ndarray:
-        """What the finished tree adds to each row's margin."""
-        return self.leaves[fit][self.locate(binned, fit, self.leaves.shape[1].bit_length() - 1)]
-
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -97,8 +46,8 @@ class BoostedModel:
         bins, start, trees, classify = self.bins, self.start, self.trees, self.classify
 
         def score(features: np.ndarray, fit: int) -> np.ndarray:
-            binned = bins.of(features)
-            margin = start[fit] + sum(tree.value(binned, fit) for tree in trees)
+            binned = _binned(bins, features, fit)
+            margin = start[fit] + sum(leaves[fit][_locate(splits[:, fit], binned)] for splits, leaves in trees)
             return sigmoid(margin) if classify else margin
 
         return with_scores(rows, score)
@@ -117,74 +66,60 @@ class Boosting:
     trees: int = 200
     depth: int = 6
     rate: float = 0.1
-    max_bins: int = 64
-    overlap: bool = True
 
     def fit(self, training: TrainingSet) -> BoostedModel:
-        """Train every fit in the same passes."""
-        bins, classify = self._find_bins(training), training.classify
+        """Train every fit in the same passes. A block holds a list of arrays under each name, one for each fit."""
+        bins, classify, trees = learn_bins(training), training.classify, []
 
         def bin_block(block: Block) -> Block:
-            trains = block["trains"].T.copy()
-            return {"binned": bins.of(block["features"]), "label": block["label"], "trains": trains}
+            own = block["trains"].T
+            binned = [_binned(bins, block["features"][rows], fit) for fit, rows in enumerate(own)]
+            return {"binned": binned, "label": [block["label"][rows] for rows in own], "margin": [0.0] * len(own)}
 
         with training.blocks(bin_block) as blocks:
-            count, total = blocks.sum(lambda block: (block["trains"].sum(axis=1), block["trains"] @ block["label"]))
-            start = _log_odds(total * reciprocal(count)) if classify else total * reciprocal(count)
-            blocks.update(lambda block: {**block, "margin": np.repeat(start[:, None], len(block["label"]), axis=1)})
-            return BoostedModel(bins, start, self._grow(blocks, bins, training), classify)
-
-    def _grow(self, blocks: Blocks, bins: Bins, training: TrainingSet) -> list[Tree]:
-        """In each pass, give every tree that has started and not finished one more level."""
-        trees = [Tree.unsplit(training.fits, self.depth) for _ in range(self.trees)]
-        first_passes = np.arange(self.trees) * (1 if self.overlap else self.depth)
+            (sums,) = blocks.sum(lambda block: (np.array([[len(label), label.sum()] for label in block["label"]]),))
+            mean = sums[:, 1] * reciprocal(sums[:, 0])
+            start = _log_odds(mean) if classify else mean
+            latest = Tree(np.zeros((3, training.fits, 1), np.int32), start[:, None])
+            for _ in range(self.trees):
+                blocks.update(partial(_add_tree, splits=latest.splits, leaves=latest.leaves, classify=classify))
+                trees.append(latest := self._grow(blocks, bins, training))
+        return BoostedModel(bins, start, trees, classify)
+
+    def _grow(self, blocks: Blocks, bins: Bins, training: TrainingSet) -> Tree:
+        """Grow one tree per fit, with a pass for each level. Histograms are indexed by [sum, fit, node, bin]."""
         # Plain boosting of classes splits by row counts but sets leaves by curvature, so it needs both.
-        needs_both = training.classify and not self.second_order
-        measure = partial(_histograms, size=bins.sizes.sum(), classify=training.classify, count=needs_both)
-
-        # The finished trees that the blocks' margins do not include yet.
-        recent = []
-        for number in range(first_passes[-1] + self.depth):
-            growing = [(tree, level) for tree, level in zip(trees, number - first_passes) if 0 <= level < self.depth]
-            for (tree, level), sums in zip(growing, blocks.sum(partial(measure, recent=recent, growing=growing))):
-                self._split(tree, level, sums.astype(float), bins)
-            recent = recent + [tree for tree, level in growing if level == self.depth - 1]
-            if len(recent) == TREES_PER_UPDATE:
-                blocks.update(partial(_add_trees, trees=recent))
-                recent = []
-        return trees
-
-    def _find_bins(self, training: TrainingSet) -> Bins:
-        """Cut each number at its exact quantiles. No label takes part."""
-        names = [str(feature) for feature in range(training.layout.numbers)]
-        numbers = training.rows.select(*(F.get("features", int(name)).alias(name) for name in names))
-        ranks = [f"(value_count - 1) * {edge} div {self.max_bins - 1}" for edge in range(self.max_bins - 1)]
-        cuts = {row.column_name: row.picks for row in order_statistics(numbers, names, ranks).take(len(names))}
-        return Bins(training.layout, [np.unique(cuts[name]) for name in names])
-
-    def _split(self, tree: Tree, level: int, sums: np.ndarray, bins: Bins) -> None:
-        """Give one level of a tree its best splits, from histograms indexed by [sum, fit, node, bin]."""
+        measure = partial(_histograms, size=bins.count, count=training.classify and not self.second_order)
+        splits = np.zeros((3, training.fits, 1), np.int32)
+        (sums,) = blocks.sum(partial(measure, splits=splits, summed=np.ones((training.fits, 1), bool)))
+        for level in range(1, self.depth + 1):
+            chosen, children = self._split(sums, bins)
+            splits = np.concatenate([splits, chosen], axis=2)
+            if level < self.depth:
+                left_is_smaller = children[-1, ..., 0] <= children[-1, ..., 1]
+                summed = np.stack([left_is_smaller, ~left_is_smaller], axis=-1).reshape(training.fits, -1)
+                (smaller,) = blocks.sum(partial(measure, splits=splits, summed=summed))
+                sums = np.where(summed[..., None], smaller.repeat(2, axis=2), (sums - smaller).repeat(2, axis=2))
+        slope, curvature = children[:2].reshape(2, training.fits, -1)
+        return Tree(splits, -self.rate * slope / np.maximum(curvature + self.second_order, MIN_CURVATURE))
+
+    def _split(self, sums: np.ndarray, bins: Bins) -> tuple[np.ndarray, np.ndarray]:
+        """The best splits of one level, and the sums of the children as [sum, fit, node, side]."""
         feature = np.repeat(np.arange(len(bins.sizes)), bins.sizes)
-        first = np.where(feature < bins.layout.numbers, bins.starts[feature], np.arange(len(feature)))
-        running = np.cumsum(sums, axis=-1)
-        left = running - (running - sums)[..., first]
-        whole = np.add.reduceat(sums, bins.starts, axis=-1)[..., feature]
-        right, penalty = whole - left, float(self.second_order)
-
-        def quality(side: np.ndarray) -> np.ndarray:
-            return side[0] ** 2 / np.maximum(side[-1] + penalty, 1.0)
+        left, whole = sums.copy(), sums[..., : bins.sizes[0]].sum(axis=-1, keepdims=True)
+        for start, size in zip(bins.starts, bins.sizes[: bins.layout.numbers]):
+            np.cumsum(sums[..., start : start + size], axis=-1, out=left[..., start : start + size])
 
-        gain = quality(left) + quality(right) - quality(whole)
-        best, splits = gain.argmax(axis=-1), gain.max(axis=-1) > 1e-9 * quality(whole[..., 0]) + 1e-12
-        nodes = slice(2**level, 2 ** (level + 1))
-        for field, chosen in ((tree.feature, feature[best]), (tree.low, first[best]), (tree.high, best)):
-            field[:, nodes] = np.where(splits, chosen, field[:, nodes])
+        def quality(slope: np.ndarray, weight: np.ndarray) -> np.ndarray:
+            return slope**2 / np.maximum(weight + self.second_order, 1.0)
 
-        if level == self.depth - 1:
-            left, whole = (np.take_along_axis(part, best[None, ..., None], axis=-1)[..., 0] for part in (left, whole))
-            left = np.where(splits, left, whole)
-            for side, (slope, curvature, *_) in enumerate((left, whole - left)):
-                tree.leaves[:, side::2] = -self.rate * slope / np.maximum(curvature + penalty, MIN_CURVATURE)
+        divided = quality(left[0], left[-1]) + quality(whole[0] - left[0], whole[-1] - left[-1])
+        best = divided.argmax(axis=-1)
+        gains = divided.max(axis=-1) > (1 + 1e-9) * quality(whole[0], whole[-1])[..., 0] + 1e-12
+        low = np.where(feature[best] < bins.layout.numbers, bins.starts[feature[best]], best)
+        chosen = np.array([feature[best], low * gains, np.where(gains, best, bins.count)], np.int32)
+        left = np.where(gains[..., None], np.take_along_axis(left, best[None, ..., None], axis=-1), whole)
+        return chosen, np.concatenate([left, whole - left], axis=-1)
 
 
 def _log_odds(share: np.ndarray) -> np.ndarray:
@@ -192,24 +127,38 @@ def _log_odds(share: np.ndarray) -> np.ndarray:
     return np.log(share / (1 - share))
 
 
-def _add_trees(block: Block, trees: list[Tree]) -> Block:
-    added = [sum(tree.value(block["binned"], fit) for tree in trees) for fit in range(len(block["margin"]))]
-    return {**block, "margin": block["margin"] + added}
-
-
-def _histograms(
-    block: Block, recent: list[Tree], growing: list[tuple[Tree, int]], size: int, classify: bool, count: bool
-) -> Sums:
-    """For each growing tree, the first and second derivatives (and row counts) of a block by fit, node and bin."""
-    results = [np.empty((2 + count, len(block["trains"]), 2**level, size), np.float32) for _, level in growing]
-    for fit, rows in enumerate(block["trains"]):
-        binned, label = block["binned"].compress(rows, axis=1), block["label"][rows]
-        margin = block["margin"][fit, rows] + sum(tree.value(binned, fit) for tree in recent)
-        estimate = sigmoid(margin) if classify else margin
-        slope = np.tile(estimate - label, len(binned))
-        curvature = np.tile(estimate * (1 - estimate), len(binned)) if classify else None
-        for result, (tree, level) in zip(results, growing):
-            cell = (binned + tree.locate(binned, fit, level) * size).ravel()
-            for sums, values in zip(result, (slope, curvature, None)):
-                sums[fit] = np.bincount(cell, values, sums[fit].size).reshape(-1, size)
-    return tuple(results)
+def _binned(bins: Bins, features: np.ndarray, fit: int) -> np.ndarray:
+    """By feature and row, the bin in the run of all bins."""
+    return np.ascontiguousarray((bins.of(features, fit) + bins.starts).T, np.min_scalar_type(bins.count))
+
+
+def _locate(splits: np.ndarray, binned: np.ndarray) -> np.ndarray:
+    """Each row's node below the splits of one fit, counted from the left."""
+    (feature, low, high), rows = splits.astype(np.intp), binned.shape[1]
+    row, node = np.arange(rows), np.ones(rows, np.intp)
+    for _ in range(len(feature).bit_length() - 1):
+        value = binned.take((feature * rows).take(node) + row)
+        node = 2 * node + ((value < low.take(node)) | (value > high.take(node)))
+    return node - len(feature)
+
+
+def _add_tree(block: Block, splits: np.ndarray, leaves: np.ndarray, classify: bool) -> Block:
+    """Bring the margins and the derivatives of a block up to date. Squared error has no curvature to keep."""
+    added = (leaves[fit][_locate(splits[:, fit], binned)] for fit, binned in enumerate(block["binned"]))
+    margins = list(map(np.add, block["margin"], added))
+    estimates = list(map(sigmoid, margins)) if classify else margins
+    curvatures = [estimate * (1 - estimate) if classify else None for estimate in estimates]
+    return {**block, "margin": margins, "slope": list(map(np.subtract, estimates, block["label"])), "curvature": curvatures}
+
+
+def _histograms(block: Block, splits: np.ndarray, summed: np.ndarray, size: int, count: bool) -> Sums:
+    """The first and second derivatives (and row counts) of the ``summed`` nodes of a block, by fit, parent and bin."""
+    sums = np.empty((2 + count, len(summed), max(1, summed.shape[1] // 2), size))
+    for fit, binned in enumerate(block["binned"]):
+        node = _locate(splits[:, fit], binned)
+        rows = np.flatnonzero(summed[fit].take(node))
+        cell = (binned.take(rows, axis=1) + node[rows] // 2 * size).ravel()
+        for result, values in zip(sums[:, fit], (block["slope"][fit], block["curvature"][fit], None)):
+            weights = None if values is None else np.tile(values[rows], len(binned))
+            result[:] = np.bincount(cell, weights, result.size).reshape(-1, size)
+    return (sums,)

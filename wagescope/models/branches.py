@@ -1,154 +1,102 @@
-"""The part of a forest that one task handles: growing and descending branches over a bounded set of rows.
+"""Finishing small nodes in a task: the same splits as the aggregates would find, without a job for every level."""
 
-Several trees grow at once, level by level, so that every step is one array operation. Splits reduce the weighted
-variance of the label, which for 0/1 labels is the same as reducing Gini impurity.
-"""
-
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
 
-from wagescope.models.design import Layout
-
-# A row goes to the first child if its value of the feature lies from low to high. A leaf is its own child. Values
-# have single precision, so that their sums in double precision do not depend on the order of the trees.
-NODE = np.dtype([("value", "<f4"), ("feature", "<i2"), ("low", "<f4"), ("high", "<f4"), ("children", "<i4", 2)])
-
-# Mean labels that differ by less than this share differ only by the error of summing them.
-PURITY_TOLERANCE = 1e-9
+from wagescope.models.splits import Cells, Growth, Nodes, best_splits
+from wagescope.runtime.arrays import sum_by
 
-# Trees go through NumPy in batches of about this many rows times trees, which stay in the processor's cache.
-BATCH_WORK = 80_000
+# A branch is an array of nodes, its root first. A leaf sends every row left, and is its own child.
+NODE = np.dtype([("value", "<f8"), ("gain", "<f4"), ("feature", "<i2"), ("cut", "<i4"), ("children", "<i4", 2)])
+NO_CUT = np.iinfo(np.int32).max
 
 # A tally counts distinct rows in its upper half and their draws in its lower half, so that one sum serves for both.
 _ONE_ROW = 2**32
-_DRAWS = _ONE_ROW - 1
-
-
-class Growth(NamedTuple):
-    """The rules by which branches grow. ``tried_slots`` slots are drawn for each split."""
-
-    layout: Layout
-    max_depth: int
-    min_leaf: int
-    tried_slots: int
-
-
-class Branches(NamedTuple):
-    """The ``nodes`` of some trees, roots first, and by how much the splits on each slot lowered their impurity."""
-
-    trees: int
-    nodes: np.ndarray
-    slot_gains: np.ndarray
-
-    def descend(self, features: np.ndarray, depths: Sequence[int]) -> np.ndarray:
-        """The value that each tree gives each row when cut at each of the rising ``depths``: [depth, tree, row]."""
-        value, low, high = (np.ascontiguousarray(self.nodes[name]) for name in ("value", "low", "high"))
-        feature, children = (self.nodes[name].astype(np.intp).ravel() for name in ("feature", "children"))
-        reached, row = np.divmod(np.arange(self.trees * len(features)), len(features))
-        moving, node, start, values = np.arange(len(reached)), reached, row * features.shape[1], []
-        for steps in np.diff(depths, prepend=0):
-            for remaining in reversed(range(steps)):
-                x = features.ravel()[start + feature[node]]
-                node = children[2 * node + ((x < low[node]) | (x > high[node]))]
-                if remaining % 4 == 0:
-                    reached[moving] = node
-                    inner = np.flatnonzero(high[node] < np.inf)
-                    moving, node, start = moving[inner], node[inner], start[inner]
-            values.append(value[reached].reshape(self.trees, -1))
-        return np.array(values)
-
-
-def grow(
-    features: np.ndarray, labels: np.ndarray, trees: int, growth: Growth, random: np.random.Generator
-) -> Iterator[Branches]:
-    """Grow a branch for each tree, on its own bootstrap draw of the rows."""
-    numbers, size = growth.layout.numbers, len(labels)
-    kinds = [kind for kind in (range(numbers), range(numbers, features.shape[1])) if kind]
-    values = [_Values.of(features, kind, growth.layout) for kind in kinds]
-    batch = max(1, BATCH_WORK // size)
-    for start in range(0, trees, batch):
-        draws = random.integers(size, size=(min(batch, trees - start), size))
-        weights = np.array([np.bincount(draw, minlength=size) for draw in draws])
-        yield _grow_batch(_Drawn(features, labels, weights), values, (labels.min(), labels.max()), growth, random)
-
-
-class _Values(NamedTuple):
-    """The distinct values of some features in one sorted run, and the positions of each row's values in it."""
-
-    ordered: bool
-    value: np.ndarray
-    feature: np.ndarray
-    slot: np.ndarray
-    of_row: np.ndarray
-
-    @classmethod
-    def of(cls, features: np.ndarray, chosen: range, layout: Layout) -> "_Values":
-        distinct, positions = zip(*(np.unique(features[:, number], return_inverse=True) for number in chosen))
-        sizes, ordered = np.array([*map(len, distinct)]), chosen.start < layout.numbers
-        value, feature = np.concatenate(distinct), np.repeat(chosen, sizes).astype(np.int16)
-        slot = np.take(layout.first_slots, feature) + (0 if ordered else value.astype(np.intp))
-        return cls(ordered, value, feature, slot, np.column_stack(positions) + (np.cumsum(sizes) - sizes))
-
 
-class _Splits(NamedTuple):
-    """Splits of nodes. The rows whose value of the feature lies from ``low`` to ``high`` go left."""
 
-    node: np.ndarray
-    gain: np.ndarray
-    slot: np.ndarray
-    feature: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
+def grow(trees: np.ndarray, numbers: np.ndarray, drawn: Sequence[np.ndarray], growth: Growth) -> list[np.ndarray]:
+    """The branch below each of some nodes, from its drawn rows. All grow together, level by level."""
+    rows, root = np.concatenate(drawn), np.arange(len(drawn))
+    bins, row_tally, row_total = rows["bins"].copy(), rows["draws"] + np.int64(_ONE_ROW), rows["draws"] * rows["label"]
+    going, node = np.arange(len(rows)), np.repeat(root, list(map(len, drawn)))
+    histogram = _Histogram(node, bins + growth.bins.starts, growth.bins.count, row_tally, row_total)
+    tally, total = sum_by(node, row_tally, len(root)), sum_by(node, row_total, len(root))
+    levels, roots = [], []
+    while len(root):
+        nodes, first = Nodes(trees[root], numbers, *_untallied(tally), total), sum(map(len, levels))
+        splits = best_splits(nodes, histogram.cells(), growth)
+        parent, count = splits.node, len(splits.node)
+        # The larger children come first in the next level, then the smaller ones.
+        split_of, larger_side = _numbered(parent, len(root)), 2 * splits.left_rows < nodes.rows[parent]
+
+        level = np.zeros(len(root), NODE)
+        level["value"], level["cut"], level["children"] = nodes.values, NO_CUT, first + np.arange(len(root))[:, None]
+        level["gain"][parent], level["feature"][parent], level["cut"][parent] = splits.gain, splits.feature, splits.cut
+        level["children"][parent] = first + len(root) + split_of[parent, None] + count * (larger_side[:, None] != (0, 1))
+        levels.append(level)
+        roots.append(root)
+
+        goes_on = np.flatnonzero(split_of[node] >= 0)
+        going, node = going[goes_on], split_of[node[goes_on]].astype(np.intp)
+        feature = splits.feature[node]
+        right = growth.goes_right(bins.take(going * bins.shape[1] + feature), feature, splits.cut[node])
+        moving = np.flatnonzero(right != larger_side[node])
+        moved, origin = going[moving], node[moving]
+        node[moving] += count
+
+        tally, total = _divided(tally[parent], origin, row_tally[moved]), _divided(total[parent], origin, row_total[moved])
+        wholes = np.zeros((2, len(root)), np.int64)
+        wholes[:, parent] = (tally * (tally >= 2 * growth.min_leaf * _ONE_ROW) * (total > 0)).reshape(2, count)
+        histogram.divide(moved, row_tally[moved], row_total[moved], np.array([split_of, split_of + count]), wholes)
+        root, numbers = np.tile(root[parent], 2), np.tile(2 * numbers[parent], 2) + np.append(larger_side, ~larger_side)
+    return _by_root(np.concatenate(levels), np.concatenate(roots))
+
+
+def descend(branch: np.ndarray, bins: np.ndarray, depths: Sequence[int], growth: Growth) -> list[np.ndarray]:
+    """The value that a branch gives each row when it is cut at each of the rising ``depths``."""
+    feature, cut, children = (np.ascontiguousarray(branch[name]).ravel() for name in ("feature", "cut", "children"))
+    flat_bins, reached, values = bins.ravel(), np.zeros(len(bins), np.int32), []
+    moving, node = np.arange(len(bins)), reached
+    for steps in np.diff(depths, prepend=0):
+        for step in reversed(range(steps)):
+            if not len(moving):
+                break
+            looked_at = feature.take(node)
+            right = growth.goes_right(flat_bins.take(moving * bins.shape[1] + looked_at), looked_at, cut.take(node))
+            node = children.take(2 * node + right)
+            if step % 4 == 0:
+                reached[moving] = node
+                inner = np.flatnonzero(cut.take(node) != NO_CUT)
+                moving, node = moving[inner], node[inner]
+        values.append(branch["value"][reached])
+    return values
 
 
 class _Histogram:
-    """One cell per open node and value that its rows hold, in this order, with their ``tally`` and label ``total``.
+    """The cells of all open nodes.
 
     When a node splits, its larger child inherits the cells. Only the rows of the smaller child are visited, to move
     them to cells of their own. A row names its cells by ids, which outlast their positions; -1 is a dropped cell.
     """
 
-    def __init__(self, values: _Values, tree: np.ndarray, row: np.ndarray, tally: np.ndarray, total: np.ndarray):
-        cells, size = values.of_row[row] + (tree * len(values.value))[:, None], (tree[-1] + 1) * len(values.value)
-        self.values, self.ids_of_row, self.id, self.next_id = values, cells.astype(np.int32), np.arange(size), size
-        self.node, self.entry = np.divmod(self.id, len(values.value))
-        self.tally, self.total = _sum_by(cells, tally, size), _sum_by(cells, total, size)
+    def __init__(self, node: np.ndarray, bins: np.ndarray, bin_count: int, tally: np.ndarray, total: np.ndarray):
+        places, size = bins + (node * bin_count)[:, None], (node[-1] + 1) * bin_count
+        tally, total = sum_by(places, tally, size), sum_by(places, total, size)
+        used = np.flatnonzero(tally)
+        (self.node, self.bin), self.tally, self.total = np.divmod(used, bin_count), tally[used], total[used]
+        self.ids_of_row, self.id, self.next_id = _numbered(used, size)[places], np.arange(len(used)), len(used)
         self.position = np.append(self.id, -1).astype(np.int32)
 
-    def best_splits(self, whole: np.ndarray, mean: np.ndarray, min_leaf: int, tried: np.ndarray | None) -> _Splits:
-        """The best splits on these features, given each node's tally, its mean label and the slots that it tries."""
-        values, node_tally = self.values, whole[self.node]
-        left, error = self.tally, self.total - (self.tally & _DRAWS) * mean[self.node]
-        if values.ordered:
-            feature, last = values.feature[self.entry], np.ones(len(left), dtype=bool)
-            last[:-1] = (feature[1:] != feature[:-1]) | (self.node[1:] != self.node[:-1])
-            # The errors of a node sum to 0, so their running sum starts afresh by itself.
-            left, error = np.cumsum(left - node_tally * last), np.cumsum(error)
-        allowed = np.minimum(left, node_tally - left) >= min_leaf * _ONE_ROW
-        if tried is not None:
-            allowed &= tried.ravel()[self.node * tried.shape[1] + values.slot[self.entry]]
-
-        cell = np.flatnonzero(allowed)
-        node, left_draws, draws = self.node[cell], left[cell] & _DRAWS, node_tally[cell] & _DRAWS
-        gain, highest = error[cell] ** 2 / (left_draws * (draws - left_draws)), (PURITY_TOLERANCE * mean) ** 2
-        np.maximum.at(highest, node, gain)
-        best = np.flatnonzero((gain == highest[node]) & (gain > 0))
-        entry = self.entry[cell[best]]
-        low = high = values.value[entry]
-        if values.ordered:
-            above = values.value[self.entry[cell[best] + 1]]
-            middle = high / 2 + above / 2
-            low, high = np.full_like(high, -np.inf), np.where(middle < above, middle, high)
-        return _Splits(node[best], gain[best] * draws[best], values.slot[entry], values.feature[entry], low, high)
+    def cells(self) -> Cells:
+        return Cells(self.node, self.bin, *_untallied(self.tally), self.total)
 
     def divide(
         self, moved: np.ndarray, tally: np.ndarray, total: np.ndarray, children: np.ndarray, wholes: np.ndarray
     ) -> None:
         """Pass the cells on to each node's larger and smaller child. ``wholes`` are the tallies of the open ones."""
         cells, size = self.position.take(self.ids_of_row.take(moved, axis=0)).astype(np.intp), len(self.id)
-        tally, total = _sum_by(cells, tally, size), _sum_by(cells, total, size)
+        tally, total = sum_by(cells, tally, size), sum_by(cells, total, size)
         self.tally -= tally
         self.total -= total
         # A cell with all the rows of its node can never give a split.
@@ -164,118 +112,33 @@ class _Histogram:
         self.position[first_id : self.next_id] = len(old) + np.arange(len(new))
 
         self.id = np.concatenate([self.id[old], np.arange(first_id, self.next_id)])
-        self.node = np.concatenate([children[0][self.node[old]], children[1][self.node[new]]])
-        self.entry = np.concatenate([self.entry[old], self.entry[new]])
+        self.node = np.concatenate([children[0][self.node[old]], children[1][self.node[new]]]).astype(np.intp)
+        self.bin = np.concatenate([self.bin[old], self.bin[new]])
         self.tally = np.concatenate([self.tally[old], tally[new]])
         self.total = np.concatenate([self.total[old], total[new]])
 
 
-class _Drawn:
-    """The rows that each tree drew, with their tallies and label totals, and where those that go on have got to."""
-
-    def __init__(self, features: np.ndarray, labels: np.ndarray, weights: np.ndarray):
-        self.tree, self.row = np.nonzero(weights)
-        draws = weights[self.tree, self.row]
-        self.tally, self.total = draws + _ONE_ROW, draws * labels[self.row]
-        self._features, self._start = features.ravel(), self.row * features.shape[1]
-        self._going, self._node = np.arange(len(self.row)), self.tree
-
-    def follow(self, splits: _Splits, split_of: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Send the rows to the children of the splits: the larger ones are numbered first, then the smaller ones.
-
-        Returns whether each right child is the larger, the rows of the smaller children, and the splits of those rows.
-        """
-        going_on = np.flatnonzero((split_of >= 0)[self._node])
-        self._going, split = self._going[going_on], split_of[self._node[going_on]]
-        x = self._features[self._start[self._going] + splits.feature[split]]
-        right = (x < splits.low[split]) | (x > splits.high[split])
-        right_is_larger = np.bincount(split, right, len(sizes)) * 2 > sizes
-        moving = np.flatnonzero(right != right_is_larger[split])
-        origin, self._node = split[moving], split
-        self._node[moving] += len(sizes)
-        return right_is_larger, self._going[moving], origin
-
-
-def _grow_batch(
-    drawn: _Drawn, values: list[_Values], label_range: tuple[float, float], growth: Growth, random: np.random.Generator
-) -> Branches:
-    trees, (lowest, highest) = int(drawn.tree[-1]) + 1, label_range
-    histograms = [_Histogram(kind, drawn.tree, drawn.row, drawn.tally, drawn.total) for kind in values]
-    tally, total = _sum_by(drawn.tree, drawn.tally, trees), _sum_by(drawn.tree, drawn.total, trees)
-    mean, slot_gains = total / (tally & _DRAWS), np.zeros(growth.layout.width)
-    levels = [_leaves(mean, 0)]
-
-    while len(levels) <= growth.max_depth and (count := len(tally)):
-        tried = _draw_slots(count, growth.layout.width, growth.tried_slots, random)
-        splits = _one_per_node([part.best_splits(tally, mean, growth.min_leaf, tried) for part in histograms], random)
-        parent, split_of = splits.node, _numbered(splits.node, count).astype(np.intp)
-        slot_gains += np.bincount(splits.slot, splits.gain, len(slot_gains))
-
-        right_is_larger, moved, origin = drawn.follow(splits, split_of, tally[parent] // _ONE_ROW)
-        moved_tally, moved_total = drawn.tally[moved], drawn.total[moved]
-        tally, total = _divided(tally[parent], origin, moved_tally), _divided(total[parent], origin, moved_total)
-        mean, first_child = (total / (tally & _DRAWS)).clip(lowest, highest), sum(map(len, levels))
+def _by_root(nodes: np.ndarray, root: np.ndarray) -> list[np.ndarray]:
+    """Sort the nodes of several branches apart, and number each branch's from 0."""
+    order, ends = np.argsort(root, kind="stable"), np.cumsum(np.bincount(root))
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order)) - np.append(0, ends)[root[order]]
+    nodes["children"] = place[nodes["children"]]
+    return np.split(nodes.take(order), ends[:-1])
 
-        for name in ("feature", "low", "high"):
-            levels[-1][name][parent] = getattr(splits, name)
-        is_smaller = right_is_larger[:, None] != (False, True)
-        levels[-1]["children"][parent] = first_child + split_of[parent, None] + len(parent) * is_smaller
-        levels.append(_leaves(mean, first_child))
 
-        is_open = (tally >= 2 * growth.min_leaf * _ONE_ROW) & (lowest < mean) & (mean < highest)
-        children, wholes = np.array([split_of, split_of + len(parent)]), np.zeros((2, count), np.int64)
-        wholes[:, parent] = (tally * is_open).reshape(2, len(parent))
-        for part in histograms:
-            part.divide(moved, moved_tally, moved_total, children, wholes)
-    return Branches(trees, np.concatenate(levels), slot_gains)
-
-
-def _leaves(values: np.ndarray, first: int) -> np.ndarray:
-    """New nodes, numbered from ``first``, that do not split yet."""
-    nodes = np.zeros(len(values), NODE)
-    nodes["value"], nodes["low"], nodes["high"] = values, -np.inf, np.inf
-    nodes["children"] = first + np.arange(len(values))[:, None]
-    return nodes
+def _untallied(tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return tally >> 32, tally & _ONE_ROW - 1
 
 
 def _divided(sums: np.ndarray, origin: np.ndarray, moved: np.ndarray) -> np.ndarray:
     """What stays of each sum, followed by what has moved out of it."""
-    gone = _sum_by(origin, moved, len(sums))
+    gone = sum_by(origin, moved, len(sums))
     return np.concatenate([sums - gone, gone])
 
 
-def _sum_by(places: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
-    """Add each amount to its place, or to each place in its row of a matrix. The place -1 is ignored."""
-    sums = np.zeros(size + 1, amounts.dtype)
-    np.add.at(sums, places.ravel(), amounts.repeat(places.shape[1]) if places.ndim > 1 else amounts)
-    return sums[:-1]
-
-
 def _numbered(chosen: np.ndarray, size: int, first: int = 0) -> np.ndarray:
     """Consecutive numbers at the chosen places, and -1 elsewhere."""
     numbers = np.full(size, -1, np.int32)
     numbers[chosen] = np.arange(first, first + len(chosen), dtype=np.int32)
     return numbers
-
-
-def _one_per_node(found: list[_Splits], random: np.random.Generator) -> _Splits:
-    """Keep the best of each node's splits. Chance decides among equally good ones, so that no feature is favoured."""
-    splits = _Splits(*map(np.concatenate, zip(*found)))
-    merit, count = splits.gain * random.uniform(1, 1 + 1e-9, len(splits.gain)), splits.node.max(initial=0) + 1
-    highest, best = np.zeros(count), np.full(count, -1)
-    np.maximum.at(highest, splits.node, merit)
-    winners = np.flatnonzero(merit == highest[splits.node])
-    best[splits.node[winners]] = winners
-    best = best[best >= 0]
-    return _Splits(*(part[best] for part in splits))
-
-
-def _draw_slots(nodes: int, width: int, size: int, random: np.random.Generator) -> np.ndarray | None:
-    """A random set of ``size`` slots for each node, by Floyd's algorithm; None if all slots are tried."""
-    if size >= width:
-        return None
-    drawn, start = np.zeros(nodes * width, dtype=bool), np.arange(nodes) * width
-    for top in range(width - size, width):
-        place = start + random.integers(top + 1, size=nodes)
-        drawn[np.where(drawn[place], start + top, place)] = True
-    return drawn.reshape(nodes, width)

@@ -2,58 +2,74 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagescope.functions.text import or_unknown
 from wagescope.models.design import Layout
-from wagescope.operators.columns import column
-from wagescope.operators.encoding import distinct_categories, filled_numbers, table_medians
-from wagescope.runtime.bounded import collect_bounded
+from wagescope.operators.encoding import filled_numbers, learn_indicators, table_medians, with_indicator_slots
+from wagescope.runtime.bounded import local_table, pin
 from wagescope.runtime.concurrency import concurrently
-
-# Every category is a model parameter. More than this many means that an id or a free text was taken for a category.
-MAX_INDICATORS = 5_000
+from wagescope.sources.results import ResultFolder
 
 
 @dataclass(frozen=True)
 class FeatureEncoding:
-    """The median of each numeric feature and the sorted values of each categorical one."""
+    """The median of each numeric feature, the number of values of each categorical one, and their ``indicators``.
+
+    The indicators are a table as ``learn_indicators`` gives it, so there may be any number of them.
+    """
 
     medians: dict[str, float]
-    categories: dict[str, list[str]]
+    category_sizes: dict[str, int]
+    indicators: DataFrame
 
     @classmethod
-    def learn(cls, numeric: DataFrame, categorical: DataFrame) -> "FeatureEncoding":
+    def learn(cls, numeric: DataFrame, categorical: DataFrame) -> Self:
         """Learn from a table of numeric features and one of categorical features."""
-        names = categorical.columns
-        medians, found = concurrently(
-            numeric.sparkSession,
-            lambda: table_medians(numeric, numeric.columns),
-            lambda: collect_bounded(distinct_categories(categorical, names), MAX_INDICATORS, "categories").to_pylist(),
+
+        def learn_categories() -> tuple[dict[str, int], DataFrame]:
+            indicators = pin(learn_indicators(categorical, categorical.columns, len(numeric.columns)))
+            sizes = dict(indicators.groupBy("column_name").count().collect())
+            return {name: sizes.get(name, 0) for name in categorical.columns}, indicators
+
+        medians, categories = concurrently(
+            numeric.sparkSession, lambda: table_medians(numeric, numeric.columns), learn_categories
         )
-        values = {name: sorted(row["value"] for row in found if row["column_name"] == name) for name in names}
-        return cls(medians, values)
+        return cls(medians, *categories)
 
     @property
     def layout(self) -> Layout:
         """The shape of the encoded features."""
-        return Layout(len(self.medians), tuple(len(values) for values in self.categories.values()))
+        return Layout(len(self.medians), tuple(self.category_sizes.values()))
 
     @property
-    def slot_names(self) -> list[str]:
-        """The numeric features by name, then the indicators as ``<column>_<category>``."""
-        return [*self.medians, *(f"{name}_{value}" for name, values in self.categories.items() for value in values)]
-
-    def features(self) -> Column:
-        """A row's feature array: its filled numbers, then the position of each category, or -1 if it is unknown."""
-        codes = [
-            F.array_position(F.lit(values).cast("array<string>"), or_unknown(column(name))) - 1
-            for name, values in self.categories.items()
-        ]
-        return F.array(*filled_numbers(self.medians).values(), *codes).cast("array<double>")
+    def slots(self) -> DataFrame:
+        """The ``name`` of every ``slot``: the numeric features, then the indicators as ``<column>_<category>``."""
+        numbers = local_table(self.indicators.sparkSession, list(enumerate(self.medians)), "slot int, name string")
+        return numbers.union(self.indicators.select("slot", "name"))
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Add each category's ``<column>_slot``, and ``features``: the filled numbers, then each category's code.
+
+        A code is the position among the column's categories, or -1 if the category is unknown.
+        """
+        first_slots = self.layout.first_slots[len(self.medians) :]
+        codes = (F.coalesce(F.col(f"{name}_slot") - at, F.lit(-1)) for name, at in zip(self.category_sizes, first_slots))
+        features = F.array(*filled_numbers(self.medians).values(), *codes).cast("array<double>")
+        return with_indicator_slots(df, self.indicators, list(self.category_sizes)).withColumn("features", features)
+
+    def save(self, folder: ResultFolder) -> None:
+        """Write the encoding."""
+        folder.write_table("indicators", self.indicators)
+        folder.write_json("encoding", {"medians": self.medians, "category_sizes": self.category_sizes})
+
+    @classmethod
+    def load(cls, folder: ResultFolder) -> Self:
+        """Read what ``save`` wrote."""
+        return cls(**folder.read_json("encoding"), indicators=folder.read_table("indicators"))
 
 
 def slot_metadata(numbers: Sequence[str], indicators: Sequence[str]) -> dict:

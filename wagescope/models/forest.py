@@ -1,142 +1,191 @@
 """Random forests of fully grown trees, kept as tables.
 
 A fully grown tree is about as large as its training data, so a forest is never gathered in one place, as MLlib's is.
-Training follows PLANET (Panda et al., 2009). Nodes with more rows than a task should hold are split by aggregates
-(``trunks``). Then the rows are shuffled by node, and each group grows its branches to the end (``branches``). Scoring
-shuffles rows the same way and meets each branch with the rows that reach it.
-
-Bootstrap draws of so many rows would hardly change a trunk. So the trees of a bundle share one and draw their rows
-below it (Gieseke and Igel, 2018), and a row is shuffled once per bundle rather than once per tree.
+Training follows PLANET (Panda et al., 2009). Aggregates split the upper nodes of every tree (``trunks``). Then the rows
+are shuffled by tree and node, and tasks finish the nodes that have become small (``branches``). Both use the rules in
+``splits``, so where the one hands over to the other changes no tree. Scoring sends rows down the same way.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from itertools import product
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagescope.models.branches import NODE, Branches, Growth, grow
+from wagescope.functions.numeric import doubles
+from wagescope.models.bins import Bins, learn_bins
+from wagescope.models.branches import NO_CUT, NODE, descend, grow
+from wagescope.models.design import Layout, reciprocal
+from wagescope.models.splits import Growth
 from wagescope.models.training import TrainingSet
-from wagescope.models.trunks import NODE_KEYS, at_roots, follow_splits, grow_trunks
+from wagescope.models.trunks import MIN_LEVELS, NODE_KEYS, PARCEL_SCHEMA, Parcel, Parcels, grow_trunks, pack, parcels_of
 from wagescope.operators.columns import union_aligned
-from wagescope.operators.joins import group_in_tasks, split_large_groups
 from wagescope.operators.sampling import SEED
-from wagescope.runtime.arrays import to_lists, to_numpy
+from wagescope.runtime.arrays import sorted_groups, to_lists, to_numpy
+from wagescope.runtime.concurrency import concurrently
 from wagescope.sources.results import ResultFolder
 
 MAX_DEPTH = 30
 
-# The most rows that one task grows branches on, which takes about 150 MB. It may score several times as many.
-TASK_ROWS = 2**18
-SCORED_PER_GROWN_ROW = 4
+# The most rows of a node that a task finishes.
+TASK_ROWS = 2**16
+
+# Nodes are finished in lots of about this many rows and cells, and a lot scores about that many rows at a time.
+LOT_ROWS = 50_000
+LOT_CELLS = 2**20
+SCORED_LOT_ROWS = 2**20
+LOTS_PER_TASK = 32
+
+# Labels are counted in whole steps of their range: 2 to this power, or fewer where sums of so many rows would overflow.
+LABEL_BITS = 40
+
+_SCORES_AT_ONCE = 2**21
 
-# The trees of all fits together are divided into about this many bundles, within these limits for each fit.
-TOTAL_BUNDLES = 24
-MIN_BUNDLES, MAX_BUNDLES = 2, 8
 
-_BRANCH_SCHEMA = "fit int, bundle int, node bigint, batch int, trees int, nodes binary, slot_gains array<double>"
+@dataclass(frozen=True)
+class Shape:
+    """What a forest is apart from its nodes: per fit, the ``label_ranges`` that are cut into ``label_steps``."""
+
+    growth: Growth
+    trees: int
+    label_ranges: list[list[float]]
+    label_steps: int
+    lots: int
 
-# A row of branches takes megabytes, and a reader holds a whole row group.
-_BRANCH_FILES = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+    @property
+    def drawn_row(self) -> np.dtype:
+        """The type of a training row in a parcel."""
+        return np.dtype([self._bins_field, ("label", "<i8"), ("draws", "u1")])
 
+    @property
+    def scored_row(self) -> np.dtype:
+        """The type of a row to score in a parcel."""
+        return np.dtype([self._bins_field, ("row_id", "<i8")])
 
-class Shape(NamedTuple):
-    """How a forest is cut up: the trees of each of its ``bundles``, and the ``tasks`` that share its branches."""
+    @property
+    def step_sizes(self) -> np.ndarray:
+        """Per fit, the size of one step of the label."""
+        return np.diff(self.label_ranges)[:, 0] / self.label_steps
 
-    bundles: list[int]
-    numbers: int
-    tasks: int
-    task_rows: int
+    @property
+    def _bins_field(self) -> tuple:
+        return "bins", self.growth.bins.dtype, (len(self.growth.bins.sizes),)
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """Every fit's trees: the ``trunk``, one table of splits per level, and the branches on the nodes below it.
+    """Every fit's trees: the ``trunk``, one table of splits per level, and the parcels ``below`` it.
 
-    ``branches_of`` gets a node's branches from its rows in ``source``. A new forest grows them from training rows in
-    the task that uses them, so a forest that only serves to be validated is never stored. Save one to use it again.
+    Those hold branches if the forest ``is_grown``. Otherwise they hold training rows, and branches grow in the task
+    that uses them, so a forest that only serves to be validated is never stored. Save one to use it again.
     """
 
     shape: Shape
     trunk: list[DataFrame]
-    source: DataFrame
-    branches_of: Callable[[pa.Table], Iterator[Branches]]
+    below: DataFrame
+    is_grown: bool
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Score with the mean over all trees."""
-        return self.predict_pruned(rows, [sum(self.shape.bundles)], [MAX_DEPTH]).drop("trees", "depth")
+        """Score with the mean over all trees. One that drew no row has no say, and without any the score is null."""
+        return self.predict_pruned(rows, [self.shape.trees], [MAX_DEPTH]).drop("trees", "depth")
 
     def predict_pruned(self, rows: DataFrame, sizes: Sequence[int], depths: Sequence[int]) -> DataFrame:
         """Score once per combination of ``trees`` and ``depth``, with the first so many trees cut at that depth.
 
         That is the forest which those settings would have grown, so one forest stands for a whole grid of them.
         """
-        shape, branches_of, sizes, depths = self.shape, self.branches_of, sorted(sizes), sorted(depths)
-        carried = rows.drop("features").schema
+        shape, is_grown, sizes, depths = self.shape, self.is_grown, sorted(sizes), sorted(depths)
 
-        def score(reached: pa.Table, source: pa.Table) -> pa.Table:
-            sums = _sum_trees(reached, branches_of(source) if source.num_rows else None, shape.bundles, sizes, depths)
-            return reached.select(carried.names).append_column("sums", to_lists(np.concatenate(sums).T))
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lots = sorted_groups(batches, ["lot"])
+            return _summed((found for lot in lots for found in _score_lot(lot, shape, is_grown, depths)), sizes)
 
-        placed = at_roots(rows, len(shape.bundles))
+        placed = _at_roots(rows, shape)
         for splits in self.trunk:
-            placed = follow_splits(placed, splits, shape.numbers)
-        limit = SCORED_PER_GROWN_ROW * shape.task_rows
-        sides = split_large_groups(placed, self.source, NODE_KEYS, spread_by="row_id", limit=limit, output="chunk")
-        reached, sources = map(self._by_node, sides)
-        partial_sums = reached.cogroup(sources).applyInArrow(score, f"{carried.toDDL()}, sums array<double>")
-        scores = ", ".join(
-            f"struct({size} AS trees, {depth} AS depth, sum(sums[{at}]) / {size} AS score)"
-            for at, (depth, size) in enumerate(product(depths, sizes))
+            placed = placed.follow(splits, shape.growth)
+        chunks = max(1, math.ceil(rows.count() * shape.trees / (shape.lots * SCORED_LOT_ROWS)))
+        visitors = placed.packed().withColumns({"chunk": F.pmod(F.crc32("rows"), chunks), "visits": F.lit(True)})
+        hosts = self.below.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
+        lots = self._in_lots(hosts.withColumn("visits", F.lit(False)).union(visitors), chunks)
+        partial_sums = lots.mapInArrow(score, "fit int, row_id bigint, size int, trees bigint, sums array<double>")
+
+        means = ", ".join(
+            f"struct({size} AS trees, {depth} AS depth, sum(sums[{at}]) FILTER (WHERE size <= {size})"
+            f" / sum(trees) FILTER (WHERE size <= {size}) AS score)"
+            for size, (at, depth) in product(sizes, enumerate(depths))
         )
-        totals = partial_sums.groupBy(*carried.names).agg(F.expr(f"array({scores}) AS scores"))
-        return totals.select(*carried.names, F.inline("scores"))
+        carried = rows.drop("features")
+        listed = carried.select("fit", "row_id", F.struct("*").alias("carried"))
+        totals = union_aligned([partial_sums, listed.drop("carried")]).groupBy("fit", "row_id")
+        scored = listed.join(totals.agg(F.expr(f"array({means}) AS scores")), ["fit", "row_id"])
+        return scored.select("carried.*", F.inline("scores")).withColumn("score", self._as_label(F.col("score")))
 
     def slot_gains(self) -> DataFrame:
-        """Per ``fit`` and ``slot``, the ``gain``: how far all splits on that slot lowered the trees' impurity."""
-        shared_gain = (F.col("split.gain") * F.get(F.lit(self.shape.bundles), "bundle")).alias("gain")
-        parts = [self._branch_table().select("fit", F.posexplode("slot_gains").alias("slot", "gain"))]
-        parts += [splits.where("split IS NOT NULL").select("fit", "split.slot", shared_gain) for splits in self.trunk]
-        return union_aligned(parts).groupBy("fit", "slot").agg(F.sum("gain").alias("gain"))
+        """Per ``fit`` and ``slot`` with any split, the ``gain``: how far its splits lowered the trees' impurity."""
+        shape, is_grown = self.shape, self.is_grown
+
+        def add_up(lot: pa.RecordBatch) -> pa.RecordBatch:
+            gains = np.zeros((len(shape.label_ranges), shape.growth.bins.layout.width))
+            for (fit, _, _), branch in _branches_of(lot, shape, is_grown).items():
+                inner = branch[branch["cut"] != NO_CUT]
+                gains[fit] += np.bincount(shape.growth.slots(inner["feature"], inner["cut"]), inner["gain"], gains.shape[1])
+            fit, slot = np.nonzero(gains)
+            return pa.record_batch({"fit": fit.astype(np.int32), "slot": slot.copy(), "gain": gains[fit, slot]})
+
+        of_branches = self._own_lots().mapInArrow(
+            lambda batches: map(add_up, sorted_groups(batches, ["lot"])), "fit int, slot bigint, gain double"
+        )
+        gains = union_aligned([of_branches, *(splits.select("fit", "slot", "gain").dropna() for splits in self.trunk)])
+        return gains.groupBy("fit", "slot").agg((F.sum("gain") * F.get(doubles(shape.step_sizes**2), "fit")).alias("gain"))
 
     def save(self, folder: ResultFolder) -> None:
         """Write the forest. Its shape comes last, so a forest that was not written to the end does not load."""
-        folder.write_table("branches", self._branch_table(), **_BRANCH_FILES)
+        shape, is_grown, bins = self.shape, self.is_grown, self.shape.growth.bins
+
+        def branch_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for lot in sorted_groups(batches, ["lot"]):
+                yield from pack(Parcel(*key, False, [], branch) for key, branch in _branches_of(lot, shape, is_grown).items())
+
+        branches = self._own_lots().mapInArrow(branch_parcels, from_arrow_schema(PARCEL_SCHEMA))
+        # A branch can take megabytes, and a reader holds a whole row group.
+        folder.write_table("branches", branches, **{"parquet.block.size": 2**24, "parquet.page.size.row.check.min": 1})
         for depth, splits in enumerate(self.trunk):
             folder.write_table(f"trunk_{depth}", splits)
-        folder.write_json("shape", {"trunk_depth": len(self.trunk), **self.shape._asdict()})
+        settings = {name: getattr(shape.growth, name) for name in ("max_depth", "min_leaf", "tried_slots", "seed")}
+        edges = [[cuts.tolist() for cuts in of_fit] for of_fit in bins.edges]
+        described = {"growth": settings, "layout": bins.layout, "edges": edges, "levels": len(self.trunk)}
+        folder.write_json("shape", vars(shape) | described)
 
     @classmethod
     def load(cls, folder: ResultFolder) -> "ForestModel":
         """Read what ``save`` wrote."""
-        shape = folder.read_json("shape")
-        trunk = [folder.read_table(f"trunk_{depth}") for depth in range(shape.pop("trunk_depth"))]
-        return cls(Shape(**shape), trunk, folder.read_table("branches"), _read_branches)
+        saved = folder.read_json("shape")
+        (numbers, category_sizes), edges = saved.pop("layout"), saved.pop("edges")
+        bins = Bins(Layout(numbers, tuple(category_sizes)), [list(map(np.array, of_fit)) for of_fit in edges])
+        trunk = [folder.read_table(f"trunk_{depth}") for depth in range(saved.pop("levels"))]
+        return cls(Shape(Growth(bins, **saved.pop("growth")), **saved), trunk, folder.read_table("branches"), True)
 
-    def _branch_table(self) -> DataFrame:
-        branches_of = self.branches_of
+    def _own_lots(self) -> DataFrame:
+        return self._in_lots(self.below.withColumn("chunk", F.lit(0)), 1)
 
-        def tabulate(source: pa.Table) -> pa.Table:
-            key = {name: source[name][0] for name in NODE_KEYS}
-            batches = (
-                {"batch": np.int32(at), "trees": np.int32(trees), "nodes": nodes.tobytes(), "slot_gains": gains}
-                for at, (trees, nodes, gains) in enumerate(branches_of(source))
-            )
-            return pa.Table.from_pylist([key | batch for batch in batches])
+    def _in_lots(self, parcels: DataFrame, chunks: int) -> DataFrame:
+        """Sort parcels by ``lot``. Judging by bytes, Spark would give such compute-heavy lots too few tasks."""
+        lot = F.pmod(F.xxhash64(*NODE_KEYS), self.shape.lots) * chunks + F.col("chunk")
+        cores = parcels.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, self.shape.lots * chunks), self.shape.lots * chunks // LOTS_PER_TASK)
+        dealt = parcels.withColumn("lot", lot).repartitionById(tasks, F.pmod("lot", tasks).cast("int"))
+        return dealt.sortWithinPartitions("lot")
 
-        return self._by_node(self.source.withColumn("chunk", F.lit(0))).applyInArrow(tabulate, _BRANCH_SCHEMA)
-
-    def _by_node(self, df: DataFrame) -> GroupedData:
-        """Bundles go to the tasks in turn. Hashing so few, heavy groups would leave some cores with two."""
-        number = F.expr(f"fit * {len(self.shape.bundles)}L + bundle + hash(node, chunk)")
-        tasks = max(self.shape.tasks, df.sparkSession.sparkContext.defaultParallelism)
-        return group_in_tasks(df, [*NODE_KEYS, "chunk"], number, tasks)
+    def _as_label(self, steps: Column) -> Column:
+        low, high = (F.get(doubles(ends), "fit") for ends in zip(*self.shape.label_ranges))
+        label = low + steps * F.get(doubles(self.shape.step_sizes), "fit")
+        return F.when(label > high, high).otherwise(label)
 
 
 @dataclass(frozen=True)
@@ -150,54 +199,102 @@ class RandomForest:
     task_rows: int = TASK_ROWS
 
     def fit(self, training: TrainingSet) -> ForestModel:
-        """Grow the trunks, if the rows are too many for one task, and plan the branches."""
-        layout = training.layout
-        tried_slots = math.isqrt(layout.width) if self.sqrt_slots else layout.width
-        growth = Growth(layout, MAX_DEPTH, self.min_leaf, tried_slots)
-        count = min(max(TOTAL_BUNDLES // training.fits, MIN_BUNDLES), MAX_BUNDLES, self.trees)
-        bundles = [len(trees) for trees in np.array_split(range(self.trees), count)]
-        tasks = training.fits * count * math.ceil(training.count / TASK_ROWS)
-
-        trunk, rows = [], at_roots(training.rows_per_fit(F.col("trains")), count)
-        if training.count > self.task_rows:
-            trunk, rows = grow_trunks(rows, growth, self.task_rows, self.seed)
-        return ForestModel(
-            Shape(bundles, layout.numbers, tasks, self.task_rows),
-            trunk,
-            rows.select(*NODE_KEYS, "row_id", "label", "features"),
-            partial(_grow_branches, bundles=bundles, growth=growth, seed=self.seed),
+        """Grow the trunks, and plan the branches."""
+        spark, width, roots = training.rows.sparkSession, training.layout.width, training.fits * self.trees
+        by_fit = training.rows_per_fit(F.col("trains")).groupBy("fit").agg(F.count("*"), F.min("label"), F.max("label"))
+        bins, figures = concurrently(spark, lambda: learn_bins(training), by_fit.collect)
+        label_ranges = {fit: [low, high] for fit, _, low, high in figures}
+        drawn_rows = sum(count for _, count, _, _ in figures) * self.trees * (1 - math.exp(-1))
+        shape = Shape(
+            Growth(bins, MAX_DEPTH, self.min_leaf, math.isqrt(width) if self.sqrt_slots else width, self.seed),
+            self.trees,
+            [label_ranges.get(fit, [0.0, 0.0]) for fit in range(training.fits)],
+            2 ** min(LABEL_BITS, 61 - training.count.bit_length()),
+            math.ceil(max(drawn_rows / LOT_ROWS, roots * 2**MIN_LEVELS * bins.count / LOT_CELLS)),
         )
-
-
-def _grow_branches(rows: pa.Table, bundles: list[int], growth: Growth, seed: int) -> Iterator[Branches]:
-    """Sorted rows and a seed of their own make a retried task grow the same branches."""
-    _, bundle, node = (rows[name][0].as_py() for name in NODE_KEYS)
-    rows, random = rows.sort_by("row_id"), np.random.default_rng([seed, bundle, node])
-    below_trunk = growth._replace(max_depth=growth.max_depth - (node.bit_length() - 1))
-    return grow(to_numpy(rows["features"]), to_numpy(rows["label"]), bundles[bundle], below_trunk, random)
-
-
-def _read_branches(rows: pa.Table) -> Iterator[Branches]:
-    for row in rows.sort_by("batch").to_pylist():
-        yield Branches(row["trees"], np.frombuffer(row["nodes"], NODE), np.array(row["slot_gains"]))
-
-
-def _sum_trees(
-    rows: pa.Table, branches: Iterator[Branches] | None, bundles: list[int], sizes: list[int], depths: list[int]
-) -> np.ndarray:
-    """What the trees of one bundle add to the scores of the rows at one node: [depth, forest size, row]."""
-    sums = np.zeros((len(depths), len(sizes), rows.num_rows))
-    if rows.num_rows == 0:
-        return sums
-    features, path, bundle = to_numpy(rows["features"]), rows["path"][0].as_py(), rows["bundle"][0].as_py()
-    counted = np.clip(np.array(sizes) - sum(bundles[:bundle]), 0, bundles[bundle])
-
-    # A cut within the trunk, or below one of its leaves, ends at a node that the rows have already passed.
-    in_trunk = sum(depth < len(path) or branches is None for depth in depths)
-    for cut in range(in_trunk):
-        sums[cut] = counted[:, None] * (path[min(depths[cut], len(path) - 1)] if path else np.nan)
-    for batch in branches if in_trunk < len(depths) else ():
-        values = batch.descend(features, [depth - len(path) for depth in depths[in_trunk:]])
-        sums[in_trunk:] += (np.arange(batch.trees) < counted[:, None]).astype(float) @ values
-        counted -= batch.trees
-    return sums
+        trunk, below = grow_trunks(_drawn(training, shape), roots, shape.growth, self.task_rows)
+        return ForestModel(shape, trunk, below.packed().where("node > 0"), is_grown=False)
+
+
+def _drawn(training: TrainingSet, shape: Shape) -> Parcels:
+    """At each tree's root, the rows that its bootstrap draws."""
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+        growth, steps_per_unit = shape.growth, reciprocal(shape.step_sizes)
+        for batch in filter(len, batches):
+            row_ids, labels, features, trains = map(to_numpy, batch.columns)
+            draws = [growth.draws(tree, row_ids).astype(np.uint8) for tree in range(shape.trees)]
+            for fit, own in enumerate(map(np.flatnonzero, trains.T)):
+                rows = np.zeros(len(own), shape.drawn_row)
+                rows["bins"] = growth.bins.of(features[own], fit)
+                rows["label"] = np.rint((labels[own] - shape.label_ranges[fit][0]) * steps_per_unit[fit])
+                for tree in range(shape.trees):
+                    rows["draws"] = draws[tree][own]
+                    if len(chosen := np.flatnonzero(rows["draws"])):
+                        yield Parcel(fit, tree, 1, True, [], rows.take(chosen))
+
+    return Parcels(training.rows.select("row_id", "label", "features", "trains"), draw, shape.drawn_row)
+
+
+def _at_roots(rows: DataFrame, shape: Shape) -> Parcels:
+    """Every row to score at the root of each tree of its fit."""
+
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+        for batch in batches:
+            row_ids, fits, features = map(to_numpy, batch.columns)
+            for fit in np.unique(fits).tolist():
+                own = np.zeros(np.count_nonzero(fits == fit), shape.scored_row)
+                own["bins"], own["row_id"] = shape.growth.bins.of(features[fits == fit], fit), row_ids[fits == fit]
+                yield from (Parcel(fit, tree, 1, True, [], own) for tree in range(shape.trees))
+
+    return Parcels(rows.select("row_id", "fit", "features"), place, shape.scored_row)
+
+
+def _branches_of(lot: pa.RecordBatch, shape: Shape, is_grown: bool) -> dict[tuple, np.ndarray]:
+    """The branches of a lot by fit, tree and node."""
+    if is_grown:
+        return {parcel[:3]: parcel.rows for parcel in parcels_of(lot, NODE)}
+    drawn = defaultdict(list)
+    for parcel in parcels_of(lot, shape.drawn_row):
+        drawn[parcel[:3]].append(parcel.rows)
+    if not drawn:
+        return {}
+    _, trees, numbers = np.array(list(drawn)).T
+    return dict(zip(drawn, grow(trees, numbers, list(map(np.concatenate, drawn.values())), shape.growth)))
+
+
+def _score_lot(lot: pa.RecordBatch, shape: Shape, is_grown: bool, depths: list[int]) -> Iterator[tuple[Parcel, list]]:
+    """Each visiting parcel with the values of its rows at every depth."""
+    visits = to_numpy(lot["visits"])
+    branches = _branches_of(lot.filter(~visits), shape, is_grown)
+    for parcel in parcels_of(lot.filter(visits), shape.scored_row):
+        branch, path = branches.get(parcel[:3]), parcel.path
+        if path:
+            # A cut within the trunk, or below one of its leaves, ends at a node that the rows have passed.
+            passed = [min(depth, len(path) - 1) for depth in depths if depth < len(path) or branch is None]
+            values = [np.full(len(parcel.rows), path[depth]) for depth in passed]
+            if deeper := [depth - len(path) for depth in depths[len(passed) :]]:
+                values += descend(branch, parcel.rows["bins"], deeper, shape.growth)
+            yield parcel, values
+
+
+def _summed(scored: Iterable[tuple[Parcel, list]], sizes: list[int]) -> Iterator[pa.RecordBatch]:
+    """Add up the values by fit, row, and the smallest forest size that includes the tree."""
+    held, count = defaultdict(list), 0
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        while held:
+            (fit, size), parts = held.popitem()
+            row_ids, row, trees = np.unique(np.hstack([ids for ids, _ in parts]), return_inverse=True, return_counts=True)
+            sums = np.column_stack([np.bincount(row, at_depth) for at_depth in np.hstack([found for _, found in parts])])
+            fits, forest_sizes = (np.full(len(row_ids), value, np.int32) for value in (fit, size))
+            yield pa.record_batch({"fit": fits, "row_id": row_ids, "size": forest_sizes, "trees": trees, "sums": to_lists(sums)})
+
+    for parcel, values in scored:
+        if size := next((size for size in sizes if parcel.tree < size), None):
+            held[parcel.fit, size].append((parcel.rows["row_id"].copy(), np.array(values)))
+            count += len(parcel.rows)
+        if count >= _SCORES_AT_ONCE:
+            yield from flush()
+            count = 0
+    yield from flush()

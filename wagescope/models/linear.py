@@ -1,21 +1,23 @@
-"""Least squares and logistic regression, solved from sums of products that the executors add up."""
+"""Least squares and logistic regression, solved from sparse sums of products that the executors add up."""
 
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagescope.functions.numeric import doubles
-from wagescope.models.design import Layout, Scaling, log_loss, reciprocal, sigmoid
+from wagescope.models.design import Layout, log_loss, sigmoid
 from wagescope.models.moments import Moments
+from wagescope.models.products import Products, SparseDesign
 from wagescope.models.training import TrainingSet
+from wagescope.runtime.arrays import to_numpy
 from wagescope.runtime.blocks import Block, Sums
+from wagescope.runtime.concurrency import concurrently
 from wagescope.sources.results import ResultFolder
 
-# An eigenvalue of the correlation matrix below this marks slots that depend on each other exactly.
-_RANK_TOLERANCE = 1e-10
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -58,22 +60,18 @@ class LeastSquares:
     """
 
     def fit(self, training: TrainingSet) -> LinearModel:
-        """Train every fit from its centred cross products."""
-        layout, (_, means, deviations) = training.layout, Moments.of(training)
-
-        def cross_products(block: Block) -> Sums:
-            matrix = np.column_stack([layout.expand(block["features"]), block["label"]])
-            centred = (matrix[rows] - mean for rows, mean in zip(block["trains"].T, means))
-            return tuple(part.T @ part for part in centred)
-
-        with training.blocks() as blocks:
-            products = blocks.sum(cross_products)
+        """Train every fit from one pass."""
+        design, label_means = _design_of(training)
+        with training.blocks(design.prepare) as blocks:
+            sums = blocks.sum(partial(_normal_equations, design=design, label_means=label_means))
 
-        weights = []
-        for product, mean, deviation in zip(products, means, deviations):
-            coefficients = _smallest_solution(product[:-1, :-1], product[:-1, -1], deviation[:-1] > 0)
-            weights.append(np.append(coefficients, mean[-1] - mean[:-1] @ coefficients).tolist())
-        return LinearModel(layout, weights)
+        solutions = np.zeros((training.fits, design.columns))
+        for fit, (target, products) in enumerate(zip(*sums)):
+            # The size of a coefficient is that for the unscaled slot, and the intercept has none.
+            size_weights = np.append(design.scaling.factor[fit] ** 2, 0.0)
+            solutions[fit] = Products(*design.entries, products).smallest_solution(target, size_weights)
+        solutions[:, -1] += label_means
+        return LinearModel(training.layout, design.unscaled(solutions).tolist())
 
 
 @dataclass(frozen=True)
@@ -88,51 +86,52 @@ class LogisticRegression:
 
     def fit(self, training: TrainingSet) -> LinearModel:
         """Train every fit; each pass takes one Newton step for all of them."""
-        layout, scaling = training.layout, Moments.of(training).scaling(training.layout)
-        penalty = np.append(np.ones(layout.width), 0.0)
-        accepted = np.zeros((training.fits, layout.width + 1))
-        step = np.zeros_like(accepted)
-        lowest_loss = np.full(training.fits, np.inf)
+        design, _ = _design_of(training)
+        penalty = np.append(np.ones(training.layout.width), 0.0)
+        accepted, step = np.zeros((2, training.fits, design.columns))
+        lowest_loss, (first, second) = np.full(training.fits, np.inf), design.entries
 
-        with training.blocks() as blocks:
+        with training.blocks(design.prepare) as blocks:
             for _ in range(self.max_passes):
                 trial = accepted - step
-                loss, gradient, hessian = blocks.sum(lambda block: _derivatives(block, trial, layout, scaling))
+                loss, gradient, hessian = blocks.sum(partial(_derivatives, design=design, weights=trial))
                 loss = loss + 0.5 * trial**2 @ penalty
                 improved = loss <= lowest_loss * (1 + 1e-12)
                 for fit in np.flatnonzero(improved):
                     accepted[fit], lowest_loss[fit] = trial[fit], loss[fit]
-                    curvature = hessian[fit] + np.diag(penalty + 1e-9)
-                    step[fit] = np.linalg.solve(curvature, gradient[fit] + penalty * trial[fit])
+                    curvature = Products(first, second, hessian[fit] + (first == second) * (penalty[first] + 1e-9))
+                    step[fit] = curvature.solve(gradient[fit] + penalty * trial[fit])
                 step[~improved] /= 2
                 if np.abs(step).max() < self.tolerance:
                     break
+        return LinearModel(training.layout, design.unscaled(accepted).tolist(), log_odds=True)
 
-        coefficients = accepted[:, :-1] * scaling.factor
-        intercepts = accepted[:, -1] - (coefficients * scaling.shift).sum(axis=1)
-        return LinearModel(layout, np.column_stack([coefficients, intercepts]).tolist(), log_odds=True)
 
+def _design_of(training: TrainingSet) -> tuple[SparseDesign, np.ndarray]:
+    """The design of the fits, with the pairs of categories that occur together, and each fit's mean label."""
+    layout = training.layout
+    slots = [f"if(features[{at}] < 0, NULL, {first} + bigint(features[{at}]))" for at, first in enumerate(layout.first_slots)]
+    keys = (f"{one} * {layout.width} + {other}" for one, other in combinations(slots[layout.numbers :], 2))
+    pairs = training.rows.selectExpr(f"explode(array({', '.join(['bigint(NULL)', *keys])})) AS pair").dropna().distinct()
+    moments, found = concurrently(training.rows.sparkSession, partial(Moments.of, training), pairs.toArrow)
+    return SparseDesign(layout, moments.scaling(layout), np.sort(to_numpy(found["pair"]))), moments.mean[:, -1]
 
-def _smallest_solution(gram: np.ndarray, target: np.ndarray, varies: np.ndarray) -> np.ndarray:
-    """Solve the normal equations. The rank is judged on correlations, where units and rarity play no part."""
-    scale = reciprocal(np.sqrt(np.diag(gram))[varies])
-    eigenvalues, eigenvectors = np.linalg.eigh(gram[np.ix_(varies, varies)] * np.outer(scale, scale))
-    directions, determined = eigenvectors * scale[:, None], eigenvalues > _RANK_TOLERANCE
-    solution = directions[:, determined] @ (directions[:, determined].T @ target[varies] / eigenvalues[determined])
-    free, _ = np.linalg.qr(directions[:, ~determined])
-    coefficients = np.zeros(len(target))
-    coefficients[varies] = solution - free @ (free.T @ solution)
-    return coefficients
+
+def _normal_equations(block: Block, design: SparseDesign, label_means: np.ndarray) -> Sums:
+    """For every fit, the products of a block's columns with the centred label and with each other."""
+    results = [
+        (design.project(rows, rows["label"] - mean), design.products(rows, np.ones(len(rows["label"]))))
+        for rows, mean in zip(design.rows_by_fit(block), label_means)
+    ]
+    return tuple(np.array(part) for part in zip(*results))
 
 
-def _derivatives(block: Block, weights: np.ndarray, layout: Layout, scaling: Scaling) -> Sums:
+def _derivatives(block: Block, design: SparseDesign, weights: np.ndarray) -> Sums:
     """The log loss of a block, its gradient and its Hessian, for every fit."""
-    slots, results = layout.expand(block["features"]), []
-    for fit, rows in enumerate(block["trains"].T):
-        label = block["label"][rows]
-        inputs = np.column_stack([scaling.apply(slots[rows], fit), np.ones(len(label))])
-        margin = inputs @ weights[fit]
+    results = []
+    for rows, own_weights in zip(design.rows_by_fit(block), weights):
+        margin = design.combine(rows, own_weights)
         chance = sigmoid(margin)
-        hessian = (inputs.T * (chance * (1 - chance))) @ inputs
-        results.append((log_loss(margin, label).sum(), inputs.T @ (chance - label), hessian))
+        gradient, hessian = design.project(rows, chance - rows["label"]), design.products(rows, chance * (1 - chance))
+        results.append((log_loss(margin, rows["label"]).sum(), gradient, hessian))
     return tuple(np.array(part) for part in zip(*results))

@@ -1,8 +1,8 @@
 """A small neural network of rectified units, trained data-parallel.
 
-MLlib has neither rectified units nor a regression network. In each pass, every partition runs mini-batch Adam (Kingma
-and Ba, 2015) over its own rows from the shared weights, and the results are averaged by row count (McDonald et al.,
-2010). Only weights leave the executors.
+MLlib has neither rectified units nor a regression network. In each pass, every shard runs mini-batch Adam (Kingma and
+Ba, 2015) over its own rows from the shared weights, and the results are averaged by row count (McDonald et al., 2010).
+Only weights leave the executors. A hash of the row decides its shard, so the result is the same on any cluster.
 """
 
 from collections.abc import Iterator
@@ -23,10 +23,13 @@ from wagescope.runtime.blocks import Block, Sums
 # Every tenth training row is reserved to decide when to stop.
 RESERVE_EVERY = 10
 
+SHARD_ROWS = 12_500
 BATCH_ROWS = 200
 WEIGHT_PENALTY = 1e-4
 ADAM_DECAYS = (0.9, 0.999)
 
+_SLOTS_AT_ONCE = 2**20
+
 
 class Network(NamedTuple):
     """The shape of a network and the scaling of its inputs and labels, per fit. Weights are one flat array."""
@@ -38,9 +41,17 @@ class Network(NamedTuple):
     label_unit: np.ndarray
     classify: bool
 
-    def inputs(self, features: np.ndarray, fit: int) -> np.ndarray:
-        """The scaled slots of feature rows."""
-        return self.scaling.apply(self.layout.expand(features), fit)
+    def inputs(self, features: np.ndarray, fit: int) -> Iterator[np.ndarray]:
+        """The scaled slots of feature rows, a batch at a time. However wide they are, few are dense at once."""
+        run = BATCH_ROWS * max(1, _SLOTS_AT_ONCE // (BATCH_ROWS * self.layout.width))
+        for start in range(0, len(features), run):
+            slots = self.scaling.apply(self.layout.expand(features[start : start + run]), fit).astype(np.float32)
+            yield from (slots[first : first + BATCH_ROWS] for first in range(0, len(slots), BATCH_ROWS))
+
+    def outputs(self, weights: np.ndarray, features: np.ndarray, fit: int) -> np.ndarray:
+        """What the last layer gives each feature row."""
+        layers = self.layers(weights)
+        return np.concatenate([[], *(_forward(layers, inputs)[-1][:, 0] for inputs in self.inputs(features, fit))])
 
     def layers(self, weights: np.ndarray) -> list[np.ndarray]:
         """Views of the weights: one matrix per layer, whose last row is the bias."""
@@ -61,9 +72,8 @@ class NetworkModel:
         network, weights = self.network, self.weights
 
         def score(features: np.ndarray, fit: int) -> np.ndarray:
-            output = _forward(network.layers(weights[fit]), network.inputs(features, fit))[-1][:, 0]
             # Dropping the last digits hides how a row's place in its batch affects matrix products.
-            output = output.astype(np.float32).astype(float)
+            output = network.outputs(weights[fit], features, fit).astype(np.float32).astype(float)
             return sigmoid(output) if network.classify else output * network.label_unit[fit] + network.label_shift[fit]
 
         return with_scores(rows, score)
@@ -92,12 +102,12 @@ class NeuralNetwork:
         best = np.tile(self._initial_weights(sizes), (fits, 1))
         states = {fit: _Adam.start(best[fit]) for fit in range(fits) if moments.count[fit]}
         lowest_loss, idle_passes = np.full(fits, np.inf), np.zeros(fits, dtype=int)
-        with training.in_random_order().blocks(_reserve_rows) as blocks:
+        with training.shards(SHARD_ROWS, _reserve_rows) as blocks:
             for number in range(self.max_passes):
                 if not states:
                     break
                 one_pass = partial(_train, network=network, states=states, rate=self.rate, seed=[self.seed, number])
-                for fit, loss, rows, steps, arrays in zip(list(states), *blocks.sum_partitions(one_pass)):
+                for fit, loss, rows, steps, arrays in zip(list(states), *blocks.sum(one_pass)):
                     # Without reserved rows, in a table of a few rows, the latest weights count.
                     loss = loss[0] / loss[1] if loss[1] else -number
                     idle_passes[fit] = 0 if loss < lowest_loss[fit] - self.tolerance else idle_passes[fit] + 1
@@ -159,25 +169,20 @@ def gradient(layers: list[np.ndarray], inputs: np.ndarray, labels: np.ndarray, c
     return np.concatenate(parts[::-1]) / len(labels)
 
 
-def _train(partition: Iterator[Block], network: Network, states: dict[int, _Adam], rate: float, seed: list) -> Sums:
+def _train(shard: Block, network: Network, states: dict[int, _Adam], rate: float, seed: list) -> Sums:
     """Per fit: the loss of the given weights on the reserved rows, and the state after a pass, times its rows."""
-    blocks, random, results = list(partition), np.random.default_rng(seed), []
+    results = []
     for fit, given in states.items():
-        adam, loss, rows = _Adam(given.steps, given.arrays), np.zeros(2), 0
-        layers = network.layers(adam.arrays[0])
-        for block in blocks:
-            inputs = network.inputs(block["features"], fit).astype(np.float32)
-            labels = (block["label"] - network.label_shift[fit]) * reciprocal(network.label_unit[fit])
-            labels, reserved = labels.astype(np.float32), block["reserved"][:, fit]
-
-            output = _forward(network.layers(given.arrays[0]), inputs[reserved])[-1][:, 0]
-            losses = log_loss(output, labels[reserved]) if network.classify else (output - labels[reserved]) ** 2
-            loss += losses.sum(), len(losses)
-
-            order = random.permutation(np.flatnonzero(block["trains"][:, fit]))
-            for start in range(0, len(order), BATCH_ROWS):
-                batch = order[start : start + BATCH_ROWS]
-                adam.step(gradient(layers, inputs[batch], labels[batch], network.classify), rate)
-            rows += len(order)
-        results.append((loss, rows, adam.steps * rows, adam.arrays * rows))
+        labels = (shard["label"] - network.label_shift[fit]) * reciprocal(network.label_unit[fit])
+        labels, reserved = labels.astype(np.float32), shard["reserved"][:, fit]
+        output = network.outputs(given.arrays[0], shard["features"][reserved], fit)
+        losses = log_loss(output, labels[reserved]) if network.classify else (output - labels[reserved]) ** 2
+
+        adam = _Adam(given.steps, given.arrays)
+        layers, order = network.layers(adam.arrays[0]), np.flatnonzero(shard["trains"][:, fit])
+        np.random.default_rng(seed).shuffle(order)
+        for start, inputs in zip(range(0, len(order), BATCH_ROWS), network.inputs(shard["features"][order], fit)):
+            adam.step(gradient(layers, inputs, labels[order[start : start + BATCH_ROWS]], network.classify), rate)
+        rows = len(order)
+        results.append(([losses.sum(), len(losses)], rows, adam.steps * rows, adam.arrays * rows))
     return tuple(np.array(part) for part in zip(*results))

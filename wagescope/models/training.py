@@ -1,7 +1,8 @@
 """What learners are given and what they give back."""
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
@@ -13,7 +14,7 @@ from wagescope.errors import InputError
 from wagescope.models.design import Layout
 from wagescope.runtime.arrays import to_numpy
 from wagescope.runtime.blocks import Block, Blocks
-from wagescope.runtime.partitioning import deal_out, is_large
+from wagescope.runtime.partitioning import deal_out, is_large, partitions_for
 from wagescope.runtime.storage import checkpoint
 
 
@@ -47,11 +48,6 @@ class TrainingSet(Examples):
         marked = checkpoint(rows.withColumn("trains", F.array(*conditions)))
         return cls(marked, examples.layout, count, examples.classify, len(conditions))
 
-    def in_random_order(self) -> "TrainingSet":
-        """For learners that need it: a large table is not shuffled otherwise."""
-        large = is_large(self.rows.sparkSession, self.count)
-        return replace(self, rows=deal_out(self.rows, self.count, "row_id")) if large else self
-
     def rows_per_fit(self, marks: Column) -> DataFrame:
         """Every row once for each ``fit`` at whose position the boolean array ``marks`` is true."""
         listed = self.rows.select("*", F.posexplode(marks).alias("fit", "_marked"))
@@ -61,6 +57,14 @@ class TrainingSet(Examples):
         """The rows that any fit learns from, cached as blocks of ``label``, ``features`` and ``trains``."""
         return Blocks(self.rows.where(F.array_contains("trains", True)).select("label", "features", "trains"), prepare)
 
+    def shards(self, shard_rows: int, prepare: Callable[[Block], Block] = dict) -> Blocks:
+        """Like ``blocks``, but each is a random sample in random order, both fixed by ``row_id`` alone."""
+        draw, shards = F.xxhash64("row_id"), math.ceil(self.count / shard_rows)
+        tasks = min(shards, partitions_for(self.rows.sparkSession, self.count))
+        used = self.rows.where(F.array_contains("trains", True)).withColumn("shard", F.pmod(draw, shards))
+        dealt = used.repartitionById(tasks, F.pmod("shard", tasks).cast("int")).sortWithinPartitions("shard", draw)
+        return Blocks(dealt.select("shard", "label", "features", "trains"), prepare, by="shard")
+
 
 class Model(Protocol):
     """The trained fits of one learner."""

@@ -1,123 +1,191 @@
-"""The upper levels of a forest's trees, where a node holds more rows than one task should.
+"""The upper levels of every tree, grown by aggregates over all rows.
 
-Each level is one aggregate, which finds the splits of all such nodes, and one join, which sends the rows on to the
-children. Rows carry ``fit``, ``bundle``, their ``node`` (1 is the root; the children of n are 2n and 2n + 1), whether
-that node is ``oversized``, and the ``path`` of mean labels of the nodes that they have passed. Rows that end in a leaf
-of the trunk keep its number, negated.
+Rows travel in parcels: those of one block that one tree holds at one node, packed into a single value. Each level sums
+the open parcels by fit, tree, node and bin, turns the sums into a table of splits, and divides the parcels by it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import batched, count
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagescope.functions.numeric import magnitude_bucket
-from wagescope.models.branches import PURITY_TOLERANCE, Growth
-from wagescope.operators.joins import attach
-from wagescope.runtime.bounded import pin
+from wagescope.models.splits import Cells, Growth, Nodes, best_splits
+from wagescope.operators.joins import attach_large
+from wagescope.runtime.arrays import sorted_groups, sum_by, to_numpy
+from wagescope.runtime.bounded import fetch_if_small, pin
 from wagescope.runtime.storage import checkpoint
 
-NODE_KEYS = ("fit", "bundle", "node")
-
-# Thresholds are tried between numbers that are about 1% apart.
-BUCKETS_PER_DOUBLING = 64
+NODE_KEYS = ("fit", "tree", "node")
 
-_SPLIT = "struct<gain double, slot int, feature int, threshold double, left_oversized boolean, right_oversized boolean>"
+# At any size, aggregates grow at least this many levels, so that no task gets all the rows of a tree.
+MIN_LEVELS = 2
 
+PARCEL_SCHEMA = pa.schema(
+    {
+        "fit": pa.int32(),
+        "tree": pa.int32(),
+        "node": pa.int64(),
+        "is_open": pa.bool_(),
+        "path": pa.list_(pa.float64()),
+        "rows": pa.binary(),
+    }
+)
 
-def at_roots(rows: DataFrame, bundles: int) -> DataFrame:
-    """Every row at the root of each bundle's trunk, with its features in single precision, as trees compare them."""
-    return rows.withColumn("features", F.col("features").cast("array<float>")).selectExpr(
-        "*",
-        f"explode(sequence(0, {bundles - 1})) AS bundle",
-        "1L AS node",
-        "true AS oversized",
-        "CAST(array() AS array<double>) AS path",
-    )
+_CELL_SCHEMA = "fit bigint, tree bigint, node bigint, bin bigint, rows bigint, draws bigint, total bigint"
+_SPLIT_SCHEMA = (
+    "fit int, tree int, node bigint, value double, gain double, slot bigint, feature bigint, cut bigint, "
+    "left_is_open boolean, right_is_open boolean"
+)
+_PARCELS_PER_BATCH = 64
+_CELLS_AT_ONCE = 2**19
 
 
-def grow_trunks(rows: DataFrame, growth: Growth, task_rows: int, seed: int) -> tuple[list[DataFrame], DataFrame]:
-    """Split until no node holds more than ``task_rows`` rows.
+class Parcel(NamedTuple):
+    """Some ``rows`` at a node, whether the trunk goes on there, and the ``path`` of the values of the nodes passed.
 
-    Returns the splits of each level, and the rows of the nodes that may grow on.
+    Rows that end in a leaf of the trunk keep its number, negated.
     """
-    levels = []
-    while not levels or not levels[-1].where("split.left_oversized OR split.right_oversized").isEmpty():
-        levels.append(pin(_find_splits(rows.where("oversized"), growth, len(levels), task_rows, seed)))
-        rows = follow_splits(rows, levels[-1], growth.layout.numbers)
-        # Repeating a broadcast join at every later level costs less than storing the rows; a shuffle does not.
-        if not levels[-1].isLocal():
-            rows = checkpoint(rows)
-    return levels, rows.where("node > 0")
-
-
-def follow_splits(rows: DataFrame, splits: DataFrame, numbers: int) -> DataFrame:
-    """Move the rows of the nodes in ``splits`` one level down. The other rows stay where they are."""
-    split, passed = F.col("split"), F.col("value").isNotNull()
-    value = F.get("features", split["feature"])
-    right = F.when(split["feature"] < numbers, value > split["threshold"]).otherwise(value != split["threshold"])
-    child = F.coalesce(F.col("node") * 2 + right.cast("int"), -F.col("node"))
-    oversized = F.when(right, split["right_oversized"]).otherwise(split["left_oversized"])
-    moved = {
-        "node": F.when(passed, child).otherwise(F.col("node")),
-        "oversized": F.coalesce(oversized, F.lit(False)),
-        "path": F.when(passed, F.concat("path", F.array("value"))).otherwise(F.col("path")),
-    }
-    return attach(rows, splits, NODE_KEYS).withColumns(moved).drop("value", "split")
-
-
-def _find_splits(rows: DataFrame, growth: Growth, depth: int, task_rows: int, seed: int) -> DataFrame:
-    """One row per node, with its mean label as ``value`` and its best ``split``, which is null for a leaf."""
-    # Dense ranks of a hash draw a node's slots at random.
-    at_random = Window.partitionBy(*NODE_KEYS).orderBy(F.xxhash64(F.lit(seed), *NODE_KEYS, "slot"))
-    allowed = (
-        (F.col("draw") <= growth.tried_slots)
-        & F.lit(depth < growth.max_depth)
-        & (F.least("left_rows", "right_rows") >= growth.min_leaf)
-        & (F.abs("left_error") > F.abs("value") * F.col("left_rows") * PURITY_TOLERANCE)
-    )
-    split = F.struct(
-        F.expr("left_error * left_error * (1 / left_rows + try_divide(1, right_rows))"),
-        "slot",
-        "feature",
-        "threshold",
-        F.col("left_rows") > task_rows,
-        F.col("right_rows") > task_rows,
-    ).cast(_SPLIT)
-    return (
-        _candidates(rows, growth)
-        .withColumn("draw", F.dense_rank().over(at_random))
-        .groupBy(*NODE_KEYS)
-        .agg(F.max("value").alias("value"), F.max(F.when(allowed, split)).alias("split"))
-    )
-
-
-def _candidates(rows: DataFrame, growth: Growth) -> DataFrame:
-    """Every way to split each node, from a histogram per node and feature."""
-    is_number = F.col("feature") < growth.layout.numbers
-    bucket = F.when(is_number, magnitude_bucket(F.col("x"), BUCKETS_PER_DOUBLING)).otherwise(F.col("x").cast("bigint"))
-    histograms = (
-        rows.select(*NODE_KEYS, "label", F.posexplode("features").alias("feature", "x"))
-        .groupBy(*NODE_KEYS, "feature", bucket)
-        .agg(F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n"), F.sum("label").alias("total"))
-        .repartition(*NODE_KEYS)
-    )
-
-    in_order = Window.partitionBy(*NODE_KEYS, "feature").orderBy("low")
-
-    def whole(name: str) -> Column:
-        return F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-
-    def left(name: str) -> Column:
-        return F.when(is_number, F.sum(name).over(in_order)).otherwise(F.col(name))
-
-    high, mean = F.col("high").cast("double"), whole("total") / whole("n")
-    first_slot = F.get(F.lit(growth.layout.first_slots), "feature")
-    return histograms.select(
-        *NODE_KEYS,
-        "feature",
-        F.when(is_number, first_slot).otherwise(first_slot + high.cast("int")).alias("slot"),
-        F.when(is_number, (high + F.lead("low").over(in_order)) / 2).otherwise(high).alias("threshold"),
-        mean.alias("value"),
-        left("n").alias("left_rows"),
-        (whole("n") - left("n")).alias("right_rows"),
-        (left("total") - left("n") * mean).alias("left_error"),
-    )
+
+    fit: int
+    tree: int
+    node: int
+    is_open: bool
+    path: list[float]
+    rows: np.ndarray
+
+
+@dataclass(frozen=True)
+class Parcels:
+    """A ``table``, and the function that makes parcels of its batches. Their rows have the type ``dtype``."""
+
+    table: DataFrame
+    unpack: Callable[[Iterable[pa.RecordBatch]], Iterator[Parcel]]
+    dtype: np.dtype
+
+    def packed(self) -> DataFrame:
+        """One row per parcel."""
+        unpack = self.unpack
+        return self.table.mapInArrow(lambda batches: pack(unpack(batches)), from_arrow_schema(PARCEL_SCHEMA))
+
+    def follow(self, splits: DataFrame, growth: Growth) -> Self:
+        """Move the rows of the nodes in ``splits`` one level down: in place if these prove few, else by a join."""
+        unpack, dtype, few = self.unpack, self.dtype, fetch_if_small(splits)
+        listed = None if few is None else few.toArrow()
+
+        def divide_by_lookup(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+            split_of = {(split["fit"], split["tree"], split["node"]): split for split in listed.to_pylist()}
+            for parcel in unpack(batches):
+                yield from _divide(parcel, split_of.get(parcel[:3]), growth)
+
+        def divide_joined(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+            for batch in batches:
+                for parcel, split in zip(parcels_of(batch, dtype), batch["split"].to_pylist()):
+                    yield from _divide(parcel, split, growth)
+
+        if few is not None:
+            return replace(self, unpack=divide_by_lookup)
+        nested = splits.select(*NODE_KEYS, F.struct("*").alias("split"))
+        return replace(self, table=attach_large(checkpoint(self.packed()), nested, NODE_KEYS), unpack=divide_joined)
+
+
+def pack(parcels: Iterable[Parcel]) -> Iterator[pa.RecordBatch]:
+    """Parcels as rows of ``PARCEL_SCHEMA``."""
+    for some in batched(parcels, _PARCELS_PER_BATCH):
+        columns = zip(*(parcel._replace(rows=parcel.rows.tobytes()) for parcel in some))
+        yield pa.record_batch(list(map(list, columns)), PARCEL_SCHEMA)
+
+
+def parcels_of(batch: pa.RecordBatch, dtype: np.dtype) -> Iterator[Parcel]:
+    """The parcels that ``pack`` put into a batch."""
+    for *fields, rows in zip(*(batch[name].to_pylist() for name in Parcel._fields)):
+        yield Parcel(*fields, np.frombuffer(rows, dtype))
+
+
+def grow_trunks(drawn: Parcels, roots: int, growth: Growth, task_rows: int) -> tuple[list[DataFrame], Parcels]:
+    """Split until no node holds more than ``task_rows`` rows. Returns the splits of each level, and the rows below."""
+    levels, open_nodes = [], roots
+    for depth in count(1):
+        most_rows = task_rows if depth >= MIN_LEVELS else 0
+        levels.append(pin(_choose_splits(_histograms(drawn, growth), open_nodes, growth, most_rows)))
+        drawn = drawn.follow(levels[-1], growth)
+        open_nodes = levels[-1].selectExpr("count_if(left_is_open) + count_if(right_is_open)").first()[0]
+        if not open_nodes:
+            return levels, drawn
+
+
+def _divide(parcel: Parcel, split: dict | None, growth: Growth) -> Iterator[Parcel]:
+    if split is None:
+        yield parcel
+        return
+    fit, tree, node, _, path, rows = parcel
+    path = [*path, split["value"]]
+    if split["feature"] is None:
+        yield Parcel(fit, tree, -node, False, path, rows)
+        return
+    right = growth.goes_right(rows["bins"][:, split["feature"]], split["feature"], split["cut"])
+    for side, is_open in enumerate((split["left_is_open"], split["right_is_open"])):
+        if len(chosen := np.flatnonzero(right == side)):
+            yield Parcel(fit, tree, 2 * node + side, is_open, path, rows.take(chosen))
+
+
+def _histograms(drawn: Parcels, growth: Growth) -> DataFrame:
+    """Each task's sums of its rows of the open nodes, by node and bin."""
+    unpack, bins = drawn.unpack, growth.bins
+
+    def as_batch(sums: dict[tuple, np.ndarray]) -> pa.RecordBatch:
+        keys, figures = np.array(list(sums)), np.array(list(sums.values()))
+        node, bin_number = np.nonzero(figures[:, 0])
+        columns = [*keys[node].T, bin_number, *figures[node, :, bin_number].T]
+        return pa.record_batch(list(map(np.ascontiguousarray, columns)), [*NODE_KEYS, *Cells._fields[1:]])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for parcel in unpack(batches):
+            if parcel.is_open:
+                places, draws = parcel.rows["bins"] + bins.starts, parcel.rows["draws"].astype(np.int64)
+                measures = (np.ones_like(draws), draws, draws * parcel.rows["label"])
+                sums[parcel[:3]] = sums.get(parcel[:3], 0) + np.array([sum_by(places, m, bins.count) for m in measures])
+            if len(sums) * bins.count >= _CELLS_AT_ONCE:
+                yield as_batch(sums)
+                sums = {}
+        if sums:
+            yield as_batch(sums)
+
+    return drawn.table.mapInArrow(add_up, _CELL_SCHEMA)
+
+
+def _choose_splits(partial_sums: DataFrame, open_nodes: int, growth: Growth, most_rows: int) -> DataFrame:
+    """One row per node with its value and its split, whose fields are null for a leaf."""
+
+    def choose(lot: pa.RecordBatch) -> pa.RecordBatch:
+        keys = np.column_stack([to_numpy(lot[name]) for name in NODE_KEYS])
+        begins_node = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))
+        cells = Cells(np.cumsum(begins_node) - 1, *(to_numpy(lot[name]) for name in Cells._fields[1:]))
+        (fit, tree, number), of_one_feature = keys[begins_node].T, cells.bin < growth.bins.sizes[0]
+        nodes = Nodes(tree, number, *(sum_by(cells.node, sums * of_one_feature, len(fit)) for sums in cells[2:]))
+        splits = best_splits(nodes, cells, growth)
+        fields = {
+            "gain": splits.gain,
+            "slot": growth.slots(splits.feature, splits.cut),
+            "feature": splits.feature.astype(np.int64),
+            "cut": splits.cut,
+            "left_is_open": splits.left_rows > most_rows,
+            "right_is_open": nodes.rows[splits.node] - splits.left_rows > most_rows,
+        }
+        has_split = np.isin(np.arange(len(fit)), splits.node)
+        place = pa.array(np.cumsum(has_split) - 1, mask=~has_split)
+        named = {"fit": fit.astype(np.int32), "tree": tree.astype(np.int32), "node": number.copy(), "value": nodes.values}
+        return pa.record_batch(named | {name: pa.array(values).take(place) for name, values in fields.items()})
+
+    lots = math.ceil(4 * open_nodes * growth.bins.count / _CELLS_AT_ONCE)
+    dealt = partial_sums.withColumn("lot", F.pmod(F.xxhash64(*NODE_KEYS), lots)).repartition("lot")
+    sums = dealt.groupBy("lot", *NODE_KEYS, "bin").agg(*(F.sum(name).alias(name) for name in Cells._fields[2:]))
+    ordered = sums.sortWithinPartitions("lot", *NODE_KEYS, "bin")
+    return ordered.mapInArrow(lambda batches: map(choose, sorted_groups(batches, ["lot"])), _SPLIT_SCHEMA)

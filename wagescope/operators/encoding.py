@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wagescope.functions.numeric import finite
 from wagescope.functions.text import level_rank, or_unknown
 from wagescope.operators.columns import aggregate_columns, column, map_columns, stack_columns
+from wagescope.operators.joins import attach
 from wagescope.operators.quantiles import table_quantile
 from wagescope.operators.ranking import rank_rows
-from wagescope.runtime.bounded import broadcast_if_small
+from wagescope.runtime.bounded import pin
 
 
 def table_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
@@ -57,8 +58,13 @@ def learn_indicators(df: DataFrame, columns: Sequence[str], first_slot: int = 0)
 
 def with_indicator_slots(df: DataFrame, indicators: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_slot``, the slot of the one indicator that is 1, or null for a category that has none."""
-    lookup = broadcast_if_small(indicators.select("column_name", "value", "slot"))
+    # With one key for column and value, all the joins share a single broadcast of a small lookup.
+    lookup = pin(indicators.select(_category_key(F.col("column_name"), F.col("value")), F.col("slot").alias("_slot")))
     for name in columns:
-        match = (F.col("_column") == name) & (F.col("_value") == or_unknown(column(name)))
-        df = df.join(lookup.toDF("_column", "_value", f"{name}_slot"), match, "left").drop("_column", "_value")
+        keyed = df.select("*", _category_key(F.lit(name), or_unknown(column(name))))
+        df = attach(keyed, lookup, ["_category"]).drop("_category").withColumnRenamed("_slot", f"{name}_slot")
     return df
+
+
+def _category_key(column_name: Column, value: Column) -> Column:
+    return F.concat(column_name, F.lit("\0"), value).alias("_category")

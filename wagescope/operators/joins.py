@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wagescope.runtime.bounded import broadcast_if_small, fetch_if_small, pin
+from wagescope.runtime.bounded import fetch_if_small, pin
 
 # A key is hot if it has more rows than this, and more than this share of all rows. So hot keys are always few.
 HOT_KEY_ROWS = 500_000
@@ -33,16 +33,21 @@ def attach_large(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes:
     ``sizes``, the keys followed by their numbers of rows, saves counting the rows where the caller has done so.
     """
     sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).toDF(*keys, "_rows")
-    if sizes.where(F.col("_rows") > HOT_KEY_ROWS).count() == 0:
+    if sizes.isStreaming or sizes.where(F.col("_rows") > HOT_KEY_ROWS).count() == 0:
         return left_join(rows, lookup.hint("merge"), keys)
     limit = F.greatest(F.lit(HOT_KEY_ROWS), sizes.agg(F.sum("_rows")).scalar() * HOT_KEY_SHARE)
     hot = _oversized(sizes, limit, "_salt")
     # Unlike a random number, a row's partition stays the same when its task is retried.
-    sides = (left_join(side, broadcast_if_small(hot), keys) for side in (rows, lookup))
+    sides = (left_join(side, F.broadcast(hot) if hot.isLocal() else hot, keys) for side in (rows, lookup))
     dealt, repeated = _deal(*sides, F.spark_partition_id(), "_salt")
     return left_join(dealt, repeated.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
+def join_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``attach`` as an inner join: every row once for each of its matches."""
+    return attach(rows, lookup.withColumn("_matched", F.lit(True)), keys).where("_matched").drop("_matched")
+
+
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A plain left join on columns of equal names."""
     renamed = {key: f"_right_{key}" for key in keys}

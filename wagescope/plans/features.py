@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from wagescope.functions.numeric import is_finite
 from wagescope.functions.text import UNKNOWN, or_unknown
-from wagescope.models.design import Layout
-from wagescope.models.features import MAX_INDICATORS, FeatureEncoding, slot_metadata, with_slot_vector
+from wagescope.models.features import FeatureEncoding, slot_metadata, with_slot_vector
 from wagescope.models.training import Examples
 from wagescope.operators.columns import ensure_columns, map_columns, null_cells
 from wagescope.operators.encoding import filled_numbers, learn_indicators, table_medians, with_indicator_slots, z_scores
@@ -16,6 +15,7 @@ from wagescope.operators.quantiles import table_quantile
 from wagescope.operators.sampling import fold_number, holdout_flag
 from wagescope.plans.preparation import prepare_postings
 from wagescope.runtime.concurrency import concurrently
+from wagescope.runtime.storage import checkpoint
 from wagescope.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES, ROW_ORDER, SALARY
 from wagescope.sources.results import ResultFolder
 from wagescope.sources.tables import read_postings, read_raw_table, require_columns
@@ -70,7 +70,7 @@ class SalaryData:
             lambda: FeatureEncoding.learn(postings.select(*NUMERIC_FEATURES), paid.select(*CATEGORICAL_FEATURES)),
             lambda: salary_threshold(postings),
         )
-        rows = paid.select(F.col(ROW_ORDER).alias("row_id"), SALARY, encoding.features().alias("features"))
+        rows = checkpoint(encoding.encode(paid).select(F.col(ROW_ORDER).alias("row_id"), SALARY, "features"))
         return cls(rows, count, encoding, threshold)
 
     def examples(self, *, classify: bool) -> Examples:
@@ -105,28 +105,28 @@ def one_hot_new_postings(spark: SparkSession, data_dir: str, output_dir: str | N
 def scaled_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one MLlib vector per posting, z-scores and then indicators, and return its contents.
 
-    The written table ``indicators`` names the slots. So does the vector's metadata, if they are few enough for that.
+    The vector's metadata names every slot, and the written table ``indicators`` lists the categories.
     """
     folder = ResultFolder.open(spark, output_dir, "scaled_feature_matrix")
-    postings, numbers = ensure_features(read_postings(spark, data_dir)), len(NUMERIC_FEATURES)
-    scores, indicators = concurrently(
+    postings = ensure_features(read_postings(spark, data_dir))
+    encoding = FeatureEncoding.learn(postings.select(*NUMERIC_FEATURES), postings.select(*CATEGORICAL_FEATURES))
+    scores, names, _ = concurrently(
         spark,
-        lambda: z_scores(postings, filled_numbers(table_medians(postings, NUMERIC_FEATURES))),
-        lambda: folder.write_report("indicators", learn_indicators(postings, CATEGORICAL_FEATURES, numbers)),
+        lambda: z_scores(postings, filled_numbers(encoding.medians)),
+        lambda: encoding.indicators.select("slot", "name").toArrow().sort_by("slot")["name"].to_pylist(),
+        lambda: folder.write_report("indicators", encoding.indicators),
     )
-    sizes = dict(indicators.groupBy("column_name").count().take(len(CATEGORICAL_FEATURES)))
-    layout = Layout(numbers, tuple(sizes.get(name, 0) for name in CATEGORICAL_FEATURES))
-    codes = [F.col(name) - first for name, first in zip(_SLOT_COLUMNS, layout.first_slots[numbers:])]
-    matrix = (
-        with_indicator_slots(postings.withColumns(scores), indicators, CATEGORICAL_FEATURES)
-        .select(ROW_ORDER, *NUMERIC_FEATURES, *_SLOT_COLUMNS)
-        .withColumns({"width": F.lit(layout.width), "features": F.array(*NUMERIC_FEATURES, *codes)})
+    codes = F.slice("features", len(NUMERIC_FEATURES) + 1, len(CATEGORICAL_FEATURES))
+    matrix = encoding.encode(postings).withColumns(scores).select(
+        ROW_ORDER,
+        *NUMERIC_FEATURES,
+        *_SLOT_COLUMNS,
+        F.lit(encoding.layout.width).alias("width"),
+        F.concat(F.array(*NUMERIC_FEATURES), codes).alias("features"),
     )
-    vectors = with_slot_vector(matrix, layout, "vector")
-    if layout.width <= MAX_INDICATORS:
-        names = [row.name for row in indicators.orderBy("slot").take(layout.width)]
-        vectors = vectors.withMetadata("vector", slot_metadata(NUMERIC_FEATURES, names))
-    return folder.write_table("feature_matrix", vectors).drop("vector")
+    vectors = with_slot_vector(matrix, encoding.layout, "vector")
+    named = vectors.withMetadata("vector", slot_metadata(NUMERIC_FEATURES, names))
+    return folder.write_table("feature_matrix", named).drop("vector")
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

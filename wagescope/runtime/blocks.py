@@ -9,7 +9,6 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import chain
 from typing import Self
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from wagescope.runtime.arrays import to_numpy
+from wagescope.runtime.arrays import sorted_groups, to_numpy
 from wagescope.runtime.storage import shared_folder
 
 Block = dict[str, np.ndarray]
@@ -26,24 +25,27 @@ Sums = tuple[np.ndarray, ...]
 BLOCK_ROWS = 10_000
 
 # No task, and not the application either, adds up more partial results than about this many.
-MAX_FAN_IN = 64
+MAX_FAN_IN = 16
 UPDATES_PER_CHECKPOINT = 8
 
 
 class Blocks:
-    """The rows of a table in blocks, each a dictionary of its columns. Use it in ``with`` to release the cache."""
+    """The rows of a table in blocks, each a dictionary of its columns. Use it in ``with`` to release the cache.
 
-    def __init__(self, df: DataFrame, prepare: Callable[[Block], Block] = dict):
+    If the partitions are sorted by the column ``by``, each of its values makes one block.
+    """
+
+    def __init__(self, df: DataFrame, prepare: Callable[[Block], Block] = dict, by: str | None = None):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, BLOCK_ROWS):
-                    rows = batch.slice(start, BLOCK_ROWS)
-                    block = prepare({name: to_numpy(rows[name]) for name in rows.schema.names})
-                    yield pa.record_batch({"block": [pickle.dumps(block)]})
+            runs = (batch.slice(start, BLOCK_ROWS) for batch in batches for start in range(0, len(batch), BLOCK_ROWS))
+            for rows in sorted_groups(batches, [by]) if by else runs:
+                block = prepare({name: to_numpy(rows[name]) for name in rows.schema.names})
+                yield pa.record_batch({"block": [pickle.dumps(block)]})
 
         shared_folder(df.sparkSession)
         packed = df.mapInArrow(pack, "block binary").rdd
         self._blocks = packed.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._partitions = packed.getNumPartitions()
         self._superseded = []
         self._updates = 0
 
@@ -56,17 +58,13 @@ class Blocks:
 
     def sum(self, measure: Callable[[Block], Sums]) -> Sums:
         """One pass: the arrays that ``measure`` gives for a block, added up over all blocks."""
-        return self.sum_partitions(lambda blocks: reduce(_add, map(measure, blocks)))
-
-    def sum_partitions(self, measure: Callable[[Iterator[Block]], Sums]) -> Sums:
-        """One pass in which ``measure`` goes through the blocks of each partition that has any."""
 
         def run(blocks: Iterator[Block]) -> list[Sums]:
             first = next(blocks, None)
-            return [] if first is None else [measure(chain([first], blocks))]
+            return [] if first is None else [reduce(_add, map(measure, blocks), measure(first))]
 
         partials = self._blocks.mapPartitions(run)
-        depth = math.ceil(math.log(partials.getNumPartitions(), MAX_FAN_IN))
+        depth = math.ceil(math.log(self._partitions, MAX_FAN_IN))
         total = partials.treeReduce(_add, depth) if depth > 1 else reduce(_add, partials.collect())
         self._release_superseded()
         return total

@@ -5,7 +5,6 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagescope.runtime.storage import checkpoint
@@ -36,12 +35,6 @@ def pin(df: DataFrame) -> DataFrame:
     return checkpoint(df) if small is None else small
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast once its size is checked. A larger side is left to a shuffle join."""
-    small = fetch_if_small(df)
-    return df.hint("merge") if small is None else F.broadcast(small)
-
-
 def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
     """Collect the parameters of a model. More than ``limit`` rows is an error, never a silent cut."""
     head = df.limit(limit + 1).toArrow()
