@@ -2,11 +2,17 @@
 
 import csv
 import math
+from pathlib import Path
+
+import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import ODD_FILES
+from wagescope.errors import InputError
 from wagescope.plans.ingestion import ingest_posting_files
-from wagescope.sources.csv_files import read_raw_csv, read_written_csv, write_csv
+from wagescope.plans.study import run_study
+from wagescope.runtime.storage import shared_folder
+from wagescope.sources.csv_files import MULTI_LINE_SETTING, read_raw_csv, read_written_csv, write_csv
 from wagescope.sources.csv_lines import CsvLines
 from wagescope.sources.tables import read_postings, read_table
 
@@ -52,6 +58,43 @@ def test_the_archive_may_be_csv(spark, tmp_path):
     assert rows_of(read_postings(spark, str(tmp_path))) == [("007", 12.5, 1), ("008", None, 2)]
 
 
+def test_an_exported_archive_keeps_its_row_order(spark, tmp_path):
+    archive = spark.createDataFrame([(70, "a", 1.5), (3, "b", None)], "row_ord bigint, job_id string, salary_usd double")
+    write_csv(archive, str(tmp_path / "postings.csv"))
+    assert_same_rows(read_postings(spark, str(tmp_path)), archive)
+
+
+def test_a_session_can_have_large_files_split(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "700"})
+    (tmp_path / "any.csv").write_text("n\n" + "1234\n" * 900)
+    assert len(read_table(spark, str(tmp_path), "any").inputFiles()) == 1
+    spark.conf.set(MULTI_LINE_SETTING, "false")
+    try:
+        assert len(read_table(spark, str(tmp_path), "any").inputFiles()) > 5
+    finally:
+        spark.conf.unset(MULTI_LINE_SETTING)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_overlong_records_are_set_aside_or_an_error(spark, tmp_path, multi_line):
+    path, quarantine = tmp_path / "raw.csv", str(tmp_path / "quarantine")
+    path.write_text('job_id,salary_usd\n1,"1,000"\n2,1,000\n"3,a,b"\n4,5,,x\n')
+    rows = read_raw_csv(spark, str(path), "row_ord", multi_line=multi_line, quarantine=quarantine)
+    assert rows_of(rows) == [("1", "1,000", 1), ("3,a,b", None, 3)]
+    assert rows_of(spark.read.parquet(quarantine)) == [(2, "2,1,000", "too many fields"), (4, "4,5,,x", "too many fields")]
+    with pytest.raises(InputError, match="more fields than its header"):
+        read_raw_csv(spark, str(path), multi_line=multi_line)
+
+
+def test_cleaning_writes_the_merged_csv_and_leaves_no_tables_behind(spark, tmp_path, folder):
+    source = str(tmp_path / "a.parquet")
+    spark.createDataFrame([(1, "x", "10"), (2, "y", "N/A")], ["row_ord", "job_id", "salary_usd"]).write.parquet(source)
+    before = set(Path(shared_folder(spark)).rglob("*.parquet"))
+    merged = run_study({"a": source}, folder, ["clean"]).drop("row_ord")
+    assert_same_rows(read_written_csv(spark, folder.path("merged_csv"), merged.schema), merged)
+    assert set(Path(shared_folder(spark)).rglob("*.parquet")) == before
+
+
 def test_files_are_read_by_their_own_headers_and_broken_lines_set_aside(spark, tmp_path, folder):
     (tmp_path / "posting_files").mkdir()
     for name, lines in ODD_FILES.items():

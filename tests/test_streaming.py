@@ -7,12 +7,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.brute_force import design_matrix, least_squares, load_postings, paid_features
 from tests.comparing import assert_same_rows, run_sql
 from wagescope.plans.archive import ARCHIVE, has_id, merge_batch, merge_new_postings, start_archive
 from wagescope.plans.archive_sql import MERGE_NEW_POSTINGS
+from wagescope.runtime.storage import replace_file
 from wagescope.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from wagescope.sources.tables import ARRIVALS, read_postings, read_table
 from wagescope.streaming import jobs, jobs_sql
@@ -48,9 +50,30 @@ def test_no_message_is_lost_or_counted_twice(run_with_a_crash, tmp_path, name):
 
 def test_first_versions_are_upserted_and_messages_without_an_id_set_aside(spark, run_with_a_crash, odd_data, folder):
     assert_same_rows(run_with_a_crash(jobs.stream_first_postings), run_sql(jobs_sql.STREAM_FIRST_POSTINGS, odd_data))
+    assert_same_rows(pq.read_table(folder.path("first_postings")), run_sql(jobs_sql.STREAM_FIRST_POSTINGS, odd_data))
     assert_same_rows(folder.read_table("quarantine"), read_table(spark, odd_data, ARRIVALS).where(~has_id()).distinct())
 
 
+def test_a_crash_between_the_files_of_a_batch_leaves_every_key_once(spark, odd_data, tmp_path, folder, monkeypatch):
+    messages, landing = pq.read_table(f"{odd_data}/{ARRIVALS}.parquet"), tmp_path / f"{ARRIVALS}.parquet"
+    landing.mkdir()
+    pq.write_table(messages[150:], landing / "first.parquet")
+    stored = jobs.stream_skill_support(spark, str(tmp_path), folder.root).count()
+
+    def replace_and_crash(*arguments):
+        replace_file(*arguments)
+        raise OSError("lost")
+
+    pq.write_table(messages[:150], landing / "second.parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("wagescope.streaming.sinks.replace_file", replace_and_crash)
+        jobs.stream_skill_support(spark, str(tmp_path), folder.root)
+    items = pd.read_parquet(folder.path("skill_counts"))["item"]
+    assert items.is_unique and len(items) > stored
+    resumed = jobs.stream_skill_support(spark, str(tmp_path), folder.root)
+    assert_same_rows(resumed, run_sql(jobs_sql.STREAM_SKILL_SUPPORT, odd_data))
+
+
 def test_arrivals_are_estimated_by_the_least_squares_fit_of_the_archive(run_with_a_crash, odd_data):
     estimates = run_with_a_crash(jobs.stream_salary_estimates).toPandas().sort_values("arrival_id")
     arrivals = run_sql(jobs_sql.STREAM_PREPARE_POSTINGS, odd_data).to_pandas().sort_values("arrival_id")
@@ -83,3 +106,10 @@ def test_a_merge_in_other_batches_replaces_the_earlier_one(spark, odd_data, fold
     merge_new_postings(spark, odd_data, folder.root, batches=1)
     assert_same_rows(merge_new_postings(spark, odd_data, folder.root, batches=4), run_sql(MERGE_NEW_POSTINGS, odd_data))
     assert folder.read_table("quarantine/postings").count() == read_postings(spark, odd_data).where(~has_id()).count()
+
+
+def test_the_days_of_a_batch_are_pushed_to_the_scan(spark, odd_data, monkeypatch, capsys):
+    monkeypatch.setattr("wagescope.plans.archive.merge_batch", lambda batch, _: batch.explain("formatted"))
+    merge_new_postings(spark, odd_data, batches=1)
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(received_at" in plan and "LessThan(received_at" in plan

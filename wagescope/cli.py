@@ -7,12 +7,13 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wagescope import plans
 from wagescope.errors import InputError, StageError
 from wagescope.plans.study import STAGES, run_study
 from wagescope.runtime.session import build_session
+from wagescope.sources.csv_files import MULTI_LINE_SETTING
 from wagescope.sources.results import ResultFolder
 from wagescope.streaming import jobs as streaming_jobs
 
@@ -63,9 +64,16 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, study):
         command.add_argument("--output", required=True, help="the folder for the results")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument(
+            "--split-csv", action="store_true", help="read large CSV files in many tasks; no field may hold a line break"
+        )
     return parser
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    return build_session(options.master, {MULTI_LINE_SETTING: "false"} if options.split_csv else None)
+
+
 def _named_path(argument: str) -> tuple[str, str]:
     name, _, path = argument.partition("=")
     if not (name and path):
@@ -80,12 +88,12 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    spark, job = build_session(options.master), find_jobs()[options.job]
+    spark, job = _session(options), find_jobs()[options.job]
     given = {"output_dir": options.output, "table": options.table}
     taken = {name: value for name, value in given.items() if value and name in inspect.signature(job).parameters}
     ResultFolder(spark, options.output).write_table("result", job(spark, options.data, **taken)).show(SHOWN_ROWS)
 
 
 def _study(options: argparse.Namespace) -> None:
-    folder = ResultFolder(build_session(options.master), options.output)
+    folder = ResultFolder(_session(options), options.output)
     run_study(dict(options.source), folder, options.stages).show(SHOWN_ROWS)

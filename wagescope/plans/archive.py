@@ -66,6 +66,8 @@ def merge_new_postings(
         lambda: folder.write_table("quarantine/arrivals", arrivals.where(~has_id()).distinct()),
     )
     cuts = [first_day + (last_day + 1 - first_day) * number // batches for number in range(batches + 1)]
-    for start, end in pairwise(cuts):
-        merge_batch(arrivals.where((day >= start) & (day < end)), folder)
+    # Compared with constants of its own type, the column lets the scan skip the other days.
+    received, moment = F.col("received_at"), arrivals.schema["received_at"].dataType
+    for start, end in pairwise(F.date_from_unix_date(F.lit(cut)).cast(moment) for cut in cuts):
+        merge_batch(arrivals.where((received >= start) & (received < end)), folder)
     return folder.read_table(ARCHIVE)

@@ -69,6 +69,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def find_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    files, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(location) or []]
+
+
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file over its earlier version, if there is one: atomically, where the file system can."""
+    context, (_, old), (_, new) = spark.sparkContext, _locate(spark, target), _locate(spark, source)
+    hadoop = context._jvm.org.apache.hadoop.fs
+    options = context._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(new.toUri(), context._jsc.hadoopConfiguration()).rename(new, old, options)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     """The Hadoop file system of a path, and the path as that file system takes it."""
     context = spark.sparkContext

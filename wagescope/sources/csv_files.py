@@ -1,11 +1,13 @@
 """Well-formed CSV files with headers: UTF-8, inner quotes doubled, line breaks allowed inside quotes."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wagescope.errors import InputError
 from wagescope.functions.parsing import is_whole_number, parse_number
 from wagescope.functions.text import strip
 from wagescope.operators.columns import (
@@ -17,8 +19,14 @@ from wagescope.operators.columns import (
     text_columns,
 )
 from wagescope.operators.ranking import chain_numbers
+from wagescope.runtime.storage import store
+
+# Set this to "false" in a session whose CSV inputs have no line breaks inside fields. Large files are then split.
+MULTI_LINE_SETTING = "spark.wagescope.csv.multiLine"
 
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
+_UNFITTING_RECORD = "_unfitting_record"
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 
 # A file with line breaks inside fields is read by one task, so files are kept small.
 ROWS_PER_FILE = 500_000
@@ -32,19 +40,47 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     )
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote. Missing markers become null, and a damaged record is an error."""
-    return markers_to_null(spark.read.csv(path, schema, multiLine=True, lineSep="\n", mode="FAILFAST", **_DIALECT))
-
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str, verbatim: Sequence[str] = ()) -> DataFrame:
+    """Read back what ``write_csv`` wrote. A damaged record is an error.
 
-def read_raw_csv(spark: SparkSession, path: str, order: str | None = None, *, multi_line: bool = True) -> DataFrame:
-    """Read CSV files that share a header as text, with nulls for missing markers.
-
-    ``order`` names an added column with the file order. If no field holds a line break, ``multi_line=False`` lets
-    Spark split large files among tasks.
+    Missing markers become null, except in the ``verbatim`` columns, where even the empty text stays apart from null.
+    """
+    # Only if null has another spelling does Spark tell a quoted empty field from a bare one.
+    options = {"multiLine": True, "lineSep": "\n", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex, **_DIALECT}
+    return markers_to_null(spark.read.csv(path, schema, **options), keep=verbatim)
+
+
+def read_raw_csv(
+    spark: SparkSession,
+    path: str,
+    order: str | None = None,
+    *,
+    multi_line: bool | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Read CSV files that share a header as text, with nulls for missing markers and for the fields that a record lacks.
+
+    ``order`` names a column with the row order; unless the files have it, it is added as the file order. Records with
+    more fields than the header are written to the table ``quarantine``, and are an error without one. If no field holds
+    a line break, ``multi_line=False`` lets Spark split large files among tasks; the default is ``MULTI_LINE_SETTING``.
     """
-    scan = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
-    return markers_to_null(strip_column_names(with_file_order(scan, order) if order else scan))
+    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true") if multi_line is None else multi_line
+    reader = spark.read.options(multiLine=multi_line, enforceSchema=False, columnPruning=False, **_DIALECT)
+    header = reader.csv(path)
+    schema = StructType([*header.schema]).add(_UNFITTING_RECORD, "string")
+    scan = reader.csv(path, schema, columnNameOfCorruptRecord=_UNFITTING_RECORD)
+    needs_numbers = order is not None and order not in strip_column_names(header).columns
+    records = strip_column_names(with_file_order(scan, order) if needs_numbers else store(scan))
+
+    separators = F.regexp_count(F.regexp_replace(_UNFITTING_RECORD, _QUOTED_FIELD, ""), F.lit(","))
+    is_overlong = F.zeroifnull(separators) >= len(header.columns)
+    overlong = records.where(is_overlong).select(*filter(None, [order]), F.col(_UNFITTING_RECORD).alias("record"))
+    if quarantine is not None:
+        overlong.withColumn("reason", F.lit("too many fields")).write.mode("overwrite").parquet(quarantine)
+    elif (example := overlong.first()) is not None:
+        raise InputError(f"{path} has records with more fields than its header, such as: {example.record[:200]}")
+    rows = markers_to_null(records.where(~is_overlong).drop(_UNFITTING_RECORD))
+    return rows.withColumn(order, F.col(order).cast("bigint")) if order else rows
 
 
 def with_file_order(scan: DataFrame, order: str) -> DataFrame:

@@ -36,7 +36,8 @@ class CsvLines:
     """CSV files given as lines. Blank lines are skipped, and the first other line of a file is its header."""
 
     def __init__(self, lines: DataFrame):
-        self._lines = lines.where(F.col("line").rlike(f"[^{WHITE_SPACE}]"))
+        has_content = F.col("line").rlike(f"[^{WHITE_SPACE}]")
+        self._lines, self._blank_lines = lines.where(has_content), lines.where(~has_content)
         header = F.regexp_replace("line", r"\A\uFEFF", "")
         names = F.transform(_raw_fields(header), lambda field: strip(_unquote(field)))
         self._headers = pin(
@@ -63,6 +64,11 @@ class CsvLines:
         """The other lines: file_name, row_ord, the ``reason`` and the ``line`` itself."""
         return self._checked(self._headers).where("reason IS NOT NULL").select("file_name", "row_ord", "reason", "line")
 
+    def skipped(self) -> DataFrame:
+        """The lines that are neither records nor rejects: file_name, and as ``kind`` either blank or header."""
+        headers = self._headers.where("header IS NOT NULL").select("file_name", F.lit("header").alias("kind"))
+        return headers.union(self._blank_lines.select("file_name", F.lit("blank")))
+
     def absent_columns(self, columns: Sequence[str], output: str) -> DataFrame:
         """Per file_name, the array of those named columns that its header lacks."""
         return self._headers.select("file_name", F.array_except(F.lit(list(columns)), "header").alias(output))

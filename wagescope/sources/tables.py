@@ -53,18 +53,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archive of typed postings. In CSV, the numeric columns become doubles and file order is row order."""
+    """Read the archive of typed postings. In CSV, the numeric columns become doubles."""
     path = require_path(spark, table_path(spark, data_dir, POSTINGS))
     if _is_parquet(path):
         return spark.read.parquet(path)
     return map_columns(read_raw_csv(spark, path, ROW_ORDER), NUMERIC_COLUMNS, parse_number)
 
 
-def read_raw_source(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw postings: a ``.parquet`` table, which must hold its row order, or else CSV with a header."""
+def read_raw_source(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Read raw postings: a ``.parquet`` table, which must hold its row order, or else CSV as ``read_raw_csv`` does."""
     if _is_parquet(require_path(spark, path)):
         return require_columns(strip_column_names(spark.read.parquet(path)), [ROW_ORDER])
-    return read_raw_csv(spark, path, ROW_ORDER)
+    return read_raw_csv(spark, path, ROW_ORDER, quarantine=quarantine)
 
 
 def raw_source_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:

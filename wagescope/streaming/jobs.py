@@ -20,7 +20,7 @@ from wagescope.schema import DATE_COLUMNS, EXPERIENCE, NUMBER_COLUMNS, POSTING_C
 from wagescope.sources.results import ResultFolder
 from wagescope.sources.tables import ARRIVALS, read_postings, table_path
 from wagescope.streaming.arrivals import ARRIVAL_ID, first_deliveries, read_arrivals
-from wagescope.streaming.sinks import AppendedTable, CurrentTable, UpsertedTable, catch_up
+from wagescope.streaming.sinks import AppendedTable, UpsertedTable, catch_up
 
 LATE_AFTER_HOURS = 24
 
@@ -66,7 +66,7 @@ def stream_salary_by_experience(spark: SparkSession, data_dir: str, output_dir:
         )
     )
     folder = ResultFolder.open(spark, output_dir, "stream_salary_by_experience")
-    return catch_up(CurrentTable(statistics, folder, "salaries"))
+    return catch_up(UpsertedTable(statistics, folder, "salaries", [SOURCE, EXPERIENCE]))
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -90,14 +90,15 @@ def stream_daily_quality(spark: SparkSession, data_dir: str, output_dir: str | N
         F.sum("missing").alias("missing_cells"),
         F.sum("unreadable").alias("unreadable_cells"),
     )
-    return catch_up(CurrentTable(days, ResultFolder.open(spark, output_dir, "stream_daily_quality"), "daily_quality"))
+    folder = ResultFolder.open(spark, output_dir, "stream_daily_quality")
+    return catch_up(UpsertedTable(days, folder, "daily_quality", [SOURCE, "sent_day"]))
 
 
 def stream_skill_support(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the demand for every skill current."""
     messages = first_deliveries(_arrivals(spark, data_dir).select(ARRIVAL_ID, read_cell(SKILLS).alias(SKILLS)))
     folder = ResultFolder.open(spark, output_dir, "stream_skill_support")
-    counts = catch_up(CurrentTable(item_counts(to_baskets(messages, SKILLS)), folder, "skill_counts"))
+    counts = catch_up(UpsertedTable(item_counts(to_baskets(messages, SKILLS)), folder, "skill_counts", ["item"]))
     return item_support(counts).withColumnRenamed("item", "skill")
 
 

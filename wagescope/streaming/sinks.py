@@ -4,6 +4,7 @@ A stream's progress and state are kept beside its table, so the next run takes u
 after a crash.
 """
 
+import re
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -11,10 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from wagescope.operators.duplicates import keep_first
-from wagescope.runtime.storage import path_exists
+from wagescope.runtime.storage import checkpoint, find_files, path_exists, replace_file
 from wagescope.sources.results import ResultFolder
 
 # The state grows with the stream. Unless the session says otherwise, it is kept on disk and saved as changes.
@@ -42,17 +42,14 @@ class StreamTable:
 
     def read(self) -> DataFrame:
         """The rows of the table; none before the first batch."""
-        return self._read_files(self.stream.schema)
+        spark, path = self.folder.spark, self.folder.path(self.name)
+        if not path_exists(spark, path):
+            return spark.createDataFrame([], self.stream.schema)
+        return spark.read.schema(self.stream.schema).parquet(path)
 
     def _writer(self) -> DataStreamWriter:
         raise NotImplementedError
 
-    def _read_files(self, schema: StructType) -> DataFrame:
-        spark, path = self.folder.spark, self.folder.path(self.name)
-        if not path_exists(spark, path):
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(path)
-
 
 class AppendedTable(StreamTable):
     """Every row of the stream, exactly once."""
@@ -61,36 +58,34 @@ class AppendedTable(StreamTable):
         return self.stream.writeStream.format("parquet").option("path", self.folder.path(self.name))
 
 
-class CurrentTable(StreamTable):
-    """A streaming aggregate with few groups, written anew after every batch."""
-
-    def _writer(self) -> DataStreamWriter:
-        def replace(totals: DataFrame, _: int) -> None:
-            totals.write.mode("overwrite").parquet(self.folder.path(self.name))
-
-        return self.stream.writeStream.outputMode("complete").foreachBatch(replace)
-
-
 @dataclass(frozen=True)
 class UpsertedTable(StreamTable):
-    """A streaming aggregate with any number of ``keys``, merged on reading.
+    """A streaming aggregate as a plain Parquet table, with one row for each of any number of ``keys``.
 
-    A batch writes only the rows that it changed, as a partition of its own, however large the table has grown. A batch
-    that comes again after a crash replaces its earlier attempt.
+    The table has a file for each partition of the aggregate's state, which a key never leaves. A batch writes new
+    versions of the files that it changes, and only then moves each over the old one. So a reader finds every key once
+    at any time, and a batch that comes again after a crash just completes the table.
     """
 
     keys: Sequence[str]
 
-    def read(self) -> DataFrame:
-        """The latest row of each key."""
-        changes = self._read_files(StructType(self.stream.schema.fields.copy()).add("batch", "long"))
-        return keep_first(changes, self.keys, -F.col("batch")).drop("batch")
-
     def _writer(self) -> DataStreamWriter:
-        def add_partition(changed: DataFrame, number: int) -> None:
-            changed.write.mode("overwrite").parquet(self.folder.path(f"{self.name}/batch={number}"))
-
-        return self.stream.writeStream.outputMode("update").foreachBatch(add_partition)
+        return self.stream.writeStream.outputMode("update").foreachBatch(self._upsert)
+
+    def _upsert(self, batch: DataFrame, _: int) -> None:
+        spark, path = batch.sparkSession, self.folder.path(self.name)
+        rows = batch.withColumn("_bucket", F.spark_partition_id())
+        if stored := {_bucket_of(file): file for file in find_files(spark, f"{path}/bucket-*.parquet")}:
+            rows = checkpoint(rows)
+            changed = [stored[bucket] for (bucket,) in rows.select("_bucket").distinct().collect() if bucket in stored]
+            bucket = F.regexp_extract("_metadata.file_name", "[0-9]+", 0).cast("int").alias("_bucket")
+            earlier = spark.read.schema(batch.schema).parquet(*changed).select("*", bucket, F.lit(1).alias("_age"))
+            latest = keep_first(earlier.union(rows.withColumn("_age", F.lit(0))), self.keys, "_age")
+            rows = latest.drop("_age").repartition("_bucket")
+        writer = rows.write.options(partitionOverwriteMode="static", maxRecordsPerFile=0).partitionBy("_bucket")
+        writer.mode("overwrite").parquet(f"{path}/_staged")
+        for file in find_files(spark, f"{path}/_staged/_bucket=*/*.parquet"):
+            replace_file(spark, file, f"{path}/bucket-{_bucket_of(file)}.parquet")
 
 
 def catch_up(table: StreamTable, *others: StreamTable) -> DataFrame:
@@ -108,3 +103,7 @@ def catch_up(table: StreamTable, *others: StreamTable) -> DataFrame:
         for query in queries:
             query.awaitTermination()
     return table.read()
+
+
+def _bucket_of(file: str) -> int:
+    return int(re.findall("bucket[-=]([0-9]+)", file)[-1])
