@@ -20,7 +20,7 @@ STATED = [name for name in JOBS if statement_of(name)]
 
 
 def test_no_statement_is_overlooked():
-    assert len(STATED) == 57
+    assert len(STATED) == 61
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -26,15 +26,22 @@ def filled_numbers(fills: Mapping[str, float]) -> dict[str, Column]:
 
 
 def z_scores(df: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
-    """Standardize gap-free expressions by their mean and population deviation in ``df``. A constant becomes 0."""
+    """Standardize gap-free expressions by their mean and population deviation in ``df``."""
+    return standardized(values, means_and_deviations(df, values))
+
+
+def means_and_deviations(df: DataFrame, values: Mapping[str, Column]) -> dict[str, list[float]]:
+    """The mean and the population deviation of each gap-free expression."""
 
     def measures(name: str) -> dict[str, Column]:
         return {"mean": F.avg(values[name]), "deviation": F.stddev_pop(values[name])}
 
-    return {
-        name: (values[name] - mean) / deviation if deviation else F.lit(0.0)
-        for name, mean, deviation in aggregate_columns(df, list(values), measures).take(len(values))
-    }
+    return {name: figures for name, *figures in aggregate_columns(df, list(values), measures).take(len(values))}
+
+
+def standardized(values: Mapping[str, Column], scaling: Mapping[str, Sequence[float]]) -> dict[str, Column]:
+    """The expressions as z-scores, by the given means and deviations. Without a deviation, the score is 0."""
+    return {name: (values[name] - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in scaling.items()}
 
 
 def distinct_categories(df: DataFrame, columns: Sequence[str]) -> DataFrame:

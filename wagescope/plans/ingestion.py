@@ -1,16 +1,23 @@
 """Getting postings out of CSV files and into them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wagescope.operators.joins import attach
-from wagescope.plans.cleaning import ABSENT, CLEANED_COLUMNS, clean_sources, write_cleaned_sources
+from wagescope.operators.columns import null_cells, sort_columns, union_aligned
+from wagescope.operators.joins import attach, left_join
+from wagescope.operators.summaries import group_stats
+from wagescope.plans.cleaning import ABSENT, CLEANED_COLUMNS, MERGED_CSV, clean_sources, write_cleaned_sources
+from wagescope.runtime.bounded import local_table, pin
 from wagescope.runtime.concurrency import concurrently
-from wagescope.schema import POSTING_COLUMNS, ROW_ORDER, SOURCE
+from wagescope.runtime.storage import Store, store, temporary_tables
+from wagescope.schema import JOB_ID, POSTING_COLUMNS, ROW_ORDER, SALARY, SOURCE
 from wagescope.sources.csv_files import read_written_csv
 from wagescope.sources.csv_lines import CsvLines
 from wagescope.sources.results import ResultFolder
 from wagescope.sources.tables import read_file_lines, read_postings
 
+_SCOPE = ["scope", "file_name"]
+
 
 def ingest_files(files: CsvLines, folder: ResultFolder) -> DataFrame:
     """Write the sound lines as the table ``accepted`` and the others to ``quarantine``. Returns the former."""
@@ -23,10 +30,10 @@ def ingest_files(files: CsvLines, folder: ResultFolder) -> DataFrame:
     return accepted
 
 
-def clean_files(files: CsvLines, folder: ResultFolder) -> DataFrame:
+def clean_files(files: CsvLines, folder: ResultFolder, keep: Store = store) -> DataFrame:
     """Ingest the files, clean each by its own statistics and write each as CSV. Returns the cleaned rows."""
     absent = files.absent_columns(POSTING_COLUMNS, ABSENT).withColumnRenamed("file_name", SOURCE)
-    cleaned = clean_sources(attach(ingest_files(files, folder), absent, [SOURCE])).rows.select(*CLEANED_COLUMNS)
+    cleaned = clean_sources(attach(ingest_files(files, folder), absent, [SOURCE]), keep).rows.select(*CLEANED_COLUMNS)
     write_cleaned_sources(cleaned, folder)
     return cleaned
 
@@ -43,6 +50,24 @@ def clean_posting_files(spark: SparkSession, data_dir: str, output_dir: str | No
     return clean_files(files, ResultFolder.open(spark, output_dir, "clean_posting_files"))
 
 
+def publish_merged_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn raw CSV files into one merged CSV table, and report where every line went, per file and for all of them.
+
+    The figures on the merged rows come from the CSV as read back. The report is also written as JSON.
+    """
+    files, folder = CsvLines(read_file_lines(spark, data_dir)), ResultFolder.open(spark, output_dir, "publish_merged_csv")
+    with temporary_tables(spark) as keep:
+        merged = sort_columns(clean_files(files, folder, keep).drop(ROW_ORDER))
+        folder.write_csv(MERGED_CSV, merged)
+        published = read_written_csv(spark, folder.path(MERGED_CSV), merged.schema, verbatim=[SOURCE])
+        narrow = published.select(F.col(SOURCE).alias("file_name"), JOB_ID, SALARY, null_cells(published).alias("gaps"))
+        rows = _in_both_scopes(keep(narrow))
+        salaries = group_stats(rows, SALARY, _SCOPE).selectExpr(*_SCOPE, "mean AS mean_salary", "median AS median_salary")
+        report = pin(left_join(_account_for_lines(files, rows, folder), salaries, _SCOPE))
+    report.write.mode("overwrite").json(folder.path("quality_report"), ignoreNullFields=False)
+    return report
+
+
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the columns and types of every CSV file from all its records, to show how the files differ."""
     return CsvLines(read_file_lines(spark, data_dir)).schemas()
@@ -54,3 +79,33 @@ def export_postings_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     postings = read_postings(spark, data_dir)
     folder.write_csv("postings", postings)
     return read_written_csv(spark, folder.path("postings"), postings.schema)
+
+
+def _in_both_scopes(rows: DataFrame) -> DataFrame:
+    """Every row under its own file, and under the merged table, whose ``file_name`` is empty."""
+    scoped = rows.withColumn("scope", F.explode(F.lit(["file", "merged"])))
+    return scoped.withColumn("file_name", F.expr("if(scope = 'file', file_name, '')"))
+
+
+def _account_for_lines(files: CsvLines, published: DataFrame, folder: ResultFolder) -> DataFrame:
+    """Count the lines by what became of them, and the gaps and repeated ids of the published rows."""
+    lines = [
+        files.skipped(),
+        folder.read_table("quarantine").select("file_name", F.lit("quarantined").alias("kind")),
+        folder.read_table("accepted").select(F.col(SOURCE).alias("file_name"), F.lit("accepted").alias("kind")),
+    ]
+    by_id = published.groupBy(*_SCOPE, JOB_ID).agg(F.count("*").alias("rows"), F.sum("gaps").alias("gaps"))
+    always_listed = local_table(folder.spark, [("merged", "")], "scope string, file_name string")
+    merged_rows = F.zeroifnull(F.sum("rows"))
+    return (
+        union_aligned([_in_both_scopes(union_aligned(lines)), by_id, always_listed])
+        .groupBy(*_SCOPE)
+        .agg(
+            F.count("kind").alias("line_count"),
+            *(F.count_if(F.col("kind") == kind).alias(f"{kind}_lines") for kind in ("blank", "header", "quarantined")),
+            (F.count_if(F.col("kind") == "accepted") - merged_rows).alias("duplicate_lines"),
+            merged_rows.alias("merged_rows"),
+            F.zeroifnull(F.sum("gaps")).alias("missing_cells"),
+            (merged_rows - F.count("rows")).alias("duplicate_job_id"),
+        )
+    )

@@ -2,7 +2,7 @@
 
 from wagescope.functions import cells_sql as sql
 from wagescope.plans.cleaning_sql import POSTING_LIST, cleaning_steps
-from wagescope.schema import DATE_COLUMNS, POSTING_COLUMNS, TEXT_COLUMNS
+from wagescope.schema import DATE_COLUMNS, DERIVED_COLUMNS, POSTING_COLUMNS, TEXT_COLUMNS
 
 _FIELD = '("([^"]|"")*"|[^",][^,]*|),'
 
@@ -51,3 +51,24 @@ EXPORT_POSTINGS_CSV = f"""
     SELECT * REPLACE ({sql.mapped(("source_file", "job_id", *TEXT_COLUMNS, *DATE_COLUMNS), sql.null_if_marker)},
                       {sql.mapped(("salary_usd", "salary_local", "benefits_score"), sql.finite)})
     FROM postings"""
+
+PUBLISH_MERGED_CSV = f"""
+    WITH {_RECORDS}, {cleaning_steps("accepted")},
+    published AS (
+        SELECT * REPLACE ({sql.mapped(("job_id", *TEXT_COLUMNS), sql.null_if_marker)}) FROM cleaned
+    ), fates AS (
+        SELECT file_name, row_ord, {sql.strip("line")} = '' AS is_blank,
+               row_ord IN (SELECT row_ord FROM sound WHERE is_header) AS is_header,
+               row_ord IN (SELECT row_ord FROM accepted) AS is_accepted, source_file IS NOT NULL AS is_merged,
+               {sql.each((*POSTING_COLUMNS, *DERIVED_COLUMNS), lambda name: f"({name} IS NULL)::INT", " + ")} AS gaps,
+               job_id, salary_usd
+        FROM posting_file_lines LEFT JOIN published USING (row_ord)
+    )
+    SELECT if(grouping(file_name), 'merged', 'file') AS scope, coalesce(file_name, '') AS file_name,
+           count(*) AS line_count, count(*) FILTER (is_blank) AS blank_lines, count(*) FILTER (is_header) AS header_lines,
+           count(*) FILTER (NOT (is_blank OR is_header OR is_accepted)) AS quarantined_lines,
+           count(*) FILTER (is_accepted AND NOT is_merged) AS duplicate_lines, count(*) FILTER (is_merged) AS merged_rows,
+           coalesce(sum(gaps) FILTER (is_merged), 0)::BIGINT AS missing_cells,
+           merged_rows - count(DISTINCT [job_id]) FILTER (is_merged) AS duplicate_job_id,
+           avg(salary_usd) AS mean_salary, median(salary_usd) AS median_salary
+    FROM fates GROUP BY ROLLUP (file_name)"""

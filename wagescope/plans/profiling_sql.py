@@ -88,3 +88,26 @@ MISSING_VALUE_RANKING = f"""
            replace(lower(column_type), 'varchar', 'string') AS data_type, missing_count,
            100 * missing_count / (SELECT count(*) FROM postings) AS missing_pct
     FROM gaps UNPIVOT (missing_count FOR column_name IN (COLUMNS(*))) JOIN (DESCRIBE postings) USING (column_name)"""
+
+
+def _written_figures(table: str, name: str, value: str, level: str | None = None) -> str:
+    rows = f"(SELECT {value} AS value, {level or 'NULL'} AS level FROM {table})"
+    bins = f"""
+        SELECT '{table}' AS table_name, 'histogram' AS section, bin + 1 AS position, '{name}' AS column_name,
+               NULL::VARCHAR AS experience_level, row_count AS value_count, lower_edge AS low_value,
+               upper_edge AS high_value, NULL::DOUBLE AS mean_value, NULL::DOUBLE AS median_value
+        FROM ({sql.histogram(f"(FROM {rows} WHERE value IS NOT NULL)")})"""
+    levels = f"""
+        SELECT '{table}', 'salary', row_number() OVER (ORDER BY avg(value) DESC NULLS LAST, level NULLS LAST)::INT,
+               '{name}', level, count(value), min(value), max(value), avg(value), median(value)
+        FROM {rows} GROUP BY level"""
+    return f"{bins} UNION ALL {levels}" if level else bins
+
+
+PROFILE_TABLE_SET = " UNION ALL ".join(
+    [
+        _written_figures("postings", "salary_usd", sql.finite("salary_usd"), "experience_level"),
+        _written_figures("raw_postings_b", "salary_usd", sql.number("salary_usd"), sql.null_if_marker("experience_level")),
+        _written_figures("salary_predictions", "actual", sql.finite("actual")),
+    ]
+)
