@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wagescope.llm.array_expressions import let, running
 from wagescope.llm.calibration import Calibration
-from wagescope.llm.pii_candidates import KINDS, candidates, features, passes_check
+from wagescope.llm.pii_candidates import CHECKED_KINDS, KINDS, candidates, features, passes_check
 from wagescope.llm.span_trees import Tree, fit_trees, margin
 
 # The model is fitted on at most this many candidates. Those of every fourth text serve to calibrate it.
@@ -43,7 +43,7 @@ def fit_pii_model(examples: DataFrame, training_candidates: int = TRAINING_CANDI
     """
     proposed = examples.select("text", "spans", F.explode(candidates(F.coalesce("text", F.lit("")))).alias("candidate"))
     candidate = F.col("candidate")
-    described = proposed.where(passes_check(candidate).isNull()).select(
+    described = proposed.where(_is_judged(candidate)).select(
         F.xxhash64("text").alias("draw"),
         candidate["kind"].alias("kind"),
         F.coalesce(F.exists("spans", lambda span: _agrees(candidate, span)), F.lit(False)).alias("label"),
@@ -98,7 +98,7 @@ def _spans(text: Column, model: PiiModel) -> Column:
         return F.struct(
             candidate["start"].alias("start"),
             (-candidate["end"]).alias("minus_end"),
-            passes_check(candidate).isNull().alias("judged"),
+            _is_judged(candidate).alias("judged"),
             (1 - probability(candidate)).alias("doubt"),
             candidate["kind"].alias("kind"),
         )
@@ -140,6 +140,10 @@ def _replace(wide: Column, spans: Column) -> Column:
     return let(running(spans["end"], F.greatest), assemble)
 
 
+def _is_judged(candidate: Column) -> Column:
+    return candidate["kind"] >= len(CHECKED_KINDS)
+
+
 def _previous(totals: Column, number: Column) -> Column:
     return F.coalesce(F.get(totals, number - 1), F.lit(0))
 

@@ -6,6 +6,7 @@ characters begins and never backtrack far, which keeps a scan linear and Java's
 
 import operator
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -20,12 +21,13 @@ class Generator(NamedTuple):
     """Proposes the leftmost matches of a pattern that do not overlap each other.
 
     With a ``check``, matches that pass it are personal data for certain, and the others are dropped. Without one, the
-    model decides, helped by whether one of the ``cues`` comes shortly before.
+    model decides, helped by whether one of the ``cues`` comes shortly before. No text has a match unless it holds one
+    of the ``signs``, or else a digit, so most texts are spared most scans.
     """
 
     kind: str
     pattern: str
-    needs_digit: bool = True
+    signs: tuple[str, ...] = ()
     check: Callable[[Column], Column] | None = None
     cues: str = ""
 
@@ -70,17 +72,17 @@ def _is_bank_account(value: Column) -> Column:
     return let(F.replace(value, F.lit(" "), F.lit("")), passes)
 
 
-_AT = r"(?:@| ?[\[({](?i:at)[\])}] ?| (?i:at) (?=[\p{L}\p{N}-]{1,63}+ (?i:dot) ))"
-_DOT = r"(?:\.| ?[\[({](?i:dot)[\])}] ?| (?i:dot) )"
+_AT = r"(?:@| ?(?:\[(?:at|AT)\]|\((?:at|AT)\)) ?| (?:at|AT) (?=[\p{L}\p{N}-]{1,63}+ (?:dot|DOT) ))"
+_DOT = r"(?:\.| ?[\[(](?:dot|DOT)[\])] ?| (?:dot|DOT) )"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _NAME = r"\p{Lu}[\p{L}'-]{1,30}+"
 
-# In the order in which spans with the same start are listed.
+# In the order in which spans with the same start are listed. Those with a check come first.
 GENERATORS = (
     Generator(
         "email",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        needs_digit=False,
+        signs=("@",),
         check=lambda value: F.lit(True),
     ),
     Generator("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", check=_is_ip_address),
@@ -89,7 +91,7 @@ GENERATORS = (
     Generator(
         "mailbox",
         rf"(?<![\p{{L}}\p{{N}}._%+-])[\p{{L}}\p{{N}}._%+-]++{_AT}[\p{{L}}\p{{N}}-]++(?:{_DOT}[\p{{L}}\p{{N}}-]++)++",
-        needs_digit=False,
+        signs=("@", "[at]", "[AT]", "(at)", "(AT)", " dot ", " DOT "),
         cues="mail|contact|write|reach",
     ),
     Generator(
@@ -137,7 +139,7 @@ GENERATORS = (
     Generator(
         "person",
         rf"(?=\p{{Lu}})(?<=\b(?:Mr|Mrs|Ms|Dr|Prof)\.? |[Nn]ame is |[Nn]ame: |Dear ){_NAME}(?: {_NAME}){{0,2}}",
-        needs_digit=False,
+        signs=("Mr", "Ms", "Dr", "Prof", "me is ", "me: ", "Dear "),
         cues="mr|mrs|ms|dr|prof|my name|full name",
     ),
 )
@@ -155,14 +157,14 @@ def candidates(text: Column) -> Column:
     Offsets count code points from 0, and the end is exclusive. The context stops at a neighbour of the same kind.
     """
 
-    def proposed(has_digit: Column) -> Column:
-        scans = (
-            F.when(has_digit | F.lit(not generator.needs_digit), _matches(text, kind, generator.pattern))
-            for kind, generator in enumerate(GENERATORS)
-        )
-        return F.flatten(F.filter(F.array(*scans), lambda found: found.isNotNull()))
+    def scans(has_digit: Column) -> Column:
+        def may_match(generator: Generator) -> Column:
+            return reduce(operator.or_, map(text.contains, generator.signs)) if generator.signs else has_digit
+
+        numbered = enumerate(GENERATORS)
+        return F.array(*(F.when(may_match(generator), _scan(text, kind, generator.pattern)) for kind, generator in numbered))
 
-    return let(text.rlike("[0-9]"), proposed)
+    return F.flatten(F.transform(F.filter(let(text.rlike("[0-9]"), scans), F.isnotnull), _located))
 
 
 def passes_check(candidate: Column) -> Column:
@@ -201,24 +203,29 @@ def _mentions(context: Column, words: str) -> Column:
     return context.rlike(rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})")
 
 
-def _matches(text: Column, kind: int, pattern: str) -> Column:
-    """The candidates of one pattern, or null. Their offsets are the running lengths of the gaps and the matches."""
+def _scan(text: Column, kind: int, pattern: str) -> Column:
+    """The ``values`` that match a pattern and the ``gaps`` around them, or null if there are none."""
+
+    def with_gaps(values: Column) -> Column:
+        found = F.struct(F.lit(kind).alias("kind"), values.alias("values"), F.split(text, pattern).alias("gaps"))
+        return F.when(F.size(values) > 0, found)
 
-    def located(values: Column, gaps: Column) -> Column:
-        def describe(end: Column, number: Column) -> Column:
-            return F.struct(
-                F.lit(kind).alias("kind"),
-                (end - F.length(values[number])).alias("start"),
-                end.alias("end"),
-                values[number].alias("value"),
-                F.right(gaps[number], F.lit(CONTEXT_CHARACTERS)).alias("before"),
-                F.left(gaps[number + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
-            )
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
-        steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
-        return F.transform(running(steps, operator.add), describe)
 
-    def if_any(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split(text, pattern), lambda gaps: located(values, gaps)))
+def _located(scan: Column) -> Column:
+    """The candidates of one scan. Their offsets are the running lengths of the gaps and the values."""
+    values, gaps = scan["values"], scan["gaps"]
+
+    def describe(end: Column, number: Column) -> Column:
+        return F.struct(
+            scan["kind"].alias("kind"),
+            (end - F.length(values[number])).alias("start"),
+            end.alias("end"),
+            values[number].alias("value"),
+            F.right(gaps[number], F.lit(CONTEXT_CHARACTERS)).alias("before"),
+            F.left(gaps[number + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
+        )
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
+    steps = F.transform(values, lambda value, number: F.length(gaps[number]) + F.length(value))
+    return F.transform(running(steps, operator.add), describe)
