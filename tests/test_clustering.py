@@ -79,7 +79,9 @@ def test_every_ward_join_is_the_cheapest():
     np.testing.assert_array_equal(cut_hierarchy(points, np.ones(14), [3])[3], cuts[3])
 
 
-def test_few_points_get_exact_clusters_and_silhouettes(spark):
+@pytest.mark.parametrize("parts_per_turn", [3, 1_000])
+def test_few_points_get_exact_clusters_and_silhouettes(spark, monkeypatch, parts_per_turn):
+    monkeypatch.setattr("wagescope.clustering.silhouette.PARTS_PER_TURN", parts_per_turn)
     micro = MicroClusters.of(points_of(spark, [0, 1, 4, 5]))
     centres = kmeans(micro, [2, 6])
     assert centres[2].means.ravel().tolist() == [0.5, 4.5]
@@ -109,6 +111,27 @@ def test_ward_cuts_are_nested_by_the_cheapest_joins(spark, medium_data):
     assert between >= 0.6 * (points.size - brute_force.best_kmeans_squares(points, 2))
 
 
+def test_every_number_of_segments_is_as_tight_as_promised(spark, odd_data, folder):
+    points, scores = segment_points(odd_data).to_numpy(), segments.silhouette_by_k(spark, odd_data, folder.root).toPandas()
+    squares, best = scores.pivot(index="k", columns="algorithm", values="within_ss"), scores[scores.is_best]
+    lowest = np.array([brute_force.best_kmeans_squares(points, k) for k in range(2, 9)])
+    assert (scores.row_count == len(points)).all()
+    assert squares.kmeans.is_monotonic_decreasing and squares.ward.is_monotonic_decreasing
+    assert (squares.kmeans <= 1.01 * lowest).all()
+    assert (points.size - squares.ward >= 0.6 * (points.size - lowest)).all()
+    written = read_report(folder, "silhouettes").set_index("k").kmeans
+    assert best[["algorithm", "k", "silhouette"]].to_numpy().tolist() == [["kmeans", written.idxmax(), written.max()]]
+
+
+def test_density_segments_and_their_summary(spark, odd_data, folder):
+    expected = brute_force.dbscan(segment_points(odd_data).to_numpy(), 1.2, 10)
+    assert list(in_row_order(segments.density_segments(spark, odd_data)).itertuples(index=False)) == expected
+    (summary,) = rows_of(segments.density_summary(spark, odd_data, folder.root))
+    clusters = [cluster for _, cluster in expected]
+    assert summary[:4] == (1.2, 10, max(clusters) + 1, clusters.count(-1))
+    assert tuple(read_report(folder, "density_summary").iloc[0]) == summary
+
+
 def test_the_silhouette_of_experience_levels_is_close_to_the_exact_one(spark, medium_data):
     levels = load_postings(medium_data).experience_level
     levels = levels[levels.isin(["EN", "MI", "SE", "EX"])]

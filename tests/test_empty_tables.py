@@ -31,9 +31,12 @@ def empty_data(data_root, tmp_path_factory):
         ("pca_projection", 0),
         ("best_confusion_matrix", 0),
         ("residual_distribution", 0),
+        ("monthly_market_trends", 0),
+        ("adjusted_pay_ratios", 0),
         ("experience_silhouette", 1),
         ("approx_distinct_counts", 4),
         ("salary_correlations", 10),
+        ("source_drift_report", 32),
         ("raw_column_audit", 39),
     ],
 )

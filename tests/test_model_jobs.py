@@ -1,6 +1,7 @@
 """The models at their full size: their accuracy on held-out postings, and what they write."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -9,17 +10,38 @@ import pytest
 from tests.brute_force import paid_features
 from tests.comparing import read_report
 from tests.training import f1, r_squared
+from wagescope.cli import find_jobs
 from wagescope.operators.metrics import roc_auc
-from wagescope.plans.classification import CLASSIFIERS, classification_experiment, tree_classification
-from wagescope.plans.forests import feature_importance
-from wagescope.plans.regression import REGRESSORS, regression_experiment, tree_regression
+from wagescope.plans.classification import CLASSIFIERS, tree_classification
+from wagescope.plans.forests import feature_importance, forest_grid_search, learning_curves
+from wagescope.plans.regression import REGRESSORS, tree_regression
 from wagescope.plans.scoring import estimate_new_salaries, screen_new_postings
+from wagescope.runtime.concurrency import concurrently
+from wagescope.sources.results import ResultFolder
 
 pytestmark = pytest.mark.slow
 
+ITERATIVE_MODELS = ("boosting", "newton_boosting", "forest", "network")
+LONG_JOBS = (
+    *("regression_experiment", "classification_experiment"),
+    *(f"{model}_{task}" for model in ITERATIVE_MODELS for task in ("regression", "classification")),
+)
 
-def test_every_regressor_is_accurate_and_its_scores_follow_from_its_predictions(spark, medium_data, folder):
-    board = regression_experiment(spark, medium_data, folder.root).toPandas().sort_values("rank")
+
+@pytest.fixture(scope="module")
+def finished(spark, medium_data, tmp_path_factory):
+    """The result and the folder of each long job. They mostly wait for short passes, so they run side by side."""
+
+    def run(name, folder):
+        return find_jobs()[name](spark, medium_data, folder.root).toPandas(), folder
+
+    runs = (partial(run, name, ResultFolder(spark, str(tmp_path_factory.mktemp(name)))) for name in LONG_JOBS)
+    return dict(zip(LONG_JOBS, concurrently(spark, *runs)))
+
+
+def test_every_regressor_is_accurate_and_its_scores_follow_from_its_predictions(finished, medium_data):
+    board, folder = finished["regression_experiment"]
+    board = board.sort_values("rank")
     assert set(board.model) == set(REGRESSORS)
     assert board.rmse.is_monotonic_increasing
     assert (board.test_rows == math.ceil(len(paid_features(medium_data)[1]) / 5)).all()
@@ -32,8 +54,9 @@ def test_every_regressor_is_accurate_and_its_scores_follow_from_its_predictions(
     assert set(pd.read_parquet(folder.path("best_residuals")).model) == {board.model.iloc[0]}
 
 
-def test_every_classifier_is_accurate_and_its_scores_follow_from_its_predictions(spark, medium_data, folder):
-    board = classification_experiment(spark, medium_data, folder.root).toPandas().sort_values("rank")
+def test_every_classifier_is_accurate_and_its_scores_follow_from_its_predictions(finished):
+    board, folder = finished["classification_experiment"]
+    board = board.sort_values("rank")
     assert set(board.model) == set(CLASSIFIERS) == set(pd.read_parquet(folder.path("roc_curves")).model)
     assert board.f1.is_monotonic_decreasing
     floors = board.model.map({"naive_bayes": 0.35, "tree": 0.75}).fillna(0.78)
@@ -47,6 +70,46 @@ def test_every_classifier_is_accurate_and_its_scores_follow_from_its_predictions
     assert read_report(folder, "best_confusion_matrix").row_count.sum() == board.test_rows.iloc[0]
 
 
+@pytest.mark.parametrize("model", ITERATIVE_MODELS)
+def test_a_regressor_predicts_every_salary_and_reports_its_holdout(finished, medium_data, model):
+    (result, folder), (_, salaries) = finished[f"{model}_regression"], paid_features(medium_data)
+    test = result[result.split == "test"]
+    assert list(result.columns) == ["row_ord", "split", "salary_usd", "prediction"]
+    assert result.set_index("row_ord").salary_usd.sort_index().equals(salaries)
+    assert len(test) == math.ceil(len(salaries) / 5) and np.isfinite(result.prediction).all()
+    assert 0.82 < r_squared(test.salary_usd, test.prediction) < 0.97
+    assert read_report(folder, "metrics").r2[0] == pytest.approx(r_squared(test.salary_usd, test.prediction))
+
+
+@pytest.mark.parametrize("model", ITERATIVE_MODELS)
+def test_a_classifier_judges_every_salary_and_reports_its_holdout(finished, medium_data, model):
+    (result, folder), (_, salaries) = finished[f"{model}_classification"], paid_features(medium_data)
+    test = result[result.split == "test"]
+    assert list(result.columns) == ["row_ord", "split", "high_salary", "probability", "prediction"]
+    assert (result.set_index("row_ord").high_salary.sort_index() == (salaries >= salaries.quantile(0.75))).all()
+    assert result.probability.between(0, 1).all() and (result.prediction == (result.probability > 0.5)).all()
+    assert 0.78 < f1(test.high_salary, test.prediction) < 0.97
+    metrics = read_report(folder, "metrics")
+    assert metrics.f1[0] == pytest.approx(f1(test.high_salary, test.prediction)) and metrics.roc_auc[0] > 0.94
+
+
+def test_learning_curves_have_eight_steps_for_each_task(spark, odd_data, folder):
+    curves, count = learning_curves(spark, odd_data, folder.root).toPandas(), len(paid_features(odd_data)[1])
+    regression = curves[curves.task == "regression"].sort_values("step")
+    assert len(curves.groupby(["task", "step"])) == len(read_report(folder, "learning_curves")) == 16
+    assert regression.train_size.tolist() == [count * 4 // 5 * (9 * step - 2) // 70 for step in range(1, 9)]
+    assert (curves.train_mean > curves.valid_mean).all() and (curves.valid_mean[curves.step == 8] > 0.6).all()
+
+
+def test_the_grid_ranks_27_settings(spark, odd_data, folder):
+    grid = forest_grid_search(spark, odd_data, folder.root).toPandas().sort_values("rank")
+    fitted = grid.set_index(["min_samples_leaf", "max_depth", "n_estimators"]).mean_train_score.sort_index()
+    assert grid["rank"].tolist() == list(range(1, 28)) and fitted.index.is_unique
+    assert grid.mean_test_score.is_monotonic_decreasing and (grid.mean_test_score < grid.mean_train_score).all()
+    assert (fitted[1, 20] > fitted[1, 10]).all()
+    assert read_report(folder, "best_parameters").mean_test_score.tolist() == [grid.mean_test_score.max()]
+
+
 def test_a_regression_leaf_predicts_the_mean_of_its_training_rows(spark, medium_data, folder):
     result = tree_regression(spark, medium_data, folder.root).toPandas()
     train, test = result[result.split == "train"], result[result.split == "test"]

@@ -15,7 +15,8 @@ from wagescope.plans.charts_sql import TOP_JOB_TITLES
 from wagescope.plans.cleaning import CLEANED_COLUMNS
 from wagescope.plans.cleaning_sql import CLEAN_AND_MERGE
 from wagescope.plans.forests import ForestGrid
-from wagescope.plans.study import StudyModels, run_study, write_model_study
+from wagescope.plans.study import StudyModels, full_study_run, model_study, run_study, write_model_study
+from wagescope.runtime.concurrency import concurrently
 from wagescope.sources.tables import read_postings
 
 SMALL_MODELS = StudyModels(
@@ -62,6 +63,21 @@ def test_a_stopped_study_goes_on_from_the_failed_stage(odd_data, tmp_path, folde
     assert len(read_report(models, "forests/learning_curves")) == 16
 
 
+@pytest.mark.slow
+def test_the_studies_report_the_winners_among_all_models(spark, odd_data, folder):
+    whole, of_archive = concurrently(
+        spark,
+        lambda: full_study_run(spark, odd_data, folder.path("whole")).first(),
+        lambda: model_study(spark, odd_data, folder.path("archive")).first(),
+    )
+    assert whole.merged_rows == run_sql(CLEAN_AND_MERGE, odd_data).num_rows
+    for findings, results in ((whole, folder.subfolder("whole/models")), (of_archive, folder.subfolder("archive"))):
+        regressors, classifiers = (read_report(results, f"{task}/leaderboard") for task in ("regression", "classification"))
+        assert (len(regressors), len(classifiers), len(read_report(results, "forests/grid_results"))) == (6, 7, 27)
+        assert (findings.rmse, findings.f1) == (regressors.rmse.min(), classifiers.f1.max())
+        assert findings.silhouette == read_report(results, "segments/silhouettes").kmeans.max()
+
+
 def test_the_model_stage_names_the_columns_that_it_lacks(spark, odd_data, folder):
     with pytest.raises(InputError, match="required_skills, remote_ratio"):
         write_model_study(read_postings(spark, odd_data).drop("remote_ratio", "required_skills"), folder)
