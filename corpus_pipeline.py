@@ -26,7 +26,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and count the characters anew. Every row stays, and null stays null."""
-    return redact_pii(docs, fit_pii_model(example_sentences(spark))).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = redact_pii(docs, fit_pii_model(example_sentences(spark)))
+    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder, and the last one stays."""
+    """Apply the stages to the folder's documents. Each result goes to the shared folder, and the last one stays."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
     with temporary_tables(spark) as keep:

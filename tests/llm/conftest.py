@@ -12,8 +12,9 @@ from wagescope.llm.bpe import Codec
 from wagescope.llm.queries import TRAINING_TOKENIZER
 from wagescope.runtime.bounded import local_table
 
-# The last columns bear names that operators use for their own.
-DOCUMENT_SCHEMA = "doc_id bigint, text string, source string, ids string, score string, spans string, row string, id string"
+# Names that operators use for columns of their own.
+CLASHING_COLUMNS = "ids string, score string, spans string, row string, id string"
+DOCUMENT_SCHEMA = f"doc_id bigint, text string, source string, {CLASHING_COLUMNS}"
 
 settings.register_profile("unhurried", deadline=None)
 settings.load_profile("unhurried")

@@ -79,7 +79,8 @@ def test_an_unsupported_file_is_refused():
 def test_odd_rows_survive_a_round_trip(documents, odd_documents, codec, expected_ids):
     rows = decode_ids(encode_texts(documents(odd_documents), codec), codec).collect()
     assert len(rows) == len(odd_documents)
-    assert all((row.ids, row.decoded, row.score) == (expected_ids(row.text)[:-1], row.text or "", "extra") for row in rows)
+    for row in rows:
+        assert (row.ids, row.decoded, row.score) == (expected_ids(row.text)[:-1], row.text or "", "extra")
 
 
 def test_an_empty_table(spark, codec):

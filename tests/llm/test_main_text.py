@@ -15,7 +15,8 @@ from wagescope.llm.queries import page_texts
 from wagescope.runtime.bounded import local_table
 
 SENTENCE = "The river rose all night and by morning it had reached the lowest houses of the old town."
-STORY, STORY_TEXT = f"<h1>Flood</h1><p>{SENTENCE}</p><p>{SENTENCE}</p><p>End.</p>", f"Flood\n{SENTENCE}\n{SENTENCE}\nEnd."
+STORY = f"<h1>Flood</h1><p>{SENTENCE}</p><p>{SENTENCE}</p><p>End.</p>"
+STORY_TEXT = f"Flood\n{SENTENCE}\n{SENTENCE}\nEnd."
 LINKS = "<ul>" + "<li><a href='/x'>More news</a></li>" * 5 + "</ul>"
 REMARK = f"<p>{'A reader goes on and on. ' * 40}</p>"
 
@@ -52,7 +53,8 @@ def test_layouts(weights, page):
     [
         ("<p>a &amp;lt; b&nbsp;&#x1F600;\n\t c &copy", "a &lt; b 😀 c ©"),
         ("<article><p>un<b>broken</b> <i>words</i><br>next<P>last <b>open", "unbroken words\nnext\nlast open"),
-        ("<title>no</title><script>x = '</p>no'</script><p title='a > b'>1 < 2<!-- <p>no --> yes<style>no", "1 < 2 yes"),
+        ("<title>no</title><script>x = '</p>no'</script><p>yes<style>no", "yes"),
+        ("<p title='a > b'>1 < 2<!-- <p>no --> yes", "1 < 2 yes"),
         ("<article><header><h1>Head</h1></header>text</article><a href='cut", "Head\ntext"),
         ("only text", "only text"),
         (f"<nav>{LINKS}</nav><footer>nothing else</footer>", ""),

@@ -55,7 +55,7 @@ def tokens_by_window(pieces):
     return [windows[number] for number in range(len(windows))]
 
 
-def test_every_window_mirrors_the_corpus_however_it_is_stored(documents, odd_documents, codec, expected_ids, monkeypatch):
+def test_every_window_mirrors_the_corpus_in_any_layout(documents, odd_documents, codec, expected_ids, monkeypatch):
     monkeypatch.setattr(mixture, "STRETCH_TOKENS", 2_000)
     pieces, again = (pack_mixture(documents(odd_documents, n), codec, end_id=1, window=512).collect() for n in (1, 5))
     assert sorted(map(str, pieces)) == sorted(map(str, again))
@@ -64,7 +64,8 @@ def test_every_window_mirrors_the_corpus_however_it_is_stored(documents, odd_doc
 
     windows = tokens_by_window(pieces)
     corpus = sum(windows, Counter())
-    errors = np.array([[window[name] - 512 * n / corpus.total() for name, n in corpus.items()] for window in windows[:-1]])
+    targets = {name: 512 * tokens / corpus.total() for name, tokens in corpus.items()}
+    errors = np.array([[window[name] - target for name, target in targets.items()] for window in windows[:-1]])
     assert np.abs(errors).mean() < 1
     assert np.abs(errors.cumsum(axis=0)).max() < len(corpus)
 

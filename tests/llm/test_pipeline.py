@@ -23,7 +23,8 @@ def data_folder(data_root, tmp_path):
     """A function that makes a data folder with the sample labels and a changed table of documents."""
 
     def make(change):
-        pq.write_table(change(pq.read_table(data_root / "sf0.01" / "documents.parquet")), tmp_path / "documents.parquet")
+        docs = pq.read_table(data_root / "sf0.01" / "documents.parquet")
+        pq.write_table(change(docs), tmp_path / "documents.parquet")
         (tmp_path / "labels.parquet").symlink_to(data_root / "sf0.01" / "labels.parquet")
         return str(tmp_path)
 

@@ -46,7 +46,8 @@ def segments_of(sequences, length):
 
 def expected_segments(rows, expected_ids, length):
     encoded = ((doc_id, expected_ids(text)) for doc_id, text, _ in rows)
-    return Counter((doc_id, at, tuple(ids[at : at + length])) for doc_id, ids in encoded for at in range(0, len(ids), length))
+    cuts = ((doc_id, ids, start) for doc_id, ids in encoded for start in range(0, len(ids), length))
+    return Counter((doc_id, start, tuple(ids[start : start + length])) for doc_id, ids, start in cuts)
 
 
 def test_odd_rows_are_cut_only_where_they_exceed_a_sequence(documents, odd_documents, codec, expected_ids, tmp_path):

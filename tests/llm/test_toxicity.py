@@ -65,8 +65,10 @@ def model(spark, sample_documents):
     insults = ["numbskull blockhead", "blockhead blockhead", "numbskull and numbskull"]
     rows = [(n, f"{text[:300]} {insults[n % 3] if n % 5 == 0 else 'blockheap'}") for n, text, _ in sample_documents]
     rows += [(1000 + n, f"a much copied numbskull blockhead note {n}") for n in range(10)] + [(2000, None)]
-    labels = [(n, int(n % 5 == 0 or n >= 1000), "clashing") for n, _ in rows] + [(1, None, ""), (None, 1, ""), (1, 0, "")]
-    return fit_toxicity(local_table(spark, rows, "doc_id bigint, text string"), local_table(spark, labels, LABEL_SCHEMA))
+    labels = [(n, int(n % 5 == 0 or n >= 1000), "clashing") for n, _ in rows]
+    labels += [(1, None, ""), (None, 1, ""), (1, 0, "")]
+    docs = local_table(spark, rows, "doc_id bigint, text string")
+    return fit_toxicity(docs, local_table(spark, labels, LABEL_SCHEMA))
 
 
 def test_misspelled_abuse_is_caught_and_quotation_is_not(documents, model):
@@ -74,7 +76,7 @@ def test_misspelled_abuse_is_caught_and_quotation_is_not(documents, model):
     rows = score_toxicity(docs, model).collect()
     assert len(rows) == 2 * len(ABUSIVE + HARMLESS) and all(0 <= row.score <= 1 for row in rows)
     assert {row.text for row in rows if row.score >= 0.5} == set(ABUSIVE)
-    assert {(row.text, row.score) for row in drop_toxic(docs, model).collect()} == {(text, "extra") for text in HARMLESS}
+    assert set(drop_toxic(docs, model).select("text", "score").collect()) == {(text, "extra") for text in HARMLESS}
 
 
 def test_without_labels_the_seed_terms_apply(spark, documents):

@@ -30,7 +30,8 @@ PAGES = [
 
 
 def pages(spark, rows):
-    return local_table(spark, [(*row, "x", "y") for row in rows], "page_id int, url string, html string, file string, payload string")
+    schema = "page_id int, url string, html string, file string, payload string"
+    return local_table(spark, [(*row, "x", "y") for row in rows], schema)
 
 
 @pytest.fixture
@@ -95,5 +96,6 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_a_corpus(spark, data_root):
     rows = pq.read_table(data_root / "sf0.001" / "pages.parquet").to_pylist()
-    expected = {(row["page_id"], len(row["html"].encode()), hashlib.sha1(row["html"].encode()).hexdigest()) for row in rows}
+    payloads = ((row["page_id"], row["html"].encode()) for row in rows)
+    expected = {(page_id, len(payload), hashlib.sha1(payload).hexdigest()) for page_id, payload in payloads}
     assert {row[:3] for row in archived_pages(spark, str(data_root / "sf0.001")).collect()} == expected

@@ -20,7 +20,7 @@ class Calibration:
         return sigmoid(self.intercept + self.slope * scores)
 
     def fitted(self, scores: np.ndarray, labels: np.ndarray) -> Self:
-        """The likeliest line under a normal prior of variance 1 around this one, which stands where data say nothing."""
+        """The likeliest line under a normal prior of variance 1 around this one, which stands without data."""
         design = np.column_stack([np.ones(len(scores)), scores])
         prior = np.array([self.intercept, self.slope])
         line = prior.copy()

@@ -19,7 +19,7 @@ BLOCK_COLUMNS = 16
 # The chance that one test abandons a candidate exactly as near as the k-th neighbour. For nearer ones it is far less.
 SIGNIFICANCE = 1e-3
 
-# A whole block is one matrix product, which is cheaper than picking out candidates until no more than this share is left.
+# A whole block is one matrix product, which is cheaper than picking out candidates until only this share is left.
 _SPARSE_SHARE = 0.2
 # Covers the rounding of single precision, so that ties reach the exact scoring.
 _SLACK = 1e-5
@@ -61,7 +61,7 @@ class Rotation:
 
     @cached_property
     def critical_shares(self) -> np.ndarray:
-        """For each block, the share of a squared distance that the columns up to it exceed only with ``SIGNIFICANCE``."""
+        """Per block, the share of a squared distance that the columns up to it exceed only with ``SIGNIFICANCE``."""
         width = self.matrix.shape[1]
         seen = np.arange(1, self.blocks)[:, None] * width // self.blocks
         shares = (np.arange(10_000) + 0.5) / 10_000

@@ -36,7 +36,7 @@ _AUDIT_CELLS = 2**21
 def embedding_duplicate_classes(
     embeddings: DataFrame, threshold: float = THRESHOLD, within: str = "label", target_recall: float = TARGET_RECALL
 ) -> DataFrame:
-    """For each row: ``vec_id``, ``n_links``, ``component_id`` (the lowest id that links reach), ``kept`` and ``recall``.
+    """Per row: ``vec_id``, ``n_links``, ``component_id`` (the lowest id that links reach), ``kept`` and ``recall``.
 
     Vectors with equal values in the column ``within`` are linked if their cosine, in double precision, is found to be
     at least ``threshold``. ``recall`` is the mean share of their true links that the audited vectors got, or 1 if
@@ -60,7 +60,9 @@ def embedding_duplicate_classes(
         return checkpoint(named.withColumns({"kept": F.equal_null("vec_id", "component_id"), "recall": F.lit(recall)}))
 
 
-def _classes(rows: DataFrame, length: int, threshold: float, target_recall: float, keep: Store) -> tuple[DataFrame, float]:
+def _classes(
+    rows: DataFrame, length: int, threshold: float, target_recall: float, keep: Store
+) -> tuple[DataFrame, float]:
     """The ``links`` and ``component`` of every ``id``, and the audited recall. Equal vectors are one node."""
     nodes = keep(rows.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     largest_group = nodes.groupBy("label").count().agg(F.max("count")).first()[0]

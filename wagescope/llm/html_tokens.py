@@ -35,8 +35,10 @@ FURNITURE_WORDS = frozenset(
     "navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sharing "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# A class that begins with one of these words describes a state or a topic, as in "has-sidebar".
-DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
+# A class with one of these words describes a state or a topic, as in "has-sidebar".
+DESCRIBING_WORDS = frozenset("category has is layout no tag with without".split())
+# A header with one of these words holds the headline of the article.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -74,8 +76,9 @@ class _OpenElements:
         if name == "a" or name == self._stack[-1][0] and name in ("li", "dd", "dt", "td", "th"):
             self.close(name)
         _, zone, sealed = self._stack[-1]
+        sealed = sealed and name != "main"
         marked = None if sealed else _marked_zone(name, attributes, zone)
-        # Nothing inside furniture is an article, except that some sites wrap their whole page in a form.
+        # An article inside furniture is a teaser or a comment, except that some sites wrap the whole page in a form.
         self._stack.append((name, marked or zone, sealed or marked == FURNITURE and name != "form"))
         self.count[name] += 1
 
@@ -120,10 +123,9 @@ def _marked_zone(name: str, attributes: str, outer_zone: str) -> str | None:
     values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
     names = [label for key in ("class", "id", "role", "itemprop") if key in values for label in values[key].split()]
     parts = (label.replace("_", "-").split("-") for label in names)
-    words = {word for label in parts if label[0] not in DESCRIBING_WORDS for word in label}
+    words = {word for label in parts if DESCRIBING_WORDS.isdisjoint(label) for word in label}
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    # The header of an article holds its headline; any other header belongs to the site.
-    site_header = outer_zone != ARTICLE and (name == "header" or "header" in words and words.isdisjoint(("entry", "post")))
+    site_header = "header" in (name, *words) and outer_zone != ARTICLE and words.isdisjoint(ARTICLE_WORDS)
     if hidden or site_header or name in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS):
         return FURNITURE
     if name in ("article", "main") or values.get("role") == "main" or not ARTICLE_NAMES.isdisjoint(names):

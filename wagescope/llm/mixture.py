@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagescope.llm.bpe import Codec
-from wagescope.llm.tasks import PerWorker, as_binaries, as_lists, from_binaries, offsets_of, ranges, slices, text_slices
+from wagescope.llm.tasks import PerWorker, as_binaries, as_lists, from_binaries, ranges, slices, text_slices
 from wagescope.operators.ranking import running_totals
 from wagescope.runtime.storage import store
 

@@ -2,7 +2,7 @@
 
 1. Documents with equal sets are linked to the first of them, which stands for all from then on.
 2. Documents that agree in a band of their sketches share a bucket. Each is verified against the bucket's first
-   document, which settles a group of copies of any size in linear work.
+   document, its pivot, which settles a group of copies of any size in linear work.
 3. Where a bucket still holds several classes, their sketches are compared in tiles. Documents that may be similar form
    neighbourhoods, in whose tiles the full sets decide. So every pair that shares a bucket is accounted for.
 
@@ -58,10 +58,11 @@ def near_duplicate_classes(
         sets = keep(_shingle(texts.join(members.select("id").distinct(), "id", "semi").distinct(), shingle_words))
 
         settled = connected_components(copy_links.union(_links_to_pivots(members, sets, least)))
-        neighbourhoods = _open_neighbourhoods(_with_sides(members, settled), originals, least_agreement(threshold), keep)
+        neighbourhoods = _open_neighbourhoods(_with_sides(members, settled), originals, threshold, keep)
         remaining = _links_in_neighbourhoods(_with_sides(neighbourhoods, settled), sets, least, keep)
         classes = _with_sides(sketches.select("id", "n_shingles"), connected_components(settled.union(remaining)))
-        return checkpoint(classes.selectExpr("id AS doc_id", "n_shingles", "side AS component_id", "id <=> side AS kept"))
+        named = classes.selectExpr("id AS doc_id", "n_shingles", "side AS component_id", "id <=> side AS kept")
+        return checkpoint(named)
 
 
 def drop_near_duplicates(
@@ -118,11 +119,12 @@ def _collapse_equal_sets(sketches: DataFrame, keep: Store) -> tuple[DataFrame, D
 
 
 def _bucket_members(originals: DataFrame, width: int, keep: Store) -> DataFrame:
-    """The members of every bucket, called ``group``, that has several: with its ``size`` and its first, the ``pivot``."""
+    """The members of every bucket, called ``group``, that has several: with its ``size`` and its ``pivot``."""
     band = F.explode(F.sequence(F.lit(0), F.lit(SKETCH_SIZE // width - 1))).alias("band")
     bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * width + 1, F.lit(width))).alias("group")
     entries = originals.select("id", "sketch", band).select(bucket, "id")
-    buckets = keep(entries.groupBy("group").agg(F.count("*").alias("size"), F.min("id").alias("pivot")).where("size > 1"))
+    counted = entries.groupBy("group").agg(F.count("*").alias("size"), F.min("id").alias("pivot"))
+    buckets = keep(counted.where("size > 1"))
     return keep(attach_large(entries, buckets, ["group"], buckets.select("group", "size")).where("size > 1"))
 
 
@@ -139,8 +141,9 @@ def _with_sides(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components.toDF("id", "side"), "id", "left").withColumn("side", F.coalesce("side", "id"))
 
 
-def _open_neighbourhoods(members: DataFrame, originals: DataFrame, agreement: int, keep: Store) -> DataFrame:
+def _open_neighbourhoods(members: DataFrame, originals: DataFrame, threshold: float, keep: Store) -> DataFrame:
     """Group the documents whose sketches come close to that of a bucket mate on another side."""
+    agreement = least_agreement(threshold)
 
     def plausible_pairs(tiles: Iterator[Tile]) -> Iterator[dict[str, np.ndarray]]:
         for left, right in tiles:
@@ -151,7 +154,8 @@ def _open_neighbourhoods(members: DataFrame, originals: DataFrame, agreement: in
 
     # In a bucket of two, the pivot was the only partner.
     tiled = tiles_across_sides(members.where("size > 2").withColumn("weight", F.lit(1)), BLOCK_SKETCHES, keep)
-    edges = map_tiles(tiled.join(originals, "id"), lambda tiles: to_stars(gathered(plausible_pairs(tiles))), EDGE_SCHEMA)
+    sketched = tiled.join(originals, "id")
+    edges = map_tiles(sketched, lambda tiles: to_stars(gathered(plausible_pairs(tiles))), EDGE_SCHEMA)
     components = connected_components(edges).toDF("id", "group")
     return components.union(components.select("group", "group").distinct())
 

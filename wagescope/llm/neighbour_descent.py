@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagescope.clustering.components import to_stars
-from wagescope.llm.tasks import gathered, sorted_groups
+from wagescope.llm.tasks import gathered
 from wagescope.llm.tiles import Tile, map_tiles, tiles_of_all
 from wagescope.llm.vectors import as_matrix, unit_rows
 from wagescope.operators.joins import attach_large
 from wagescope.operators.ranking import top_k
-from wagescope.runtime.arrays import to_lists, to_numpy
+from wagescope.runtime.arrays import sorted_groups, to_lists, to_numpy
 from wagescope.runtime.storage import Store
 
 FIRST_LIST, LONGEST_LIST = 4, 32
@@ -40,8 +40,10 @@ BLOCK_ROWS = 512
 _ENTRY_SCHEMA = "id bigint, neighbour bigint, cosine double"
 
 
-def seed_entries(nodes: DataFrame, length: int, largest_group: int, threshold: float, seed: int, keep: Store) -> DataFrame:
-    """First neighbours for ``nodes`` (``id``, ``label``, ``vector``): the nearest in the cells of random hyperplanes."""
+def seed_entries(
+    nodes: DataFrame, length: int, largest_group: int, threshold: float, seed: int, keep: Store
+) -> DataFrame:
+    """First neighbours for ``nodes`` (``id``, ``label``, ``vector``): the nearest in cells cut by random planes."""
     bits = max(1, math.ceil(math.log2(largest_group / CELL_ROWS)))
     parted = 1 - (1 - math.acos(threshold) / math.pi) ** bits
     cuttings = next((count for count in range(1, MAX_CUTTINGS) if parted**count <= SEED_MISS), MAX_CUTTINGS)
@@ -121,7 +123,8 @@ def _local_joins(lists: DataFrame, nodes: DataFrame, threshold: float) -> DataFr
             yield _nearest(ids, ids, np.where(better & (fresh[:, None] | fresh), cosines, -np.inf), threshold)
 
     ordered = members.repartition("centre").sortWithinPartitions("centre", "id")
-    return ordered.mapInArrow(lambda batches: gathered(improvements(batches)), _ENTRY_SCHEMA).union(backward.drop("fresh"))
+    met = ordered.mapInArrow(lambda batches: gathered(improvements(batches)), _ENTRY_SCHEMA)
+    return met.union(backward.drop("fresh"))
 
 
 def _nearest(ours: np.ndarray, theirs: np.ndarray, cosines: np.ndarray, threshold: float) -> dict[str, np.ndarray]:

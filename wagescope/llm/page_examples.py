@@ -23,7 +23,7 @@ LAYOUTS = (
     "<div>{teasers}</div><div class='comments'>{remarks}</div><div>{short}</div>",
     "<div><div>{short}</div><div>{links}</div></div><div><div>{headline}{body}</div><div>{teasers}</div></div>"
     "<div>{remarks}</div><hr><div><span>{short}</span>{links}</div>",
-    "<table><tr><td><img src='logo.png'>{short}</td></tr><tr><td>{links}</td><td>{headline}{body}</td><td>{teasers}</td>"
+    "<table><tr><td><img src='top.png'>{short}</td></tr><tr><td>{links}</td><td>{headline}{body}</td><td>{teasers}</td>"
     "</tr><tr><td><center><font>{short}</font></center></td></tr></table>",
 )
 
@@ -49,7 +49,7 @@ def _page(draw: random.Random, layout: str) -> tuple[str, str]:
         short=_words(draw, 2, 7),
         sentence=_words(draw, 8, 20),
     )
-    html = f"<!DOCTYPE html><html><head><meta charset='utf-8'><title>{headline}</title></head><body>{body}</body></html>"
+    html = f"<html><head><meta charset='utf-8'><title>{headline}</title></head><body>{body}</body></html>"
     return html, "\n".join([headline, *(text for _, text in blocks if text)])
 
 

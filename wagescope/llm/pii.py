@@ -29,7 +29,7 @@ _WIDE_ENCODING, _WIDE_BYTES, _WIDE_MARK = "UTF-32", 4, b"\x00\x00\xfe\xff"
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The trees, the calibration of their margin, and the least probability that selects a span of each of ``KINDS``."""
+    """The trees, the calibration of their margin, and for each of ``KINDS`` the probability that selects a span."""
 
     trees: list[Tree]
     calibration: Calibration
@@ -59,7 +59,8 @@ def fit_pii_model(examples: DataFrame, training_candidates: int = TRAINING_CANDI
     margins, kinds, labels = sum(tree.predict(rows[held_out]) for tree in trees), kinds[held_out], labels[held_out]
     calibration = Calibration(intercept=0.0, slope=1.0).fitted(margins, labels)
     probabilities = calibration.probability(margins)
-    thresholds = [_cheapest_threshold(probabilities[kinds == kind], labels[kinds == kind]) for kind in range(len(KINDS))]
+    by_kind = (kinds == kind for kind in range(len(KINDS)))
+    thresholds = [_cheapest_threshold(probabilities[own], labels[own]) for own in by_kind]
     return PiiModel(trees, calibration, thresholds)
 
 
@@ -74,7 +75,7 @@ def find_pii(docs: DataFrame, model: PiiModel, text: str = "text", output: str =
 
 
 def redact_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
-    """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans are replaced as one, by the kind of the first.
+    """Replace each span by its kind, as in ``[EMAIL]``. Overlapping spans are replaced as one, named as the first.
 
     Texts without spans, null ones included, and all other columns stay as they are.
     """

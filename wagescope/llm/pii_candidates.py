@@ -101,7 +101,8 @@ GENERATORS = (
     ),
     Generator(
         "card_number",
-        r"(?<![0-9A-Za-z])(?:[0-9]{12,19}+|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{5})(?![0-9A-Za-z])",
+        r"(?<![0-9A-Za-z])(?:[0-9]{12,19}+|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ .-][0-9]{6}[ .-][0-9]{5})"
+        r"(?![0-9A-Za-z])",
         cues="card|visa|mastercard|amex|karte|carte|tarjeta",
     ),
     Generator(
@@ -152,7 +153,7 @@ UNITS = "%|usd|eur|dollars|euros|km|kg|bytes|units|people"
 
 
 def candidates(text: Column) -> Column:
-    """An array of ``kind`` (a position in ``KINDS``), ``start``, ``end``, ``value``, and the text ``before`` and ``after``.
+    """An array of ``kind`` (a position in ``KINDS``), ``start``, ``end``, ``value``, ``before`` and ``after``.
 
     Offsets count code points from 0, and the end is exclusive. The context stops at a neighbour of the same kind.
     """
@@ -161,8 +162,7 @@ def candidates(text: Column) -> Column:
         def may_match(generator: Generator) -> Column:
             return reduce(operator.or_, map(text.contains, generator.signs)) if generator.signs else has_digit
 
-        numbered = enumerate(GENERATORS)
-        return F.array(*(F.when(may_match(generator), _scan(text, kind, generator.pattern)) for kind, generator in numbered))
+        return F.array(*(F.when(may_match(own), _scan(text, kind, own.pattern)) for kind, own in enumerate(GENERATORS)))
 
     return F.flatten(F.transform(F.filter(let(text.rlike("[0-9]"), scans), F.isnotnull), _located))
 

@@ -27,7 +27,12 @@ class Formats(NamedTuple):
 
 # In a format, each of these signs stands for a random character. "~" is a word, "^" a name, "!" a Luhn check digit
 # and "??" the check digits of an IBAN.
-SIGNS = {"#": string.digits, "%": "0123456789abcdef", "&": string.ascii_uppercase, "*": string.ascii_letters + "0123456"}
+SIGNS = {
+    "#": string.digits,
+    "%": "0123456789abcdef",
+    "&": string.ascii_uppercase,
+    "*": string.ascii_letters + string.digits,
+}
 
 FORMATS = {
     "mailbox": Formats(
@@ -56,7 +61,7 @@ FORMATS = {
         ("SSN ", "social security number: ", "passport no. ", "tax ID "),
     ),
     "bank_account": Formats(
-        ("DE?? #### #### #### #### ##", "GB??&&&&##############", "ES?? #### #### #### #### ####", "NL??&&&&##########"),
+        ("DE?? #### #### #### #### ##", "GB??&&&&##############", "ES??" + " ####" * 5, "NL??&&&&##########"),
         ("&&## #### #### ####", "&&##&&##&&######"),
         ("IBAN ", "account: ", "Konto "),
     ),
@@ -81,9 +86,10 @@ FORMATS = {
 # What looks like personal data to a generator and never is, and the words around values that belong to things.
 HARMLESS_FORMATS = ("1#:##:##", "#.##.##", "19##-20##", "### ### ###", "##-##-##", "~/~/~/~#/~", "#.###.###")
 IMPERSONAL_FRAMES = (
-    "order {}|invoice no. {}|ISBN {}|SKU: {}|serial number {}|tracking code {}|version {}|commit {}|sha1={}|checksum: {}"
-    "|ticket #{}|$ {}|{} USD|{} bytes|{} units|the file name is {}|model name: {}|count = {}|size: {}|Dear {}"
-).split("|")
+    *("order {}", "invoice no. {}", "ISBN {}", "SKU: {}", "serial number {}", "tracking code {}", "ticket #{}"),
+    *("version {}", "commit {}", "sha1={}", "checksum: {}", "the file name is {}", "model name: {}", "Dear {}"),
+    *("$ {}", "{} USD", "{} bytes", "{} units", "count = {}", "size: {}"),
+)
 
 
 def example_sentences(spark: SparkSession, count: int = EXAMPLES, seed: int = 0) -> DataFrame:

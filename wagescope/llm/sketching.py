@@ -13,17 +13,18 @@ import pyarrow.compute as pc
 import xxhash
 
 from wagescope.llm.tasks import byte_lengths, offsets_of, ranges
+from wagescope.runtime.arrays import hashed
 
 SKETCH_SIZE = 256
 
-# The chance to miss a pair that lies exactly at the threshold: because no band agrees, or because too few coordinates do.
+# The chance to miss a pair exactly at the threshold: because no band agrees, or because too few coordinates do.
 BAND_MISS = 1e-5
 AGREEMENT_MISS = 1e-7
 
 _EMPTY = np.iinfo(np.uint64).max
 _ROUND_BITS = 10
-# The increment and the multipliers of SplitMix64.
-_GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
+# Any large odd number serves to weigh the words of a shingle by their places.
+_PLACE_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_sets(texts: pa.StringArray, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +39,7 @@ def shingle_sets(texts: pa.StringArray, shingle_words: int) -> tuple[np.ndarray,
     padded[ranges(starts[:-1], word_counts)] = words
     rolled = np.zeros(starts[-1], np.uint64)
     for step in range(shingle_words):
-        rolled *= np.uint64(_GOLDEN)
+        rolled *= _PLACE_FACTOR
         rolled += padded[step : step + len(rolled)]
 
     counts = np.maximum(word_counts - shingle_words + 1, word_counts > 0)
@@ -64,7 +65,7 @@ def fast_sketches(offsets: np.ndarray, elements: np.ndarray, size: int = SKETCH_
         if not len(unfilled):
             break
         thrown = elements[ranges(offsets[unfilled], sizes[unfilled])] if number else elements
-        draws = _mixed(thrown + np.uint64(_GOLDEN * (number + 1) % 2**64))
+        draws = hashed(number, thrown)
         bins = (draws % np.uint64(size)).astype(np.int64) if number < size else number - size
         values = draws >> np.uint64(_ROUND_BITS) | np.uint64(number << 64 - _ROUND_BITS)
         np.minimum.at(sketches.ravel(), np.repeat(unfilled * size, sizes[unfilled]) + bins, values)
@@ -95,10 +96,3 @@ def _word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     is_word = byte_lengths(pieces.flatten()) > 0
     return np.diff(offsets_of(is_word)[pieces.offsets.to_numpy()]), hashes[numbered.indices.to_numpy()[is_word]]
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    for shift, multiplier in ((30, _MIX_1), (27, _MIX_2)):
-        values ^= values >> np.uint64(shift)
-        values *= np.uint64(multiplier)
-    return values ^ values >> np.uint64(31)

@@ -76,23 +76,6 @@ def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)])]
 
 
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Iterable[str]) -> Iterator[pa.RecordBatch]:
-    """The runs of rows that agree in the null-free ``keys``, one run at a time."""
-    held, held_key = [], None
-    for batch in filter(len, batches):
-        columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
-        cuts = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1
-        for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
-            key = [column[start] for column in columns]
-            if held and key != held_key:
-                yield held[0] if len(held) == 1 else pa.concat_batches(held)
-                held = []
-            held.append(batch.slice(start, stop - start))
-            held_key = key
-    if held:
-        yield pa.concat_batches(held)
-
-
 def gathered(parts: Iterable[dict[str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     """Join many small results, each a dictionary of columns, into batches that are worth sending."""
     held, rows = [], 0

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagescope.llm.tasks import sorted_groups
 from wagescope.operators.joins import attach_large
+from wagescope.runtime.arrays import sorted_groups
 from wagescope.runtime.storage import Store
 
 # The two blocks of a tile. They are the same object where a block meets itself.
@@ -51,7 +51,9 @@ def tiles_across_sides(members: DataFrame, block_weight: int, keep: Store) -> Da
     return _repeat(_with_plan(members, keep(plan.where("sides > 1"))).withColumns(places), "side")
 
 
-def map_tiles(tiled: DataFrame, compare: Callable[[Iterator[Tile]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+def map_tiles(
+    tiled: DataFrame, compare: Callable[[Iterator[Tile]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
     """Bring the rows of each tile together, and give each task's tiles to ``compare``."""
 
     def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tile]:

@@ -156,7 +156,7 @@ def _by_key(vocabulary: DataFrame) -> DataFrame:
 def _candidates(vocabulary: DataFrame, toxic_share: float) -> list[Row]:
     """Keys from the strongest on. Of equals, words go first, then longer stems.
 
-    ``new_share`` is how often a new word under the key is toxic. By Good and Turing, new words behave like those seen once.
+    ``new_share`` is how often a new word under the key is toxic: by Good and Turing, as often as one seen once.
     """
     total = F.col("toxic") + F.col("clean")
     new_share = (F.count_if((total == 1) & (F.col("toxic") == 1)) + 1) / (F.count_if(total == 1) + 2)

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wagescope.llm.tasks import create_file, open_file, sorted_groups
+from wagescope.llm.tasks import create_file, open_file
 from wagescope.llm.warc_format import RESPONSE, REVISIT, info_record, page_record, parse_page, target_uri
 from wagescope.operators.joins import attach
+from wagescope.runtime.arrays import sorted_groups
 from wagescope.runtime.storage import Store, store_at, temporary_tables
 
 MIN_REVISIT_BYTES = 1000
@@ -82,7 +83,8 @@ def read_warc(selection: DataFrame, folder: str) -> DataFrame:
         for section in sorted_groups(batches, ["file", "section"]):
             yield from _in_batches(_read_section(section, folder), RECORD_SCHEMA)
 
-    wanted = selection.selectExpr("file", f"offset DIV {SECTION_BYTES} AS section", "offset", "length", "payload_digest")
+    section = f"offset DIV {SECTION_BYTES} AS section"
+    wanted = selection.selectExpr("file", section, "offset", "length", "payload_digest")
     ordered = wanted.repartition("file", "section").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(read, from_arrow_schema(RECORD_SCHEMA))
 
@@ -116,9 +118,8 @@ def _with_record_types(pages: DataFrame, min_revisit_bytes: int, keep: Store) ->
     copies = large.groupBy("payload_digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies"))
     matched = attach(digested, keep(copies.where("copies > 1").drop("copies")), ["payload_digest"])
     revisits = F.col("refers_to") > F.col("page_id")
-    return matched.withColumns(
-        {"record_type": F.when(revisits, REVISIT).otherwise(RESPONSE), "refers_to": F.when(revisits, F.col("refers_to"))}
-    )
+    typed = matched.withColumn("record_type", F.when(revisits, REVISIT).otherwise(RESPONSE))
+    return typed.withColumn("refers_to", F.when(revisits, F.col("refers_to")))
 
 
 def _write_archive(pages: Iterable[dict], folder: str, date: str, archive_bytes: int) -> Iterator[dict]:
