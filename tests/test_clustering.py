@@ -112,7 +112,8 @@ def test_ward_cuts_are_nested_by_the_cheapest_joins(spark, medium_data):
 
 
 def test_every_number_of_segments_is_as_tight_as_promised(spark, odd_data, folder):
-    points, scores = segment_points(odd_data).to_numpy(), segments.silhouette_by_k(spark, odd_data, folder.root).toPandas()
+    points = segment_points(odd_data).to_numpy()
+    scores = segments.silhouette_by_k(spark, odd_data, folder.root).toPandas()
     squares, best = scores.pivot(index="k", columns="algorithm", values="within_ss"), scores[scores.is_best]
     lowest = np.array([brute_force.best_kmeans_squares(points, k) for k in range(2, 9)])
     assert (scores.row_count == len(points)).all()

@@ -52,7 +52,8 @@ def test_every_node_has_the_mean_and_the_best_split_of_its_drawn_rows(classify,
 
 def test_a_tree_cut_at_a_depth_is_the_tree_grown_to_that_depth():
     features, labels = planted(300, classify=True)
-    (growth, bins, deep), (_, _, shallow) = (grown_in_a_task(features, labels * 999, 4, depth, 2, 3) for depth in (30, 3))
+    growth, bins, deep = grown_in_a_task(features, labels * 999, 4, 30, 2, 3)
+    *_, shallow = grown_in_a_task(features, labels * 999, 4, 3, 2, 3)
     for tall, short in zip(deep, shallow):
         np.testing.assert_array_equal(descend(tall, bins, [3, 30], growth)[0], descend(short, bins, [30], growth)[0])
 

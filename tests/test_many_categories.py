@@ -46,7 +46,8 @@ def test_the_logistic_model_meets_the_conditions_of_its_optimum(spark, wide_data
     errors, numbers = rows.high_salary - rows.probability, rows[list(NUMERIC_FEATURES)]
     scores = (numbers - numbers.mean()) / numbers.std(ddof=0)
     # At the optimum, each coefficient is the sum of its slot's products with the errors.
-    implied = scores @ (errors @ scores) + sum(errors.groupby(rows[name]).transform("sum") for name in CATEGORICAL_FEATURES)
+    of_categories = sum(errors.groupby(rows[name]).transform("sum") for name in CATEGORICAL_FEATURES)
+    implied = scores @ (errors @ scores) + of_categories
     assert np.ptp(np.log(rows.probability / (1 - rows.probability)) - implied) < 1e-3
     assert errors.sum() == pytest.approx(0, abs=1e-4)
 
@@ -62,7 +63,9 @@ def test_the_leaves_of_a_tree_hold_their_means(spark, wide_data):
     np.testing.assert_allclose(leaves, leaves.index)
 
 
-@pytest.mark.parametrize("learner", [RandomForest(8), Boosting(trees=6, depth=4, rate=0.4), NeuralNetwork(max_passes=8)])
+@pytest.mark.parametrize(
+    "learner", [RandomForest(8), Boosting(trees=6, depth=4, rate=0.4), NeuralNetwork(max_passes=8)]
+)
 def test_the_other_learners_learn(spark, wide_data, learner):
     data = SalaryData.of(spark.read.parquet(f"{wide_data}/postings.parquet"))
     held_out = holdout_predictions(data.examples(classify=False), learner).where("is_test").toPandas()

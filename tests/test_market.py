@@ -22,7 +22,8 @@ def test_pay_is_compared_with_the_least_squares_fit(spark, odd_data):
         groups, found = rows.explode(dimension).groupby(dimension), result.loc[dimension]
         assert found.row_count.to_dict() == groups.size().to_dict()
         np.testing.assert_allclose(found.iloc[:, 1:3], groups[["salary_usd", "expected"]].mean(), atol=1e-3)
-    np.testing.assert_allclose(result.pay_ratio, result.mean_salary / result.expected_salary.where(lambda pay: pay >= 1))
+    divisor = result.expected_salary.where(result.expected_salary >= 1)
+    np.testing.assert_allclose(result.pay_ratio, result.mean_salary / divisor)
 
 
 def test_new_postings_go_to_the_nearer_centre_of_the_archive(spark, odd_data, folder):
@@ -35,7 +36,7 @@ def test_new_postings_go_to_the_nearer_centre_of_the_archive(spark, odd_data, fo
     assert segments.years_experience.mean().is_monotonic_increasing
 
     archive = load_postings(odd_data)[list(SEGMENT_FEATURES)].pipe(lambda axes: axes.fillna(axes.median()))
-    new = pd.read_parquet(folder.path("assigned"), columns=["row_ord", *SEGMENT_FEATURES]).set_index("row_ord").sort_index()
+    new = pd.read_parquet(folder.path("assigned")).set_index("row_ord").sort_index()[list(SEGMENT_FEATURES)]
     expected = distances(((new - archive.mean()) / archive.std(ddof=0)).to_numpy(), centres)
     np.testing.assert_allclose(result[["junior_distance", "senior_distance"]], expected)
     assert ((result.segment == "senior") == expected.argmin(axis=1)).all()

@@ -72,7 +72,8 @@ def test_the_studies_report_the_winners_among_all_models(spark, odd_data, folder
     )
     assert whole.merged_rows == run_sql(CLEAN_AND_MERGE, odd_data).num_rows
     for findings, results in ((whole, folder.subfolder("whole/models")), (of_archive, folder.subfolder("archive"))):
-        regressors, classifiers = (read_report(results, f"{task}/leaderboard") for task in ("regression", "classification"))
+        regressors = read_report(results, "regression/leaderboard")
+        classifiers = read_report(results, "classification/leaderboard")
         assert (len(regressors), len(classifiers), len(read_report(results, "forests/grid_results"))) == (6, 7, 27)
         assert (findings.rmse, findings.f1) == (regressors.rmse.min(), classifiers.f1.max())
         assert findings.silhouette == read_report(results, "segments/silhouettes").kmeans.max()

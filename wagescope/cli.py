@@ -65,7 +65,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the folder for the results")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument(
-            "--split-csv", action="store_true", help="read large CSV files in many tasks; no field may hold a line break"
+            "--split-csv", action="store_true", help="read a large CSV file in many tasks, if no field spans lines"
         )
     return parser
 

@@ -148,7 +148,8 @@ def _add_tree(block: Block, splits: np.ndarray, leaves: np.ndarray, classify: bo
     margins = list(map(np.add, block["margin"], added))
     estimates = list(map(sigmoid, margins)) if classify else margins
     curvatures = [estimate * (1 - estimate) if classify else None for estimate in estimates]
-    return {**block, "margin": margins, "slope": list(map(np.subtract, estimates, block["label"])), "curvature": curvatures}
+    slopes = list(map(np.subtract, estimates, block["label"]))
+    return {**block, "margin": margins, "slope": slopes, "curvature": curvatures}
 
 
 def _histograms(block: Block, splits: np.ndarray, summed: np.ndarray, size: int, count: bool) -> Sums:

@@ -33,7 +33,8 @@ def grow(trees: np.ndarray, numbers: np.ndarray, drawn: Sequence[np.ndarray], gr
         level = np.zeros(len(root), NODE)
         level["value"], level["cut"], level["children"] = nodes.values, NO_CUT, first + np.arange(len(root))[:, None]
         level["gain"][parent], level["feature"][parent], level["cut"][parent] = splits.gain, splits.feature, splits.cut
-        level["children"][parent] = first + len(root) + split_of[parent, None] + count * (larger_side[:, None] != (0, 1))
+        is_smaller = larger_side[:, None] != (False, True)
+        level["children"][parent] = first + len(root) + split_of[parent, None] + count * is_smaller
         levels.append(level)
         roots.append(root)
 
@@ -45,7 +46,8 @@ def grow(trees: np.ndarray, numbers: np.ndarray, drawn: Sequence[np.ndarray], gr
         moved, origin = going[moving], node[moving]
         node[moving] += count
 
-        tally, total = _divided(tally[parent], origin, row_tally[moved]), _divided(total[parent], origin, row_total[moved])
+        tally = _divided(tally[parent], origin, row_tally[moved])
+        total = _divided(total[parent], origin, row_total[moved])
         wholes = np.zeros((2, len(root)), np.int64)
         wholes[:, parent] = (tally * (tally >= 2 * growth.min_leaf * _ONE_ROW) * (total > 0)).reshape(2, count)
         histogram.divide(moved, row_tally[moved], row_total[moved], np.array([split_of, split_of + count]), wholes)

@@ -57,7 +57,8 @@ class FeatureEncoding:
         A code is the position among the column's categories, or -1 if the category is unknown.
         """
         first_slots = self.layout.first_slots[len(self.medians) :]
-        codes = (F.coalesce(F.col(f"{name}_slot") - at, F.lit(-1)) for name, at in zip(self.category_sizes, first_slots))
+        slots = (F.col(f"{name}_slot") for name in self.category_sizes)
+        codes = (F.coalesce(slot - first, F.lit(-1)) for slot, first in zip(slots, first_slots))
         features = F.array(*filled_numbers(self.medians).values(), *codes).cast("array<double>")
         return with_indicator_slots(df, self.indicators, list(self.category_sizes)).withColumn("features", features)
 

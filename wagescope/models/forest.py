@@ -134,7 +134,7 @@ class ForestModel:
             gains = np.zeros((len(shape.label_ranges), shape.growth.bins.layout.width))
             for (fit, _, _), branch in _branches_of(lot, shape, is_grown).items():
                 inner = branch[branch["cut"] != NO_CUT]
-                gains[fit] += np.bincount(shape.growth.slots(inner["feature"], inner["cut"]), inner["gain"], gains.shape[1])
+                np.add.at(gains[fit], shape.growth.slots(inner["feature"], inner["cut"]), inner["gain"].astype(float))
             fit, slot = np.nonzero(gains)
             return pa.record_batch({"fit": fit.astype(np.int32), "slot": slot.copy(), "gain": gains[fit, slot]})
 
@@ -142,7 +142,8 @@ class ForestModel:
             lambda batches: map(add_up, sorted_groups(batches, ["lot"])), "fit int, slot bigint, gain double"
         )
         gains = union_aligned([of_branches, *(splits.select("fit", "slot", "gain").dropna() for splits in self.trunk)])
-        return gains.groupBy("fit", "slot").agg((F.sum("gain") * F.get(doubles(shape.step_sizes**2), "fit")).alias("gain"))
+        in_label_units = F.sum("gain") * F.get(doubles(shape.step_sizes**2), "fit")
+        return gains.groupBy("fit", "slot").agg(in_label_units.alias("gain"))
 
     def save(self, folder: ResultFolder) -> None:
         """Write the forest. Its shape comes last, so a forest that was not written to the end does not load."""
@@ -150,7 +151,8 @@ class ForestModel:
 
         def branch_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lot in sorted_groups(batches, ["lot"]):
-                yield from pack(Parcel(*key, False, [], branch) for key, branch in _branches_of(lot, shape, is_grown).items())
+                branches = _branches_of(lot, shape, is_grown)
+                yield from pack(Parcel(*key, False, [], branch) for key, branch in branches.items())
 
         branches = self._own_lots().mapInArrow(branch_parcels, from_arrow_schema(PARCEL_SCHEMA))
         # A branch can take megabytes, and a reader holds a whole row group.
@@ -285,10 +287,11 @@ def _summed(scored: Iterable[tuple[Parcel, list]], sizes: list[int]) -> Iterator
     def flush() -> Iterator[pa.RecordBatch]:
         while held:
             (fit, size), parts = held.popitem()
-            row_ids, row, trees = np.unique(np.hstack([ids for ids, _ in parts]), return_inverse=True, return_counts=True)
-            sums = np.column_stack([np.bincount(row, at_depth) for at_depth in np.hstack([found for _, found in parts])])
+            of_rows, found = map(np.hstack, zip(*parts))
+            row_ids, row, trees = np.unique(of_rows, return_inverse=True, return_counts=True)
+            sums = to_lists(np.column_stack([np.bincount(row, at_depth) for at_depth in found]))
             fits, forest_sizes = (np.full(len(row_ids), value, np.int32) for value in (fit, size))
-            yield pa.record_batch({"fit": fits, "row_id": row_ids, "size": forest_sizes, "trees": trees, "sums": to_lists(sums)})
+            yield pa.record_batch({"fit": fits, "row_id": row_ids, "size": forest_sizes, "trees": trees, "sums": sums})
 
     for parcel, values in scored:
         if size := next((size for size in sizes if parcel.tree < size), None):

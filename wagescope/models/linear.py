@@ -110,9 +110,10 @@ class LogisticRegression:
 def _design_of(training: TrainingSet) -> tuple[SparseDesign, np.ndarray]:
     """The design of the fits, with the pairs of categories that occur together, and each fit's mean label."""
     layout = training.layout
-    slots = [f"if(features[{at}] < 0, NULL, {first} + bigint(features[{at}]))" for at, first in enumerate(layout.first_slots)]
-    keys = (f"{one} * {layout.width} + {other}" for one, other in combinations(slots[layout.numbers :], 2))
-    pairs = training.rows.selectExpr(f"explode(array({', '.join(['bigint(NULL)', *keys])})) AS pair").dropna().distinct()
+    categories = list(enumerate(layout.first_slots))[layout.numbers :]
+    slots = [f"({first} + nullif(bigint(features[{at}]), -1))" for at, first in categories]
+    keys = ", ".join(f"{one} * {layout.width} + {other}" for one, other in combinations(slots, 2))
+    pairs = training.rows.selectExpr(f"explode(CAST(array({keys}) AS array<bigint>)) AS pair").dropna().distinct()
     moments, found = concurrently(training.rows.sparkSession, partial(Moments.of, training), pairs.toArrow)
     return SparseDesign(layout, moments.scaling(layout), np.sort(to_numpy(found["pair"]))), moments.mean[:, -1]
 

@@ -95,8 +95,10 @@ class Products:
     def __init__(self, first: np.ndarray, second: np.ndarray, sums: np.ndarray):
         mirrored = first != second
         self._scale = reciprocal(np.sqrt(np.bincount(first[~mirrored], sums[~mirrored])))
-        self._row, self._column = np.append(first, second[mirrored]), np.append(second, first[mirrored])
-        self._values = np.append(sums, sums[mirrored]) * self._scale[self._row] * self._scale[self._column]
+        row, column = np.append(first, second[mirrored]), np.append(second, first[mirrored])
+        values, by_row = np.append(sums, sums[mirrored]) * self._scale[row] * self._scale[column], np.argsort(row)
+        self._values, self._columns = values[by_row], column[by_row]
+        self._row_starts = np.searchsorted(row[by_row], range(len(self._scale)))
 
     def solve(self, target: np.ndarray) -> np.ndarray:
         """A solution, by conjugate gradients. A column of zeros gets 0."""
@@ -124,7 +126,7 @@ class Products:
         return vector - self._solve_scaled(self._times(vector), np.linalg.norm(vector))
 
     def _times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._row, self._values * vector[self._column], len(vector))
+        return np.add.reduceat(self._values * vector.take(self._columns), self._row_starts)
 
     def _solve_scaled(self, target: np.ndarray, size: float) -> np.ndarray:
         solution, residual, direction, square = np.zeros(len(target)), target, target, target @ target

@@ -61,7 +61,8 @@ class Growth:
         """The place of each bin's slot in a fixed random order, and the factors that permute such places."""
         width, feature = self.bins.layout.width, self.feature_of_bin
         slots = self.slots(feature, np.arange(len(feature)) - self.bins.starts[feature]) % width
-        return np.random.default_rng(self.seed).permutation(width)[slots], np.flatnonzero(np.gcd(range(width), width) == 1)
+        places = np.random.default_rng(self.seed).permutation(width)
+        return places[slots], np.flatnonzero(np.gcd(range(width), width) == 1)
 
 
 class Nodes(NamedTuple):

@@ -181,7 +181,7 @@ def _choose_splits(partial_sums: DataFrame, open_nodes: int, growth: Growth, mos
         }
         has_split = np.isin(np.arange(len(fit)), splits.node)
         place = pa.array(np.cumsum(has_split) - 1, mask=~has_split)
-        named = {"fit": fit.astype(np.int32), "tree": tree.astype(np.int32), "node": number.copy(), "value": nodes.values}
+        named = {"fit": fit.astype(np.int32), "tree": tree.astype(np.int32), "node": number, "value": nodes.values}
         return pa.record_batch(named | {name: pa.array(values).take(place) for name, values in fields.items()})
 
     lots = math.ceil(4 * open_nodes * growth.bins.count / _CELLS_AT_ONCE)

@@ -1,5 +1,7 @@
 """How far new sources depart from the archive that the models have learned from."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,13 +26,15 @@ def source_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``unseen_count`` counts the values outside the archive's range or categories.
     """
     sources, names = read_raw_sources(spark, data_dir), [*_NUMBERS, *CATEGORICAL_FEATURES]
-    tables = read_postings(spark, data_dir).withColumn(SOURCE, F.lit(_ARCHIVE)), prepare_postings(stack_sources(sources))
+    archive = read_postings(spark, data_dir).withColumn(SOURCE, F.lit(_ARCHIVE))
+    tables = archive, prepare_postings(stack_sources(sources))
     rows = union_aligned(map_columns(table.select(SOURCE, *names), _NUMBERS, finite) for table in tables)
     measured = concurrently(
         spark, lambda: _number_drift(rows, list(sources)), lambda: _category_drift(rows, list(sources))
     )
-    grid = local_table(spark, [(source, name) for source in sources for name in names], f"{SOURCE} string, column_name string")
-    return attach(grid, union_aligned(measured), grid.columns).fillna(0, ["archive_count", "source_count", "unseen_count"])
+    grid = local_table(spark, list(product(sources, names)), f"{SOURCE} string, column_name string")
+    report = attach(grid, union_aligned(measured), grid.columns)
+    return report.fillna(0, ["archive_count", "source_count", "unseen_count"])
 
 
 def _value_counts(rows: DataFrame, columns: tuple[str, ...], sources: list[str]) -> DataFrame:
@@ -68,4 +72,5 @@ def _summarize(counts: DataFrame, distances: dict[str, Column], is_unseen: Colum
         )
         for source, distance in distances.items()
     ]
-    return counts.groupBy("column_name").agg(F.array(*figures).alias("figures")).select("column_name", F.inline("figures"))
+    by_column = counts.groupBy("column_name").agg(F.array(*figures).alias("figures"))
+    return by_column.select("column_name", F.inline("figures"))

@@ -13,7 +13,9 @@ _RAW_VALUES = {
     **{name: sql.number(name) for name in ("salary_usd", *NUMERIC_FEATURES)},
     "skills_count": f"len({sql.items(sql.null_if_marker('required_skills'))})",
     "days_to_deadline": f"{sql.day('application_deadline')} - {sql.day('posting_date')}",
-    "home_country_match": f"(lower({_text('company_location')}) IS NOT DISTINCT FROM lower({_text('employee_residence')}))::INT",
+    "home_country_match": (
+        f"(lower({_text('company_location')}) IS NOT DISTINCT FROM lower({_text('employee_residence')}))::INT"
+    ),
     "experience_level_ord": sql.rank(_text("experience_level"), EXPERIENCE_LEVELS),
     "education_required_ord": sql.rank(_text("education_required"), EDUCATION_LEVELS),
     **{name: _text(name) for name in CATEGORICAL_FEATURES},

@@ -55,14 +55,16 @@ def publish_merged_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The figures on the merged rows come from the CSV as read back. The report is also written as JSON.
     """
-    files, folder = CsvLines(read_file_lines(spark, data_dir)), ResultFolder.open(spark, output_dir, "publish_merged_csv")
+    files = CsvLines(read_file_lines(spark, data_dir))
+    folder = ResultFolder.open(spark, output_dir, "publish_merged_csv")
     with temporary_tables(spark) as keep:
         merged = sort_columns(clean_files(files, folder, keep).drop(ROW_ORDER))
         folder.write_csv(MERGED_CSV, merged)
         published = read_written_csv(spark, folder.path(MERGED_CSV), merged.schema, verbatim=[SOURCE])
         narrow = published.select(F.col(SOURCE).alias("file_name"), JOB_ID, SALARY, null_cells(published).alias("gaps"))
         rows = _in_both_scopes(keep(narrow))
-        salaries = group_stats(rows, SALARY, _SCOPE).selectExpr(*_SCOPE, "mean AS mean_salary", "median AS median_salary")
+        figures = ("mean AS mean_salary", "median AS median_salary")
+        salaries = group_stats(rows, SALARY, _SCOPE).selectExpr(*_SCOPE, *figures)
         report = pin(left_join(_account_for_lines(files, rows, folder), salaries, _SCOPE))
     report.write.mode("overwrite").json(folder.path("quality_report"), ignoreNullFields=False)
     return report

@@ -65,9 +65,11 @@ PUBLISH_MERGED_CSV = f"""
         FROM posting_file_lines LEFT JOIN published USING (row_ord)
     )
     SELECT if(grouping(file_name), 'merged', 'file') AS scope, coalesce(file_name, '') AS file_name,
-           count(*) AS line_count, count(*) FILTER (is_blank) AS blank_lines, count(*) FILTER (is_header) AS header_lines,
+           count(*) AS line_count, count(*) FILTER (is_blank) AS blank_lines,
+           count(*) FILTER (is_header) AS header_lines,
            count(*) FILTER (NOT (is_blank OR is_header OR is_accepted)) AS quarantined_lines,
-           count(*) FILTER (is_accepted AND NOT is_merged) AS duplicate_lines, count(*) FILTER (is_merged) AS merged_rows,
+           count(*) FILTER (is_accepted AND NOT is_merged) AS duplicate_lines,
+           count(*) FILTER (is_merged) AS merged_rows,
            coalesce(sum(gaps) FILTER (is_merged), 0)::BIGINT AS missing_cells,
            merged_rows - count(DISTINCT [job_id]) FILTER (is_merged) AS duplicate_job_id,
            avg(salary_usd) AS mean_salary, median(salary_usd) AS median_salary

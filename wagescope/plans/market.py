@@ -47,7 +47,7 @@ def monthly_market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def adjusted_pay_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which employers, titles and skills pay above or below what a least-squares model expects of their postings."""
+    """Show which employers, titles and skills pay above or below what a linear model expects of their postings."""
     postings = read_postings(spark, data_dir)
     data, paid = SalaryData.of(postings), ensure_features(postings).where(is_finite(F.col(SALARY)))
     if data.count:
@@ -56,10 +56,9 @@ def adjusted_pay_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     else:
         scored = paid.withColumn("score", F.col(SALARY))
     listed = scored.select(_dimensions({name: F.col(name) for name in PAYER_COLUMNS}), SALARY, "score")
-    means = (
-        listed.where("member IS NOT NULL")
-        .groupBy("dimension", F.col("member").alias("value"))
-        .agg(F.count("*").alias("row_count"), F.avg(SALARY).alias("mean_salary"), F.avg("score").alias("expected_salary"))
+    groups = listed.where("member IS NOT NULL").groupBy("dimension", F.col("member").alias("value"))
+    means = groups.agg(
+        F.count("*").alias("row_count"), F.avg(SALARY).alias("mean_salary"), F.avg("score").alias("expected_salary")
     )
     return means.withColumn("pay_ratio", F.expr("if(expected_salary >= 1, mean_salary / expected_salary, NULL)"))
 

@@ -12,8 +12,8 @@ MONTHLY_MARKET_TRENDS = f"""
         UNION ALL SELECT 'industry', coalesce(industry, 'Unknown'), month, salary_usd FROM dated
         UNION ALL SELECT 'skill', unnest(list_distinct({sql.items("required_skills")})), month, salary_usd FROM dated
     ), months AS (
-        SELECT dimension, value, month, count(*) AS row_count, count(salary) AS salary_count, avg(salary) AS mean_salary,
-               median(salary) AS median_salary
+        SELECT dimension, value, month, count(*) AS row_count, count(salary) AS salary_count,
+               avg(salary) AS mean_salary, median(salary) AS median_salary
         FROM (SELECT *, {sql.finite("salary_usd")} AS salary FROM listed) GROUP BY ALL
     )
     SELECT now.dimension, now.value, strftime(now.month, '%Y-%m') AS posting_month, now.row_count,
@@ -21,4 +21,5 @@ MONTHLY_MARKET_TRENDS = f"""
            now.mean_salary, now.median_salary, now.row_count / earlier.row_count AS count_ratio,
            now.median_salary / nullif(earlier.median_salary, 0) AS salary_ratio
     FROM months AS now LEFT JOIN months AS earlier
-        ON (earlier.dimension, earlier.value, earlier.month + INTERVAL 1 YEAR) = (now.dimension, now.value, now.month)"""
+        ON earlier.dimension = now.dimension AND earlier.value = now.value
+        AND earlier.month + INTERVAL 1 YEAR = now.month"""

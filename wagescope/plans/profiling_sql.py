@@ -107,7 +107,9 @@ def _written_figures(table: str, name: str, value: str, level: str | None = None
 PROFILE_TABLE_SET = " UNION ALL ".join(
     [
         _written_figures("postings", "salary_usd", sql.finite("salary_usd"), "experience_level"),
-        _written_figures("raw_postings_b", "salary_usd", sql.number("salary_usd"), sql.null_if_marker("experience_level")),
+        _written_figures(
+            "raw_postings_b", "salary_usd", sql.number("salary_usd"), sql.null_if_marker("experience_level")
+        ),
         _written_figures("salary_predictions", "actual", sql.finite("actual")),
     ]
 )

@@ -40,7 +40,9 @@ def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     )
 
 
-def read_written_csv(spark: SparkSession, path: str, schema: StructType | str, verbatim: Sequence[str] = ()) -> DataFrame:
+def read_written_csv(
+    spark: SparkSession, path: str, schema: StructType | str, verbatim: Sequence[str] = ()
+) -> DataFrame:
     """Read back what ``write_csv`` wrote. A damaged record is an error.
 
     Missing markers become null, except in the ``verbatim`` columns, where even the empty text stays apart from null.
@@ -58,7 +60,7 @@ def read_raw_csv(
     multi_line: bool | None = None,
     quarantine: str | None = None,
 ) -> DataFrame:
-    """Read CSV files that share a header as text, with nulls for missing markers and for the fields that a record lacks.
+    """Read CSV files that share a header as text, with nulls for missing markers and for absent fields.
 
     ``order`` names a column with the row order; unless the files have it, it is added as the file order. Records with
     more fields than the header are written to the table ``quarantine``, and are an error without one. If no field holds
