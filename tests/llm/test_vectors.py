@@ -10,7 +10,7 @@ from tests.llm.brute_force import components
 from wagescope.llm import neighbour_descent, neighbour_search
 from wagescope.llm.dimension_scan import Rotation, survivors
 from wagescope.llm.embedding_duplicates import embedding_duplicate_classes
-from wagescope.llm.neighbour_descent import descend, seed_entries
+from wagescope.llm.neighbour_descent import descend, random_cells, seed_entries
 from wagescope.llm.neighbour_search import build_index, nearest_neighbours
 from wagescope.llm.queries import embedding_duplicates, embedding_neighbours
 from wagescope.llm.vectors import unit_rows, usable_vectors
@@ -113,6 +113,15 @@ def test_classes_with_saturated_lists_and_exact_copies(embeddings, monkeypatch):
     assert sorted(found.drop("recall").collect()) == true_classes(vectors, labels)
 
 
+def test_one_link_joins_two_tight_crowds_whose_lists_are_full(embeddings, monkeypatch):
+    monkeypatch.setattr(neighbour_descent, "BLOCK_ROWS", 40)
+    degrees = np.concatenate([np.linspace(-10, 0, 150), np.linspace(11.45, 14, 60)])
+    vectors = np.column_stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))])
+    found = embedding_duplicate_classes(embeddings((n, vector, 0) for n, vector in enumerate(vectors.tolist())))
+    assert sorted(found.drop("recall").collect()) == true_classes(vectors, np.zeros(len(vectors)))
+    assert found.where("kept").count() == 1
+
+
 def test_the_descent_finds_links_that_its_seeds_lack_and_the_audit_sees_the_rest(embeddings, monkeypatch):
     monkeypatch.setattr(neighbour_descent, "MAX_CUTTINGS", 2)
     monkeypatch.setattr(neighbour_descent, "CELL_ROWS", 4)
@@ -121,7 +130,7 @@ def test_the_descent_finds_links_that_its_seeds_lack_and_the_audit_sees_the_rest
     true_links = np.array([links for _, links, _, _ in true_classes(vectors, np.zeros(len(vectors)))])
 
     nodes = store(usable_vectors(table, ["label"])[0])
-    seeds = store(seed_entries(nodes, 24, len(vectors), 0.98, 0, store))
+    seeds = store(seed_entries(random_cells(nodes, 24, len(vectors), 0.98, 0, store), nodes, 0.98))
     assert seeds.where("cosine >= 0.98").select("id", "neighbour").distinct().count() < 0.95 * true_links.sum()
     assert descend(None, seeds, nodes, 0.98, store).where("cosine >= 0.98").count() > 0.98 * true_links.sum()
 

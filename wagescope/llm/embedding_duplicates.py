@@ -1,24 +1,29 @@
 """Classes of near-duplicate embeddings: the edges of a neighbour graph that reach a cosine threshold.
 
-NN-descent finds the links. Where even the longest neighbour list is saturated, the links of that class are counted
-exactly, in tiles, without being listed. An audit compares the outcome with brute force for a sample of vectors, and
-the descent goes on from new seeds while the recall falls short.
+NN-descent finds the links. Two exact steps follow where vectors crowd beyond what its lists and blocks hold, and
+neither lists the links of a crowd. Within a crowded cell, vectors of different classes are compared. Then the links of
+those classes are counted: vectors within half the threshold's angle of their class's centre are all linked with each
+other, so only the others need comparing.
+
+An audit compares the outcome with brute force for a sample of vectors, and the descent goes on from new seeds while the
+recall falls short.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagescope.clustering.components import connected_components
+from wagescope.clustering.components import EDGE_SCHEMA, connected_components, to_stars
 from wagescope.llm import neighbour_descent
-from wagescope.llm.neighbour_descent import cosines_of, descend, seed_entries
+from wagescope.llm.neighbour_descent import cosines_of, descend, random_cells, seed_entries
 from wagescope.llm.tasks import PerWorker, gathered, slices
-from wagescope.llm.tiles import Tile, map_tiles, tiles_of_all
-from wagescope.llm.vectors import sample_vectors, usable_vectors
-from wagescope.operators.joins import attach, attach_large
+from wagescope.llm.tiles import Tile, map_tiles, tiles_across_sides, with_sides
+from wagescope.llm.vectors import as_matrix, sample_vectors, unit_rows, usable_vectors
+from wagescope.operators.joins import attach, attach_large, join_matches
 from wagescope.runtime.arrays import to_numpy
 from wagescope.runtime.bounded import local_table
 from wagescope.runtime.storage import Store, checkpoint, temporary_tables
@@ -30,6 +35,7 @@ TARGET_RECALL = 0.99
 MAX_ATTEMPTS = 3
 
 _COUNT_SCHEMA = "id bigint, links bigint"
+_CORE_SIDE = -(2**63)
 _AUDIT_CELLS = 2**21
 
 
@@ -68,9 +74,10 @@ def _classes(
     largest_group = nodes.groupBy("label").count().agg(F.max("count")).first()[0]
     graph = None
     for attempt in range(MAX_ATTEMPTS):
-        seeds = seed_entries(nodes, length, largest_group, threshold, attempt, keep)
-        graph = descend(graph, seeds, nodes, threshold, keep)
-        found = keep(_links_and_components(graph, nodes, threshold, keep))
+        cells = random_cells(nodes, length, largest_group, threshold, attempt, keep)
+        graph = descend(graph, seed_entries(cells, nodes, threshold), nodes, threshold, keep)
+        links = graph.where(F.col("cosine") >= threshold).select("id", "neighbour")
+        found = keep(_links_and_components(links, cells, nodes, threshold, keep))
         recall = _audit(found, nodes, threshold, attempt)
         if recall >= target_recall:
             break
@@ -79,36 +86,81 @@ def _classes(
     return spread.select("id", "links", "component"), recall
 
 
-def _links_and_components(graph: DataFrame, nodes: DataFrame, threshold: float, keep: Store) -> DataFrame:
+def _links_and_components(
+    links: DataFrame, cells: DataFrame, nodes: DataFrame, threshold: float, keep: Store
+) -> DataFrame:
     """For each node, its component and the number of vectors in the nodes that it is linked with."""
-    is_link = F.col("cosine") >= threshold
-    components = connected_components(graph.where(is_link | F.isnull("cosine")).select("id", "neighbour"))
+    components = connected_components(links)
     # Links run both ways unless a list is saturated, so each node can hand its copies to its neighbours.
-    ends = graph.where(is_link).join(nodes.select("id", "copies"), "id")
-    tallies = ends.selectExpr("stack(2, neighbour, copies, 0, id, 0L, 1) AS (id, links, listed)")
-    tallies = tallies.groupBy("id").agg(F.sum("links").alias("links"), F.sum("listed").alias("listed"))
-    found = nodes.select("id").join(tallies, "id", "left").join(components.toDF("id", "group"), "id", "left")
-    found = keep(found.withColumn("group", F.coalesce("group", "id")))
-
-    saturated = found.where(F.col("listed") >= neighbour_descent.LONGEST_LIST)
-    if not saturated.isEmpty():
-        crowded = saturated.select("group", F.lit(True).alias("crowded")).distinct()
-        members = attach(found, crowded, ["group"]).where("crowded").select("group", "id")
-        exact = _count_links(members, nodes, threshold, keep).toDF("id", "exact")
-        found = found.join(exact, "id", "left").withColumn("links", F.coalesce("exact", "links"))
-    return found.selectExpr("id", "nvl(links, 0) AS links", "group AS component")
-
-
-def _count_links(members: DataFrame, nodes: DataFrame, threshold: float, keep: Store) -> DataFrame:
+    handed = links.join(nodes.select("id", "copies"), "id").groupBy(F.col("neighbour").alias("id"))
+    counts = nodes.select("id").join(handed.agg(F.sum("copies").alias("links")), "id", "left")
+
+    saturated = links.groupBy("id").agg((F.count("*") >= neighbour_descent.LONGEST_LIST).alias("saturated"))
+    is_crowded = F.col("saturated") | (F.col("count") > neighbour_descent.BLOCK_ROWS)
+    crowded = keep(cells.join(saturated, "id", "left").where(is_crowded).select("group").distinct())
+    if not crowded.isEmpty():
+        members = keep(with_sides(join_matches(cells.select("group", "id"), crowded, ["group"]), components))
+        components = connected_components(components.union(_links_across_sides(members, nodes, threshold, keep)))
+        touched = with_sides(members.select("id").distinct(), components).select("side").distinct()
+        classes = join_matches(with_sides(nodes, components), touched, ["side"]).withColumnRenamed("side", "group")
+        exact = _count_links(keep(classes), threshold, keep).toDF("id", "exact")
+        counts = counts.join(exact, "id", "left").withColumn("links", F.coalesce("exact", "links"))
+    return with_sides(counts, components).selectExpr("id", "nvl(links, 0) AS links", "side AS component")
+
+
+def _links_across_sides(members: DataFrame, nodes: DataFrame, threshold: float, keep: Store) -> DataFrame:
+    """Enough edges to connect all that the links between the sides of each group connect."""
+
+    def links(tiles: Iterator[Tile]) -> Iterator[dict[str, np.ndarray]]:
+        for left, right in tiles:
+            row, column = np.nonzero(_linked(left, right, threshold))
+            yield {"id": to_numpy(left["id"])[row], "neighbour": to_numpy(right["id"])[column]}
+
+    return map_tiles(_tiled(members, nodes, keep), lambda tiles: to_stars(gathered(links(tiles))), EDGE_SCHEMA)
+
+
+def _count_links(classes: DataFrame, threshold: float, keep: Store) -> DataFrame:
+    """The exact number of vectors that each node is linked with in its ``group``."""
+
     def count(tiles: Iterator[Tile]) -> Iterator[dict[str, np.ndarray]]:
         for left, right in tiles:
-            linked = cosines_of(left, right) >= threshold
+            linked = _linked(left, right, threshold)
             yield {"id": to_numpy(left["id"]), "links": linked @ to_numpy(right["copies"])}
             if left is not right:
                 yield {"id": to_numpy(right["id"]), "links": to_numpy(left["copies"]) @ linked}
 
-    tiled = tiles_of_all(members, neighbour_descent.BLOCK_ROWS, keep).join(nodes.drop("label"), "id")
-    return map_tiles(tiled, lambda tiles: gathered(count(tiles)), _COUNT_SCHEMA).groupBy("id").sum("links")
+    in_core = _cosine_to_centre() > math.cos(math.acos(threshold) / 2) + 1e-12
+    side = F.when(in_core, _CORE_SIDE).otherwise(F.col("id")).alias("side")
+    sided = keep(attach(classes, _centres(classes), ["group"]).select("group", "id", "copies", side))
+    core = sided.where(F.col("side") == _CORE_SIDE)
+    within_core = attach(core, core.groupBy("group").agg(F.sum("copies").alias("core")), ["group"])
+    others = map_tiles(_tiled(sided, classes, keep), lambda tiles: gathered(count(tiles)), _COUNT_SCHEMA)
+    return others.union(within_core.selectExpr("id", "core - copies")).groupBy("id").sum("links")
+
+
+def _centres(classes: DataFrame) -> DataFrame:
+    """For each ``group``, a ``centre``: the sum of its vectors, each scaled by its largest component."""
+    largest = F.array_max(F.transform("vector", F.abs)).alias("largest")
+    axes = classes.select("group", "vector", largest).select("group", "largest", F.posexplode("vector"))
+    sums = axes.groupBy("group", "pos").agg(F.sum(F.col("col") / F.col("largest")).alias("total"))
+    return sums.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"))
+
+
+def _cosine_to_centre() -> Column:
+    def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        return pa.array(np.nan_to_num((unit_rows(as_matrix(vectors)) * unit_rows(as_matrix(centres))).sum(axis=1)))
+
+    return F.arrow_udf(cosine, "double")("vector", "centre")
+
+
+def _tiled(members: DataFrame, nodes: DataFrame, keep: Store) -> DataFrame:
+    tiled = tiles_across_sides(members.withColumn("weight", F.lit(1)), neighbour_descent.BLOCK_ROWS, keep)
+    return tiled.join(nodes.select("id", "vector", "copies"), "id")
+
+
+def _linked(left: pa.RecordBatch, right: pa.RecordBatch, threshold: float) -> np.ndarray:
+    """Which vectors of two blocks are linked and on different sides."""
+    return (cosines_of(left, right) >= threshold) & (to_numpy(left["side"])[:, None] != to_numpy(right["side"]))
 
 
 def _audit(found: DataFrame, nodes: DataFrame, threshold: float, seed: int) -> float:

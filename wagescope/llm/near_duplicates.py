@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wagescope.clustering.components import EDGE_SCHEMA, connected_components, to_stars
 from wagescope.llm.sketching import SKETCH_SIZE, band_width, fast_sketches, least_agreement, shingle_sets
 from wagescope.llm.tasks import as_binaries, as_lists, from_binaries, from_lists, gathered, text_slices
-from wagescope.llm.tiles import Tile, map_tiles, tiles_across_sides
+from wagescope.llm.tiles import Tile, map_tiles, tiles_across_sides, with_sides
 from wagescope.operators.joins import attach_large
 from wagescope.runtime.storage import Store, checkpoint, temporary_tables
 
@@ -58,9 +58,9 @@ def near_duplicate_classes(
         sets = keep(_shingle(texts.join(members.select("id").distinct(), "id", "semi").distinct(), shingle_words))
 
         settled = connected_components(copy_links.union(_links_to_pivots(members, sets, least)))
-        neighbourhoods = _open_neighbourhoods(_with_sides(members, settled), originals, threshold, keep)
-        remaining = _links_in_neighbourhoods(_with_sides(neighbourhoods, settled), sets, least, keep)
-        classes = _with_sides(sketches.select("id", "n_shingles"), connected_components(settled.union(remaining)))
+        neighbourhoods = _open_neighbourhoods(with_sides(members, settled), originals, threshold, keep)
+        remaining = _links_in_neighbourhoods(with_sides(neighbourhoods, settled), sets, least, keep)
+        classes = with_sides(sketches.select("id", "n_shingles"), connected_components(settled.union(remaining)))
         named = classes.selectExpr("id AS doc_id", "n_shingles", "side AS component_id", "id <=> side AS kept")
         return checkpoint(named)
 
@@ -136,11 +136,6 @@ def _links_to_pivots(members: DataFrame, sets: DataFrame, least: Fraction) -> Da
     return both.where(_similar(shared, F.col("n_shingles") + F.col("pivot_size"), least)).select("id", "pivot")
 
 
-def _with_sides(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the component of each ``id`` as its ``side``."""
-    return rows.join(components.toDF("id", "side"), "id", "left").withColumn("side", F.coalesce("side", "id"))
-
-
 def _open_neighbourhoods(members: DataFrame, originals: DataFrame, threshold: float, keep: Store) -> DataFrame:
     """Group the documents whose sketches come close to that of a bucket mate on another side."""
     agreement = least_agreement(threshold)

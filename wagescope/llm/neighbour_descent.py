@@ -2,8 +2,7 @@
 
 The graph is a table of ``id``, ``neighbour``, ``cosine`` and ``fresh``, which marks the entries of the latest round.
 A list is saturated when all its entries reach the threshold, since further links may then hide behind them. Such a list
-is doubled, up to ``LONGEST_LIST``. Entries with a null cosine lie outside the lists: they only record that two vectors
-are connected, in case that even the longest lists have no room for the links between them.
+is doubled, up to ``LONGEST_LIST``. Every step takes work in proportion to the vectors, however they crowd.
 """
 
 import math
@@ -14,9 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wagescope.clustering.components import to_stars
 from wagescope.llm.tasks import gathered
-from wagescope.llm.tiles import Tile, map_tiles, tiles_of_all
 from wagescope.llm.vectors import as_matrix, unit_rows
 from wagescope.operators.joins import attach_large
 from wagescope.operators.ranking import top_k
@@ -40,10 +37,10 @@ BLOCK_ROWS = 512
 _ENTRY_SCHEMA = "id bigint, neighbour bigint, cosine double"
 
 
-def seed_entries(
+def random_cells(
     nodes: DataFrame, length: int, largest_group: int, threshold: float, seed: int, keep: Store
 ) -> DataFrame:
-    """First neighbours for ``nodes`` (``id``, ``label``, ``vector``): the nearest in cells cut by random planes."""
+    """Each ``id`` of ``nodes`` (``id``, ``label``, ``vector``) in its cells, called ``group``, with their ``count``."""
     bits = max(1, math.ceil(math.log2(largest_group / CELL_ROWS)))
     parted = 1 - (1 - math.acos(threshold) / math.pi) ** bits
     cuttings = next((count for count in range(1, MAX_CUTTINGS) if parted**count <= SEED_MISS), MAX_CUTTINGS)
@@ -53,19 +50,23 @@ def seed_entries(
         sides = (unit_rows(as_matrix(vectors)) @ planes > 0).reshape(-1, cuttings, bits)
         return to_lists((sides @ 2 ** np.arange(bits)) * cuttings + np.arange(cuttings))
 
-    def nearest_in(tiles: Iterator[Tile]) -> Iterator[dict[str, np.ndarray]]:
-        for left, right in tiles:
-            ours, theirs, cosines = to_numpy(left["id"]), to_numpy(right["id"]), cosines_of(left, right)
-            yield _nearest(ours, theirs, cosines, threshold)
-            if left is not right:
-                yield _nearest(theirs, ours, cosines.T, threshold)
-            yield from _connections(ours, theirs, cosines >= threshold)
-
     cell = F.explode(F.arrow_udf(cells, "array<bigint>").asNondeterministic()("vector")).alias("cell")
     members = keep(nodes.select("id", "label", cell).select(F.xxhash64("label", "cell").alias("group"), "id"))
-    tiled = tiles_of_all(members, BLOCK_ROWS, keep).join(nodes.select("id", "vector"), "id")
-    entries = map_tiles(tiled, lambda tiles: gathered(nearest_in(tiles)), _ENTRY_SCHEMA)
-    return entries.withColumn("cosine", F.nanvl("cosine", F.lit(None)))
+    sizes = keep(members.groupBy("group").count())
+    return keep(attach_large(members, sizes, ["group"], sizes))
+
+
+def seed_entries(cells: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """First neighbours: the nearest in each cell, or in a random block of it if it holds more than ``BLOCK_ROWS``."""
+
+    def nearest_in(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+        for block in sorted_groups(batches, ["group", "block"]):
+            yield _nearest(to_numpy(block["id"]), cosines_of(block, block), threshold)
+
+    dealt = cells.withColumn("block", F.pmod(F.xxhash64("id", "group"), F.ceil(F.col("count") / BLOCK_ROWS)))
+    blocks = dealt.join(nodes.select("id", "vector"), "id").repartition("group", "block")
+    ordered = blocks.sortWithinPartitions("group", "block", "id")
+    return ordered.mapInArrow(lambda batches: gathered(nearest_in(batches)), _ENTRY_SCHEMA)
 
 
 def descend(graph: DataFrame | None, entries: DataFrame, nodes: DataFrame, threshold: float, keep: Store) -> DataFrame:
@@ -76,7 +77,7 @@ def descend(graph: DataFrame | None, entries: DataFrame, nodes: DataFrame, thres
         before, links = links, graph.where(F.col("cosine") >= threshold).count()
         if before is not None and links <= before * (1 + SETTLED_GROWTH):
             break
-        entries = _local_joins(graph.where("cosine IS NOT NULL"), nodes, threshold)
+        entries = _local_joins(graph, nodes, threshold)
     return graph
 
 
@@ -94,14 +95,13 @@ def _updated(graph: DataFrame | None, entries: DataFrame, threshold: float) -> D
     """Merge entries into the lists. Each list is doubled until it has room beyond its links, and cut to that length."""
     entries = entries.withColumn("fresh", F.lit(True))
     offered = (entries if graph is None else graph.union(entries)).repartition("id")
-    distinct = offered.groupBy("id", "neighbour", F.isnull("cosine").alias("outside"))
-    merged = distinct.agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
+    merged = offered.groupBy("id", "neighbour").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
     nearest_first = Window.partitionBy("id").orderBy(F.desc_nulls_last("cosine"), "neighbour")
     whole_list = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     links = F.count_if(F.col("cosine") >= threshold).over(whole_list)
     room = F.least(F.greatest(F.pow(2, F.ceil(F.log2(links + 1))), F.lit(FIRST_LIST)), F.lit(LONGEST_LIST))
     fits = F.row_number().over(nearest_first) <= room
-    return merged.withColumn("fits", fits).where("fits OR outside").drop("fits", "outside")
+    return merged.withColumn("fits", fits).where("fits").drop("fits")
 
 
 def _local_joins(lists: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
@@ -120,24 +120,16 @@ def _local_joins(lists: DataFrame, nodes: DataFrame, threshold: float) -> DataFr
         for circle in sorted_groups(batches, ["centre"]):
             ids, fresh, cosines = to_numpy(circle["id"]), to_numpy(circle["fresh"]), cosines_of(circle, circle)
             better = (cosines > to_numpy(circle["worst"])[:, None]) | (cosines >= threshold)
-            yield _nearest(ids, ids, np.where(better & (fresh[:, None] | fresh), cosines, -np.inf), threshold)
+            yield _nearest(ids, np.where(better & (fresh[:, None] | fresh), cosines, -np.inf), threshold)
 
     ordered = members.repartition("centre").sortWithinPartitions("centre", "id")
     met = ordered.mapInArrow(lambda batches: gathered(improvements(batches)), _ENTRY_SCHEMA)
     return met.union(backward.drop("fresh"))
 
 
-def _nearest(ours: np.ndarray, theirs: np.ndarray, cosines: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
+def _nearest(ids: np.ndarray, cosines: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
     """For each row, the entries that a list could take: a first list's worth, and links up to the longest list."""
     order = np.argsort(-cosines, axis=1)[:, :LONGEST_LIST]
     best = np.take_along_axis(cosines, order, axis=1)
     row, place = np.nonzero((best >= threshold) | (best > -np.inf) & (np.arange(best.shape[1]) < FIRST_LIST))
-    return {"id": ours[row], "neighbour": theirs[order[row, place]], "cosine": best[row, place]}
-
-
-def _connections(ours: np.ndarray, theirs: np.ndarray, linked: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
-    """At most one entry per vector, which together connect all that the links of a tile connect."""
-    row, column = np.nonzero(linked)
-    for stars in to_stars([pa.record_batch({"id": ours[row], "neighbour": theirs[column]})]):
-        ids, lowest = map(to_numpy, stars.columns)
-        yield {"id": ids, "neighbour": lowest, "cosine": np.full(len(ids), np.nan)}
+    return {"id": ids[row], "neighbour": ids[order[row, place]], "cosine": best[row, place]}

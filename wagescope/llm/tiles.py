@@ -21,18 +21,11 @@ type Tile = tuple[pa.RecordBatch, pa.RecordBatch]
 _TILE_KEYS = ["group", "low_block", "high_block"]
 
 
-def tiles_of_all(members: DataFrame, block_rows: int, keep: Store) -> DataFrame:
-    """Repeat each ``id`` of a ``group`` for the tiles in which it meets all the others."""
-    groups = members.groupBy("group").agg(F.count("*").alias("rows")).where("rows > 1")
-    plan = groups.select("group", "rows", F.ceil(F.col("rows") / block_rows).alias("blocks"))
-    placed = _with_plan(members, keep(plan))
-    return _repeat(placed.withColumns({"block": F.pmod(F.xxhash64("id"), "blocks"), "partners": F.col("blocks")}))
-
-
 def tiles_across_sides(members: DataFrame, block_weight: int, keep: Store) -> DataFrame:
-    """Like ``tiles_of_all`` for members with a ``weight``, of which those on the same ``side`` need not meet.
+    """Repeat each ``id`` of a ``group`` for the tiles in which it meets the members on any other ``side``.
 
-    The blocks of a group's heaviest side do not meet each other, so a huge side among few others costs linear work.
+    A block's members have about ``block_weight`` as their ``weight`` together. The blocks of a group's heaviest side do
+    not meet each other, so a huge side among few others costs linear work.
     """
     sides = members.groupBy("group", "side").agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
     apart = F.when(F.max("weight") > block_weight, F.max("weight")).otherwise(0)
@@ -44,11 +37,20 @@ def tiles_across_sides(members: DataFrame, block_weight: int, keep: Store) -> Da
         F.ceil((F.sum("weight") - apart) / block_weight).alias("blocks"),
     )
     is_heavy, draw = F.col("side") == F.col("heavy_side"), F.xxhash64("id")
-    places = {
-        "block": F.when(is_heavy, F.col("blocks") + F.pmod(draw, "heavy_blocks")).otherwise(F.pmod(draw, "blocks")),
-        "partners": F.col("blocks") + F.when(is_heavy, 0).otherwise(F.col("heavy_blocks")),
-    }
-    return _repeat(_with_plan(members, keep(plan.where("sides > 1"))).withColumns(places), "side")
+    block = F.when(is_heavy, F.col("blocks") + F.pmod(draw, "heavy_blocks")).otherwise(F.pmod(draw, "blocks"))
+    partners = F.col("blocks") + F.when(is_heavy, 0).otherwise(F.col("heavy_blocks"))
+    partner = F.explode(F.sequence(F.lit(0).cast("bigint"), partners - 1))
+
+    plan = keep(plan.where("sides > 1"))
+    placed = attach_large(members, plan, ["group"], plan.select("group", "rows")).where("blocks IS NOT NULL")
+    meetings = placed.select("group", "id", "side", block.alias("block"), partner.alias("partner"))
+    low, high = F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block")
+    return meetings.select("group", low, high, "block", "id", "side")
+
+
+def with_sides(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the component of each ``id``, from a result of ``connected_components``, as its ``side``."""
+    return rows.join(components.toDF("id", "side"), "id", "left").withColumn("side", F.coalesce("side", "id"))
 
 
 def map_tiles(
@@ -66,14 +68,3 @@ def map_tiles(
 
     ordered = tiled.repartition(*_TILE_KEYS).sortWithinPartitions(*_TILE_KEYS, "block", "id")
     return ordered.mapInArrow(lambda batches: compare(tiles(batches)), schema)
-
-
-def _with_plan(members: DataFrame, plan: DataFrame) -> DataFrame:
-    return attach_large(members, plan, ["group"], plan.select("group", "rows")).where("blocks IS NOT NULL")
-
-
-def _repeat(placed: DataFrame, *carried: str) -> DataFrame:
-    """One row for each of the first ``partners`` blocks that a member's ``block`` meets."""
-    meetings = placed.withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("partners") - 1)))
-    low, high = F.least("block", "partner").alias("low_block"), F.greatest("block", "partner").alias("high_block")
-    return meetings.select("group", low, high, "block", "id", *carried)
