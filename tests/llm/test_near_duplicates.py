@@ -10,10 +10,12 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.comparing import assert_same_rows, run_sql
 from tests.llm.brute_force import shingles, text_classes
 from wagescope.llm import near_duplicates
 from wagescope.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from wagescope.llm.queries import text_duplicate_classes
+from wagescope.llm.queries_sql import TEXT_DUPLICATE_CLASSES
 from wagescope.llm.sketching import SKETCH_SIZE, band_width, fast_sketches, least_agreement, shingle_sets
 from wagescope.llm.tiles import tiles_across_sides
 from wagescope.operators import joins
@@ -100,7 +102,5 @@ def test_an_empty_table(documents):
     assert drop_near_duplicates(documents([])).collect() == []
 
 
-def test_a_corpus(spark, data_root, sample_documents):
-    classes = text_duplicate_classes(spark, str(data_root / "sf0.001"))
-    assert classes.columns == ["doc_id", "n_shingles", "component_id", "kept"]
-    assert sorted(classes.collect()) == sorted(text_classes(sample_documents, 85))
+def test_a_corpus(spark, medium_data):
+    assert_same_rows(text_duplicate_classes(spark, medium_data), run_sql(TEXT_DUPLICATE_CLASSES, medium_data))

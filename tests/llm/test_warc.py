@@ -6,11 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
+from tests.comparing import assert_same_rows, run_sql
 from wagescope.llm.queries import archived_pages
+from wagescope.llm.queries_sql import ARCHIVED_PAGES
 from wagescope.llm.warc import coalesce_ranges, read_warc, responses_for, write_warc
 from wagescope.runtime.bounded import local_table
 
@@ -94,8 +95,8 @@ def test_an_empty_table(spark, tmp_path):
     assert read_warc(write_warc(pages(spark, []), str(tmp_path)), str(tmp_path)).collect() == []
 
 
-def test_a_corpus(spark, data_root):
-    rows = pq.read_table(data_root / "sf0.001" / "pages.parquet").to_pylist()
-    payloads = ((row["page_id"], row["html"].encode()) for row in rows)
-    expected = {(page_id, len(payload), hashlib.sha1(payload).hexdigest()) for page_id, payload in payloads}
-    assert {row[:3] for row in archived_pages(spark, str(data_root / "sf0.001")).collect()} == expected
+def test_a_corpus_with_copies(spark, medium_data, tmp_path):
+    originals = spark.read.parquet(f"{medium_data}/pages.parquet")
+    copies = originals.where("page_id % 3 = 0").selectExpr("page_id + 1000", "url", "html")
+    originals.union(copies).write.parquet(str(tmp_path / "pages.parquet"))
+    assert_same_rows(archived_pages(spark, str(tmp_path)), run_sql(ARCHIVED_PAGES, str(tmp_path)))
