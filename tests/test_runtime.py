@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from wagescope.operators import joins
+from wagescope.operators.baskets import join_contained
+from wagescope.operators.encoding import learn_indicators, with_indicator_slots
 from wagescope.operators.joins import attach, split_large_groups
 from wagescope.operators.ranking import number_rows, running_totals
 from wagescope.plans import charts, cleaning, salaries
@@ -52,6 +54,20 @@ def test_a_hot_key_is_salted_in_a_large_lookup(spark, settings, monkeypatch):
     assert len({row.task for row in joined if row.key is None}) > 3
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_hot_category_and_a_hot_item_are_spread_over_tasks(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    rows = spark.range(0, 3_000, numPartitions=10).selectExpr("if(id % 3 = 0, 'hot', string(id % 50)) AS kind")
+    sets = rows.distinct().selectExpr("array(kind) AS members")
+    for joined in (
+        with_indicator_slots(rows, learn_indicators(rows, ["kind"]), ["kind"]),
+        join_contained(rows.selectExpr("kind", "array(kind) AS items"), sets, "members"),
+    ):
+        tasks = [row.task for row in joined.withColumn("task", F.spark_partition_id()).collect() if row.kind == "hot"]
+        assert len(tasks) == 1_000 and len(set(tasks)) > 3
+
+
 def test_rows_are_numbered_across_slices(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     numbered = number_rows(spark.range(500), [F.desc("id")], "position")

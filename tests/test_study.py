@@ -1,5 +1,7 @@
 """The whole study from CSV files, with small models, and the command line."""
 
+from dataclasses import replace
+from itertools import product
 from pathlib import Path
 
 import pandas as pd
@@ -15,7 +17,7 @@ from wagescope.plans.charts_sql import TOP_JOB_TITLES
 from wagescope.plans.cleaning import CLEANED_COLUMNS
 from wagescope.plans.cleaning_sql import CLEAN_AND_MERGE
 from wagescope.plans.forests import ForestGrid
-from wagescope.plans.study import StudyModels, full_study_run, model_study, run_study, write_model_study
+from wagescope.plans.study import ALL_MODELS, StudyModels, full_study_run, model_study, run_study, write_model_study
 from wagescope.runtime.concurrency import concurrently
 from wagescope.sources.tables import read_postings
 
@@ -64,7 +66,10 @@ def test_a_stopped_study_goes_on_from_the_failed_stage(odd_data, tmp_path, folde
 
 
 @pytest.mark.slow
-def test_the_studies_report_the_winners_among_all_models(spark, odd_data, folder):
+def test_the_studies_report_the_winners_among_all_models(spark, odd_data, folder, monkeypatch):
+    # The thousands of passes of full-size boosting are tested with the experiments.
+    for learners, name in product((ALL_MODELS.regressors, ALL_MODELS.classifiers), ("boosting", "newton_boosting")):
+        monkeypatch.setitem(learners, name, replace(learners[name], trees=3))
     whole, of_archive = concurrently(
         spark,
         lambda: full_study_run(spark, odd_data, folder.path("whole")).first(),

@@ -255,22 +255,28 @@ def _at_roots(rows: DataFrame, shape: Shape) -> Parcels:
 def _branches_of(lot: pa.RecordBatch, shape: Shape, is_grown: bool) -> dict[tuple, np.ndarray]:
     """The branches of a lot by fit, tree and node."""
     if is_grown:
-        return {parcel[:3]: parcel.rows for parcel in parcels_of(lot, NODE)}
-    drawn = defaultdict(list)
-    for parcel in parcels_of(lot, shape.drawn_row):
-        drawn[parcel[:3]].append(parcel.rows)
-    if not drawn:
+        return {parcel.key: parcel.rows for parcel in parcels_of(lot, NODE)}
+    if not (drawn := _one_per_node(lot, shape.drawn_row)):
         return {}
-    _, trees, numbers = np.array(list(drawn)).T
-    return dict(zip(drawn, grow(trees, numbers, list(map(np.concatenate, drawn.values())), shape.growth)))
+    keys = [parcel.key for parcel in drawn]
+    _, trees, numbers = np.array(keys).T
+    return dict(zip(keys, grow(trees, numbers, [parcel.rows for parcel in drawn], shape.growth)))
+
+
+def _one_per_node(lot: pa.RecordBatch, dtype: np.dtype) -> list[Parcel]:
+    """The parcels of a lot, with those of each node joined."""
+    by_node = defaultdict(list)
+    for parcel in parcels_of(lot, np.uint8):
+        by_node[parcel.key].append(parcel)
+    return [some[0]._replace(rows=np.hstack([parcel.rows for parcel in some]).view(dtype)) for some in by_node.values()]
 
 
 def _score_lot(lot: pa.RecordBatch, shape: Shape, is_grown: bool, depths: list[int]) -> Iterator[tuple[Parcel, list]]:
     """Each visiting parcel with the values of its rows at every depth."""
     visits = to_numpy(lot["visits"])
     branches = _branches_of(lot.filter(~visits), shape, is_grown)
-    for parcel in parcels_of(lot.filter(visits), shape.scored_row):
-        branch, path = branches.get(parcel[:3]), parcel.path
+    for parcel in _one_per_node(lot.filter(visits), shape.scored_row):
+        branch, path = branches.get(parcel.key), parcel.path
         if path:
             # A cut within the trunk, or below one of its leaves, ends at a node that the rows have passed.
             passed = [min(depth, len(path) - 1) for depth in depths if depth < len(path) or branch is None]

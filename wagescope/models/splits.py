@@ -128,13 +128,13 @@ def best_splits(nodes: Nodes, cells: Cells, growth: Growth) -> Splits:
 
     best = np.flatnonzero(merit >= (highest * (1 - _TOLERANCE))[node])
     best = best[np.abs(error[best]) > _TOLERANCE * total[best]]
-    luck = hashed(growth.seed, nodes.tree[node[best]], nodes.number[node[best]], cells.bin[cell[best]])
-    luckiest = np.zeros(len(highest), np.uint64)
-    np.maximum.at(luckiest, node[best], luck)
-    best = best[luck == luckiest[node[best]]]
-
-    cell, node = cell[best], node[best]
+    cell, node, gain = cell[best], node[best], merit[best] * nodes.draws[node[best]]
+    feature, last_bin = feature[cell], cells.bin[cell]
     # A number is cut halfway to the next bin that holds rows of the node.
-    next_bin = cells.bin[cell + (feature[cell] < growth.bins.layout.numbers)]
-    cut = np.maximum(cells.bin[cell], (cells.bin[cell] + next_bin - 1) // 2) - growth.bins.starts[feature[cell]]
-    return Splits(node, merit[best] * nodes.draws[node], feature[cell], cut, left_rows[cell])
+    next_bin = cells.bin[cell + (feature < growth.bins.layout.numbers)]
+    cut = np.maximum(last_bin, (last_bin + next_bin - 1) // 2) - growth.bins.starts[feature]
+
+    luck = hashed(growth.seed, nodes.tree[node], nodes.number[node], cut * len(growth.bins.sizes) + feature)
+    luckiest = np.zeros(len(highest), np.uint64)
+    np.maximum.at(luckiest, node, luck)
+    return Splits(*(column[luck == luckiest[node]] for column in (node, gain, feature, cut, left_rows[cell])))

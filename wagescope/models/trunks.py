@@ -60,6 +60,11 @@ class Parcel(NamedTuple):
     path: list[float]
     rows: np.ndarray
 
+    @property
+    def key(self) -> tuple[int, int, int]:
+        """The values of ``NODE_KEYS``."""
+        return self[:3]
+
 
 @dataclass(frozen=True)
 class Parcels:
@@ -82,7 +87,7 @@ class Parcels:
         def divide_by_lookup(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
             split_of = {(split["fit"], split["tree"], split["node"]): split for split in listed.to_pylist()}
             for parcel in unpack(batches):
-                yield from _divide(parcel, split_of.get(parcel[:3]), growth)
+                yield from _divide(parcel, split_of.get(parcel.key), growth)
 
         def divide_joined(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
             for batch in batches:
@@ -151,7 +156,7 @@ def _histograms(drawn: Parcels, growth: Growth) -> DataFrame:
             if parcel.is_open:
                 places, draws = parcel.rows["bins"] + bins.starts, parcel.rows["draws"].astype(np.int64)
                 measures = (np.ones_like(draws), draws, draws * parcel.rows["label"])
-                sums[parcel[:3]] = sums.get(parcel[:3], 0) + np.array([sum_by(places, m, bins.count) for m in measures])
+                sums[parcel.key] = sums.get(parcel.key, 0) + np.array([sum_by(places, m, bins.count) for m in measures])
             if len(sums) * bins.count >= _CELLS_AT_ONCE:
                 yield as_batch(sums)
                 sums = {}
