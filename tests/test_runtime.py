@@ -15,7 +15,7 @@ from wagescope.operators.joins import attach, split_large_groups
 from wagescope.operators.ranking import number_rows, running_totals
 from wagescope.plans import charts, cleaning, salaries
 from wagescope.runtime.blocks import Blocks
-from wagescope.runtime.bounded import SMALL_BYTES, SMALL_ROWS, collect_bounded, fetch_if_small
+from wagescope.runtime.bounded import SMALL_BYTES, SMALL_ROWS, collect_bounded, fetch_if_small, is_small
 from wagescope.runtime.concurrency import concurrently
 from wagescope.runtime.storage import checkpoint, shared_folder, store
 
@@ -29,6 +29,8 @@ def test_a_table_is_small_only_within_both_bounds(spark):
     assert fetch_if_small(spark.range(SMALL_ROWS)).isLocal()
     assert fetch_if_small(spark.range(SMALL_ROWS + 1)) is None
     assert fetch_if_small(spark.range(1).select(F.repeat(F.col("id").cast("string"), SMALL_BYTES + 1))) is None
+    assert is_small(spark.range(SMALL_ROWS)) and not is_small(spark.range(SMALL_ROWS + 1))
+    assert not is_small(spark.range(1).select(F.repeat(F.col("id").cast("string"), SMALL_BYTES).alias("text")))
     with pytest.raises(ValueError, match="more than 2 categories"):
         collect_bounded(spark.range(3), 2, "categories")
 

@@ -9,8 +9,9 @@ from wagescope.functions.numeric import finite
 from wagescope.functions.parsing import null_if_marker
 from wagescope.operators.duplicates import keep_first
 from wagescope.plans.preparation import read_cell
-from wagescope.runtime.bounded import fetch_if_small
+from wagescope.runtime.bounded import is_small
 from wagescope.runtime.concurrency import concurrently
+from wagescope.runtime.storage import checkpoint
 from wagescope.schema import JOB_ID, ROW_ORDER, SALARY, SOURCE
 from wagescope.sources.results import ResultFolder
 from wagescope.sources.tables import ARRIVALS, read_postings, read_table
@@ -43,11 +44,11 @@ def merge_batch(arrivals: DataFrame, folder: ResultFolder) -> None:
     rows = arrivals.where(has_id()).select(
         *KEY, F.lit(None).cast("bigint").alias(ROW_ORDER), "arrival_id", *details, "received_at"
     )
-    firsts = keep_first(rows, KEY, F.struct("received_at", "arrival_id")).drop("received_at")
+    firsts = checkpoint(keep_first(rows, KEY, F.struct("received_at", "arrival_id")).drop("received_at"))
     stored = folder.spark.read.schema(firsts.schema).parquet(folder.path(ARCHIVE))
-    if (few := fetch_if_small(firsts)) is not None:
+    if is_small(firsts):
         # A small batch is sent to the archive's keys, which spares them the shuffle.
-        firsts, stored = few, stored.join(F.broadcast(few.select(*KEY)), KEY, "left_semi")
+        stored = stored.join(F.broadcast(firsts.select(*KEY)), KEY, "left_semi")
     firsts.join(stored, KEY, "left_anti").write.mode("append").parquet(folder.path(ARCHIVE))
 
 

@@ -5,6 +5,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagescope.runtime.storage import checkpoint
@@ -29,6 +30,13 @@ def fetch_if_small(df: DataFrame) -> DataFrame | None:
     return small
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table of plain columns is within the bounds. No row is fetched, however long it is."""
+    texts = (F.zeroifnull(F.octet_length(stored[name])) for name, kind in stored.dtypes if kind == "string")
+    rows, size = stored.agg(F.count("*"), F.sum(sum(texts, F.lit(8 * len(stored.columns)).cast("bigint")))).first()
+    return rows <= SMALL_ROWS and (size or 0) <= SMALL_BYTES
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute a table that is usually small for repeated use: in memory if it is, else as a checkpoint."""
     small = fetch_if_small(df)
