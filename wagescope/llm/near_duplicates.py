@@ -9,7 +9,7 @@
 Tasks pass on only enough links to connect what they found, never all pairs of a group.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from itertools import pairwise
 
@@ -149,8 +149,7 @@ def _open_neighbourhoods(members: DataFrame, originals: DataFrame, threshold: fl
 
     # In a bucket of two, the pivot was the only partner.
     tiled = tiles_across_sides(members.where("size > 2").withColumn("weight", F.lit(1)), BLOCK_SKETCHES, keep)
-    sketched = tiled.join(originals, "id")
-    edges = map_tiles(sketched, lambda tiles: to_stars(gathered(plausible_pairs(tiles))), EDGE_SCHEMA)
+    edges = _spanning_edges(tiled.join(originals, "id"), plausible_pairs, keep)
     components = connected_components(edges).toDF("id", "group")
     return components.union(components.select("group", "group").distinct())
 
@@ -169,7 +168,12 @@ def _links_in_neighbourhoods(members: DataFrame, sets: DataFrame, least: Fractio
 
     weights = sets.select("id", F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // BLOCK_SKETCHES)).alias("weight"))
     tiled = tiles_across_sides(keep(members.join(weights, "id")), BLOCK_SHINGLES, keep)
-    return map_tiles(tiled.join(sets, "id"), lambda tiles: to_stars(gathered(similar_pairs(tiles))), EDGE_SCHEMA)
+    return _spanning_edges(tiled.join(sets, "id"), similar_pairs, keep)
+
+
+def _spanning_edges(tiled: DataFrame, pairs_in: Callable[[Iterator[Tile]], Iterator[dict]], keep: Store) -> DataFrame:
+    # Unless the edges are stored, the next Python step joins this stage, and every core keeps a second worker.
+    return keep(map_tiles(tiled, lambda tiles: to_stars(gathered(pairs_in(tiles))), EDGE_SCHEMA))
 
 
 def _across_sides(left: pa.RecordBatch, right: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
