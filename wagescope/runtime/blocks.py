@@ -5,6 +5,7 @@ its partial results can be added up in a tree. Only sums whose size depends on t
 block is rebuilt from the table, or from the latest checkpoint.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
@@ -28,6 +29,9 @@ BLOCK_ROWS = 10_000
 MAX_FAN_IN = 16
 UPDATES_PER_CHECKPOINT = 8
 
+# More objects than this at the start of a task are those of newly imported libraries.
+_TASK_OBJECTS = 20_000
+
 
 class Blocks:
     """The rows of a table in blocks, each a dictionary of its columns. Use it in ``with`` to release the cache.
@@ -60,6 +64,7 @@ class Blocks:
         """One pass: the arrays that ``measure`` gives for a block, added up over all blocks."""
 
         def run(blocks: Iterator[Block]) -> list[Sums]:
+            _freeze_imports()
             first = next(blocks, None)
             return [] if first is None else [reduce(_add, map(measure, blocks), measure(first))]
 
@@ -82,5 +87,11 @@ class Blocks:
             self._superseded.pop().unpersist()
 
 
+def _freeze_imports() -> None:
+    """A worker collects garbage after every task. Walking through all its libraries takes longer than a pass does."""
+    if len(gc.get_objects()) > _TASK_OBJECTS:
+        gc.freeze()
+
+
 def _add(left: Sums, right: Sums) -> Sums:
     return tuple(np.add(a, b, dtype=np.float64) for a, b in zip(left, right))

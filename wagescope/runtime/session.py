@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit the jobs of this package."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,8 +18,17 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, Python tasks start sooner over socket files. Their paths must be short, which a cluster's are not.
+SOCKET_FOLDER = "/tmp"
+LOCAL_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": SOCKET_FOLDER,
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("wagescope").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    is_local = (master or "").partition("[")[0] == "local"
+    local = LOCAL_SETTINGS if is_local and os.name == "posix" and os.access(SOCKET_FOLDER, os.W_OK) else {}
+    builder = SparkSession.builder.appName("wagescope").config(map=RECOMMENDED_SETTINGS | local | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
