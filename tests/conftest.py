@@ -57,6 +57,7 @@ def folder(spark, tmp_path):
 def nothing_is_small(monkeypatch):
     """Send tables of more than two rows down the paths that large ones take."""
     monkeypatch.setattr(bounded, "SMALL_ROWS", 2)
+    monkeypatch.setattr(bounded, "CHEAP_INPUT_BYTES", -1)
 
 
 @pytest.fixture

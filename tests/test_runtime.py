@@ -14,8 +14,9 @@ from wagescope.operators.encoding import learn_indicators, with_indicator_slots
 from wagescope.operators.joins import attach, split_large_groups
 from wagescope.operators.ranking import number_rows, running_totals
 from wagescope.plans import charts, cleaning, salaries
+from wagescope.runtime import bounded
 from wagescope.runtime.blocks import Blocks
-from wagescope.runtime.bounded import SMALL_BYTES, SMALL_ROWS, collect_bounded, fetch_if_small, is_small
+from wagescope.runtime.bounded import SMALL_BYTES, SMALL_ROWS, collect_bounded, fetch_if_small, is_small, pin
 from wagescope.runtime.concurrency import concurrently
 from wagescope.runtime.storage import checkpoint, shared_folder, store
 
@@ -35,6 +36,38 @@ def test_a_table_is_small_only_within_both_bounds(spark):
         collect_bounded(spark.range(3), 2, "categories")
 
 
+@pytest.mark.parametrize("nested", ["binary({})", "array(NULL, {})", "array(struct(id, {}))", "map(id, {})"])
+def test_bytes_are_counted_inside_nested_values(spark, nested):
+    for length, small in ((10, True), (SMALL_BYTES, False)):
+        assert is_small(spark.range(1).selectExpr(nested.format(f"repeat(string(id), {length})"))) == small
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("size", [0, 2, 5])
+def test_a_plan_over_large_inputs_runs_once_whatever_its_size(spark, size):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    lookup = spark.range(size).mapInArrow(counted, "id bigint").selectExpr("id", "id + 10 AS value")
+    expected = [(number, number + 10) for number in range(size)]
+    assert rows_of(attach(spark.range(size), lookup, ["id"])) == expected
+    assert computed.value == size
+    assert rows_of(pin(lookup)) == expected
+    assert computed.value == 2 * size
+
+
+def test_a_report_over_large_inputs_keeps_its_order(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(bounded, "CHEAP_INPUT_BYTES", -1)
+    report = pin(spark.range(100).orderBy(F.desc("id")))
+    assert report.isLocal()
+    assert [row.id for row in report.collect()] == list(range(99, -1, -1))
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(("size", "join"), [(2, "BroadcastHashJoin"), (3, "SortMergeJoin")])
 def test_only_a_small_lookup_is_broadcast_and_null_keys_match(spark, capsys, size, join):

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wagescope.runtime.bounded import fetch_if_small, pin
+from wagescope.runtime.bounded import pin, size_up
 
 # A key is hot if it has more rows than this, and more than this share of all rows. So hot keys are always few.
 HOT_KEY_ROWS = 500_000
@@ -23,8 +23,8 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
         return rows.withColumns(
             {field.name: F.lit(value).cast(field.dataType) for field, value in zip(lookup.schema, values)}
         )
-    small = fetch_if_small(lookup)
-    return attach_large(rows, lookup, keys) if small is None else left_join(rows, F.broadcast(small), keys)
+    lookup, small = size_up(lookup)
+    return left_join(rows, F.broadcast(lookup), keys) if small else attach_large(rows, lookup, keys)
 
 
 def attach_large(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagescope.operators.joins import attach
-from wagescope.runtime.bounded import fetch_if_small
+from wagescope.runtime.bounded import size_up
 from wagescope.runtime.storage import checkpoint, store
 
 Order = Sequence[str | Column]
@@ -63,7 +63,7 @@ def chain_numbers(df: DataFrame, piece: Sequence[str], number: str) -> DataFrame
 
 def rank_rows(df: DataFrame, order: Order, output: str = "rank") -> DataFrame:
     """Rank the rows of a summary from 1: by one window if it proves small, else as ``number_rows`` does."""
-    small = fetch_if_small(df)
-    if small is None:
+    df, small = size_up(df)
+    if not small:
         return number_rows(df, order, output).withColumn(output, F.col(output).cast("int"))
-    return small.coalesce(1).withColumn(output, F.row_number().over(Window.orderBy(*order)))
+    return df.coalesce(1).withColumn(output, F.row_number().over(Window.orderBy(*order)))

@@ -4,9 +4,9 @@ from collections.abc import Sequence
 from weakref import WeakSet
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wagescope.runtime.storage import checkpoint
 
@@ -14,33 +14,50 @@ from wagescope.runtime.storage import checkpoint
 SMALL_ROWS = 20_000
 SMALL_BYTES = 16 * 2**20
 
+# A plan whose inputs are no larger than this costs less to run a second time than to store.
+CHEAP_INPUT_BYTES = 32 * 2**20
+
 # The copies that have passed the check, and need not be fetched again.
 _checked: WeakSet[DataFrame] = WeakSet()
 
 
-def fetch_if_small(df: DataFrame) -> DataFrame | None:
-    """An in-memory copy of ``df``, or None if it exceeds the bounds of a small table."""
+def size_up(df: DataFrame) -> tuple[DataFrame, bool]:
+    """The table to use in place of ``df``, and whether it is small. If so, it is a copy in memory.
+
+    A plan over large inputs runs only once, into the shared folder, and is measured there before any row is fetched.
+    """
     if df in _checked:
-        return df
-    head = df.limit(SMALL_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
-        return None
-    small = df.sparkSession.createDataFrame(head, df.schema)
+        return df, True
+    if _input_bytes(df) <= CHEAP_INPUT_BYTES:
+        rows = df.limit(SMALL_ROWS + 1).toArrow()
+    else:
+        df = _stored(df)
+        rows = df.toArrow() if is_small(df) else None
+    if rows is None or rows.num_rows > SMALL_ROWS or rows.nbytes > SMALL_BYTES:
+        return df, False
+    small = df.sparkSession.createDataFrame(rows, df.schema)
     _checked.add(small)
-    return small
+    return small, True
+
+
+def fetch_if_small(df: DataFrame) -> DataFrame | None:
+    """An in-memory copy of ``df``, or None if it exceeds the bounds of a small table."""
+    table, small = size_up(df)
+    return table if small else None
 
 
 def is_small(stored: DataFrame) -> bool:
-    """Whether a stored table of plain columns is within the bounds. No row is fetched, however long it is."""
-    texts = (F.zeroifnull(F.octet_length(stored[name])) for name, kind in stored.dtypes if kind == "string")
-    rows, size = stored.agg(F.count("*"), F.sum(sum(texts, F.lit(8 * len(stored.columns)).cast("bigint")))).first()
+    """Whether a stored table is within the bounds. No row is fetched, however long it is."""
+    plain = stored.toDF(*(f"column_{position}" for position in range(len(stored.columns))))
+    sizes = plain.select(_bytes_of(F.struct("*"), plain.schema).alias("bytes")).limit(SMALL_ROWS + 1)
+    rows, size = sizes.agg(F.count("*"), F.sum("bytes")).first()
     return rows <= SMALL_ROWS and (size or 0) <= SMALL_BYTES
 
 
 def pin(df: DataFrame) -> DataFrame:
-    """Compute a table that is usually small for repeated use: in memory if it is, else as a checkpoint."""
-    small = fetch_if_small(df)
-    return checkpoint(df) if small is None else small
+    """Compute a table that is usually small for repeated use: in memory if it is, else in the shared folder."""
+    table, small = size_up(df)
+    return checkpoint(df) if table is df and not small else table
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> pa.Table:
@@ -56,3 +73,31 @@ def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     columns = {name: [row[position] for row in rows] for position, name in enumerate(struct.names)}
     return spark.createDataFrame(pa.table(columns), struct)
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of all that a plan reads."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(position).computeStats().sizeInBytes() for position in range(inputs.size()))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` itself if it only reads a table, else a checkpoint of it."""
+    return df if df._jdf.queryExecution().analyzed().children().isEmpty() else checkpoint(df)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much room a value takes in memory."""
+    nothing = F.lit(0).cast("bigint")
+    match kind:
+        case StringType() | BinaryType():
+            return F.coalesce(F.octet_length(value), nothing) + 4
+        case StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), nothing)
+        case ArrayType():
+            items = F.aggregate(value, nothing, lambda total, item: total + _bytes_of(item, kind.elementType))
+            return F.coalesce(items, nothing) + 4
+        case MapType():
+            keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+            return keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    return nothing + 8
