@@ -14,7 +14,7 @@ from wagescope.clustering.components import connected_components
 from wagescope.clustering.density import dbscan
 from wagescope.clustering.kmeans import kmeans
 from wagescope.clustering.silhouette import cluster_scores, mean_silhouette
-from wagescope.clustering.space import MicroClusters, Points
+from wagescope.clustering.space import MicroClusters, Points, nearest
 from wagescope.clustering.ward import cut_hierarchy, ward_clusters
 from wagescope.plans import segments
 from wagescope.runtime.arrays import to_lists
@@ -34,6 +34,14 @@ def cheapest_join(points, labels):
     return min(within_squares(points, np.where(labels == b, a, labels)) for a, b in combinations(np.unique(labels), 2))
 
 
+@pytest.mark.parametrize("count", [1, 2, 16, 17, 300])
+def test_the_nearest_centre_is_the_first_of_those_equally_near(count):
+    draw = np.random.default_rng(count)
+    points, centres = (draw.integers(-2, 3, (rows, 3)).astype(float) for rows in (8_000, count))
+    expected = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert nearest(points, centres).tolist() == expected.tolist()
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_a_point_at_exactly_the_radius_is_a_neighbour(spark, monkeypatch, large):
     monkeypatch.setattr("wagescope.clustering.space.is_large", lambda *_: large)
