@@ -10,7 +10,7 @@ from tests.training import LAYOUT, examples_of, planted, r_squared, scores_of
 from wagescope.models import forest
 from wagescope.models.bins import Bins
 from wagescope.models.branches import descend, grow
-from wagescope.models.forest import ForestModel, RandomForest
+from wagescope.models.forest import TASK_ROWS, ForestModel, RandomForest
 from wagescope.models.splits import Cells, Growth, Nodes
 from wagescope.models.training import TrainingSet
 from wagescope.models.trunks import NODE_KEYS
@@ -145,3 +145,14 @@ def test_more_rows_than_a_lot_may_score_are_dealt_into_chunks(spark, monkeypatch
     monkeypatch.setattr(forest, "SCORED_LOT_ROWS", 1_000)
     repeated = TrainingSet.of(examples_of(spark, np.tile(features, (20, 1)), np.tile(labels, 20)), [F.lit(True)])
     np.testing.assert_array_equal(scores_of(model, repeated), expected)
+
+
+@pytest.mark.slow
+def test_a_table_whose_nodes_exceed_a_task_gets_deeper_trunks_and_the_same_trees(spark):
+    features, labels = planted(600_000)
+    training = TrainingSet.of(examples_of(spark, features, labels), [F.expr("row_id % 10 > 0")])
+    usual, roomy = (RandomForest(4, task_rows=rows).fit(training) for rows in (TASK_ROWS, len(labels)))
+    assert len(usual.trunk) > len(roomy.trunk)
+    (scores,) = scores_of(usual, training)
+    np.testing.assert_array_equal(scores, scores_of(roomy, training)[0])
+    assert r_squared(labels[::10], scores[::10]) > 0.95
