@@ -14,12 +14,14 @@ from wagescope.operators.correlation import correlation_matrix, linear_trend
 from wagescope.operators.distributions import Distribution
 from wagescope.operators.profile import profile_figures, profile_table
 from wagescope.operators.sketches import frequent_values
+from wagescope.plans import charts
 from wagescope.plans.profiling import (
     approx_distinct_counts,
     approx_frequent_values,
     approx_numeric_profile,
     write_profile,
 )
+from wagescope.sources.tables import read_postings
 
 
 def distribution(spark, values):
@@ -68,6 +70,15 @@ def test_a_profile_skips_what_the_table_lacks(spark, folder):
     assert written == {"overview", "missing", "frequency", "charts/top_job_titles"}
 
 
+def test_charts_from_the_profiles_counts_equal_those_of_their_own_jobs(spark, odd_data):
+    postings = read_postings(spark, odd_data).select(*(name for name, _ in charts.COUNT_CHARTS.values()))
+    shared = charts.count_charts(postings, profile_table(postings)["frequency"].value_counts)
+    assert list(shared) == list(charts.COUNT_CHARTS)
+    for name, chart in shared.items():
+        assert chart.inputFiles() == []
+        assert rows_of(chart) == rows_of(getattr(charts, name)(spark, odd_data))
+
+
 def test_any_column_names_and_types_can_be_profiled(spark):
     df = spark.range(4).selectExpr(
         "id AS value",
