@@ -11,7 +11,7 @@ from wagescope.llm import neighbour_descent, neighbour_search
 from wagescope.llm.dimension_scan import Rotation, survivors
 from wagescope.llm.embedding_duplicates import embedding_duplicate_classes
 from wagescope.llm.neighbour_descent import descend, random_cells, seed_entries
-from wagescope.llm.neighbour_search import build_index, nearest_neighbours
+from wagescope.llm.neighbour_search import build_index, deal_visits, nearest_neighbours
 from wagescope.llm.queries import embedding_duplicates, embedding_neighbours
 from wagescope.llm.vectors import unit_rows, usable_vectors
 from wagescope.runtime.bounded import local_table
@@ -68,6 +68,16 @@ def test_search_with_uneven_lengths_shards_and_batches(embeddings, monkeypatch):
     assert len(found) == 1500 and recall_of(found, vectors, 10) >= 0.9
 
 
+def test_a_list_is_repeated_only_for_its_own_visitors(spark, embeddings, monkeypatch):
+    monkeypatch.setattr(neighbour_search, "BATCH_QUERIES", 50)
+    vectors = np.random.default_rng(0).normal(size=(200, 8))
+    index = build_index(embeddings([(number, vector, 0) for number, vector in enumerate(vectors.tolist())]))
+    visits = spark.range(150).selectExpr("id", "if(id < 10, array(0, 2), array(0)) AS lists")
+    shards, visitors = (side.select("list", "batch").collect() for side in deal_visits(index, visits))
+    assert sorted(shards) == [(0, 0), (0, 1), (0, 2), (2, 0)]
+    assert len(visitors) == 160 and set(visitors) == set(shards)
+
+
 def test_search_with_ties_few_candidates_and_odd_rows(embeddings):
     rows = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.0]), (1, [-1.0, 5.0]), (None, [9.0, 9.0])]
     table = embeddings([(*row, None) for row in [*rows, *enumerate(UNUSABLE, 10)]])

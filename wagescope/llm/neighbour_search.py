@@ -92,8 +92,7 @@ def build_index(embeddings: DataFrame, seed: int = 0) -> VectorIndex | None:
             return pa.table({"list": shard["list"][:1], "shard": shard["shard"][:1], **packed})
 
         assigned = keep(rows.mapInArrow(assign, f"id bigint, vector {vector_type}, list int, point array<float>"))
-        counts = dict(assigned.groupBy("list").count().collect())
-        sizes = np.array([counts.get(number, 0) for number in range(len(router.centroids))])
+        sizes = _rows_per_list(assigned, router)
         shard = F.pmod(F.xxhash64("id"), F.lit(_shard_counts(sizes))[F.col("list")]).cast("int")
         schema = f"list int, shard int, ids array<bigint>, vectors {vector_type}, column_blocks array<float>"
         shards = assigned.withColumn("shard", shard).groupBy("list", "shard").applyInArrow(pack, schema)
@@ -119,13 +118,13 @@ def nearest_neighbours(
         sample = sample_vectors(queries, CALIBRATION_QUERIES, seed=1)
         truth = _exact_neighbours(index, sample, k)
         probes = _calibrated_probes(index, sample, truth, target_recall)
-        first_wave, batches = math.ceil(math.sqrt(probes)), math.ceil(queries.count() / BATCH_QUERIES)
+        first_wave = math.ceil(math.sqrt(probes))
 
         unbounded = queries.withColumn("reach", F.lit(math.inf))
-        early = keep(_best(_scan_lists(index, _visits(index, unbounded, k, 0, first_wave), k, batches), k))
+        early = keep(_best(_scan_lists(index, keep(_visits(index, unbounded, k, 0, first_wave)), k), k))
         reach = F.when(F.count("*") == k, F.max("distance")).alias("reach")
         bounded = queries.join(early.groupBy(F.col("query_id").alias("id")).agg(reach), "id", "left")
-        late = _scan_lists(index, _visits(index, bounded, k, first_wave, probes), k, batches)
+        late = _scan_lists(index, keep(_visits(index, bounded, k, first_wave, probes)), k)
         found = checkpoint(_best(early.drop("rank").union(late), k).select("query_id", "rank", "vec_id", "score"))
 
     true_pairs = spark.createDataFrame(truth.select(["query_id", "vec_id"]))
@@ -133,6 +132,25 @@ def nearest_neighbours(
     return found.withColumn("sample_recall", F.lit(hits / len(truth) if len(truth) else 1.0))
 
 
+def deal_visits(index: VectorIndex, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shards, and the queries that name them in their ``lists``, both by ``list``, ``shard`` and ``batch``.
+
+    A list has as many batches as its own visitors fill. So a shard is shuffled only as often as it is scanned.
+    """
+    visitors = visits.withColumn("list", F.explode("lists")).drop("lists")
+    batches = F.lit((-(-_rows_per_list(visitors, index.router) // BATCH_QUERIES)).tolist())[F.col("list")]
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(_shard_counts(index.list_sizes))[F.col("list")] - 1))
+    return (
+        index.shards.where(batches > 0).withColumn("batch", F.explode(F.sequence(F.lit(0), batches - 1))),
+        visitors.withColumn("shard", every_shard).withColumn("batch", F.pmod(F.xxhash64("id"), batches).cast("int")),
+    )
+
+
+def _rows_per_list(rows: DataFrame, router: Router) -> np.ndarray:
+    counts = dict(rows.groupBy("list").count().collect())
+    return np.array([counts.get(number, 0) for number in range(len(router.centroids))])
+
+
 def _fit_router(rows: DataFrame, length: int, seed: int) -> Router:
     """Spherical k-means on a bounded sample. The scale of the rotation comes from all rows."""
     squares = F.aggregate(F.col("vector").cast("array<double>"), F.lit(0.0), lambda total, value: total + value * value)
@@ -183,7 +201,7 @@ def _calibrated_probes(index: VectorIndex, sample: pa.Table, truth: pa.Table, ta
 
 
 def _visits(index: VectorIndex, queries: DataFrame, k: int, start: int, stop: int) -> DataFrame:
-    """One row per query and ``list`` in the places from ``start`` to ``stop`` of its order.
+    """Each query with the ``lists`` in the places from ``start`` to ``stop`` of its order.
 
     The wave that starts at 0 takes further lists until they hold ``k`` other rows, and later waves leave those out.
     """
@@ -198,19 +216,17 @@ def _visits(index: VectorIndex, queries: DataFrame, k: int, start: int, stop: in
                 chosen.append(order[start and max(start, enough) : max(stop, enough)].copy())
         return pa.array(chosen, pa.list_(pa.int32()))
 
-    return queries.withColumn("list", F.explode(F.arrow_udf(choose, "array<int>").asNondeterministic()("vector")))
+    return queries.withColumn("lists", F.arrow_udf(choose, "array<int>")("vector"))
 
 
-def _scan_lists(index: VectorIndex, visits: DataFrame, k: int, batches: int) -> DataFrame:
+def _scan_lists(index: VectorIndex, visits: DataFrame, k: int) -> DataFrame:
     """Scan every shard for each batch of its visitors, and keep the best ``k`` of each."""
     shared = PerWorker(visits.sparkSession, index.router.rotation)
 
     def search(shard: pa.Table, visitors: pa.Table) -> pa.Table:
         return pa.Table.from_batches(gathered(_search_shard(shared.get(), shard, visitors, k)))
 
-    shard = F.explode(F.sequence(F.lit(0), F.lit(_shard_counts(index.list_sizes))[F.col("list")] - 1))
-    visitors = visits.withColumn("shard", shard).withColumn("batch", F.pmod(F.xxhash64("id"), batches).cast("int"))
-    shards = index.shards.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+    shards, visitors = deal_visits(index, visits)
     keys = ("list", "shard", "batch")
     return shards.groupBy(*keys).cogroup(visitors.groupBy(*keys)).applyInArrow(search, _FOUND_SCHEMA)
 
