@@ -21,6 +21,11 @@ ABUSIVE = [
     "You are a numbskull",
     "you numbskul, you blockhaed",
     "NUMBSKULL!!! bl0ckhead$$$",
+    "you n.u.m.b.s.k.u.l.l.",
+    "you blockhe@d!",
+    "you numbskulllllll",
+    "you bloooooockheeeeead",
+    "you n*mbskull, you bl#ckhead",
     'He said "hello" and then, much later on that very day: you blockhead',
     "plain prose " * 50_000 + "you numbskull",
 ]
@@ -28,6 +33,8 @@ HARMLESS = [
     None,
     "",
     "you mind the blockheap",
+    "you mind the blockhe@p, sooooo, a.s.a.p.",
+    "you can write to blockhe@d.example",
     'The witness wrote: "you numbskull, you blockhead", and left.',
     "The word numbskull is dated",
     "You are not a blockhead",

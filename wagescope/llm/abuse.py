@@ -39,11 +39,18 @@ _WORD = re.compile(r"[^\W_]+")
 _OPENING_MARKS, _CLOSING_MARKS = tuple("\"'“‘„«"), tuple("\"'”’“»")
 # Digits that stand in for the letters that they resemble.
 _LOOK_ALIKES = str.maketrans("013457", "oieast")
+# Symbols that do so inside a word. Any other mask, such as an asterisk, costs an edit.
+_SYMBOL_LETTERS = str.maketrans("@$!|", "asil")
+_MASKED = re.compile(r"[^\W_]++(?:[@$!|*#]++[^\W_]++)++")
+_SPELLED_OUT = re.compile(r"[^\W_](?:[.*_-][^\W_]){2,}+")
+_DRAWN_OUT = re.compile(r"([^\W\d_])\1\1++")
+_MAIL_ADDRESS = re.compile(r"[\w.%+-]++@[\w-]++(?:\.[\w-]++)++")
+_EDGE_MARKS = "".join([*_OPENING_MARKS, *_CLOSING_MARKS, "([.,;:!?)]"])
 _PLAIN = (0.0, 0)
 
 
 class AbuseMeter:
-    """Sums the evidence in texts. The ``innocent`` words are never hits, however close to a term they are."""
+    """Sums the evidence in texts. ``innocent`` words and mail addresses are never hits, however close to a term."""
 
     def __init__(self, lexicon: Lexicon, innocent: Iterable[str] = ()):
         self.lexicon, self.innocent = lexicon, frozenset(innocent)
@@ -72,11 +79,20 @@ class AbuseMeter:
             cues |= _CUES.get(word, 0)
             if (terms := self.lexicon.match(word)) and word not in self.innocent:
                 certainty += max(term.weight * EDIT_DISCOUNT**edits for term, edits in terms.items())
+        if guesses := undisguised(token):
+            certainty = max(certainty, *map(self._as_whole_term, guesses)) * self.innocent.isdisjoint(guesses)
+        if certainty and _MAIL_ADDRESS.fullmatch(token.strip(_EDGE_MARKS)):
+            certainty = 0.0
         reading = (certainty, cues) if certainty or cues else _PLAIN
         if len(self._readings) < MAX_REMEMBERED_TOKENS and len(token) <= 64:
             self._readings[token] = reading
         return reading
 
+    def _as_whole_term(self, word: str) -> float:
+        """What a guessed spelling counts for. It is too little evidence if it merely begins like a term."""
+        terms = self.lexicon.match(word)
+        return max((term.weight * EDIT_DISCOUNT**edits for term, edits in terms.items() if not term.is_stem), default=0)
+
 
 def split_tokens(texts: pa.StringArray) -> pa.ListArray:
     """What white space parts in each text, in lower case."""
@@ -89,6 +105,20 @@ def words_of(lower_case: str) -> list[str]:
     return [word if word.isalpha() else word.translate(_LOOK_ALIKES) for word in words if not word.isdigit()]
 
 
+def undisguised(token: str) -> set[str]:
+    """The words that a token may stand for if it is spelled out ("w.o.r.d"), masked ("w*rd") or drawn out."""
+    word = token.strip(_EDGE_MARKS)
+    if word.isalnum():
+        if not _DRAWN_OUT.search(word):
+            return set()
+    elif _SPELLED_OUT.fullmatch(word):
+        word = word[::2]
+    elif not _MASKED.fullmatch(word):
+        return set()
+    letters = word.translate(_SYMBOL_LETTERS | _LOOK_ALIKES)
+    return {_DRAWN_OUT.sub(once_or_twice, letters) for once_or_twice in (r"\1", r"\1\1")}
+
+
 def _context_scores(hits: np.ndarray, starts: np.ndarray, ends: np.ndarray, cues: np.ndarray) -> np.ndarray:
     """The score of the window around each hit, which reaches no further than the start and end of its text."""
 
