@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark import TaskContext
@@ -18,7 +19,7 @@ from wagescope.runtime import bounded
 from wagescope.runtime.blocks import Blocks
 from wagescope.runtime.bounded import SMALL_BYTES, SMALL_ROWS, collect_bounded, fetch_if_small, is_small, pin
 from wagescope.runtime.concurrency import concurrently
-from wagescope.runtime.storage import checkpoint, shared_folder, store
+from wagescope.runtime.storage import checkpoint, full_uri, shared_folder, store
 
 
 def plan_of(df, capsys):
@@ -159,6 +160,26 @@ def test_the_sums_of_many_partitions_are_added_in_a_tree(spark):
         assert blocks.sum(lambda block: (block["id"].sum(), len(block["id"]))) == (1_770, 60)
 
 
+@pytest.mark.parametrize("partitions", [3, 20])
+def test_sums_too_large_to_fetch_cost_one_further_pass_in_all(spark, monkeypatch, partitions):
+    monkeypatch.setattr("wagescope.runtime.blocks.MAX_FETCHED_BYTES", 1_000)
+    measured = spark.sparkContext.accumulator(0)
+
+    def measure(block):
+        measured.add(len(block["id"]))
+        return (block["id"].sum().repeat(200),)
+
+    with Blocks(spark.range(0, 60, numPartitions=partitions)) as blocks:
+        assert [blocks.sum(measure)[0].tolist() for _ in range(2)] == [[1_770] * 200] * 2
+    assert measured.value == 3 * 60
+
+
+def test_a_path_is_spelled_out_as_the_session_understands_it(spark, tmp_path):
+    meanings = {"out": Path.cwd() / "out", f"{tmp_path}/día 1/": tmp_path / "día 1", tmp_path.as_uri(): tmp_path}
+    for given, meant in meanings.items():
+        assert urlsplit(full_uri(spark, given)) == urlsplit(meant.as_uri())
+
+
 def test_concurrent_actions_keep_their_order_and_raise_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):

@@ -14,7 +14,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 
 from wagescope.runtime.arrays import sorted_groups, to_numpy
@@ -25,8 +25,10 @@ Sums = tuple[np.ndarray, ...]
 
 BLOCK_ROWS = 10_000
 
-# No task, and not the application either, adds up more partial results than about this many.
+# No task, and not the application either, adds up more partial results than this many.
 MAX_FAN_IN = 16
+# Partial results that are larger than this together are not fetched: the executors add them up to the end.
+MAX_FETCHED_BYTES = 128 * 2**20
 UPDATES_PER_CHECKPOINT = 8
 
 # More objects than this at the start of a task are those of newly imported libraries.
@@ -50,6 +52,7 @@ class Blocks:
         packed = df.mapInArrow(pack, "block binary").rdd
         self._blocks = packed.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
         self._partitions = packed.getNumPartitions()
+        self._sums_are_large = False
         self._superseded = []
         self._updates = 0
 
@@ -61,7 +64,10 @@ class Blocks:
         self._release_superseded()
 
     def sum(self, measure: Callable[[Block], Sums]) -> Sums:
-        """One pass: the arrays that ``measure`` gives for a block, added up over all blocks."""
+        """One pass: the arrays that ``measure`` gives for a block, added up over all blocks.
+
+        The first pass whose partial results prove too large to fetch is repeated. Later ones do not try again.
+        """
 
         def run(blocks: Iterator[Block]) -> list[Sums]:
             _freeze_imports()
@@ -69,10 +75,11 @@ class Blocks:
             return [] if first is None else [reduce(_add, map(measure, blocks), measure(first))]
 
         partials = self._blocks.mapPartitions(run)
-        depth = math.ceil(math.log(self._partitions, MAX_FAN_IN))
-        total = partials.treeReduce(_add, depth) if depth > 1 else reduce(_add, partials.collect())
+        fetched = None if self._sums_are_large else _fetch(partials, self._partitions, MAX_FAN_IN)
+        if fetched is None:
+            self._sums_are_large, fetched = True, _fetch(partials, self._partitions, 1)
         self._release_superseded()
-        return total
+        return reduce(_add, fetched)
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by ``change`` of it, as part of the next pass."""
@@ -87,6 +94,21 @@ class Blocks:
             self._superseded.pop().unpersist()
 
 
+def _fetch(partials: RDD, partitions: int, most: int) -> list[Sums] | None:
+    """Add partial results in a tree until ``most`` are left. None if several are, and they exceed the bytes allowed."""
+    while partitions > most:
+        partitions = math.ceil(partitions / MAX_FAN_IN)
+        keyed = partials.mapPartitionsWithIndex(lambda number, own: ((number // MAX_FAN_IN, sums) for sums in own))
+        partials = keyed.reduceByKey(_add, partitions, partitionFunc=int).values()
+    allowed = MAX_FETCHED_BYTES / partitions if partitions > 1 else math.inf
+    fetched = partials.map(lambda sums: sums if _bytes_of(sums) <= allowed else None).collect()
+    return None if any(sums is None for sums in fetched) else fetched
+
+
+def _bytes_of(sums: Sums) -> int:
+    return sum(np.asarray(part).nbytes for part in sums)
+
+
 def _freeze_imports() -> None:
     """A worker collects garbage after every task. Walking through all its libraries takes longer than a pass does."""
     if len(gc.get_objects()) > _TASK_OBJECTS:

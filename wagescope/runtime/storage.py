@@ -63,6 +63,15 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
         files.delete(location, True)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A path as the session understands it, in a form that means the same on every machine and to other libraries.
+
+    A path without a scheme lies on the cluster's default file system, and a relative one in its working folder.
+    """
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that the session can reach."""
     files, location = _locate(spark, path)
