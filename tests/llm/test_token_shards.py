@@ -1,5 +1,6 @@
 """Best-fit packing equals a plain search over all bins, and its shards give back every document."""
 
+import os
 from collections import Counter
 from itertools import pairwise
 
@@ -64,6 +65,13 @@ def test_odd_rows_are_cut_only_where_they_exceed_a_sequence(documents, odd_docum
         assert (matrix.shape, matrix.dtype) == ((shard.sequences, 256), np.uint16)
 
 
+def test_shards_lie_beside_their_manifest_under_a_relative_path(documents, codec, tmp_path):
+    folder = os.path.relpath(tmp_path / "día 1")
+    manifest = write_token_shards(documents([(7, "text")], 1), codec, folder, end_id=1, pad_id=0)
+    assert read_token_shards(manifest, folder).first().doc_ids == [7]
+    assert sorted(path.suffix for path in (tmp_path / "día 1").iterdir()) == ["", ".npy", ".npz"]
+
+
 def test_an_empty_table(documents, codec, tmp_path):
     manifest = write_token_shards(documents([]), codec, str(tmp_path), end_id=1, pad_id=0)
     assert read_token_shards(manifest, str(tmp_path)).collect() == []

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import os
 import re
 from collections import Counter
 
@@ -91,6 +92,13 @@ def test_many_copied_payloads(spark, tmp_path, nothing_is_small):
     assert found == {n: 95 + n % 5 if n < 95 else None for n in range(100)}
 
 
+def test_archives_lie_beside_their_index_under_a_relative_path(spark, tmp_path):
+    folder = os.path.relpath(tmp_path / "día 1")
+    (record,) = read_warc(write_warc(pages(spark, [(1, "u", SMALL)]), folder), folder).collect()
+    assert record.payload == SMALL.encode()
+    assert sorted(path.name[:5] for path in (tmp_path / "día 1").iterdir()) == ["index", "pages"]
+
+
 def test_an_empty_table(spark, tmp_path):
     assert read_warc(write_warc(pages(spark, []), str(tmp_path)), str(tmp_path)).collect() == []
 

@@ -36,7 +36,7 @@ from wagescope.llm.tasks import (
     text_slices,
 )
 from wagescope.runtime.arrays import to_lists
-from wagescope.runtime.storage import store_at
+from wagescope.runtime.storage import full_uri, store_at
 
 SEQUENCE_LENGTH = 2048
 SHARD_TOKENS = 8 * 2**20
@@ -67,7 +67,7 @@ def write_token_shards(
     all others stay whole. Repeated rows are packed as often as they occur, a null ``doc_id`` stays null, other columns
     are ignored, and an empty table gives an empty manifest.
     """
-    shared = PerWorker(docs.sparkSession, codec)
+    shared, uri = PerWorker(docs.sparkSession, codec), full_uri(docs.sparkSession, folder)
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "text"):
@@ -79,7 +79,7 @@ def write_token_shards(
         for pool in _pools(tokenized(batches), shard_tokens):
             matrix, index = _pack(pool, sequence_length, pad_id)
             shard = f"shard-{uuid.uuid4().hex}"
-            _save(f"{folder}/{shard}", matrix, index)
+            _save(f"{uri}/{shard}", matrix, index)
             sizes = {"sequences": len(matrix), "segments": len(index["doc_ids"]), "tokens": len(pool["ids"].flatten())}
             yield pa.RecordBatch.from_pylist([{"shard": shard, **sizes}])
 
@@ -89,11 +89,12 @@ def write_token_shards(
 
 def read_token_shards(manifest: DataFrame, folder: str) -> DataFrame:
     """One row per sequence of the listed shards, as in ``SEQUENCE_SCHEMA``."""
+    uri = full_uri(manifest.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch["shard"].to_pylist():
-                yield from _sequences(shard, *_load(f"{folder}/{shard}"))
+                yield from _sequences(shard, *_load(f"{uri}/{shard}"))
 
     # By its bytes, the manifest would be a single task.
     return manifest.select("shard").repartition(max(1, manifest.count())).mapInArrow(read, SEQUENCE_SCHEMA)

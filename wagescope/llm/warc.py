@@ -21,7 +21,7 @@ from wagescope.llm.tasks import create_file, open_file
 from wagescope.llm.warc_format import RESPONSE, REVISIT, info_record, page_record, parse_page, target_uri
 from wagescope.operators.joins import attach
 from wagescope.runtime.arrays import sorted_groups
-from wagescope.runtime.storage import Store, store_at, temporary_tables
+from wagescope.runtime.storage import Store, full_uri, store_at, temporary_tables
 
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 2**30
@@ -62,11 +62,12 @@ def write_warc(
     empty index. Records are dated ``captured``, or now.
     """
     date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    uri = full_uri(pages.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for first in rows:
-            yield from _in_batches(_write_archive(chain([first], rows), folder, date, archive_bytes), INDEX_SCHEMA)
+            yield from _in_batches(_write_archive(chain([first], rows), uri, date, archive_bytes), INDEX_SCHEMA)
 
     with temporary_tables(pages.sparkSession) as keep:
         records = _with_record_types(pages, min_revisit_bytes, keep)
@@ -78,10 +79,11 @@ def read_warc(selection: DataFrame, folder: str) -> DataFrame:
 
     A record that is damaged, or whose payload does not have the digest of its index row, fails the job.
     """
+    uri = full_uri(selection.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for section in sorted_groups(batches, ["file", "section"]):
-            yield from _in_batches(_read_section(section, folder), RECORD_SCHEMA)
+            yield from _in_batches(_read_section(section, uri), RECORD_SCHEMA)
 
     section = f"offset DIV {SECTION_BYTES} AS section"
     wanted = selection.selectExpr("file", section, "offset", "length", "payload_digest")
