@@ -42,6 +42,14 @@ def test_the_scan_finds_the_highest_sum(scores):
         f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}</table>",
         f"<body class=nav-open><form><article>{STORY}<form><label>Your name</label></form></article></form>",
         f"<article>{STORY.replace('<p>End', f'<div class=ad>{REMARK}</div><p hidden>secret<p>End')}</article>",
+        f"<div class=content-sidebar><article>{STORY}</article><div id=comments><article>{REMARK}</article></div>",
+        f"<main><article class='post comments-open'>{STORY}<div class=share>{LINKS}</div></article></main>",
+        f"<nav>{LINKS}<div class=ad>Never closed<article>{STORY}</article><footer>Imprint</footer>",
+        f"<aside><article><h1>Teaser</h1>{REMARK}</article></aside><article>{STORY}</article>",
+        f"<aside><article><h1>Teaser</h1></article></aside><div>{STORY}</div>",
+        f"<main><div>{LINKS}</div><article>{STORY}</article><div><h3>More</h3>{LINKS}</div></main>",
+        f"<main><h1>Flood</h1><p>{SENTENCE}<div class=entry-content><p>{SENTENCE}</div><p>End.</main>",
+        f"<div class=mainMenu>{REMARK}</div><div>{STORY}</div><div ID=commentList>{REMARK}</div><p id=sidebar2>Hi",
     ],
 )
 def test_layouts(weights, page):
@@ -57,6 +65,10 @@ def test_layouts(weights, page):
         ("<p title='a > b'>1 < 2<!-- <p>no --> yes", "1 < 2 yes"),
         ("<article><header><h1>Head</h1></header>text</article><a href='cut", "Head\ntext"),
         ("only text", "only text"),
+        ("<article><h2 id=related-work>Related work</h2>text<h2 id=comments>3 replies</h2>", "Related work\ntext"),
+        ("<article><pre>x = 1 <span class='token comment'># why</span></pre>", "x = 1 # why"),
+        pytest.param(f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", "\ufffd A \ufffd", id="long references"),
+        ("<section id=comments><article><p>Only a reader's remark</article></section>", ""),
         (f"<nav>{LINKS}</nav><footer>nothing else</footer>", ""),
     ],
 )
@@ -64,7 +76,7 @@ def test_markup(weights, page, text):
     assert main_text(page, weights) == text
 
 
-@pytest.mark.parametrize("soup", ["<", "<a ", '<a b="', "<!--", "<div>", "</p>", "<script>", "&"])
+@pytest.mark.parametrize("soup", ["<", "<a ", '<a b="', "<!--", "<div>", "</p>", "<script>", "&", "&#0"])
 def test_long_soup_takes_linear_time(weights, soup):
     assert isinstance(main_text(soup * 100_000, weights), str)
 

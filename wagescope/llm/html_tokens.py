@@ -1,16 +1,17 @@
 """A page as a sequence of tags and runs of text, each with the zone of the page that it lies in.
 
-One pass copes with tag soup: elements may be left open, end tags may match nothing, and the page may break off.
+The scan copes with tag soup: elements may be left open, end tags may match nothing, and the page may break off.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
+from string import digits
 from typing import NamedTuple
 
-# Inside an element that marks the article; outside of any; inside an element that marks something else.
-ARTICLE, UNMARKED, FURNITURE = "article", "unmarked", "furniture"
+# Inside an element that marks the article; the page's main part; outside of any mark; inside one of something else.
+ARTICLE, MAIN, UNMARKED, FURNITURE = "article", "main", "unmarked", "furniture"
 WORDS, LINKED_WORDS = "#words", "#linked"
 
 # Classes of HTML elements.
@@ -19,13 +20,15 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody "
     "td tfoot th thead tr ul".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT_TAGS = ("script", "style", "title", "textarea", "noscript", "iframe", "noframes")
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select svg template video".split()
 )
 
-# The words by which a class, an id or a role names the article, and those by which it names something else.
+# The attributes that name an element, the names of the article, and the words in the names of anything else.
+NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 ARTICLE_NAMES = frozenset(
     "article article-body article-content articlebody entry-content post-body post-content story-body".split()
 )
@@ -48,7 +51,9 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in RAW_TEXT_TAGS}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_NAME_JOINT = re.compile(r"[-_]|(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 
 
 class Token(NamedTuple):
@@ -59,44 +64,91 @@ class Token(NamedTuple):
     text: str = ""
 
 
+class _Element(NamedTuple):
+    """An open element. ``buried`` is the number of the outermost article that lies in furniture and reaches here."""
+
+    name: str
+    zone: str
+    sealed: bool = False
+    buried: int | None = None
+
+
 class _OpenElements:
-    """The elements that enclose the current place, with the zone inside each."""
+    """The elements that enclose the current place, with the zone inside each.
 
-    def __init__(self):
-        self._stack = [("", UNMARKED, False)]
+    Elements are numbered from 1 as they open. The one with the number ``trusted`` is the article, wherever it lies.
+    """
+
+    def __init__(self, trusted: int | None = None):
+        self._stack = [_Element("", UNMARKED)]
+        self._trusted, self._opened = trusted, 0
         self.count = Counter()
+        self.buried_with_headline: int | None = None
 
     @property
     def zone(self) -> str:
-        return self._stack[-1][1]
+        return self._stack[-1].zone
 
     def open(self, name: str, attributes: str) -> None:
         if name in BLOCK_TAGS and name != "br":
             self.close("p")
-        if name == "a" or name == self._stack[-1][0] and name in ("li", "dd", "dt", "td", "th"):
+        if name == "a" or name == self._stack[-1].name and name in ("li", "dd", "dt", "td", "th"):
             self.close(name)
-        _, zone, sealed = self._stack[-1]
-        sealed = sealed and name != "main"
-        marked = None if sealed else _marked_zone(name, attributes, zone)
-        # An article inside furniture is a teaser or a comment, except that some sites wrap the whole page in a form.
-        self._stack.append((name, marked or zone, sealed or marked == FURNITURE and name != "form"))
+        self._opened += 1
+        self._stack.append(self._element(name, attributes))
         self.count[name] += 1
+        if name == "h1":
+            self.buried_with_headline = self.buried_with_headline or self._stack[-1].buried
 
     def close(self, name: str) -> None:
         closed = None
         while self.count[name] and closed != name:
-            closed = self._stack.pop()[0]
+            closed = self._stack.pop().name
             self.count[closed] -= 1
 
-
-def tokenize(html: str) -> Iterator[Token]:
-    """The tokens of a page in their order, without comments, declarations, scripts, styles and the title."""
-    elements, position = _OpenElements(), 0
+    def _element(self, name: str, attributes: str) -> _Element:
+        if self._opened == self._trusted:
+            return _Element(name, ARTICLE)
+        outer = self._stack[-1]
+        # In a listing, classes such as "comment" only choose colours.
+        marks_nothing = name in ("html", "body") or name == "span" and (self.count["pre"] or self.count["code"])
+        values = {} if marks_nothing else _attribute_values(attributes)
+        content = _content_zone(name, values)
+        sealed = outer.sealed and name != "main"
+        if sealed or _is_furniture(name, values, outer.zone):
+            # An article inside furniture is a teaser or a comment, but some sites wrap the whole page in a form.
+            buried = outer.buried or (self._opened if content else None)
+            return _Element(name, FURNITURE, sealed or name != "form", buried)
+        return _Element(name, content if content and outer.zone != ARTICLE else outer.zone)
+
+
+def tokenize(html: str) -> list[Token]:
+    """The tokens of a page in their order, without comments, declarations, scripts, styles and the title.
+
+    A menu that is never closed, or a wrapper named like "content-sidebar", buries the article in furniture. If no other
+    article is marked, the first buried one with a headline counts, provided that it outweighs the text in the open.
+    """
+    elements = _OpenElements()
+    tokens = list(_scan(html, elements))
+    if elements.buried_with_headline and not text_size(tokens, ARTICLE):
+        uncovered = list(_scan(html, _OpenElements(trusted=elements.buried_with_headline)))
+        if text_size(uncovered, ARTICLE) > text_size(tokens, MAIN, UNMARKED):
+            return uncovered
+    return tokens
+
+
+def text_size(tokens: Iterable[Token], *zones: str) -> int:
+    """The number of characters in the given zones, without the white space around each run of text."""
+    return sum(len(token.text.strip()) for token in tokens if token.zone in zones)
+
+
+def _scan(html: str, elements: _OpenElements) -> Iterator[Token]:
+    position = 0
     while position < len(html):
         markup = _MARKUP.search(html, position)
         text = html[position : markup.start() if markup else None]
         if text:
-            yield Token(elements.zone, LINKED_WORDS if elements.count["a"] else WORDS, unescape(text))
+            yield Token(elements.zone, LINKED_WORDS if elements.count["a"] else WORDS, _decoded(text))
         if markup is None:
             return
         position = markup.end()
@@ -112,22 +164,44 @@ def tokenize(html: str) -> Iterator[Token]:
             position = _RAW_TEXT_ENDS[name].search(html, position).start()
 
 
+def _decoded(text: str) -> str:
+    # Python refuses to parse numbers of thousands of digits. Eight are enough to lie beyond every code point.
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _marked_zone(name: str, attributes: str, outer_zone: str) -> str | None:
-    """The zone that an element declares itself to be, if any."""
-    if name in ("html", "body"):
-        return None
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = [label for key in ("class", "id", "role", "itemprop") if key in values for label in values[key].split()]
-    parts = (label.replace("_", "-").split("-") for label in names)
-    words = {word for label in parts if DESCRIBING_WORDS.isdisjoint(label) for word in label}
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or _HIDING_STYLE.search(values.get("style", ""))
-    site_header = "header" in (name, *words) and outer_zone != ARTICLE and words.isdisjoint(ARTICLE_WORDS)
-    if hidden or site_header or name in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS):
-        return FURNITURE
-    if name in ("article", "main") or values.get("role") == "main" or not ARTICLE_NAMES.isdisjoint(names):
+def _attribute_values(attributes: str) -> dict[str, str]:
+    return {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+
+
+def _content_zone(name: str, values: dict[str, str]) -> str | None:
+    """``ARTICLE`` or ``MAIN``, if an element declares itself to be either."""
+    labels = (label for key in NAMING_ATTRIBUTES if key in values for label in values[key].lower().split())
+    if name == "article" or not ARTICLE_NAMES.isdisjoint(labels):
         return ARTICLE
-    return None
+    return MAIN if name == "main" or values.get("role", "").lower() == "main" else None
+
+
+def _is_furniture(name: str, values: dict[str, str], outer_zone: str) -> bool:
+    words = set(_naming_words(name, values))
+    site_header = "header" in (name, *words) and outer_zone not in (ARTICLE, MAIN) and words.isdisjoint(ARTICLE_WORDS)
+    return site_header or name in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS) or _is_hidden(values)
+
+
+def _naming_words(name: str, values: dict[str, str]) -> Iterator[str]:
+    """The words by which an element says what it is, however they are joined: "site-nav", "mainMenu", "sidebar2"."""
+    for key in values.keys() & NAMING_ATTRIBUTES:
+        for label in values[key].split():
+            words = [word.rstrip(digits).lower() for word in _NAME_JOINT.split(label)]
+            # The id of a heading repeats its title, as in "related-work".
+            is_anchor = key == "id" and name in HEADING_TAGS and len(words) > 1
+            if not is_anchor and DESCRIBING_WORDS.isdisjoint(words):
+                yield from words
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    by_style = "style" in values and _HIDING_STYLE.search(values["style"]) is not None
+    return by_style or "hidden" in values or values.get("aria-hidden", "").lower() == "true"

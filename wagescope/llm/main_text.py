@@ -14,7 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagescope.llm.html_tokens import ARTICLE, BLOCK_TAGS, FURNITURE, LINKED_WORDS, UNMARKED, WORDS, Token, tokenize
+from wagescope.llm.html_tokens import (
+    ARTICLE,
+    BLOCK_TAGS,
+    FURNITURE,
+    LINKED_WORDS,
+    MAIN,
+    UNMARKED,
+    WORDS,
+    Token,
+    text_size,
+    tokenize,
+)
 from wagescope.llm.tasks import map_texts
 
 # What is unmarked on a page that marks its article elsewhere.
@@ -93,7 +104,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights, html: str = "html
 
 def main_text(html: str, weights: TokenWeights) -> str:
     """The text of the best region of one page."""
-    tokens = list(tokenize(html))
+    tokens = tokenize(html)
     region = best_region(weights.score(kind) * count for kind, count in _kinds(tokens))
     return "\n".join(line for line, _ in _lines(tokens[region]))
 
@@ -114,7 +125,7 @@ def count_tokens(labelled: Iterable[tuple[str, str]]) -> Counter:
     """Count words and tags by their kind, and by whether they lie between the first and last line of the main text."""
     counts = Counter()
     for html, text in labelled:
-        tokens, wanted = list(tokenize(html)), set(text.split("\n"))
+        tokens, wanted = tokenize(html), set(text.split("\n"))
         found = [span for line, span in _lines(tokens) if line in wanted]
         region = range(found[0].start, found[-1].stop) if found else range(0)
         for position, (kind, count) in enumerate(_kinds(tokens)):
@@ -127,8 +138,7 @@ def _kinds(tokens: Sequence[Token]) -> Iterator[tuple[Kind, int]]:
 
     Furniture does not count, so an advert in the middle of an article does not part it.
     """
-    marks_article = any(token.zone == ARTICLE and token.text.strip() for token in tokens)
-    in_headline = False
+    scored_as, in_headline = _scored_zones(tokens), False
     for zone, name, text in tokens:
         if name in BLOCK_TAGS:
             in_headline = name == "h1" and not in_headline
@@ -136,7 +146,16 @@ def _kinds(tokens: Sequence[Token]) -> Iterator[tuple[Kind, int]]:
             family, count = HEADLINE_WORDS if in_headline else name, _word_count(text)
         else:
             family, count = _FAMILY_OF.get(name, "other"), 1
-        yield (BESIDE_ARTICLE if marks_article and zone == UNMARKED else zone, family), count * (zone != FURNITURE)
+        yield (scored_as.get(zone, zone), family), count * (zone != FURNITURE)
+
+
+def _scored_zones(tokens: Sequence[Token]) -> dict[str, str]:
+    """What the zones around the article stand for. The main part is the article, unless that has its own headline."""
+    has_headline = Token(ARTICLE, "h1") in tokens
+    return {
+        MAIN: BESIDE_ARTICLE if has_headline else ARTICLE,
+        UNMARKED: BESIDE_ARTICLE if text_size(tokens, ARTICLE, MAIN) else UNMARKED,
+    }
 
 
 def _word_count(text: str) -> int:
