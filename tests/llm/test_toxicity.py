@@ -1,12 +1,13 @@
 """The lexicon matches as edit distances say, and the model tells abuse apart. The insults are made up for the test."""
 
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from wagescope.llm.abuse import AbuseMeter
@@ -20,6 +21,7 @@ LABEL_SCHEMA = "doc_id bigint, toxic int, text string"
 ABUSIVE = [
     "You are a numbskull",
     "you numbskul, you blockhaed",
+    "you cretni, you dimiwt",
     "NUMBSKULL!!! bl0ckhead$$$",
     "you n.u.m.b.s.k.u.l.l.",
     "you blockhe@d!",
@@ -41,15 +43,17 @@ HARMLESS = [
 ]
 
 
+@cache
 def edit_distance(one, other):
-    row = list(range(len(other) + 1))
-    for number, letter in enumerate(one, 1):
-        above, row = row, [number]
-        for place, other_letter in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other_letter)))
-    return row[-1]
+    if not (one and other):
+        return len(one + other)
+    ways = [edit_distance(one[1:], other) + 1, edit_distance(one, other[1:]) + 1]
+    if len(one) > 1 and one[1::-1] == other[:2]:
+        ways.append(edit_distance(one[2:], other[2:]) + 1)
+    return min(*ways, edit_distance(one[1:], other[1:]) + (one[0] != other[0]))
 
 
+@example({Term("abcab", 1), Term("abcab", 2, True)}, ["bacab", "abcba", "bacba", "acbabd"])
 @given(
     st.sets(st.builds(Term, st.text("abc", min_size=3, max_size=6), st.integers(0, 2), st.booleans()), max_size=8),
     st.lists(st.text("abcd", max_size=8), max_size=20),

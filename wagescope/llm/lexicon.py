@@ -1,5 +1,7 @@
 """Finding the terms of a lexicon that lie within a few edits of a word.
 
+An edit adds, drops or replaces a letter, or swaps two neighbouring ones (Schulz and Mihov, 2002).
+
 A state of the intersection of a word's Levenshtein automaton with the trie of the terms is a position in the word, a
 number of edits and a node of the trie. The intersection is explored position by position. The states that a prefix
 reaches do not depend on the rest of the word, so each step is worked out once and shared by all words. Most words then
@@ -12,6 +14,8 @@ from typing import NamedTuple
 
 MAX_REMEMBERED_STEPS = 200_000
 
+type _Swap = tuple[str, int, int]
+
 
 class Term(NamedTuple):
     """A word or the stem with which words begin, the most edits with which it is recognized, and what it counts for."""
@@ -33,9 +37,13 @@ class _Node:
 
 @dataclass(eq=False, slots=True)
 class _Frontier:
-    """The nodes that a prefix reaches, each with its fewest edits, and the terms that it completes."""
+    """The nodes that a prefix reaches, each with its fewest edits, and the terms that it completes.
+
+    ``swaps`` are half done: each has the letter that must come next, and the node and edits that it then leads to.
+    """
 
     states: tuple[tuple[int, int], ...]
+    swaps: tuple[_Swap, ...]
     stems: tuple[tuple[Term, int], ...]
     words: tuple[tuple[Term, int], ...]
     steps: dict[str, "_Frontier"] = field(default_factory=dict)
@@ -75,19 +83,23 @@ class Lexicon:
     def _forget_steps(self) -> None:
         self._frontiers: dict[tuple, _Frontier] = {}
         self._remembered_steps = 0
-        self._start = self._frontier([(0, 0)])
+        self._start = self._frontier([(0, 0)], ())
 
     def _step(self, frontier: _Frontier, letter: str) -> _Frontier:
-        """Read a letter: as one too many, or along an edge of the trie, whose letter it matches or replaces."""
-        reached = []
+        """Read a letter: as one too many, as half of a swap, or along an edge whose letter it matches or replaces."""
+        reached, swaps = [(node, edits) for owed, node, edits in frontier.swaps if owed == letter], []
         for node, edits in frontier.states:
             reached.append((node, edits + 1))
-            reached += [(child, edits + (label != letter)) for label, child in self._nodes[node].children.items()]
-        frontier.steps[letter] = self._frontier(reached)
+            for label, child in self._nodes[node].children.items():
+                reached.append((child, edits + (label != letter)))
+                beyond = self._nodes[child].children.get(letter)
+                if beyond is not None and edits < self._nodes[beyond].most_edits:
+                    swaps.append((label, beyond, edits + 1))
+        frontier.steps[letter] = self._frontier(reached, tuple(swaps))
         self._remembered_steps += 1
         return frontier.steps[letter]
 
-    def _frontier(self, reached: list[tuple[int, int]]) -> _Frontier:
+    def _frontier(self, reached: list[tuple[int, int]], swaps: tuple[_Swap, ...]) -> _Frontier:
         """Keep the states that can still lead to a term, and add those that skip letters of a term."""
         fewest: dict[int, int] = {}
         while reached:
@@ -96,8 +108,9 @@ class Lexicon:
                 fewest[node] = edits
                 reached += [(child, edits + 1) for child in self._nodes[node].children.values()]
         states = tuple(sorted(fewest.items()))
-        if states not in self._frontiers:
+        if (states, swaps) not in self._frontiers:
             hits = [(term, edits) for node, edits in states for term in self._nodes[node].terms if edits <= term.edits]
             stems = tuple(hit for hit in hits if hit[0].is_stem)
-            self._frontiers[states] = _Frontier(states, stems, tuple(hit for hit in hits if not hit[0].is_stem))
-        return self._frontiers[states]
+            words = tuple(hit for hit in hits if not hit[0].is_stem)
+            self._frontiers[states, swaps] = _Frontier(states, swaps, stems, words)
+        return self._frontiers[states, swaps]
