@@ -107,3 +107,18 @@ def test_the_checksums_of_a_corpus(spark, data_root, sample_documents, expected_
     assert_gapless(pieces, 2048)
     assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     assert all(p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + p.length]) for p in pieces)
+
+
+def test_ids_are_not_shuffled_and_leave_python_once(spark, data_root, capsys):
+    mixture_pieces(spark, str(data_root / "sf0.001")).explain()
+    above, _, below = capsys.readouterr().out.partition("MapInArrow")
+    assert "Python" not in above
+    assert "Exchange" in below and "ids#" not in below.partition("\n")[2]
+
+
+def test_ids_as_bytes_are_the_same_in_sections_of_any_size(documents, odd_documents, codec, monkeypatch):
+    listed = pack_mixture(documents(odd_documents), codec, end_id=1).collect()
+    monkeypatch.setattr(mixture, "_SECTION_TOKENS", 300)
+    packed = pack_mixture(documents(odd_documents), codec, end_id=1, ids_as_bytes=True).collect()
+    expected = Counter((*piece[:-1], np.array(piece.ids, "<u4").tobytes()) for piece in listed)
+    assert Counter((*piece[:-1], bytes(piece.ids)) for piece in packed) == expected

@@ -6,9 +6,12 @@ stream, which is cut into windows, so only the very last window has room for pad
 
 After ``r`` rounds a queue has handed over ``floor(r * quantum)`` tokens. So a task knows the deficits that all earlier
 windows leave behind, wherever those are packed, and no task waits for another.
+
+Only the lengths of the documents are shuffled to line them up. Their ids stay in the shared folder until they are cut.
 """
 
 import math
+import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -18,9 +21,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagescope.llm.bpe import Codec
-from wagescope.llm.tasks import PerWorker, as_binaries, as_lists, from_binaries, ranges, slices, text_slices
+from wagescope.llm.tasks import (
+    PerWorker,
+    as_binaries,
+    as_lists,
+    create_file,
+    offsets_of,
+    open_file,
+    ranges,
+    text_slices,
+)
 from wagescope.operators.ranking import running_totals
-from wagescope.runtime.storage import store
+from wagescope.runtime.arrays import sorted_groups
+from wagescope.runtime.storage import full_uri, new_run_folder, store
 
 WINDOW = 2048
 
@@ -35,7 +48,9 @@ PIECE_SCHEMA = (
     "ids array<int>"
 )
 
-_TOKENS_PER_BATCH = 2**20
+# A file of ids is cut in sections of about this many tokens, and a task takes about that many in all.
+_SECTION_TOKENS = 2**20
+_TASK_TOKENS = 2**24
 
 
 @dataclass(frozen=True)
@@ -81,6 +96,7 @@ def pack_mixture(
     end_id: int,
     window: int = WINDOW,
     weights: Mapping[str, float] | None = None,
+    ids_as_bytes: bool = False,
 ) -> DataFrame:
     """Tokenize ``text`` and pack all of it. Returns one row per piece of a document, as in ``PIECE_SCHEMA``.
 
@@ -92,17 +108,22 @@ def pack_mixture(
     A document ends with ``end_id``, which is all that a null or empty text has. Null is a source like any other, a
     null ``doc_id`` stays null, repeated rows are packed as often as they occur, other columns are ignored, and an
     empty table gives no pieces.
+
+    With ``ids_as_bytes``, ``ids`` holds little-endian unsigned 32-bit integers, which Spark moves faster than lists.
     """
     tokens = store(_tokenize(docs, codec, end_id))
     sources, schedule = _plan(tokens, window, weights or {})
     id_type = codec.id_type
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            for rows in slices(batch["doc_tokens"].to_numpy(), _TOKENS_PER_BATCH):
-                yield _pieces(batch[rows], schedule, window, id_type)
+        for section in sorted_groups(batches, ["file", "section"]):
+            yield _pieces(section, _read_ids(section, id_type), schedule, window, ids_as_bytes)
 
-    return _line_up(tokens, _queue_of(sources), schedule.totals).mapInArrow(cut, PIECE_SCHEMA)
+    lined_up = _line_up(tokens, _queue_of(sources), schedule.totals)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, int(schedule.totals.sum()) // _TASK_TOKENS)
+    dealt = lined_up.withColumn("section", F.expr(f"place div {_SECTION_TOKENS}")).repartition(tasks, "file", "section")
+    schema = PIECE_SCHEMA.replace("array<int>", "binary") if ids_as_bytes else PIECE_SCHEMA
+    return dealt.sortWithinPartitions("file", "place").mapInArrow(cut, schema)
 
 
 def assemble_windows(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -114,17 +135,32 @@ def assemble_windows(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> Da
 
 
 def _tokenize(docs: DataFrame, codec: Codec, end_id: int) -> DataFrame:
-    shared = PerWorker(docs.sparkSession, codec)
+    """Write the ids to a file per task. Returns each document's length, its ``file`` and its ``place`` there."""
+    spark = docs.sparkSession
+    shared, folder = PerWorker(spark, codec), full_uri(spark, new_run_folder(spark, "token-ids"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, "text"):
-            offsets, ids = shared.get().encode_documents(texts, end_id)
-            encoded = {"doc_tokens": np.diff(offsets), "ids": as_binaries(offsets, ids)}
-            yield pa.record_batch({"doc_id": rows["doc_id"], "source": rows["source"], **encoded})
+        # Every attempt at a task has a file of its own, which only the rows of that attempt name.
+        location, written = f"{folder}/{uuid.uuid4().hex}", 0
+        with create_file(location) as file:
+            for rows, texts in text_slices(batches, "text"):
+                offsets, ids = shared.get().encode_documents(texts, end_id)
+                file.write(pa.py_buffer(ids))
+                encoded = {"doc_tokens": np.diff(offsets), "ids": as_binaries(offsets, ids)}
+                placed = {"file": pa.repeat(location, len(rows)), "place": written + offsets[:-1]}
+                yield pa.record_batch({"doc_id": rows["doc_id"], "source": rows["source"], **encoded, **placed})
+                written += len(ids)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("source").cast("string"), "text")
-    encoded = rows.mapInArrow(encode, "doc_id bigint, source string, doc_tokens bigint, ids binary")
-    return encoded.withColumn("draw", F.xxhash64("doc_id", "ids"))
+    schema = "doc_id bigint, source string, doc_tokens bigint, ids binary, file string, place bigint"
+    return rows.mapInArrow(encode, schema).withColumn("draw", F.xxhash64("doc_id", "ids")).drop("ids")
+
+
+def _read_ids(docs: pa.RecordBatch, id_type: np.dtype) -> np.ndarray:
+    """The ids of documents that follow each other in one file."""
+    first, count = docs["place"][0].as_py(), int(docs["doc_tokens"].to_numpy().sum())
+    with open_file(docs["file"][0].as_py()) as file:
+        return np.frombuffer(file.read_at(count * id_type.itemsize, first * id_type.itemsize), id_type)
 
 
 def _plan(tokens: DataFrame, window: int, weights: Mapping[str, float]) -> tuple[list[str | None], DeficitRoundRobin]:
@@ -163,13 +199,15 @@ def _line_up(tokens: DataFrame, queue: Column, totals: np.ndarray) -> DataFrame:
     so_far = F.sum("doc_tokens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     lined_up = queued.join(earlier, ["queue", "stretch"])
     first = F.col("earlier") + so_far - F.col("doc_tokens")
-    return lined_up.select("doc_id", "source", "doc_tokens", "ids", "queue", first.alias("first"))
+    return lined_up.select("doc_id", "source", "doc_tokens", "file", "place", "queue", first.alias("first"))
 
 
-def _pieces(docs: pa.RecordBatch, schedule: DeficitRoundRobin, window: int, id_type: np.dtype) -> pa.RecordBatch:
+def _pieces(
+    docs: pa.RecordBatch, ids: np.ndarray, schedule: DeficitRoundRobin, window: int, as_bytes: bool
+) -> pa.RecordBatch:
     """Cut documents where another queue comes between their tokens, and where a window ends."""
     queue, first, size = (docs[name].to_numpy() for name in ("queue", "first", "doc_tokens"))
-    doc_offsets, ids = from_binaries(docs["ids"], id_type)
+    doc_offsets = offsets_of(size)
 
     doc, token = schedule.turns(queue, first, size)
     at = doc_offsets[doc] + token - first[doc]
@@ -191,6 +229,6 @@ def _pieces(docs: pa.RecordBatch, schedule: DeficitRoundRobin, window: int, id_t
             "doc_tokens": size[doc],
             "sequence_id": sequence,
             "offset": bounds[:-1] + shift - sequence * window,
-            "ids": as_lists(bounds, ids.astype(np.int32)),
+            "ids": as_binaries(bounds, ids.astype("<u4")) if as_bytes else as_lists(bounds, ids.astype(np.int32)),
         }
     )

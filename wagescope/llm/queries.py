@@ -86,8 +86,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 def mixture_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into windows that mix the sources evenly, and say where each piece lies."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    pieces = pack_mixture(docs, Codec.load(TRAINING_TOKENIZER), end_id=END_ID)
-    checksum = F.crc32(id_bytes("ids")).alias("ids_crc32")
+    pieces = pack_mixture(docs, Codec.load(TRAINING_TOKENIZER), end_id=END_ID, ids_as_bytes=True)
+    checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
 
