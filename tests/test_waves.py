@@ -37,3 +37,10 @@ def test_a_saved_branch_is_small_and_loses_nothing(rows):
     np.testing.assert_array_equal(descend(loaded, bins, depths, growth), descend(branch, bins, depths, growth))
     fields = ["value", "gain", "feature", "cut"]
     assert sorted(loaded[fields].tolist()) == sorted(branch[fields].tolist())
+
+
+def test_the_gains_of_all_waves_are_added_up(small, monkeypatch):
+    model, *_ = small
+    expected = rows_of(model.slot_gains(), "slot")
+    monkeypatch.setattr(forest, "WAVE_ROWS_PER_CORE", 0)
+    np.testing.assert_allclose(rows_of(model.slot_gains(), "slot"), expected, rtol=1e-12)
