@@ -44,3 +44,10 @@ def test_the_gains_of_all_waves_are_added_up(small, monkeypatch):
     expected = rows_of(model.slot_gains(), "slot")
     monkeypatch.setattr(forest, "WAVE_ROWS_PER_CORE", 0)
     np.testing.assert_allclose(rows_of(model.slot_gains(), "slot"), expected, rtol=1e-12)
+
+
+def test_trees_that_grow_and_vote_one_by_one_give_the_same_probabilities(small, monkeypatch):
+    _, training, expected = small
+    monkeypatch.setattr(forest, "WAVE_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(forest, "TRUNK_WAVE_NODES", 0)
+    np.testing.assert_array_equal(scores_of(RandomForest(trees=2, sqrt_slots=True).fit(training), training), expected)
