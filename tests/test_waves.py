@@ -51,3 +51,15 @@ def test_trees_that_grow_and_vote_one_by_one_give_the_same_probabilities(small,
     monkeypatch.setattr(forest, "WAVE_ROWS_PER_CORE", 0)
     monkeypatch.setattr(forest, "TRUNK_WAVE_NODES", 0)
     np.testing.assert_array_equal(scores_of(RandomForest(trees=2, sqrt_slots=True).fit(training), training), expected)
+
+
+def test_the_files_of_a_wave_are_gone_when_it_ends(spark):
+    (local, *_) = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled, stored = f"{local}/*/shuffle_*", f"{spark.conf.get('spark.checkpoint.dir')}/*/rdd-*"
+    before = {*find_files(spark, shuffled), *find_files(spark, stored)}
+    rows = spark.range(100).repartition(3, "id").groupBy(F.col("id") % 7).count()
+    with Scratch(spark) as scratch:
+        assert len(scratch.keep(rows).collect()) == 7
+        assert set(find_files(spark, shuffled)) <= before
+        assert len(set(find_files(spark, stored)) - before) == 1
+    assert set(find_files(spark, stored)) <= before
