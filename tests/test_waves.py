@@ -63,3 +63,11 @@ def test_the_files_of_a_wave_are_gone_when_it_ends(spark):
         assert set(find_files(spark, shuffled)) <= before
         assert len(set(find_files(spark, stored)) - before) == 1
     assert set(find_files(spark, stored)) <= before
+
+
+def test_a_forest_saved_in_waves_replaces_the_earlier_branches_and_scores_the_same(small, folder, monkeypatch):
+    model, training, expected = small
+    folder.write_table("branches", model.below)
+    monkeypatch.setattr(forest, "WAVE_ROWS_PER_CORE", 0)
+    model.save(folder)
+    np.testing.assert_array_equal(scores_of(ForestModel.load(folder), training), expected)
