@@ -1,10 +1,14 @@
 """Boosting, against a plain recursive version of it."""
 
+import pickle
+
 import numpy as np
 import pytest
 
 from tests.training import LAYOUT, examples_of, fit_and_score, planted
+from wagescope.models import boosting
 from wagescope.models.boosting import Boosting
+from wagescope.runtime.blocks import Blocks
 
 
 def tree_values(slots, slope, curvature, depth, second_order):
@@ -36,3 +40,26 @@ def test_trees_match_the_textbook(spark, classify, second_order):
     learner = Boosting(second_order, trees=12, depth=3)
     (scores,) = fit_and_score(learner, examples_of(spark, features, labels, classify=classify), "true")
     np.testing.assert_allclose(scores, link(margin), atol=1e-5)
+
+
+def large_block(sizes, classify, fits=1):
+    """A block of random rows, after a first tree that is a single leaf."""
+    random, counts = np.random.default_rng(0), [20_000 + 500 * fit for fit in range(fits)]
+    binned = [np.array([random.integers(size, size=rows) for size in sizes], np.uint8) for rows in counts]
+    labels = [random.random(rows) > 0.7 if classify else random.random(rows) for rows in counts]
+    block = {"binned": binned, "label": labels, "margin": [random.normal(size=rows) for rows in counts]}
+    return boosting._add_tree(block, np.zeros((3, fits, 1), np.int32), np.zeros((fits, 1)), classify)
+
+
+def assert_bundles_give_plain_sums(classify, count, fits=1):
+    sizes = [256, 4, 1, 16, 2, 8]
+    block, splits = large_block(sizes, classify, fits), np.tile([[[0, 3]], [[0, 0]], [[0, 5]]], (1, fits, 1))
+    (sums,) = boosting._histograms(block, splits, np.tile([False, True], (fits, 1)), sizes, count)
+    for fit, (binned, label, estimate) in enumerate(zip(block["binned"], block["label"], block["estimate"])):
+        measures = [estimate - label, estimate * (1 - estimate) if classify else 1.0, 1.0][: 2 + count]
+        expected = [np.hstack([np.bincount(bins, values * (binned[3] > 5)) for bins in binned]) for values in measures]
+        np.testing.assert_allclose(sums[:, fit, 0], expected, atol=1e-9)
+
+
+def test_folds_that_share_a_pass_keep_their_own_bundled_sums():
+    assert_bundles_give_plain_sums(classify=True, count=True, fits=6)
