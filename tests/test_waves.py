@@ -71,3 +71,12 @@ def test_a_forest_saved_in_waves_replaces_the_earlier_branches_and_scores_the_sa
     monkeypatch.setattr(forest, "WAVE_ROWS_PER_CORE", 0)
     model.save(folder)
     np.testing.assert_array_equal(scores_of(ForestModel.load(folder), training), expected)
+
+
+def test_a_grid_of_sizes_and_depths_is_the_same_in_waves(small, monkeypatch):
+    model, training, _ = small
+    rows = training.rows_per_fit(F.col("trains"))
+    expected = sorted(model.predict_pruned(rows, [1, 2], [1, 4, 30]).collect())
+    monkeypatch.setattr(forest, "WAVE_ROWS_PER_CORE", 0)
+    monkeypatch.setattr(forest, "BUCKET_ROWS", 100)
+    assert sorted(model.predict_pruned(rows, [1, 2], [1, 4, 30]).collect()) == expected
