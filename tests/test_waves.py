@@ -80,3 +80,11 @@ def test_a_grid_of_sizes_and_depths_is_the_same_in_waves(small, monkeypatch):
     monkeypatch.setattr(forest, "WAVE_ROWS_PER_CORE", 0)
     monkeypatch.setattr(forest, "BUCKET_ROWS", 100)
     assert sorted(model.predict_pruned(rows, [1, 2], [1, 4, 30]).collect()) == expected
+
+
+def test_fits_of_any_size_are_dealt_into_bounded_waves():
+    rows = [0, 3, 4, 60, 0, 5, 500, 9, 1]
+    waves = plan_waves(rows, 10, 100)
+    assert [(fit, tree) for wave in waves for fit in wave.fits for tree in wave.trees] == list(np.ndindex(9, 10))
+    assert all(wave.rows(rows) <= 100 or len(wave.fits) == len(wave.trees) == 1 for wave in waves)
+    assert waves[0].fits == range(3)
