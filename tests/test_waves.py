@@ -88,3 +88,17 @@ def test_fits_of_any_size_are_dealt_into_bounded_waves():
     assert [(fit, tree) for wave in waves for fit in wave.fits for tree in wave.trees] == list(np.ndindex(9, 10))
     assert all(wave.rows(rows) <= 100 or len(wave.fits) == len(wave.trees) == 1 for wave in waves)
     assert waves[0].fits == range(3)
+
+
+def test_forests_side_by_side_take_turns(spark, small):
+    (model, *_), running = small, []
+
+    def wave():
+        with model._turn():
+            running.append(True)
+            time.sleep(0.1)
+            together = len(running)
+            running.pop()
+        return together
+
+    assert max(concurrently(spark, *[wave] * 6)) <= forest.CONCURRENT_WAVES
