@@ -19,7 +19,7 @@ from wagescope.runtime import bounded
 from wagescope.runtime.blocks import Blocks
 from wagescope.runtime.bounded import SMALL_BYTES, SMALL_ROWS, collect_bounded, fetch_if_small, is_small, pin
 from wagescope.runtime.concurrency import concurrently
-from wagescope.runtime.storage import checkpoint, full_uri, shared_folder, store
+from wagescope.runtime.storage import checkpoint, find_files, full_uri, shared_folder, store
 
 
 def plan_of(df, capsys):
@@ -155,6 +155,20 @@ def test_blocks_survive_failed_tasks_and_a_lost_cache(spark):
                 cached.unpersist(True)
 
 
+def test_blocks_keep_only_their_latest_checkpoint_and_recover_from_it(spark, monkeypatch):
+    monkeypatch.setattr("wagescope.runtime.blocks.UPDATES_PER_CHECKPOINT", 1)
+    pattern = f"{shared_folder(spark)}/*/rdd-*"
+    before = set(find_files(spark, pattern))
+    with Blocks(spark.range(0, 100, numPartitions=2)) as blocks:
+        for passes in range(1, 5):
+            blocks.update(lambda block: {"id": block["id"] + 1})
+            assert blocks.sum(lambda block: (block["id"].sum(),)) == (4_950 + 100 * passes,)
+            assert len(set(find_files(spark, pattern)) - before) == 1
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+    assert set(find_files(spark, pattern)) <= before
+
+
 def test_the_sums_of_many_partitions_are_added_in_a_tree(spark):
     with Blocks(spark.range(0, 60, numPartitions=70)) as blocks:
         assert blocks.sum(lambda block: (block["id"].sum(), len(block["id"]))) == (1_770, 60)
