@@ -61,5 +61,10 @@ def assert_bundles_give_plain_sums(classify, count, fits=1):
         np.testing.assert_allclose(sums[:, fit, 0], expected, atol=1e-9)
 
 
+def test_bundled_features_give_the_slopes_curvatures_and_counts_of_single_ones():
+    assert boosting._bundles([256, 4, 1, 16, 2, 8], 4_096) == [[2, 3, 0], [4, 1, 5]]
+    assert_bundles_give_plain_sums(classify=True, count=True)
+
+
 def test_folds_that_share_a_pass_keep_their_own_bundled_sums():
     assert_bundles_give_plain_sums(classify=True, count=True, fits=6)
