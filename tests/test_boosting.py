@@ -66,5 +66,10 @@ def test_bundled_features_give_the_slopes_curvatures_and_counts_of_single_ones()
     assert_bundles_give_plain_sums(classify=True, count=True)
 
 
+def test_a_cached_row_of_classes_takes_few_bytes():
+    assert len(pickle.dumps(large_block([8] * 15, classify=True))) < 33 * 20_000
+    assert_bundles_give_plain_sums(classify=True, count=False)
+
+
 def test_folds_that_share_a_pass_keep_their_own_bundled_sums():
     assert_bundles_give_plain_sums(classify=True, count=True, fits=6)
