@@ -71,5 +71,10 @@ def test_a_cached_row_of_classes_takes_few_bytes():
     assert_bundles_give_plain_sums(classify=True, count=False)
 
 
+def test_a_cached_row_of_numbers_takes_few_bytes():
+    assert len(pickle.dumps(large_block([8] * 15, classify=False))) < 32 * 20_000
+    assert_bundles_give_plain_sums(classify=False, count=False)
+
+
 def test_folds_that_share_a_pass_keep_their_own_bundled_sums():
     assert_bundles_give_plain_sums(classify=True, count=True, fits=6)
