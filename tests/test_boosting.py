@@ -76,5 +76,10 @@ def test_a_cached_row_of_numbers_takes_few_bytes():
     assert_bundles_give_plain_sums(classify=False, count=False)
 
 
+def test_batches_are_joined_into_large_blocks(spark):
+    with Blocks(spark.range(0, 60_000, numPartitions=1), block_rows=25_000) as blocks:
+        assert blocks.sum(lambda block: (1, block["id"].sum())) == (3, sum(range(60_000)))
+
+
 def test_folds_that_share_a_pass_keep_their_own_bundled_sums():
     assert_bundles_give_plain_sums(classify=True, count=True, fits=6)
