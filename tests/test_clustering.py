@@ -1,5 +1,6 @@
 """Clusterings, silhouettes and the projection, against brute force."""
 
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.brute_force import distances, load_postings, segment_points, silhouettes, within_squares
 from tests.comparing import read_report, rows_of
+from wagescope.clustering import neighbours
 from wagescope.clustering.components import connected_components
 from wagescope.clustering.density import dbscan
 from wagescope.clustering.kmeans import kmeans
@@ -176,3 +178,17 @@ def test_the_segmentation_agrees_with_its_written_labels(spark, odd_data, folder
     silhouette = silhouettes(points, dense).mean() if dense.max() else -1
     summary = read_report(folder, "density_summary").iloc[0].tolist()
     assert summary == pytest.approx([1.2, 10, dense.max() + 1, (dense == -1).sum(), silhouette], abs=0.003)
+
+
+def test_the_points_of_the_lowest_fragment_do_not_search(spark, monkeypatch):
+    find, searching = neighbours.NeighbourSearch.find, []
+
+    def counting_find(search, probes, targets, **options):
+        if "wanted_label" in options:
+            searching.append(probes.count())
+        return find(search, probes, targets, **options)
+
+    monkeypatch.setattr(neighbours.NeighbourSearch, "find", counting_find)
+    found = dbscan(points_of(spark, np.repeat([[0.0, 0.0], [9.0, 9.0]], [50, 5], axis=0)), 1.0, 5)
+    assert [row.cluster for row in found.orderBy("row_id").collect()] == [0] * 50 + [1] * 5
+    assert searching == [5]
