@@ -192,3 +192,16 @@ def test_the_points_of_the_lowest_fragment_do_not_search(spark, monkeypatch):
     found = dbscan(points_of(spark, np.repeat([[0.0, 0.0], [9.0, 9.0]], [50, 5], axis=0)), 1.0, 5)
     assert [row.cluster for row in found.orderBy("row_id").collect()] == [0] * 50 + [1] * 5
     assert searching == [5]
+
+
+def test_a_search_holds_no_copies_of_all_its_points():
+    random = np.random.default_rng(0)
+    probes, targets = random.uniform(0, 1, (200_000, 6)), random.uniform(0, 1, (8, 6))
+    tracemalloc.start()
+    try:
+        count, _ = neighbours._search(probes, targets, np.arange(8), 0.3, enough=8)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * probes.nbytes
+    np.testing.assert_array_equal(count, sum(np.linalg.norm(probes - target, axis=1) <= 0.3 for target in targets))
