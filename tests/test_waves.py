@@ -102,3 +102,18 @@ def test_forests_side_by_side_take_turns(spark, small):
         return together
 
     assert max(concurrently(spark, *[wave] * 6)) <= forest.CONCURRENT_WAVES
+
+
+def test_dealing_out_the_training_rows_leaves_no_shuffled_copy(spark):
+    (local, *_) = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    before = set(find_files(spark, f"{local}/*/shuffle_*"))
+    training = TrainingSet.of(examples_of(spark, *planted(300)), [F.lit(True)])
+    assert set(find_files(spark, f"{local}/*/shuffle_*")) <= before
+    assert training.rows.count() == 300
+
+
+def test_the_waves_that_are_on_disk_together_take_little_room_per_core(spark, small):
+    (model, *_), cores = small, spark.sparkContext.defaultParallelism
+    rows = [2_000_000 * cores]
+    largest = max(wave.rows(rows) for wave in model._waves(rows))
+    assert forest.CONCURRENT_WAVES * largest * 24 / cores <= 100 * 2**20
