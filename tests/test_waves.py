@@ -117,3 +117,14 @@ def test_the_waves_that_are_on_disk_together_take_little_room_per_core(spark, sm
     rows = [2_000_000 * cores]
     largest = max(wave.rows(rows) for wave in model._waves(rows))
     assert forest.CONCURRENT_WAVES * largest * 24 / cores <= 100 * 2**20
+
+
+def test_scores_meet_the_other_columns_of_their_rows_without_a_further_shuffle(small, monkeypatch, capsys):
+    model, training, (expected,) = small
+    monkeypatch.setattr(forest, "BUCKET_ROWS", 64)
+    note = F.expr("if(row_id % 3 = 0, NULL, array(string(row_id)))")
+    scored = model.predict(training.rows_per_fit(F.col("trains")).withColumn("note", note).repartition(3))
+    scored.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    found = sorted((row.row_id, row.note, row.score) for row in scored.collect())
+    assert found == [(row, [str(row)] if row % 3 else None, score) for row, score in enumerate(expected)]
