@@ -1,8 +1,10 @@
 """Forests that work in waves need bounded room, and give the results of a single wave."""
 
 import time
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from wagescope.models.branch_format import from_bytes, to_bytes
 from wagescope.models.branches import descend
 from wagescope.models.forest import ForestModel, RandomForest
 from wagescope.models.training import TrainingSet
+from wagescope.models.trunks import Parcel, Parcels
 from wagescope.models.waves import plan_waves
 from wagescope.runtime.concurrency import concurrently
 from wagescope.runtime.storage import Scratch, find_files
@@ -128,3 +131,24 @@ def test_scores_meet_the_other_columns_of_their_rows_without_a_further_shuffle(s
     assert "Exchange" not in capsys.readouterr().out
     found = sorted((row.row_id, row.note, row.score) for row in scored.collect())
     assert found == [(row, [str(row)] if row % 3 else None, score) for row, score in enumerate(expected)]
+
+
+def test_a_small_wave_is_saved_in_one_file(spark, small, folder, monkeypatch):
+    model, *_ = small
+    monkeypatch.setattr(forest, "LOT_ROWS", 20)
+    model.save(folder)
+    assert len(find_files(spark, folder.path("branches/part-*"))) == 1
+
+
+def test_trunks_with_many_ends_compare_a_block_only_once_per_distinct_split():
+    rows = np.zeros(512, [("bins", "u1", 9), ("place", "<i8")])
+    rows["place"], rows["bins"] = np.arange(512), np.arange(512)[:, None] >> np.arange(8, -1, -1) & 1
+    shared = {"fit": 0, "value": 0.0, "cut": 0, "left_is_open": False, "right_is_open": False}
+    nodes = [(tree, node) for tree in (0, 1) for node in range(1, 512)]
+    splits = [{"tree": tree, "node": node, "feature": node.bit_length() - 1, **shared} for tree, node in nodes]
+    growth = Mock(**{"goes_right.side_effect": lambda bins, _, cut: bins > cut})
+    roots = [Parcel(0, tree, 1, True, [], rows) for tree in (0, 1)]
+    parcels = Parcels(None, iter, rows.dtype, growth, listed=(pa.Table.from_pylist(splits),))
+    found = sorted((end.tree, end.node, *end.rows["place"]) for end in parcels.reader(only_open=False)(roots))
+    assert found == [(tree, 512 + row, row) for tree in (0, 1) for row in range(512)]
+    assert growth.goes_right.call_count == 9
