@@ -9,6 +9,7 @@ from tests.comparing import rows_of
 from tests.training import LAYOUT, examples_of, planted, r_squared, scores_of
 from wagescope.models import forest
 from wagescope.models.bins import Bins
+from wagescope.models.branch_format import to_bytes
 from wagescope.models.branches import descend, grow
 from wagescope.models.forest import TASK_ROWS, ForestModel, RandomForest
 from wagescope.models.splits import Cells, Growth, Nodes
@@ -58,6 +59,17 @@ def test_a_tree_cut_at_a_depth_is_the_tree_grown_to_that_depth():
         np.testing.assert_array_equal(descend(tall, bins, [3, 30], growth)[0], descend(short, bins, [30], growth)[0])
 
 
+@pytest.mark.parametrize(("min_leaf", "tried_slots"), [(1, LAYOUT.width), (4, LAYOUT.width), (2, 3)])
+def test_nodes_that_sort_their_rows_get_the_splits_of_their_histograms(monkeypatch, min_leaf, tried_slots):
+    features, labels = planted(2_000)
+    grown = []
+    for bins_per_row in (0, 100, 10**6):
+        monkeypatch.setattr("wagescope.models.branches._BINS_PER_ROW", bins_per_row)
+        *_, branches = grown_in_a_task(features, np.rint((labels + 2) * 2**37), 3, 30, min_leaf, tried_slots)
+        grown.append([(to_bytes(branch).tobytes(), sorted(branch["gain"])) for branch in branches])
+    assert grown[0] == grown[1] == grown[2]
+
+
 def test_draws_are_those_of_a_bootstrap_and_every_slot_has_the_same_chance():
     growth = Growth(Bins(LAYOUT, [[np.zeros(0)] * 3]), 30, 2, tried_slots=3, seed=0)
     one, other = (growth.draws(tree, np.arange(100_000)) for tree in (0, 1))
