@@ -4,10 +4,12 @@ import pickle
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.training import LAYOUT, examples_of, fit_and_score, planted
 from wagescope.models import boosting
 from wagescope.models.boosting import Boosting
+from wagescope.models.training import TrainingSet
 from wagescope.runtime.blocks import Blocks
 
 
@@ -83,3 +85,12 @@ def test_batches_are_joined_into_large_blocks(spark):
 
 def test_folds_that_share_a_pass_keep_their_own_bundled_sums():
     assert_bundles_give_plain_sums(classify=True, count=True, fits=6)
+
+
+def test_a_pass_over_many_partitions_has_one_even_task_per_core(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("wagescope.runtime.partitioning.MAX_PARTITION_ROWS", 400)
+    training = TrainingSet.of(examples_of(spark, *planted(1_000 * cores)), [F.lit(True)])
+    with training.blocks(block_rows=10**6) as blocks:
+        counted = blocks.sum(lambda block: (1, 850 < len(block["label"]) < 1_150, len(block["label"])))
+    assert counted == (cores, cores, training.count)

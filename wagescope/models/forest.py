@@ -40,6 +40,7 @@ from wagescope.operators.sampling import SEED
 from wagescope.runtime.arrays import regrouped, sorted_groups, to_numpy
 from wagescope.runtime.bounded import fetch_if_small
 from wagescope.runtime.concurrency import concurrently
+from wagescope.runtime.partitioning import for_many_passes
 from wagescope.runtime.storage import Scratch, Store, checkpoint, checkpoint_alone
 from wagescope.sources.results import ResultFolder
 
@@ -228,7 +229,7 @@ class ForestModel:
             for wave, following in zip_longest(lane, lane[1:]):
                 tasks = _tasks_for(max(1, sum(buckets[fit] for fit in wave.fits)), cores)
                 with self._turn() as keep:
-                    cast = self._cast_votes(blocks, wave.rows(counts), wave, votes, keep)
+                    cast = self._cast_votes(for_many_passes(blocks, sum(counts)), wave.rows(counts), wave, votes, keep)
                     sums = scratch.keep(votes.add_up(union_aligned([cast, *earlier]), tasks))
                 while earlier:
                     scratch.release(earlier.pop())
@@ -366,7 +367,8 @@ def _training_blocks(training: TrainingSet, shape: Shape) -> DataFrame:
                 rows["label"] = np.rint((labels[own] - shape.label_ranges[fit][0]) * steps_per_unit[fit])
                 yield _as_block(fit, rows)
 
-    return training.rows.select("row_id", "label", "features", "trains").mapInArrow(bin_rows, _BLOCK_SCHEMA)
+    labelled = for_many_passes(training.rows, training.count)
+    return labelled.select("row_id", "label", "features", "trains").mapInArrow(bin_rows, _BLOCK_SCHEMA)
 
 
 def _blocks_to_score(rows: DataFrame, shape: Shape, bucket_rows: int) -> DataFrame:

@@ -14,7 +14,7 @@ from wagescope.errors import InputError
 from wagescope.models.design import Layout
 from wagescope.runtime.arrays import to_numpy
 from wagescope.runtime.blocks import Block, Blocks
-from wagescope.runtime.partitioning import deal_out, is_large, partitions_for
+from wagescope.runtime.partitioning import deal_out, for_many_passes, is_large, partitions_for
 from wagescope.runtime.storage import checkpoint_alone
 
 
@@ -44,7 +44,7 @@ class TrainingSet(Examples):
             raise InputError("There are no labelled rows to train on.")
         rows, count = examples.rows, examples.count
         if not is_large(rows.sparkSession, count):
-            rows = deal_out(rows, count, "row_id")
+            rows = deal_out(rows, count, "row_id", whole_rounds=True)
         marked = checkpoint_alone(rows.withColumn("trains", F.array(*conditions)))
         return cls(marked, examples.layout, count, examples.classify, len(conditions))
 
@@ -55,7 +55,7 @@ class TrainingSet(Examples):
 
     def blocks(self, prepare: Callable[[Block], Block] = dict, block_rows: int = 0) -> Blocks:
         """The rows that any fit learns from, cached as blocks of ``label``, ``features`` and ``trains``."""
-        used = self.rows.where(F.array_contains("trains", True))
+        used = for_many_passes(self.rows, self.count * self.fits).where(F.array_contains("trains", True))
         return Blocks(used.select("label", "features", "trains"), prepare, block_rows=block_rows)
 
     def shards(self, shard_rows: int, prepare: Callable[[Block], Block] = dict) -> Blocks:

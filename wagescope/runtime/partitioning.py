@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 MIN_PARTITION_ROWS = 8_000
 MAX_PARTITION_ROWS = 500_000
 
+# A task of a pass over binned rows reads at most this many.
+MAX_PASS_ROWS = 2**23
+
 MAX_SUMMARIES = 10_000
 
 
@@ -22,9 +25,21 @@ def is_large(spark: SparkSession, rows: int) -> bool:
     return rows > 4 * MAX_PARTITION_ROWS * spark.sparkContext.defaultParallelism
 
 
-def deal_out(df: DataFrame, rows: int, key: str) -> DataFrame:
-    """Spread rows evenly and at random, in an order that depends only on their unique ``key``."""
-    return df.repartition(partitions_for(df.sparkSession, rows), key).sortWithinPartitions(F.xxhash64(key))
+def deal_out(df: DataFrame, rows: int, key: str, *, whole_rounds: bool = False) -> DataFrame:
+    """Spread rows evenly and at random, in an order that depends only on their unique ``key``.
+
+    With ``whole_rounds``, partitions that outnumber the cores are as many for each core.
+    """
+    partitions, cores = partitions_for(df.sparkSession, rows), df.sparkSession.sparkContext.defaultParallelism
+    if whole_rounds and partitions > cores:
+        partitions = cores * math.ceil(partitions / cores)
+    return df.repartition(partitions, key).sortWithinPartitions(F.xxhash64(key))
+
+
+def for_many_passes(df: DataFrame, rows: int) -> DataFrame:
+    """One partition per core unless these get too long, since starting a task costs more than a light pass does."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(cores * max(1, math.ceil(rows / (cores * MAX_PASS_ROWS))))
 
 
 def with_few_summaries(df: DataFrame) -> DataFrame:
