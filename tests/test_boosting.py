@@ -94,3 +94,10 @@ def test_a_pass_over_many_partitions_has_one_even_task_per_core(spark, monkeypat
     with training.blocks(block_rows=10**6) as blocks:
         counted = blocks.sum(lambda block: (1, 850 < len(block["label"]) < 1_150, len(block["label"])))
     assert counted == (cores, cores, training.count)
+
+
+def test_probabilities_are_restored_rather_than_cached():
+    block, packing = large_block([8] * 15, classify=True), boosting._Packing(classify=True)
+    cached = packing.pack(block)
+    assert len(pickle.dumps(cached)) < 25 * 20_000
+    np.testing.assert_equal(packing.unpack(cached), block)

@@ -1,6 +1,6 @@
 """Gradient-boosted trees, trained on histograms that the executors sum over all rows.
 
-Features are binned once, and the estimates are computed once per tree. In each pass, every block of rows sums the loss
+Features are binned once, and the margins are computed once per tree. In each pass, every block of rows sums the loss
 derivatives by node and bin; the summed histograms, whose size does not depend on the data, then decide one level of
 splits. Only the smaller child of each split is summed, since the other is what remains of its parent. In a large block,
 features with few bins are summed as one, by their combinations.
@@ -61,6 +61,19 @@ class BoostedModel:
         return with_scores(rows, score)
 
 
+@dataclass(frozen=True)
+class _Packing:
+    """Blocks as they are cached. Every pass reads all their bytes, which costs more than restoring what is left out."""
+
+    classify: bool
+
+    def pack(self, block: Block) -> Block:
+        return {name: block[name] for name in ("binned", "label", "margin")}
+
+    def unpack(self, cached: Block) -> Block:
+        return {**cached, "estimate": _estimates(cached["margin"], self.classify)}
+
+
 @dataclass(frozen=True)
 class Boosting:
     """Boosting for squared error, or for log loss if the labels are classes.
@@ -78,12 +91,16 @@ class Boosting:
     def fit(self, training: TrainingSet) -> BoostedModel:
         """Train every fit in the same passes. A block holds a list of arrays under each name, one for each fit."""
         bins, classify, trees = learn_bins(training), training.classify, []
+        packing = _Packing(classify)
 
         def bin_block(block: Block) -> Block:
             own = block["trains"].T
             binned = [_binned(bins, block["features"][rows], fit) for fit, rows in enumerate(own)]
             labels = block["label"].astype(bool) if classify else block["label"]
-            return {"binned": binned, "label": [labels[rows] for rows in own], "margin": [0.0] * len(own)}
+            return packing.pack({"binned": binned, "label": [labels[rows] for rows in own], "margin": [0.0] * len(own)})
+
+        def add_tree(cached: Block, tree: Tree) -> Block:
+            return packing.pack(_add_tree(packing.unpack(cached), *tree, classify))
 
         with training.blocks(bin_block, LARGE_BLOCK_ROWS) as blocks:
             (sums,) = blocks.sum(lambda block: (np.array([[len(label), label.sum()] for label in block["label"]]),))
@@ -91,14 +108,18 @@ class Boosting:
             start = _log_odds(mean) if classify else mean
             latest = Tree(np.zeros((3, training.fits, 1), np.int32), start[:, None])
             for _ in range(self.trees):
-                blocks.update(partial(_add_tree, splits=latest.splits, leaves=latest.leaves, classify=classify))
-                trees.append(latest := self._grow(blocks, bins, training))
+                blocks.update(partial(add_tree, tree=latest))
+                trees.append(latest := self._grow(blocks, packing, bins, training))
         return BoostedModel(bins, start, trees, classify)
 
-    def _grow(self, blocks: Blocks, bins: Bins, training: TrainingSet) -> Tree:
+    def _grow(self, blocks: Blocks, packing: _Packing, bins: Bins, training: TrainingSet) -> Tree:
         """Grow one tree per fit, with a pass for each level. Histograms are indexed by [sum, fit, node, bin]."""
         # Plain boosting of classes splits by row counts but sets leaves by curvature, so it needs both.
-        measure = partial(_histograms, sizes=bins.sizes.tolist(), count=training.classify and not self.second_order)
+        sizes, count = bins.sizes.tolist(), training.classify and not self.second_order
+
+        def measure(cached: Block, splits: np.ndarray, summed: np.ndarray) -> Sums:
+            return _histograms(packing.unpack(cached), splits, summed, sizes, count)
+
         splits = np.zeros((3, training.fits, 1), np.int32)
         (sums,) = blocks.sum(partial(measure, splits=splits, summed=np.ones((training.fits, 1), bool)))
         for level in range(1, self.depth + 1):
@@ -161,7 +182,11 @@ def _add_tree(block: Block, splits: np.ndarray, leaves: np.ndarray, classify: bo
     """Bring the margins and the estimates of a block up to date. For squared error, they are the same arrays."""
     added = (leaves[fit].take(_locate(splits[:, fit], binned)) for fit, binned in enumerate(block["binned"]))
     margins = list(map(np.add, block["margin"], added))
-    return {**block, "margin": margins, "estimate": list(map(sigmoid, margins)) if classify else margins}
+    return {**block, "margin": margins, "estimate": _estimates(margins, classify)}
+
+
+def _estimates(margins: list[np.ndarray], classify: bool) -> list[np.ndarray]:
+    return list(map(sigmoid, margins)) if classify else margins
 
 
 def _histograms(block: Block, splits: np.ndarray, summed: np.ndarray, sizes: list[int], count: bool) -> Sums:
