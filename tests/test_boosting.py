@@ -101,3 +101,12 @@ def test_probabilities_are_restored_rather_than_cached():
     cached = packing.pack(block)
     assert len(pickle.dumps(cached)) < 25 * 20_000
     np.testing.assert_equal(packing.unpack(cached), block)
+
+
+def test_features_with_few_bins_share_the_bytes_of_a_cached_row():
+    sizes = [40, 3, 256, 80, 27, 110, 2, 4, 5, 8, 8, 7, 17, 26, 8, 1]
+    block = large_block(sizes, classify=False, fits=2)
+    packing = boosting._Packing(False, boosting._bit_fields(sizes, 8))
+    cached = packing.pack(block)
+    assert len(pickle.dumps(cached)) < 25 * 40_500
+    np.testing.assert_equal(packing.unpack(cached), block)

@@ -63,15 +63,33 @@ class BoostedModel:
 
 @dataclass(frozen=True)
 class _Packing:
-    """Blocks as they are cached. Every pass reads all their bytes, which costs more than restoring what is left out."""
+    """Blocks as they are cached. Every pass reads all their bytes, which costs more than restoring what is left out.
+
+    With ``fields``, features share words: each has the number of its word, its lowest bit and its number of bits.
+    """
 
     classify: bool
+    fields: tuple[tuple[int, int, int], ...] = ()
 
     def pack(self, block: Block) -> Block:
-        return {name: block[name] for name in ("binned", "label", "margin")}
+        binned = list(map(self._to_words, block["binned"])) if self.fields else block["binned"]
+        return {"binned": binned, "label": block["label"], "margin": block["margin"]}
 
     def unpack(self, cached: Block) -> Block:
-        return {**cached, "estimate": _estimates(cached["margin"], self.classify)}
+        binned = list(map(self._to_bins, cached["binned"])) if self.fields else cached["binned"]
+        return {**cached, "binned": binned, "estimate": _estimates(cached["margin"], self.classify)}
+
+    def _to_words(self, binned: np.ndarray) -> np.ndarray:
+        words = np.zeros((max(self.fields)[0] + 1, binned.shape[1]), binned.dtype)
+        for bins, (word, shift, _) in zip(binned, self.fields):
+            words[word] |= bins * 2**shift
+        return words
+
+    def _to_bins(self, words: np.ndarray) -> np.ndarray:
+        binned = np.empty((len(self.fields), words.shape[1]), words.dtype)
+        for bins, (word, shift, bits) in zip(binned, self.fields):
+            np.bitwise_and(words[word] // 2**shift if shift else words[word], 2**bits - 1, out=bins)
+        return binned
 
 
 @dataclass(frozen=True)
@@ -91,7 +109,7 @@ class Boosting:
     def fit(self, training: TrainingSet) -> BoostedModel:
         """Train every fit in the same passes. A block holds a list of arrays under each name, one for each fit."""
         bins, classify, trees = learn_bins(training), training.classify, []
-        packing = _Packing(classify)
+        packing = _Packing(classify, _bit_fields(bins.sizes.tolist(), 8 * bins.dtype.itemsize))
 
         def bin_block(block: Block) -> Block:
             own = block["trains"].T
@@ -163,6 +181,17 @@ def _binned(bins: Bins, features: np.ndarray, fit: int) -> np.ndarray:
     return np.ascontiguousarray(bins.of(features, fit).T)
 
 
+def _bit_fields(sizes: list[int], word_bits: int) -> tuple[tuple[int, int, int], ...]:
+    """The ``fields`` of a packing: every feature goes into the first word with room for it, the largest first."""
+    used, fields = [0] * len(sizes), {}
+    for feature in sorted(range(len(sizes)), key=sizes.__getitem__, reverse=True):
+        bits = max(1, (sizes[feature] - 1).bit_length())
+        word = next(word for word, taken in enumerate(used) if taken + bits <= word_bits)
+        fields[feature] = word, used[word], bits
+        used[word] += bits
+    return tuple(fields[feature] for feature in range(len(sizes)))
+
+
 def _locate(splits: np.ndarray, binned: np.ndarray) -> np.ndarray:
     """Each row's node below the splits of one fit, counted from the left.
 
