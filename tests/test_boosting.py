@@ -110,3 +110,12 @@ def test_features_with_few_bins_share_the_bytes_of_a_cached_row():
     cached = packing.pack(block)
     assert len(pickle.dumps(cached)) < 25 * 40_500
     np.testing.assert_equal(packing.unpack(cached), block)
+
+
+def test_every_version_of_the_blocks_is_cached_ready_to_send_and_may_spill(spark):
+    with Blocks(spark.range(100)) as blocks:
+        for added in range(2):
+            assert blocks.sum(lambda block: (block["id"].sum(),)) == (4_950 + 100 * added,)
+            level = blocks._blocks.getStorageLevel()
+            assert level.deserialized and level.useDisk
+            blocks.update(lambda block: {"id": block["id"] + 1})

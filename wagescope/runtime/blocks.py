@@ -31,6 +31,9 @@ MAX_FAN_IN = 16
 MAX_FETCHED_BYTES = 128 * 2**20
 UPDATES_PER_CHECKPOINT = 8
 
+# Blocks are pickled already. Serialized once more, they would be decompressed and copied in every pass.
+_CACHE = StorageLevel.MEMORY_AND_DISK_DESER
+
 # More objects than this at the start of a task are those of newly imported libraries.
 _TASK_OBJECTS = 20_000
 
@@ -54,7 +57,7 @@ class Blocks:
 
         shared_folder(df.sparkSession)
         packed = df.mapInArrow(pack, "block binary").rdd
-        self._blocks = packed.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = packed.map(lambda row: pickle.loads(row.block)).persist(_CACHE)
         self._partitions = packed.getNumPartitions()
         self._sums_are_large = False
         self._superseded = []
@@ -91,7 +94,7 @@ class Blocks:
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by ``change`` of it, as part of the next pass."""
         self._superseded.append(self._blocks)
-        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = self._blocks.map(change).persist(_CACHE)
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             self._checkpoints.mark(self._blocks)
