@@ -1,5 +1,7 @@
 """Random forests: their splits against brute force, and the same trees however the work is divided."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +14,11 @@ from wagescope.models.bins import Bins
 from wagescope.models.branch_format import to_bytes
 from wagescope.models.branches import descend, grow
 from wagescope.models.forest import TASK_ROWS, ForestModel, RandomForest
-from wagescope.models.splits import Cells, Growth, Nodes
+from wagescope.models.splits import Cells, Growth, Nodes, best_sides
 from wagescope.models.training import TrainingSet
 from wagescope.models.trunks import NODE_KEYS
 from wagescope.runtime import bounded
+from wagescope.runtime.arrays import hashed
 
 
 def grown_in_a_task(features, labels, trees, max_depth, min_leaf, tried_slots):
@@ -70,6 +73,31 @@ def test_nodes_that_sort_their_rows_get_the_splits_of_their_histograms(monkeypat
     assert grown[0] == grown[1] == grown[2]
 
 
+def test_few_sides_of_a_node_need_an_exact_merit():
+    features, labels = planted(5_000)
+    with patch("wagescope.models.branches.best_sides", wraps=best_sides) as exact:
+        *_, (branch,) = grown_in_a_task(features, np.rint((labels + 2) * 2**37), 1, 30, 2, LAYOUT.width)
+    assert sum(len(call.args[1].node) for call in exact.call_args_list) < len(branch)
+
+
+@pytest.mark.parametrize("bins_per_row", [0, 10**6])
+@pytest.mark.parametrize(("base", "unit"), [(2**39, 2**36), (2**40, 2**18), (2**40, 2**6), (2**50, 2**47)])
+def test_sifting_loses_no_best_split_however_close_the_labels_are(monkeypatch, bins_per_row, base, unit):
+    (features, labels), grown = planted(600), []
+    monkeypatch.setattr("wagescope.models.branches._BINS_PER_ROW", bins_per_row)
+    for _ in range(2):
+        *_, branches = grown_in_a_task(features, np.rint(base + labels * unit), 3, 30, 1, LAYOUT.width)
+        grown.append([to_bytes(branch).tobytes() for branch in branches])
+        monkeypatch.setattr("wagescope.models.tallies._ROUNDING", np.inf)
+    assert grown[0] == grown[1]
+
+
+def test_every_draw_is_the_poisson_quantile_of_its_hash():
+    growth, rows = Growth(Bins(LAYOUT, [[np.zeros(0)] * 3]), 30, 2, tried_slots=3, seed=5), np.arange(500_000)
+    shares = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+    np.testing.assert_array_equal(growth.draws(7, rows), np.searchsorted(shares, hashed(5, 7, rows) / 2.0**64))
+
+
 def test_draws_are_those_of_a_bootstrap_and_every_slot_has_the_same_chance():
     growth = Growth(Bins(LAYOUT, [[np.zeros(0)] * 3]), 30, 2, tried_slots=3, seed=0)
     one, other = (growth.draws(tree, np.arange(100_000)) for tree in (0, 1))
